@@ -13,6 +13,9 @@ from kerbline.sources import catalog, filesystem
 from kerbline.sources.topics import RECORD_SCHEMA, FolderTopics
 from kerbline.sources.zones import ZONE_SCHEMA
 
+FILE_SCHEMA = "file_name string, service string, source_month string, header_line string"
+FILE_LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
+
 
 @dataclass(frozen=True)
 class LandedTables:
@@ -47,11 +50,11 @@ class LandedTables:
 
     def files(self) -> DataFrame:
         """One row per monthly CSV file that was received."""
-        return self._read("trip_files", "file_name string, service string, source_month string, header_line string")
+        return self._read("trip_files", FILE_SCHEMA)
 
     def lines(self) -> DataFrame:
         """The lines of those files, below their headers."""
-        return self._read("trip_file_lines", "file_name string, line_no bigint, line_text string")
+        return self._read("trip_file_lines", FILE_LINE_SCHEMA)
 
     def records(self) -> DataFrame:
         """The kept records of the ride topics."""

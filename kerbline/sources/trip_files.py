@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbline.feeds import TIME, Feed
 from kerbline.functions import csv_lines
+from kerbline.operators.services import stack
 from kerbline.sources import filesystem
 from kerbline.sources.filesystem import Entry
 
@@ -22,12 +23,10 @@ ALL_MONTHS = range(1, 13)
 BAD_LINE_SCHEMA = "file_name string, reason string, field_no int, line_text string, source_month string"
 
 # The CSV reader with quoting off and a separator that is no character: it skips each file's
-# header and blank lines, and hands over every other line whole.
+# header and empty lines, and hands over every other line whole.
 LINE_SCHEMA = "line_text string"
 LINE_OPTIONS = {"header": "true", "sep": "\uffff", "quote": ""}
-
-# One task has to unpack a whole gzip file. The lines of larger files are spread before parsing.
-GZIP_BYTES_PER_TASK = 32 * 2**20
+BYTES_PER_TASK = 32 * 2**20
 
 _MONTH_IN_NAME = r"_tripdata_(\d{4}-\d\d)"
 
@@ -80,20 +79,27 @@ def _with_origin(lines: DataFrame) -> DataFrame:
     return lines.select(name.alias("file_name"), "line_text", month.alias("source_month"))
 
 
-def read_lines(
-    spark: SparkSession, files: Sequence[Entry], gzip_bytes_per_task: int = GZIP_BYTES_PER_TASK
-) -> DataFrame:
-    """``file_name``, ``line_text`` and ``source_month`` of every line below a header."""
+def read_lines(spark: SparkSession, files: Sequence[Entry], bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+    """``file_name``, ``line_text`` and ``source_month`` of every non-empty line below a header.
+
+    A file over ``bytes_per_task`` is not left to one task. A plain one is read in splits. A gzip
+    one has to be unpacked in one piece, but its lines are spread before they are parsed.
+    """
 
-    def scan(chosen: Iterable[Entry]) -> DataFrame:
-        return _with_origin(spark.read.options(**LINE_OPTIONS).csv([file.path for file in chosen], LINE_SCHEMA))
+    def scan(chosen: Iterable[Entry], whole: bool) -> DataFrame:
+        reader = spark.read.options(**LINE_OPTIONS, multiLine=whole)
+        return _with_origin(reader.csv([file.path for file in chosen], LINE_SCHEMA))
 
-    large = {file for file in files if file.name.endswith(".gz") and file.size > gzip_bytes_per_task}
-    lines = scan(file for file in files if file not in large)
-    if not large:
-        return lines
-    tasks = math.ceil(sum(file.size for file in large) / gzip_bytes_per_task)
-    return lines.unionByName(scan(sorted(large)).repartition(max(tasks, spark.sparkContext.defaultParallelism)))
+    large = [file for file in files if file.size > bytes_per_task]
+    parts = [scan((file for file in files if file.size <= bytes_per_task), whole=True)]
+    if packed := [file for file in large if file.name.endswith(".gz")]:
+        tasks = math.ceil(sum(file.size for file in packed) / bytes_per_task)
+        parts.append(scan(packed, whole=True).repartition(max(tasks, spark.sparkContext.defaultParallelism)))
+    if plain := [file for file in large if not file.name.endswith(".gz")]:
+        # Reading in splits, the CSV reader loses the lines that hold only white space.
+        text = _with_origin(spark.read.schema(LINE_SCHEMA).text([file.path for file in plain]))
+        parts += [scan(plain, whole=False), text.where(F.col("line_text").rlike(r"\A[\x00- ]++\z"))]
+    return stack(parts)
 
 
 def stream_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
