@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.evaluation import computed_once
 from kerbline.functions.numbers import finite
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -37,6 +39,15 @@ def pack(rows: DataFrame) -> Column:
     return F.to_csv(F.struct(*[field(name, kind).alias(name) for name, kind in rows.dtypes]), _WRITE_OPTIONS)
 
 
-def unpack(name: str, schema: str) -> Column:
-    """A message value as a struct. Missing and unreadable fields are null; extra ones are ignored."""
-    return F.from_csv(as_text(name), schema, {"timeZone": "UTC", "mode": "PERMISSIVE"})
+def unpack(records: DataFrame, schema: str, only: Collection[str] | None = None) -> DataFrame:
+    """``records`` with the fields of ``msg_value`` added, or ``only`` some, which saves converting the others.
+
+    Missing and unreadable fields are null; extra ones are ignored.
+    """
+    fields = dict(field.split() for field in schema.split(","))
+    wanted = [name for name in fields if only is None or name in only]
+    read_as = ", ".join(f"{name} {kind if name in wanted else 'string'}" for name, kind in fields.items())
+    parsed = F.from_csv(as_text("msg_value"), read_as, {"timeZone": "UTC", "mode": "PERMISSIVE"})
+    return records.withColumn("fields", computed_once(parsed)).select(
+        *records.columns, *[f"fields.{name}" for name in wanted]
+    )

@@ -19,31 +19,18 @@ def finite(name: str) -> Column:
     return F.expr(finite_sql(name))
 
 
-def _is_ordinary(name: str) -> str:
-    """Whole cents, and so few that trillions of such amounts add up within 64 bits."""
-    return f"(abs({name}) < 1e4 AND rint({name} * 100) / 100 = {name})"
-
-
-def money_sql(name: str) -> str:
-    """SQL for a double as a nine-place decimal, null if it does not fit.
-
-    Spark casts a double to a decimal by printing it. Ordinary amounts take a shortcut through
-    integer cents, which gives the same value in half the time.
-    """
-    from_cents = f"CAST(CAST(rint({name} * 100) AS int) * 0.01 AS {MONEY})"
-    return f"CASE WHEN {_is_ordinary(name)} THEN {from_cents} ELSE try_cast({name} AS {MONEY}) END"
-
-
 def exact_sum(rows: DataFrame, name: str) -> Column:
     """Aggregate: the exact decimal sum of an amount column of ``rows``, null without values.
 
-    Doubles are summed as integer cents, about five times faster than as wide decimals. Only the
+    Doubles are summed as integer cents, in under half the time that wide decimals take. Only the
     rare huge or sub-cent amounts go through a decimal sum of their own.
     """
     if isinstance(rows.schema[name].dataType, DecimalType):
         return F.sum(name).cast(MONEY)
-    ordinary = f"sum(CASE WHEN {_is_ordinary(name)} THEN CAST(rint({name} * 100) AS int) END) * 0.01"
-    rest = f"sum(CASE WHEN NOT {_is_ordinary(name)} THEN try_cast({name} AS {MONEY}) END)"
+    # Trillions of amounts under this limit add up within 64 bits.
+    is_ordinary = f"(abs({name}) < 1e4 AND rint({name} * 100) / 100 = {name})"
+    ordinary = f"sum(CASE WHEN {is_ordinary} THEN CAST(rint({name} * 100) AS int) END) * 0.01"
+    rest = f"sum(CASE WHEN NOT {is_ordinary} THEN try_cast({name} AS {MONEY}) END)"
     # An addition keeps the ninth place only if its operands leave one of the 38 digits free.
     both = f"{ordinary} + try_cast({rest} AS decimal(37,9)), CAST({ordinary} + {rest} AS {MONEY})"
     return F.expr(f"coalesce({both}, {ordinary}, {rest})")

@@ -1,4 +1,4 @@
-"""Wall-clock trip times. Nothing here depends on the session's time zone or its clock changes."""
+"""Trip and record times. Nothing here depends on the session's time zone or its clock changes."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECOND_MICROS = 1_000_000
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 
@@ -42,3 +43,12 @@ def trip_seconds() -> Column:
 def lasts_up_to_a_day() -> Column:
     """Whether the dropoff is after the pickup, by at most 24 hours."""
     return F.expr("dropoff_datetime > pickup_datetime AND dropoff_datetime <= pickup_datetime + INTERVAL 24 HOURS")
+
+
+def epoch_hour(instant: str) -> Column:
+    """The hours from 1970 to an instant, which partition the tables that streams keep."""
+    return F.floor(F.unix_seconds(instant) / HOUR_SECONDS)
+
+
+def utc_day(instant: str) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY_SECONDS).cast("int"))

@@ -81,8 +81,12 @@ def backfill(lake: Lake, source: str, namespace: str, years: Mapping[str, Iterab
     side_by_side(lake.spark, [partial(load, feed) for feed in months])
 
 
-def audit_source_table(spark: SparkSession, namespace: str, feed: Feed) -> DataFrame:
-    """Control totals of each month in a backfilled table, beside the rows that its external table has."""
+def audit_source_tables(spark: SparkSession, namespace: str, services: Iterable[str]) -> DataFrame:
+    """Control totals of each month in the backfilled tables, beside the rows that their external tables have."""
+    return stack(_control_totals(spark, namespace, feed_of(service)) for service in services)
+
+
+def _control_totals(spark: SparkSession, namespace: str, feed: Feed) -> DataFrame:
     table = f"{namespace}.{feed.source_table}"
     external = spark.table(f"{table}_external").select("source_month", F.lit(True).alias("is_external"))
     rows = stack([spark.table(table), external])

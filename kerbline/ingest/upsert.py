@@ -38,4 +38,4 @@ class KeyedTrips:
         others = [F.asc_nulls_last(name) for name in self._feed.names if name not in self._key]
         latest = first_per_group(versions.drop("first_source_month"), self._key, [F.desc("source_month"), *others])
         first = first_per_group(versions.select(*self._key, "first_source_month"), self._key, ["first_source_month"])
-        return latest.join(first, self._key).select(*versions.columns)
+        return latest.join(first, self._key).select(*versions.columns).hint("rebalance", "pickup_month")

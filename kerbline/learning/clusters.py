@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,7 +72,7 @@ def demand_clusters(
         schema = "locationid bigint, pickups bigint, peak_hour int, prediction bigint"
         assigned = solve_in_task(profiles, _best_clustering, schema, clusters=clusters, seed=seed)
     else:
-        profiles = stored(profiles, "zone-profiles")
+        profiles = stored(profiles, "zone-profiles").withColumn("features", array_to_vector("features"))
         assigned = KMeans(k=clusters, seed=seed, tol=0, maxIter=_MAX_STEPS).fit(profiles).transform(profiles)
     return assigned.selectExpr(
         "locationid", "pickups", "peak_hour", "min(locationid) OVER (PARTITION BY prediction) AS cluster_id"

@@ -13,7 +13,7 @@ from kerbline.functions.numbers import MONEY, exact_mean, exact_sum
 from kerbline.functions.times import month_of, wall_clock
 from kerbline.operators.services import pool_services
 from kerbline.plans.facts import narrow_taxi_facts
-from kerbline.sources.partitions import PartitionedFolder, is_one_of, periods_in
+from kerbline.sources.partitions import PartitionedFolder, periods_in
 
 # The amounts that the mart sums, in column order.
 AMOUNTS = (
@@ -63,12 +63,11 @@ def revenue_mart_of_landed(landed: Mapping[Feed, DataFrame], zones: DataFrame) -
 
 def _picked_up_in(pickup: str, months: Collection[date | None]) -> Column:
     """Whether the pickup falls in ``months``, with a range that lets the scan skip row groups."""
-    dated = [month for month in months if month is not None]
-    in_range = F.col(pickup).isNull() if None in months else F.lit(False)
-    if dated:
+    chosen = F.col(pickup).isNull() if None in months else F.lit(False)
+    if dated := [month for month in months if month is not None]:
         end = F.add_months(F.lit(max(dated)), 1).cast("timestamp_ntz")
-        in_range |= (F.col(pickup) >= wall_clock(min(dated))) & (F.col(pickup) < end)
-    return in_range & is_one_of(month_of(pickup), months)
+        chosen |= (F.col(pickup) >= wall_clock(min(dated))) & (F.col(pickup) < end) & month_of(pickup).isin(dated)
+    return chosen
 
 
 class IncrementalMart:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from kerbline.feeds import FHV, TEXT, TIME, WHOLE, Feed
 from kerbline.functions.codes import payment_label_sql, surrogate_key_sql
-from kerbline.functions.numbers import MONEY, money_sql
+from kerbline.functions.numbers import MONEY
 
 _LABEL = "payment label"
 
@@ -59,8 +59,6 @@ _FOR_HIRE_COLUMNS = {
 
 
 def _converted(value: str, kind: str) -> str:
-    if kind == MONEY:
-        return money_sql(value)
     if kind == _LABEL:
         return payment_label_sql(_converted(value, WHOLE))
     return f"try_cast({value} AS {kind})"

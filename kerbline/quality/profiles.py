@@ -14,19 +14,30 @@ from kerbline.operators.joins import broadcast_if_small
 from kerbline.operators.services import stack, trip_ends
 
 
-def _numeric_cells(trips: DataFrame, feed: Feed) -> DataFrame:
-    """One row per numeric cell. Whole numbers keep a column of their own, as doubles would merge large ones."""
-    cells = [f"'{name}', {name}, double(NULL)" for name, kind in feed.columns if kind == WHOLE]
-    cells += [f"'{name}', bigint(NULL), {finite_sql(name)}" for name, kind in feed.columns if kind == NUMBER]
-    unpivoted = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, whole, fractional)"
-    return trips.selectExpr(f"'{feed.label}' AS service_type", "source_month", unpivoted)
+def _value_counts(trips: DataFrame, feed: Feed) -> DataFrame:
+    """How often each value occurs per file and numeric column.
+
+    Whole numbers keep a column of their own, as doubles would merge large ones. Cells carry the
+    number of their column, which is quicker to group by than its name.
+    """
+    numeric = [(name, kind) for name, kind in feed.columns if kind in (WHOLE, NUMBER)]
+    cells = [
+        f"{number}, {name}, double(NULL)" if kind == WHOLE else f"{number}, bigint(NULL), {finite_sql(name)}"
+        for number, (name, kind) in enumerate(numeric)
+    ]
+    names = F.lit([name for name, _ in numeric])
+    return (
+        trips.selectExpr("source_month", f"stack({len(cells)}, {', '.join(cells)}) AS (number, whole, fractional)")
+        .groupBy("source_month", "number", "whole", "fractional")
+        .count()
+        .withColumns({"service_type": F.lit(feed.label), "column_name": F.get(names, "number")})
+    )
 
 
 def column_profile(landed: Mapping[Feed, DataFrame]) -> DataFrame:
     """Nulls, exact distinct values, extremes and negatives of every numeric column per monthly file."""
     keys = ["service_type", "source_month", "column_name"]
-    cells = stack(_numeric_cells(trips, feed) for feed, trips in landed.items())
-    values = cells.groupBy(*keys, "whole", "fractional").count()
+    values = stack(_value_counts(trips, feed) for feed, trips in landed.items())
     return (
         values.withColumn("value", F.coalesce("fractional", F.col("whole").cast("double")))
         .groupBy(*keys)

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.evaluation import computed_once
 from kerbline.functions.numbers import cents, finite
 from kerbline.functions.times import month_named, month_of
 from kerbline.operators.joins import broadcast_if_small
@@ -43,7 +44,7 @@ def with_failed_checks(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
     absent = {amount: F.lit(None).cast("double") for amount in AMOUNTS if amount not in trips.columns}
     failed = F.concat_ws(",", *[F.when(fails, name) for name, fails in _failures().items()])
-    return located.withColumns(absent).select(*trips.columns, failed.alias("failed_checks"))
+    return located.withColumns(absent).select(*trips.columns, computed_once(failed).alias("failed_checks"))
 
 
 def validate(trips: DataFrame, zones: DataFrame, accepted_table: str, quarantine_table: str) -> DataFrame:

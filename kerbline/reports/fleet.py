@@ -35,13 +35,15 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     The trips under way are a running sum of pickups less dropoffs, taken hour by hour in parallel.
     Trips of over 24 hours are clock errors and left out.
     """
-    moments = (
-        trip_ends(trips.where(lasts_up_to_a_day()), "service_type")
-        .groupBy("service_type", "moment")
-        .agg(F.count_if("is_pickup").alias("started"), F.expr("sum(IF(is_pickup, 1, -1))").alias("change"))
-    )
+
+    def per_moment(ends: DataFrame) -> DataFrame:
+        moments = ends.groupBy("moment", "service_type")
+        return moments.agg(F.count_if("is_pickup").alias("started"), F.sum("change").alias("change"))
+
+    ends = trip_ends(trips.where(lasts_up_to_a_day()), "service_type")
+    changes = ends.withColumn("change", F.expr("IF(is_pickup, 1, -1)"))
     hour = F.floor(whole_seconds("moment") / HOUR_SECONDS)
-    load = with_running(moments, "under_way", F.sum, "change", ["service_type"], "moment", stretch=hour)
+    load = with_running(changes, "under_way", F.sum, "change", ["service_type"], "moment", hour, per_moment)
     return (
         load.where(F.col("started") > 0)
         .groupBy("service_type", F.to_date("moment").alias("pickup_date"))

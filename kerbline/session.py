@@ -14,10 +14,29 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_CLUSTER_DEFAULTS = {
+    # Stream state lives off the heap, and only its changes are uploaded after each batch.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_LOCAL_DEFAULTS = {
+    # On a local disk, the usual manager starts several processes for each checkpoint file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    # Listing a local folder is quicker than starting a task for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def build_session(
@@ -27,7 +46,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     configured = spark.sparkContext.getConf()
-    for key, value in _DEFAULTS.items():
+    for key, value in (_DEFAULTS | (_LOCAL_DEFAULTS if is_local(spark) else _CLUSTER_DEFAULTS)).items():
         if not configured.contains(key):
             spark.conf.set(key, value)
     return spark

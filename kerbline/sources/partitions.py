@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -15,12 +15,6 @@ from kerbline.sources import filesystem
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def is_one_of(column: Column, values: Collection) -> Column:
-    """Like ``isin``, but None among ``values`` matches null."""
-    listed = column.isin([value for value in values if value is not None])
-    return listed | column.isNull() if None in values else listed
-
-
 def periods_in(rows: DataFrame, period: str | Column) -> list:
     """The different values of a calendar column. The calendar bounds their number, not the rows."""
     return [row[0] for row in rows.select(period).distinct().collect()]
@@ -50,22 +44,20 @@ class PartitionedFolder:
         return found
 
     def read(self, periods: Collection | None = None) -> DataFrame:
-        """The rows of ``periods``, or of all. A folder that was never written has none."""
-        if not filesystem.exists(self.spark, self.path):
+        """The rows of ``periods``, or of all. The files of other periods are not even listed."""
+        folders = self._folders_of(periods)
+        if not folders:
             return small_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        return rows if periods is None else rows.where(is_one_of(F.col(self.period), periods))
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has rows for, and no others."""
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.period, compression=self.compression)
+    def write(self, rows: DataFrame, within: Sequence[str] = ()) -> None:
+        """Replace the partitions that ``rows`` has rows for, or only their parts by the columns ``within``."""
+        writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(self.period, *within)
+        writer.parquet(self.path, mode="overwrite", compression=self.compression)
 
     def replace(self, rows: DataFrame, periods: Collection) -> None:
         """Make ``rows`` the content of ``periods``; a period without rows is left empty."""
-        named = {None if period is None else str(period) for period in periods}
-        folders = [folder for period, folder in self.partitions().items() if period in named]
-        before = {folder: filesystem.entries(self.spark, folder) for folder in folders}
+        before = {folder: filesystem.entries(self.spark, folder) for folder in self._folders_of(periods)}
         self.write(rows)
         for folder, files in before.items():
             if filesystem.entries(self.spark, folder) == files:
@@ -82,4 +74,9 @@ class PartitionedFolder:
             if not touched:
                 return
             changes = changes.unionByName(self.read(touched))
-        self.write(resolve(changes).hint("rebalance", self.period))
+        self.write(resolve(changes))
+
+    def _folders_of(self, periods: Collection | None) -> list[str]:
+        stored = self.partitions()
+        named = stored if periods is None else {None if period is None else str(period) for period in periods}
+        return [folder for period, folder in stored.items() if period in named]

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Collection, Iterable, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,9 @@ BAD_LINE_SCHEMA = "file_name string, reason string, field_no int, line_text stri
 # header and empty lines, and hands over every other line whole.
 LINE_SCHEMA = "line_text string"
 LINE_OPTIONS = {"header": "true", "sep": "\uffff", "quote": ""}
-BYTES_PER_TASK = 32 * 2**20
 
+_LEAST_TASK_BYTES = 2 * 2**20
+_MOST_TASK_BYTES = 128 * 2**20
 _MONTH_IN_NAME = r"_tripdata_(\d{4}-\d\d)"
 
 
@@ -42,8 +44,10 @@ def source_months(years: Iterable[int], months: Collection[int] = ALL_MONTHS) ->
     return [f"{year:04d}-{month:02d}" for year in years for month in months]
 
 
-def month_of_file(file: Entry) -> str:
-    return re.search(_MONTH_IN_NAME, file.name)[1]
+def month_of_file(file: Entry) -> str | None:
+    """The ``yyyy-MM`` in the file's name, if it has one."""
+    found = re.search(_MONTH_IN_NAME, file.name)
+    return found and found[1]
 
 
 def file_glob(feed: Feed) -> str:
@@ -79,22 +83,25 @@ def _with_origin(lines: DataFrame) -> DataFrame:
     return lines.select(name.alias("file_name"), "line_text", month.alias("source_month"))
 
 
-def read_lines(spark: SparkSession, files: Sequence[Entry], bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+def read_lines(spark: SparkSession, files: Sequence[Entry], bytes_per_task: int | None = None) -> DataFrame:
     """``file_name``, ``line_text`` and ``source_month`` of every non-empty line below a header.
 
-    A file over ``bytes_per_task`` is not left to one task. A plain one is read in splits. A gzip
-    one has to be unpacked in one piece, but its lines are spread before they are parsed.
+    A file over ``bytes_per_task``, by default a core's fair share, is not left to one task. A plain
+    one is read in splits. A gzip one has to be unpacked in one piece, but its lines are spread
+    before they are parsed, month by month so that each task has one month to write.
     """
 
     def scan(chosen: Iterable[Entry], whole: bool) -> DataFrame:
         reader = spark.read.options(**LINE_OPTIONS, multiLine=whole)
         return _with_origin(reader.csv([file.path for file in chosen], LINE_SCHEMA))
 
-    large = [file for file in files if file.size > bytes_per_task]
+    fair_share = sum(file.size for file in files) // spark.sparkContext.defaultParallelism
+    bytes_per_task = bytes_per_task or min(max(fair_share, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
     parts = [scan((file for file in files if file.size <= bytes_per_task), whole=True)]
-    if packed := [file for file in large if file.name.endswith(".gz")]:
-        tasks = math.ceil(sum(file.size for file in packed) / bytes_per_task)
-        parts.append(scan(packed, whole=True).repartition(max(tasks, spark.sparkContext.defaultParallelism)))
+    large = sorted(file for file in files if file.size > bytes_per_task)
+    for _, month in groupby((file for file in large if file.name.endswith(".gz")), key=month_of_file):
+        packed = list(month)
+        parts.append(scan(packed, whole=True).repartition(math.ceil(sum(file.size for file in packed) / bytes_per_task)))
     if plain := [file for file in large if not file.name.endswith(".gz")]:
         # Reading in splits, the CSV reader loses the lines that hold only white space.
         text = _with_origin(spark.read.schema(LINE_SCHEMA).text([file.path for file in plain]))

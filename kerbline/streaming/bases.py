@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions.codes import base_number
+from kerbline.functions.times import SECOND_MICROS, epoch_hour
 from kerbline.operators.ranking import first_per_group
-from kerbline.operators.sequences import copy_to_stretches, merge_spans
+from kerbline.operators.sequences import merge_spans
 from kerbline.sources.batches import BatchFolder
 from kerbline.sources.partitions import PartitionedFolder
 from kerbline.sources.topics import RECORD_ORDER, Topics
 from kerbline.streaming.rides import RIDES, with_ride
-from kerbline.streaming.runs import StreamRun, upsert_into
-
-_MICROS = 1_000_000
+from kerbline.streaming.runs import LONG_LATENESS, StreamRun, allowing, upsert_into
 
 
-def _rides_by_base(source: Topics) -> DataFrame:
-    rides = with_ride(source.subscribe([RIDES])).withColumn("base_number", base_number("dispatching_base_num"))
-    return rides.where(F.col("base_number").isNotNull())
+def rides_by_base(source: Topics, *fields: str) -> DataFrame:
+    """The stream of rides that name a dispatching base, with its ``base_number`` and the given ride fields."""
+    rides = with_ride(source.subscribe([RIDES]), only=["dispatching_base_num", *fields])
+    return rides.withColumn("base_number", base_number("dispatching_base_num")).where(F.isnotnull("base_number"))
 
 
 class BaseStatus:
@@ -37,7 +39,7 @@ class BaseStatus:
         """A base's state is a few numbers and its set of location ids, which does not grow with its rides."""
         latest = F.max(F.struct(*RECORD_ORDER, "dolocationid"))
         status = (
-            _rides_by_base(source)
+            rides_by_base(source, "pulocationid", "dolocationid", "sr_flag")
             .groupBy("base_number")
             .agg(
                 F.count("*").alias("ride_count"),
@@ -71,19 +73,18 @@ class BaseSessions:
         self._pieces = PartitionedFolder(spark, path, schema, "sent_hour")
         self._gap_seconds = 60 * gap_minutes
 
-    def follow(self, source: Topics, run: StreamRun, lateness: str = "2 hours") -> StreamingQuery:
+    def follow(self, source: Topics, run: StreamRun, lateness: timedelta = LONG_LATENESS) -> StreamingQuery:
         slot = F.floor(F.unix_seconds("pickup_datetime") / self._gap_seconds).alias("slot")
         pieces = (
-            _rides_by_base(source)
+            allowing(rides_by_base(source, "pickup_datetime"), lateness)
             .where(F.col("pickup_datetime").isNotNull())
-            .withWatermark("msg_time", lateness)
             .groupBy(slot, "base_number", F.window("msg_time", "1 hour"))
             .agg(
                 F.min("pickup_datetime").alias("start"),
                 F.max("pickup_datetime").alias("end"),
                 F.count("*").alias("weight"),
             )
-            .withColumn("sent_hour", F.expr("unix_seconds(window.start) DIV 3600"))
+            .withColumn("sent_hour", epoch_hour("window.start"))
             .drop("window")
         )
         return upsert_into(pieces, self._pieces, self._PIECE_KEY, ["weight"], run)
@@ -92,54 +93,7 @@ class BaseSessions:
         """All sessions so far, open ones included."""
 
         def continues(start: Column, reach: Column) -> Column:
-            return F.unix_micros(start) - F.unix_micros(reach) <= self._gap_seconds * _MICROS
+            return F.unix_micros(start) - F.unix_micros(reach) <= self._gap_seconds * SECOND_MICROS
 
         sessions = merge_spans(self._pieces.read(), ["base_number"], continues)
         return sessions.toDF("base_number", "first_pickup", "last_pickup", "ride_count")
-
-
-def follow_on_rides(source: Topics, within_seconds: int = 600, lateness: str = "2 hours") -> DataFrame:
-    """A stream of the pairs of rides in which a base picks up where, and just after, it dropped off.
-
-    The join is keyed by base, location and a slot of trip time, so a busy base at a busy location
-    is spread over many keys and a ride meets only its neighbours in time. Two records match if
-    they were sent at most ``lateness`` apart, in either order; after that their state is released.
-    """
-    width = within_seconds * _MICROS
-    rides = _rides_by_base(source).withWatermark("msg_time", lateness)
-
-    def side(role: str, location: str, moment: str) -> DataFrame:
-        return rides.select(
-            "base_number",
-            F.col(location).alias("locationid"),
-            F.col("msg_partition").alias(f"{role}_partition"),
-            F.col("msg_offset").alias(f"{role}_offset"),
-            F.col("msg_time").alias(f"{role}_sent"),
-            F.unix_micros(moment).alias(f"{role}_moment"),
-        ).dropna()
-
-    def slot(moment: Column) -> Column:
-        return F.floor(moment / max(2 * width, 1))
-
-    ended, started = F.col("first_moment"), F.col("next_moment")
-    firsts = side("first", "dolocationid", "dropoff_datetime")
-    firsts = copy_to_stretches(firsts, "slot", slot(ended), slot(ended + width)).alias("firsts")
-    nexts = side("next", "pulocationid", "pickup_datetime").withColumn("slot", slot(started)).alias("nexts")
-    pairs = firsts.join(
-        nexts,
-        [
-            *[F.col(f"firsts.{key}") == F.col(f"nexts.{key}") for key in ("base_number", "locationid", "slot")],
-            started.between(ended, ended + width),
-            F.expr("first_offset != next_offset OR first_partition != next_partition"),
-            F.expr(f"next_sent >= first_sent - INTERVAL {lateness} AND next_sent <= first_sent + INTERVAL {lateness}"),
-        ],
-    )
-    return pairs.select(
-        "first_partition",
-        "first_offset",
-        "next_partition",
-        "next_offset",
-        "firsts.base_number",
-        "firsts.locationid",
-        F.floor((started - ended) / _MICROS).alias("gap_seconds"),
-    )

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.functions.times import DAY_SECONDS
+from kerbline.functions.times import utc_day
 from kerbline.operators.joins import with_both_zones
 from kerbline.plans.facts import ZONE_COLUMNS
 from kerbline.sources.batches import BatchFolder
 from kerbline.sources.catalog import PICKUP_DAY
 from kerbline.sources.topics import RECORD_SCHEMA, Topics
 from kerbline.streaming.rides import RIDE_SCHEMA, RIDES, decode_rides, with_ride
-from kerbline.streaming.runs import StreamRun, append_to_files
+from kerbline.streaming.runs import LONG_LATENESS, StreamRun, allowing, append_to_files
 
 _FACT_SCHEMA = (
     "msg_partition bigint, msg_offset bigint, affiliated_base_number string, dispatching_base_num string, "
@@ -23,14 +25,14 @@ _FACT_SCHEMA = (
 )
 
 
-def first_sightings(records: DataFrame, lateness: str) -> DataFrame:
+def first_sightings(records: DataFrame, lateness: timedelta) -> DataFrame:
     """A stream, for update mode, of each different record time, key and value when it first appears.
 
     ``dropDuplicates`` would send every copy of a record to one task. An aggregation merges copies
     where they are read, and a record is new while its first and last batch are the same one.
     Records more than ``lateness`` behind the newest are forgotten, and dropped if they still come.
     """
-    timed = records.withWatermark("msg_time", lateness).withColumn("batch_time", F.current_timestamp())
+    timed = allowing(records, lateness).withColumn("batch_time", F.current_timestamp())
     seen = timed.groupBy("msg_time", "msg_key", "msg_value").agg(
         (F.min("batch_time") == F.max("batch_time")).alias("is_new")
     )
@@ -43,7 +45,7 @@ class DistinctRides:
     def __init__(self, spark: SparkSession, path: str):
         self._batches = BatchFolder(spark, path, f"msg_key string, msg_time timestamp, {RIDE_SCHEMA}")
 
-    def follow(self, source: Topics, run: StreamRun, lateness: str = "2 hours") -> StreamingQuery:
+    def follow(self, source: Topics, run: StreamRun, lateness: timedelta = LONG_LATENESS) -> StreamingQuery:
         rides = decode_rides(first_sightings(source.subscribe([RIDES]), lateness))
         return run.start(rides.writeStream.foreachBatch(self._batches.append), "update")
 
@@ -63,7 +65,6 @@ class LiveFacts:
         ends = {"pulocationid": "pickup_locationid", "dolocationid": "dropoff_locationid"}
         rides = with_both_zones(with_ride(records).withColumnsRenamed(ends), zones, "left")
         is_placed = F.isnotnull("pickup_borough") & F.isnotnull("dropoff_borough")
-        utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("pickup_datetime") / DAY_SECONDS).cast("int"))
         facts = rides.where(is_placed).select(
             "msg_partition",
             "msg_offset",
@@ -73,7 +74,7 @@ class LiveFacts:
             *ZONE_COLUMNS,
             "pickup_datetime",
             "dropoff_datetime",
-            utc_day.alias(PICKUP_DAY),
+            utc_day("pickup_datetime").alias(PICKUP_DAY),
         )
         return [
             append_to_files(facts, self._facts, run.branch("facts"), partition_by=[PICKUP_DAY]),

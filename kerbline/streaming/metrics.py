@@ -2,31 +2,35 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions.messages import unpack
-from kerbline.functions.times import HOUR_SECONDS
+from kerbline.functions.times import epoch_hour
 from kerbline.operators.joins import known_zones
 from kerbline.operators.ranking import first_per_group, top_per_group
 from kerbline.sources.partitions import PartitionedFolder
 from kerbline.sources.topics import RECORD_ORDER, Topics
 from kerbline.streaming.rides import METRICS, RIDES, publish_stream, start_mirror, with_ride
-from kerbline.streaming.runs import StreamRun, upsert_into
-
-LATENESS = "15 seconds"
+from kerbline.streaming.runs import SHORT_LATENESS, StreamRun, allowing, upsert_into
 
 # The fields of a metrics message, in message order.
 _COUNT_SCHEMA = "window_start timestamp, window_end timestamp, pulocationid int, ride_count bigint"
 _COUNT_KEY = ("window_start", "window_end", "pulocationid")
 
 
+def _pickups(source: Topics) -> DataFrame:
+    return with_ride(source.subscribe([RIDES]), only=["pulocationid"])
+
+
 def window_counts(
     rides: DataFrame,
     width: str = "10 seconds",
     slide: str | None = None,
-    lateness: str = LATENESS,
+    lateness: timedelta = SHORT_LATENESS,
     time: str = "msg_time",
 ) -> DataFrame:
     """Rides per window and pickup location; null is a location.
@@ -34,13 +38,13 @@ def window_counts(
     A window's state is released, and later rides for it are dropped, once it has ended
     ``lateness`` before the newest time seen.
     """
-    windows = rides.withWatermark(time, lateness).groupBy(F.window(time, width, slide), "pulocationid").count()
+    windows = allowing(rides, lateness, time).groupBy(F.window(time, width, slide), "pulocationid").count()
     return windows.select("window.start", "window.end", "pulocationid", "count").toDF(*_COUNT_KEY, "ride_count")
 
 
 def start_metrics(source: Topics, sink: Topics, run: StreamRun) -> StreamingQuery:
     """Publish every change of a ten-second count to the metrics topic, keyed by pickup location."""
-    counts = window_counts(with_ride(source.subscribe([RIDES])))
+    counts = window_counts(_pickups(source))
     return publish_stream(counts, sink, METRICS, run, key="pulocationid", output_mode="update")
 
 
@@ -55,8 +59,7 @@ def start_relay(
 
 def with_count(records: DataFrame) -> DataFrame:
     """The records of the metrics topic that state a window and a count, with their fields added."""
-    decoded = records.withColumn("fields", unpack("msg_value", _COUNT_SCHEMA)).select(*records.columns, "fields.*")
-    return decoded.dropna(subset=["window_start", "window_end", "ride_count"])
+    return unpack(records, _COUNT_SCHEMA).dropna(subset=["window_start", "window_end", "ride_count"])
 
 
 def last_published(records: DataFrame) -> DataFrame:
@@ -65,15 +68,15 @@ def last_published(records: DataFrame) -> DataFrame:
 
 
 def _window_hour() -> Column:
-    return F.floor(F.unix_seconds("window_start") / HOUR_SECONDS).alias("epoch_hour")
+    return epoch_hour("window_start").alias("window_hour")
 
 
 class LatestCounts:
     """A table at ``path`` with the latest count of every window and location on the metrics topic."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{_COUNT_SCHEMA}, msg_time timestamp, msg_partition bigint, msg_offset bigint, epoch_hour bigint"
-        self._hours = PartitionedFolder(spark, path, schema, "epoch_hour")
+        schema = f"{_COUNT_SCHEMA}, msg_time timestamp, msg_partition bigint, msg_offset bigint, window_hour bigint"
+        self._hours = PartitionedFolder(spark, path, schema, "window_hour")
 
     def follow(self, source: Topics, run: StreamRun) -> StreamingQuery:
         counts = with_count(source.subscribe([METRICS])).select(*_COUNT_KEY, "ride_count", *RECORD_ORDER, _window_hour())
@@ -87,10 +90,10 @@ class BusiestZones:
     """A table at ``path`` with each location's rides in five-minute windows that start every minute."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hours = PartitionedFolder(spark, path, f"{_COUNT_SCHEMA}, epoch_hour bigint", "epoch_hour")
+        self._hours = PartitionedFolder(spark, path, f"{_COUNT_SCHEMA}, window_hour bigint", "window_hour")
 
-    def follow(self, source: Topics, run: StreamRun, lateness: str = LATENESS) -> StreamingQuery:
-        counts = window_counts(with_ride(source.subscribe([RIDES])), "5 minutes", "1 minute", lateness)
+    def follow(self, source: Topics, run: StreamRun, lateness: timedelta = SHORT_LATENESS) -> StreamingQuery:
+        counts = window_counts(_pickups(source), "5 minutes", "1 minute", lateness)
         return upsert_into(counts.select("*", _window_hour()), self._hours, _COUNT_KEY, ["ride_count"], run)
 
     def read(self, zones: DataFrame, places: int = 3) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,10 +48,10 @@ def publish_stream(
     return run.start(topics.stream_writer(to_messages(rows, key), topic), output_mode, default_name=topic)
 
 
-def with_ride(records: DataFrame) -> DataFrame:
-    """Records with the seven fields of their ride added. No message is too malformed to pass."""
-    decoded = records.withColumn("ride", unpack("msg_value", RIDE_SCHEMA)).select(*records.columns, "ride.*")
-    return decoded.withColumn("sr_flag", finite("sr_flag"))
+def with_ride(records: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+    """Records with the seven fields of their ride added, or ``only`` some. No message is too malformed to pass."""
+    rides = unpack(records, RIDE_SCHEMA, only)
+    return rides.withColumn("sr_flag", finite("sr_flag")) if "sr_flag" in rides.columns else rides
 
 
 def decode_rides(records: DataFrame) -> DataFrame:

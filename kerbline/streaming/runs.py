@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from kerbline.operators.ranking import first_per_group
 from kerbline.sources.partitions import PartitionedFolder
 
+# Most records arrive within seconds, but some lag by most of an hour.
+SHORT_LATENESS = timedelta(seconds=15)
+LONG_LATENESS = timedelta(hours=2)
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -39,14 +45,30 @@ class StreamRun:
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until the queries end. If one fails, the others are stopped and its error is raised."""
+    running = list(queries)
     try:
-        while not all([query.awaitTermination(timeout=1) for query in queries]):
-            pass
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()
 
 
+def allowing(rows: DataFrame, lateness: timedelta, time: str = "msg_time") -> DataFrame:
+    """``rows`` with a watermark that trails the newest ``time`` by ``lateness``."""
+    return rows.withWatermark(time, f"{lateness // timedelta(milliseconds=1)} milliseconds")
+
+
+@contextmanager
+def held(batch: DataFrame) -> Iterator[None]:
+    """Keep a micro-batch while several jobs read it, so that it is computed once."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 def append_to_files(rows: DataFrame, path: str, run: StreamRun, partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Append a stream to a Parquet table. Spark's commit log shows each row to readers exactly once."""
     return run.start(rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by), "append")
@@ -64,11 +86,7 @@ def upsert_into(
         return first_per_group(versions, keys, [F.desc(name) for name in newest_by])
 
     def merge(batch: DataFrame, _batch_no: int) -> None:
-        # The merge reads the batch twice, and a stateful batch must not be computed twice over.
-        batch.persist()
-        try:
+        with held(batch):
             table.merge(batch, newest)
-        finally:
-            batch.unpersist()
 
     return run.start(rows.writeStream.foreachBatch(merge), "update")

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.session import is_local
 from kerbline.sources import catalog, filesystem
 
 
@@ -16,15 +17,20 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbline-"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return filesystem.qualify(spark, f"{shared_folder(spark)}/kerbline/{purpose}-{uuid4().hex}")
+    """A path in the shared folder that nothing else uses.
+
+    Results are read from these paths lazily, so the library never removes them. All paths of an
+    application share a parent, which can be expired once the application has ended.
+    """
+    parent = f"{shared_folder(spark)}/kerbline-{spark.sparkContext.applicationId}"
+    return filesystem.qualify(spark, f"{parent}/{purpose}-{uuid4().hex}")
 
 
 def new_namespace(spark: SparkSession, purpose: str) -> str:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 from collections.abc import Iterable
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.definitions import sql_definition
-from kerbline.feeds import Feed
+from kerbline.feeds import NUMBER, TEXT, TIME, WHOLE, Feed
 from kerbline.session import small_frame
 from kerbline.sources.zones import ZONE_SCHEMA
 from tests.awkward import ZONES
@@ -28,6 +30,31 @@ def zones_frame(spark: SparkSession) -> DataFrame:
     return small_frame(spark, ZONES, ZONE_SCHEMA)
 
 
+def line_of(feed: Feed, **fields: str) -> str:
+    """A good line of the feed, unless ``fields`` make it otherwise."""
+    usual = {TEXT: "N", WHOLE: "1", NUMBER: "2.5", TIME: "2019-01-15 08:00:00"}
+    named = {{"pickup": feed.pickup, "dropoff": feed.dropoff}.get(name, name): text for name, text in fields.items()}
+    return ",".join(named.get(name, usual[kind]) for name, kind in feed.columns)
+
+
+def write_month(folder: Path, feed: Feed, month: str, lines: Iterable[str], suffix: str = ".csv.gz") -> str:
+    """Write a monthly file with a header in mixed case, and return its path."""
+    folder.mkdir(exist_ok=True)
+    path = folder / f"{feed.service}_tripdata_{month}{suffix}"
+    content = "".join(f"{line}\n" for line in [",".join(feed.names).title(), *lines]).encode()
+    path.write_bytes(gzip.compress(content) if suffix.endswith(".gz") else content)
+    return str(path)
+
+
+def write_zones(path: Path) -> str:
+    path.write_text('"LocationID","Borough","Zone","service_zone"\r\n1,"North","Quay, Old","Boro Zone"\r\n2,Unknown,NA,\r\n')
+    return str(path)
+
+
+def parquet_files(folder: str | Path) -> list[Path]:
+    return sorted(Path(urlparse(str(folder)).path).rglob("*.parquet"))
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
