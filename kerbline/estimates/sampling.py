@@ -15,7 +15,8 @@ _BIN_BITS = 16
 
 def with_row_address(stored_rows: DataFrame) -> DataFrame:
     """Rows just read from Parquet, with an ``address`` that tells even copies apart in every run."""
-    return stored_rows.withColumn("address", F.expr("xxhash64(_metadata.file_name, _metadata.file_size, _metadata.row_index)"))
+    address = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    return stored_rows.withColumn("address", address)
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
@@ -38,7 +39,8 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
         {"size": F.sum("count").over(stratum), "below": F.sum("count").over(stratum.orderBy("bin")) - F.col("count")}
     )
     drawn = F.expr(f"(size + {one_in - 1:d}) DIV {one_in:d}")
-    quotas = bins.select("stratum", "bin", (drawn - F.col("below")).alias("quota"), (F.col("size") / drawn).alias("weight"))
+    quota, weight = drawn - F.col("below"), F.col("size") / drawn
+    quotas = bins.select("stratum", "bin", quota.alias("quota"), weight.alias("weight"))
     quotas = stored(quotas.where(F.col("quota") > 0), "sample-quotas")
 
     place = F.row_number().over(Window.partitionBy("bin", "stratum").orderBy("ticket", *columns))

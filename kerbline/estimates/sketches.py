@@ -27,7 +27,8 @@ def daily_base_sketches(rides: DataFrame) -> DataFrame:
 
 
 def _combined() -> list[Column]:
-    return [F.sum("trip_count").alias("trip_count"), F.hll_sketch_estimate(F.hll_union_agg("bases")).alias("approx_bases")]
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("bases"))
+    return [F.sum("trip_count").alias("trip_count"), estimate.alias("approx_bases")]
 
 
 def bases_per_period(sketches: DataFrame) -> DataFrame:
@@ -49,7 +50,8 @@ def fare_percentiles(trips: DataFrame, rank_error: float = 0.0005) -> DataFrame:
         trips.withColumn("amount", finite("total_amount"))
         .dropna(subset=["pickup_datetime", "amount"])
         .groupBy("service_type", month_of("pickup_datetime").alias("pickup_month"))
-        .agg(F.count("*").alias("trip_count"), *[estimates[i].alias(name) for i, name in enumerate(["p50", "p90", "p99"])])
+        .agg(F.count("*"), estimates[0], estimates[1], estimates[2])
+        .toDF("service_type", "pickup_month", "trip_count", "p50", "p90", "p99")
     )
 
 

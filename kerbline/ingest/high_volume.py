@@ -41,7 +41,8 @@ def standard_reports(rides: DataFrame, zones: DataFrame) -> DataFrame:
         "top_zones": busiest,
     }
     rows = stack(report.withColumn("report", F.lit(name)) for name, report in reports.items())
-    ranking = Window.partitionBy("report").orderBy(F.desc("rides"), F.desc("longest_hours"), "day_of_month", "locationid")
+    greatest_first = [F.desc("rides"), F.desc("longest_hours"), "day_of_month", "locationid"]
+    ranking = Window.partitionBy("report").orderBy(*greatest_first)
     return rows.select("report", F.row_number().over(ranking).alias("place"), *rows.drop("report").columns)
 
 

@@ -44,4 +44,5 @@ def empty_table_keep_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.empty_table(spark, table)
     emptied = state("emptied")
     catalog.append_to_table(trips, table)
-    return small_frame(spark, [loaded, emptied, state("reloaded")], "stage string, row_count bigint, column_names string")
+    states = [loaded, emptied, state("reloaded")]
+    return small_frame(spark, states, "stage string, row_count bigint, column_names string")

@@ -57,7 +57,7 @@ def _levels() -> dict[str, Column]:
         "duration": _level(trip_seconds(), unit=240),
         "fare": _level(finite("fare_amount"), unit=4),
         "tip": _level(finite("tip_amount"), unit=4),
-        "surcharges": _level(sum(v for name, v in charges.items() if name not in ("fare_amount", "tip_amount")), unit=12),
+        "surcharges": _level(sum(charges.values()) - charges["fare_amount"] - charges["tip_amount"], unit=12),
         "unexplained": _level(finite("total_amount") - sum(charges.values()), unit=2),
     }
 

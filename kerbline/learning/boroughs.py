@@ -58,7 +58,8 @@ class BoroughModel:
             informed = informed.withColumn("clue", clue).join(evidence.toDF("clue", name), "clue", "left")
 
         def candidate(position: int, borough: str) -> Column:
-            odds = math.log(self.shares[borough]) + sum(F.coalesce(F.col(name)[position], F.lit(0.0)) for name in shifts)
+            shift = sum(F.coalesce(F.col(name)[position], F.lit(0.0)) for name in shifts)
+            odds = math.log(self.shares[borough]) + shift
             return F.struct(odds.alias("odds"), F.lit(borough).alias("borough"))
 
         best = F.array_max(F.array(*[candidate(*numbered) for numbered in enumerate(self.shares)]))

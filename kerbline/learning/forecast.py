@@ -66,7 +66,8 @@ def demand_forecast(
             F.array(*last_week).alias("last_week"),
         )
     )
-    forecast = F.col("weekly") * F.get("pattern", day % 7) * F.greatest(1 + F.col("growth") * weeks_from_middle, F.lit(0))
+    trend = F.greatest(1 + F.col("growth") * weeks_from_middle, F.lit(0))
+    forecast = F.col("weekly") * F.get("pattern", day % 7) * trend
     return (
         fitted.withColumn("day", F.explode(F.sequence(F.lit(window), F.lit(window + horizon_days - 1))))
         .join(daily.where(day >= window), ["locationid", "day"], "left")

@@ -27,8 +27,10 @@ def fit_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     )
     return (
         moments.where(F.col("trip_count") >= min_trips)
-        .withColumn("det", F.expr(f"IF(both_vary AND dd * mm - dm * dm > {_COLLINEAR} * dd * mm, dd * mm - dm * dm, NULL)"))
-        .withColumns({"per_mile": F.expr("(df * mm - mf * dm) / det"), "per_minute": F.expr("(mf * dd - df * dm) / det")})
+        .withColumn("det", F.expr("dd * mm - dm * dm"))
+        .withColumn("det", F.expr(f"IF(both_vary AND det > {_COLLINEAR} * dd * mm, det, NULL)"))
+        .withColumn("per_mile", F.expr("(df * mm - mf * dm) / det"))
+        .withColumn("per_minute", F.expr("(mf * dd - df * dm) / det"))
         .selectExpr(
             "service_type",
             "pickup_year",

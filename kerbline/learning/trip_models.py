@@ -70,7 +70,8 @@ def card_trips(trips: DataFrame) -> DataFrame:
     is_known = (F.col("payment_type") == 1) & (finite("fare_amount") > 0) & (finite("tip_amount") >= 0)
     in_cents = 100 * cents("tip_amount") >= GENEROUS_PERCENT * cents("fare_amount")
     beyond_cents = F.col("tip_amount") >= GENEROUS_PERCENT / 100 * F.col("fare_amount")
-    return trips.where(is_known & F.isnotnull("pickup_datetime")).withColumn("generous", F.coalesce(in_cents, beyond_cents))
+    paid = trips.where(is_known & F.isnotnull("pickup_datetime"))
+    return paid.withColumn("generous", F.coalesce(in_cents, beyond_cents))
 
 
 def fit_tip_model(trips: DataFrame) -> PipelineModel | None:

@@ -39,7 +39,8 @@ def _costs_by_joins(legs: DataFrame, per_second: int) -> DataFrame:
     length = 1
     while not newest.isEmpty():
         longer = newest.join(onward, "b").where("a != next").selectExpr("a", "next AS b", "cost + leg_cost AS cost")
-        best = stack([paths, longer]).groupBy("a", "b").agg(*[F.min(name).alias(name) for name in ("cost", "direct_seconds")])
+        least = [F.min(name).alias(name) for name in ("cost", "direct_seconds")]
+        best = stack([paths, longer]).groupBy("a", "b").agg(*least)
         paths, length = stored(best, "paths"), length + 1
         newest = paths.where(F.col("cost") % per_second == length)
     return paths

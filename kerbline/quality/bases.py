@@ -13,7 +13,8 @@ from kerbline.functions.times import wall_clock
 
 def base_directory(rides: DataFrame) -> DataFrame:
     """One row per base, whatever its case and padding, with its usual spelling and its trips in each role."""
-    mentions = rides.selectExpr("stack(2, true, dispatching_base_num, false, affiliated_base_number) AS (sent, spelling)")
+    both_roles = "stack(2, true, dispatching_base_num, false, affiliated_base_number)"
+    mentions = rides.selectExpr(f"{both_roles} AS (sent, spelling)")
     spellings = mentions.groupBy("spelling").agg(F.count("*").alias("uses"), F.count_if("sent").alias("dispatched"))
     return (
         spellings.groupBy(base_number("spelling").alias("base_number"))
@@ -37,5 +38,5 @@ def reporting_gaps(rides: DataFrame, year: int, min_days: int = 7) -> DataFrame:
         .distinct()
     )
     previous = F.lag("day").over(Window.partitionBy("base_number").orderBy("day"))
-    gaps = active.select("base_number", F.date_add(previous, 1).alias("gap_start"), F.date_sub("day", 1).alias("gap_end"))
+    gaps = active.withColumns({"gap_start": F.date_add(previous, 1), "gap_end": F.date_sub("day", 1)}).drop("day")
     return gaps.withColumn("gap_days", F.datediff("gap_end", "gap_start") + 1).where(F.col("gap_days") >= min_days)

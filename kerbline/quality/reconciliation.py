@@ -57,7 +57,10 @@ def key_conflicts(trips: DataFrame) -> DataFrame:
     its shuffle, so no key's rows ever meet in one task.
     """
     key = ["service_type", "vendorid", "pickup_datetime"]
-    months = [F.min("first_source_month").alias("first_source_month"), F.max("last_source_month").alias("last_source_month")]
+    months = [
+        F.min("first_source_month").alias("first_source_month"),
+        F.max("last_source_month").alias("last_source_month"),
+    ]
     versions = (
         trips.dropna(subset=key)
         .groupBy(*[name for name in trips.columns if name != "source_month"])

@@ -71,7 +71,8 @@ def wait_for_next_pickup(trips: DataFrame, zones: DataFrame, patience_seconds: i
     second = F.col("second")
     own_stretch = F.floor(second / width)
     overlapping = copy_to_stretches(seconds, "stretch", F.floor((second - patience_seconds) / width), own_stretch)
-    later = Window.partitionBy("stretch", "locationid").orderBy(second.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy("stretch", "locationid").orderBy(second.desc())
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     waits = overlapping.withColumn("wait", F.min(F.when(F.col("has_pickup"), second)).over(later) - second)
     followed = F.when(F.col("wait") <= patience_seconds, F.col("dropoffs"))
     return (

@@ -28,7 +28,9 @@ _CLUSTER_DEFAULTS = {
 }
 _LOCAL_DEFAULTS = {
     # On a local disk, the usual manager starts several processes for each checkpoint file that it renames.
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
     # Listing a local folder is quicker than starting a task for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }

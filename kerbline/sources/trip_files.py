@@ -101,7 +101,8 @@ def read_lines(spark: SparkSession, files: Sequence[Entry], bytes_per_task: int
     large = sorted(file for file in files if file.size > bytes_per_task)
     for _, month in groupby((file for file in large if file.name.endswith(".gz")), key=month_of_file):
         packed = list(month)
-        parts.append(scan(packed, whole=True).repartition(math.ceil(sum(file.size for file in packed) / bytes_per_task)))
+        tasks = math.ceil(sum(file.size for file in packed) / bytes_per_task)
+        parts.append(scan(packed, whole=True).repartition(tasks))
     if plain := [file for file in large if not file.name.endswith(".gz")]:
         # Reading in splits, the CSV reader loses the lines that hold only white space.
         text = _with_origin(spark.read.schema(LINE_SCHEMA).text([file.path for file in plain]))

@@ -79,7 +79,8 @@ class LatestCounts:
         self._hours = PartitionedFolder(spark, path, schema, "window_hour")
 
     def follow(self, source: Topics, run: StreamRun) -> StreamingQuery:
-        counts = with_count(source.subscribe([METRICS])).select(*_COUNT_KEY, "ride_count", *RECORD_ORDER, _window_hour())
+        records = with_count(source.subscribe([METRICS]))
+        counts = records.select(*_COUNT_KEY, "ride_count", *RECORD_ORDER, _window_hour())
         return upsert_into(counts, self._hours, _COUNT_KEY, RECORD_ORDER, run)
 
     def read(self) -> DataFrame:

@@ -49,7 +49,8 @@ def stream_ride_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = FolderTopics(spark, new_folder(spark, "topics"))
     await_all(metrics.start_relay(LandedTables(spark, data_dir).topics(), sink, catch_up_run(spark), metrics=True))
     counts = metrics.last_published(sink.read([METRICS]))
-    return counts.select("window_start", "window_end", "pulocationid", "ride_count", as_text("msg_key").alias("msg_key"))
+    key = as_text("msg_key").alias("msg_key")
+    return counts.select("window_start", "window_end", "pulocationid", "ride_count", key)
 
 
 def ride_message_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,14 +136,16 @@ def _records(random: Random, rows: int) -> list[tuple]:
     for offset in range(rows):
         topic = random.choice(["rides"] * 7 + ["rides_metrics"] * 2 + ["rides_mirror", "other"])
         pickup = _later(random, random.choice(_STARTS[-5:]), _STEPS)
-        fields = [time_field(pickup), time_field(_later(random, pickup, _DURATIONS[3:7])), *random.choices(locations, k=2)]
+        dropoff = _later(random, pickup, _DURATIONS[3:7])
+        fields = [time_field(pickup), time_field(dropoff), *random.choices(locations, k=2)]
         if topic != "rides_metrics":
             fields = [random.choice(bases), *fields, random.choice(["1.0", "", "NaN", "x"]), random.choice(bases)]
         value = ",".join(fields).encode()
         value = random.choice([value] * 20 + [value + b",more", ",".join(fields[:3]).encode(), b"", None])
         sent = datetime(2022, 4, 12, 8, 58, tzinfo=timezone.utc) + timedelta(seconds=offset // 10 * 5)
         sent -= timedelta(seconds=random.choice([0, 0, 0, 0.001, 15, 15.001, 20, 300, 3000]))
-        record = (topic, offset % 2, offset * 1000, sent, random.choice([b"Q1", " é ".encode(), b"#", b"", None]), value)
+        key = random.choice([b"Q1", " é ".encode(), b"#", b"", None])
+        record = (topic, offset % 2, offset * 1000, sent, key, value)
         resent = random.choice(records) if records and random.random() < 0.15 else record
         records.append((resent[0], *record[1:3], *resent[3:]))
     return records

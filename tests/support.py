@@ -47,7 +47,8 @@ def write_month(folder: Path, feed: Feed, month: str, lines: Iterable[str], suff
 
 
 def write_zones(path: Path) -> str:
-    path.write_text('"LocationID","Borough","Zone","service_zone"\r\n1,"North","Quay, Old","Boro Zone"\r\n2,Unknown,NA,\r\n')
+    lines = ['"LocationID","Borough","Zone","service_zone"', '1,"North","Quay, Old","Boro Zone"', "2,Unknown,NA,"]
+    path.write_text("".join(f"{line}\r\n" for line in lines))
     return str(path)
 
 

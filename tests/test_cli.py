@@ -76,7 +76,8 @@ def test_stream_commands(spark, run, tmp_path):
     assert run(f"follow {topics}/follow --topics rides_mirror").count("rides_mirror\t1\t") == 3
     assert run(f"follow {topics}/follow --topics rides_mirror") == ""
     run(f"keep latest-counts {topics}/counts --path ~/counts")
-    assert rows_of(LatestCounts(spark, str(tmp_path / "counts")).read().select("pulocationid", "ride_count")) == [(1, 3)]
+    counts = LatestCounts(spark, str(tmp_path / "counts")).read()
+    assert rows_of(counts.select("pulocationid", "ride_count")) == [(1, 3)]
     run(f"keep-facts {topics}/facts --zones ~/in/{ZONE_FILE} --path ~/live")
     run("keep-totals --source ~/in --path ~/live --catch-up --checkpoint ~/checkpoints/totals")
     assert [spark.read.parquet(str(tmp_path / "live" / table)).count() for table in ("facts", "totals")] == [3, 2]

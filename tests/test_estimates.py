@@ -86,7 +86,8 @@ def test_sample_has_the_exact_size_and_real_rows(spark, data_dir):
 
 def test_sample_is_repeatable_and_fair_to_copies(spark, tmp_path):
     path = str(tmp_path / "rows")
-    spark.range(0, 90_001, 1, 3).selectExpr("string(NULL) AS kind", "IF(id % 3 = 0, -1, id) AS value").write.parquet(path)
+    numbers = spark.range(0, 90_001, 1, 3)
+    numbers.selectExpr("string(NULL) AS kind", "IF(id % 3 = 0, -1, id) AS value").write.parquet(path)
     rows = sampling.with_row_address(spark.read.parquet(path))
 
     def draw(frame, seed):

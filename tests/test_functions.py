@@ -20,7 +20,8 @@ from tests.support import rows_of
 
 def lines_frame(spark, lines):
     """Lines that carry themselves as their source month, so that a parsed row shows where it came from."""
-    return small_frame(spark, [("f.csv", line, line) for line in lines], "file_name string, line_text string, source_month string")
+    rows = [("f.csv", line, line) for line in lines]
+    return small_frame(spark, rows, "file_name string, line_text string, source_month string")
 
 
 def as_time(text):
@@ -40,10 +41,13 @@ def as_number(text):
 
 
 # Made-up fields, most of them deliberately corrupted.
-JUNK = ["-", ".", "1.", ".5", "+1", " 1", "1 ", "1e3", "NaN", "0x1", "١٢", "1.00", "12.5", "-0", "--1", "$9.50", "7.5.0"]
-DATES = [f"{y}-{m:02d}-{d:02d} 00:00:00" for y, m, d in product([1900, 2000, 2019, 2020], range(14), [0, 1, *range(28, 33)])]
+JUNK = [" 1", "1 ", *"- . 1. .5 +1 1e3 NaN 0x1 ١٢ 1.00 12.5 -0 --1 $9.50 7.5.0".split()]
+DATES = [
+    f"{year}-{month:02d}-{day:02d} 00:00:00"
+    for year, month, day in product([1900, 2000, 2019, 2020], range(14), [0, 1, *range(28, 33)])
+]
 CLOCKS = [f"2019-03-10 {h:02d}:{m:02d}:{s:02d}" for h, m, s in product([0, 2, 19, 23, 24], [0, 59, 60], [0, 59, 60])]
-LIMITS = [str(sign * (2**63 + step)) for sign in (1, -1) for power in range(20) for step in (10**power, -(10**power), 0)]
+LIMITS = [str(sign * (2**63 + step * 10**power)) for sign, power, step in product([1, -1], range(20), [1, -1, 0])]
 
 
 @pytest.mark.parametrize(
@@ -90,7 +94,8 @@ def test_bad_lines_name_their_first_fault(spark):
 
 
 def test_exact_sum_equals_decimal_arithmetic(spark):
-    groups = [[0.1] * 10, [12.55, -2.5, 1e-9, 0.1234567896, 9999.99, 1e4, 1e27], [5e28, 0.01], [None, math.nan, 1e30], [1e-9]]
+    mixed = [12.55, -2.5, 1e-9, 0.1234567896, 9999.99, 1e4, 1e27]
+    groups = [[0.1] * 10, mixed, [5e28, 0.01], [None, math.nan, 1e30], [1e-9]]
     rows = small_frame(spark, [(n, x) for n, group in enumerate(groups) for x in group], "n int, x double")
     expected = []
     with localcontext(Context(prec=60, rounding=ROUND_HALF_UP)):

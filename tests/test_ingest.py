@@ -78,7 +78,8 @@ def test_landing_again_replaces_that_month_even_with_nothing(inbox, lake):
 
     write_month(inbox, GREEN, "2019-02", [line_of(GREEN)] * 2)
     write_month(inbox, GREEN, "2019-03", ["bad"])
-    assert rows_of(landing.land_months(lake, str(inbox), "green", 2019, [2, 3])) == [("2019-02", 2, 0), ("2019-03", 0, 1)]
+    report = landing.land_months(lake, str(inbox), "green", 2019, [2, 3])
+    assert rows_of(report) == [("2019-02", 2, 0), ("2019-03", 0, 1)]
     assert january
     assert parquet_files(lake.trips(GREEN).partitions()["2019-01"]) == january
 
@@ -133,7 +134,8 @@ def test_a_stopped_backfill_resumes_without_losing_or_doubling_rows(inbox, lake)
     with pytest.raises(Exception, match="2019-02"):
         landing.resume_backfill(lake, str(inbox), "yellow", months_per_step=1)
     january = parquet_files(lake.trips(YELLOW).partitions()["2019-01"])
-    lake.trips(YELLOW).write(trips_frame(lake.spark, YELLOW, [{"source_month": "2019-02"}, {"source_month": "2019-03"}]))
+    leftovers = [{"source_month": "2019-02"}, {"source_month": "2019-03"}]
+    lake.trips(YELLOW).write(trips_frame(lake.spark, YELLOW, leftovers))
 
     write_month(inbox, YELLOW, "2019-02", [line_of(YELLOW)] * 2)
     assert landing.resume_backfill(lake, str(inbox), "yellow") == ["2019-02", "2019-03"]
@@ -262,7 +264,8 @@ def test_high_volume_run_exports_evenly_and_reports(spark, inbox, tmp_path):
 
 def test_drifted_months_are_repaired(spark, lake, tmp_path, namespace):
     whole = trips_frame(spark, FHV, [{"pulocationid": 3, "dolocationid": 4}] * 2)
-    blank = trips_frame(spark, FHV, [{"pulocationid": id_, "dolocationid": 1, "source_month": "2019-02"} for id_ in (7, None)])
+    february = {"dolocationid": 1, "source_month": "2019-02"}
+    blank = trips_frame(spark, FHV, [{"pulocationid": 7, **february}, february])
     lake.trips(FHV).write(whole)
     lake.trips(FHV).write(blank.withColumn("PUlocationID", F.expr("nvl(double(pulocationid), double('NaN'))")))
     found = drift.repair(lake, Lake(spark, str(tmp_path / "repaired")), FHV, f"{namespace}.fhv")
@@ -281,7 +284,8 @@ def test_upserts_in_any_order_and_repeated_give_the_same_table(spark, awkward_di
 
 
 def test_files_become_the_mart_and_a_rerun_changes_nothing(inbox, lake, tmp_path, namespace):
-    write_month(inbox, GREEN, "2019-01", [line_of(GREEN), line_of(GREEN, fare_amount="9"), line_of(GREEN, vendorid="2")])
+    green_lines = [line_of(GREEN), line_of(GREEN, fare_amount="9"), line_of(GREEN, vendorid="2")]
+    write_month(inbox, GREEN, "2019-01", green_lines)
     write_month(inbox, YELLOW, "2019-02", [line_of(YELLOW, pickup=""), line_of(YELLOW, dolocationid="2"), "bad"])
     for _ in range(2):
         mart = full_build.build_mart_from_files(lake, str(inbox), write_zones(tmp_path / "zones.csv"), namespace)

@@ -51,7 +51,8 @@ def test_tariffs_equal_least_squares(spark, data_dir):
 
 
 def test_tariff_is_null_where_it_is_not_unique(spark):
-    trips = [ride(datetime(2017, 1, 1), 1 + n % 7, 1.0 + n % 5, 3.0 + 2 * (1 + n % 5) + (1 + n % 7) / 2) for n in range(30)]
+    meters = [(1 + n % 7, 1.0 + n % 5) for n in range(30)]
+    trips = [ride(datetime(2017, 1, 1), minutes, miles, 3 + 2 * miles + minutes / 2) for minutes, miles in meters]
     trips += [ride(datetime(2018, 1, 1), 3 * n, 0.1 * n, 5.0 + n) for n in range(1, 31)]
     trips += [ride(datetime(2019, 1, 1), n, 0.1, 5.0 + n) for n in range(1, 31)]
     trips += [ride(datetime(2020, 1, 1), n, 0.1 * n * n, 5.0 if n < 30 else math.nan) for n in range(1, 31)]
@@ -73,7 +74,8 @@ def test_durations_halve_the_error_of_the_median(spark, data_dir):
 
 
 def test_tip_model_ranks_generous_trips_first(spark, data_dir):
-    trips = taxi_table(data_dir).query("payment_type == 1 and day > 24 and 0 < fare_amount < inf and 0 <= tip_amount < inf")
+    is_held_out = "payment_type == 1 and day > 24 and 0 < fare_amount < inf and 0 <= tip_amount < inf"
+    trips = taxi_table(data_dir).query(is_held_out)
     scored = queries.generous_tip_model(spark, data_dir).toArrow().to_pandas()
     assert sorted(scored.fare_amount) == sorted(trips.fare_amount)
     tip, fare = (np.floor(trips[name] * 100 + 0.5) for name in ("tip_amount", "fare_amount"))
@@ -112,7 +114,8 @@ def test_inferred_boroughs_beat_the_commonest(spark, data_dir):
     training = Counter(borough for day, borough in rides if borough and day <= 24)
     rows = queries.missing_pickup_borough_model(spark, data_dir).collect()
     assert Counter(row.actual_borough for row in rows) == Counter(borough for _, borough in rides) - training
-    assert all(row.predicted_borough in training and (row.row_kind == "test") == bool(row.actual_borough) for row in rows)
+    assert all(row.predicted_borough in training for row in rows)
+    assert all(row.row_kind == ("test" if row.actual_borough else "impute") for row in rows)
     tested = [row for row in rows if row.actual_borough]
     if len(tested) >= 1000:
         right = np.mean([row.predicted_borough == row.actual_borough for row in tested])
@@ -121,7 +124,9 @@ def test_inferred_boroughs_beat_the_commonest(spark, data_dir):
 
 def test_a_base_that_serves_one_borough_gives_its_rides_away(spark):
     served = [("Q1", 1)] * 60 + [("Q2", 3)] * 30 + [(" q2", None), ("Q9", 5)]
-    rides = [{"pickup": datetime(2019, 1, 1), "dispatching_base_num": base, "pulocationid": zone} for base, zone in served]
+    rides = [
+        {"pickup": datetime(2019, 1, 1), "dispatching_base_num": base, "pulocationid": zone} for base, zone in served
+    ]
     inferred = boroughs.infer_pickup_boroughs(trips_frame(spark, FHV, rides), zones_frame(spark))
     assert rows_of(inferred.select("dispatching_base_num", "predicted_borough")) == [(" q2", "South"), ("Q9", "North")]
 
@@ -157,7 +162,8 @@ def test_clusters_by_mllib_are_settled(spark, sample_dir):
 
 
 def test_zones_with_one_rhythm_share_a_cluster(spark):
-    trips = [{"pickup": datetime(2019, 1, 1, hour), "pulocationid": zone} for zone, hour in [(1, 8), (2, 23), (3, 8)] * 20]
+    pickups = [(1, 8), (2, 23), (3, 8)] * 20
+    trips = [{"pickup": datetime(2019, 1, 1, hour), "pulocationid": zone} for zone, hour in pickups]
     clustered = clusters.demand_clusters(green(spark, trips), zones_frame(spark))
     assert rows_of(clustered) == [(1, 20, 8, 1), (2, 20, 23, 2), (3, 20, 8, 1)]
 
@@ -172,7 +178,8 @@ def test_forecast_beats_repeating_last_week(spark, data_dir):
     active = sorted({zone for zone, day in counts if date(2019, 1, 1) <= day <= date(2020, 12, 3)})
     days = [(date(2020, 12, 4) + timedelta(n), date(2020, 11, 27) + timedelta(n % 7)) for n in range(28)]
     rows = rows_of(queries.zone_demand_forecast(spark, data_dir))
-    assert [row[:4] for row in rows] == [(z, day, counts[z, day], counts[z, then]) for z in active for day, then in days]
+    expected = [(zone, day, counts[zone, day], counts[zone, then]) for zone in active for day, then in days]
+    assert [row[:4] for row in rows] == expected
     if rows:
         actual, naive, predicted = np.array([row[2:] for row in rows]).T
         assert (predicted >= 0).all()

@@ -116,7 +116,11 @@ def test_following_continues_after_the_last_handled_record(spark, bench):
 
 def test_resent_records_are_recognised_until_they_are_forgotten(spark, bench):
     table = DistinctRides(spark, bench.path)
-    deliveries = [[(1, "A")] * 50 + [(2, "A"), (2, None)], [(1, "A"), (2, None), (500, "B")], [(3, "too late"), (500, "B")]]
+    deliveries = [
+        [(1, "A")] * 50 + [(2, "A"), (2, None)],
+        [(1, "A"), (2, None), (500, "B")],
+        [(3, "too late"), (500, "B")],
+    ]
     for delivery in deliveries:
         bench.send(*delivery)
         query = table.follow(bench.source, bench.run, lateness=timedelta(minutes=1))
@@ -228,5 +232,6 @@ def test_kafka_options_and_columns(spark):
     shared = {"kafka.bootstrap.servers": "broker.invalid:9092", "minPartitions": "64"}
     assert kafka.source_options([RIDES, MIRROR]) == {**shared, "subscribe": "rides,rides_mirror"}
     assert kafka.sink_options(METRICS) == {**shared, "topic": "rides_metrics"}
-    columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    columns += ", timestampType int"
     assert from_kafka_columns(small_frame(spark, [], columns)).dtypes == small_frame(spark, [], RECORD_SCHEMA).dtypes

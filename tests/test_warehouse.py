@@ -24,7 +24,8 @@ def warehouse(spark, awkward_dir, namespace):
 
 def test_a_full_build_publishes_every_model_and_a_partial_one_leaves_the_rest(spark, warehouse, awkward_dir):
     warehouse.build(zones_frame(spark))
-    taxi_files, for_hire_files = warehouse.read("fact_trips").inputFiles(), warehouse.read("fact_fhv_trips").inputFiles()
+    taxi_files = warehouse.read("fact_trips").inputFiles()
+    for_hire_files = warehouse.read("fact_fhv_trips").inputFiles()
     warehouse.build(models=with_dependents("stg_fhv_trips"))
     assert set(warehouse.read("fact_trips").inputFiles()) == set(taxi_files)
     assert set(warehouse.read("fact_fhv_trips").inputFiles()).isdisjoint(for_hire_files)
@@ -59,9 +60,10 @@ def test_model_selection(warehouse):
 
 def test_a_refresh_replaces_only_touched_months_and_drops_emptied_ones(spark, tmp_path):
     def trip(pickup, source_month, destination=1):
-        return {"vendorid": 1, "pickup": pickup, "pulocationid": 1, "dolocationid": destination, "source_month": source_month}
+        route = {"pulocationid": 1, "dolocationid": destination}
+        return {"vendorid": 1, "pickup": pickup, "source_month": source_month, **route}
 
-    early = [trip(pickup, "2019-03") for pickup in (datetime(2019, 1, 5), datetime(2019, 2, 5), datetime(2019, 3, 5), None)]
+    early = [trip(datetime(2019, month, 5), "2019-03") for month in (1, 2, 3)] + [trip(None, "2019-03")]
     displacing = [trip(pickup, "2019-04", destination=-1) for pickup in (datetime(2019, 1, 5), None)]
     late = [*displacing, trip(datetime(2019, 3, 31, 23, 59, 59), "2019-04")]
 
