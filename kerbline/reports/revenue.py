@@ -44,7 +44,7 @@ def zone_revenue_year_over_year(facts: DataFrame) -> DataFrame:
     compared = monthly.withColumn("month_no", month_no).withColumns(
         {"previous_month_revenue": months_before(1), "previous_year_revenue": months_before(12)}
     )
-    last_year = F.col("previous_year_revenue")
+    last_year = F.col("previous_year_revenue").cast("double")
     return compared.withColumn("year_growth", ratio(F.col("revenue") - last_year, last_year)).drop("month_no")
 
 
