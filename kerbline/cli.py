@@ -6,14 +6,18 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbline.directory import folder_queries
 from kerbline.feeds import MODELLED_FEEDS, TAXI_FEEDS, feed_of
 from kerbline.ingest import database_load, drift, for_hire, full_build, high_volume, landing
 from kerbline.ingest.upsert import KeyedTrips
+from kerbline.plans.revenue import IncrementalMart
 from kerbline.plans.warehouse import MODELS, Warehouse, with_dependents
+from kerbline.quality.staleness import reconcile_models
 from kerbline.session import build_session
 from kerbline.sources.database import Database
 from kerbline.sources.lake import Lake
@@ -37,7 +41,7 @@ _KEPT_TABLES = {
     "base-status": BaseStatus,
     "follow-on-rides": FollowOnRides,
 }
-_TOPICS_HELP = "kafka://HOST:PORT, or a folder of records"
+_TOPICS_HELP = "kafka://HOST:PORT[?OPTION=VALUE&...], or a folder of records"
 
 _OPTIONS = {
     "name": {"choices": sorted(folder_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -67,6 +71,7 @@ _OPTIONS = {
     "--export-files": {"type": int, "default": 12},
     "--no-analysis": {"action": "store_true"},
     "--trips": {"required": True, "help": "for-hire trips as Parquet"},
+    "--limit": {"type": int, "help": "publish only this many trips, to try a consumer"},
     "--topics-at": {"required": True, "help": _TOPICS_HELP},
     "--publish-at": {"help": f"{_TOPICS_HELP}; by default where the topics are read"},
     "--topic": {"default": rides.RIDES},
@@ -76,8 +81,10 @@ _OPTIONS = {
     "--checkpoint": {"required": True, "help": "a later run with the same folder resumes from here"},
     "--catch-up": {"action": "store_true", "help": "stop when all that has arrived is handled"},
     "--interval": {"default": "0 seconds", "help": "time between batches"},
+    "--query-name": {},
+    "--state-partitions": {"type": int, "help": "fixed by the first run"},
 }
-_STREAM = ("--checkpoint", "--catch-up", "--interval")
+_STREAM = ("--checkpoint", "--catch-up", "--interval", "--query-name", "--state-partitions")
 
 _COMMANDS: dict[Callable, Sequence[str]] = {}
 
@@ -93,12 +100,14 @@ def _command(*options: str) -> Callable:
 
 
 def _topics(spark: SparkSession, place: str) -> Topics:
-    scheme, _, servers = place.partition("://")
-    return KafkaTopics(spark, servers) if scheme == "kafka" else FolderTopics(spark, place)
+    address = urlsplit(place)
+    if address.scheme == "kafka":
+        return KafkaTopics(spark, address.netloc, dict(parse_qsl(address.query)))
+    return FolderTopics(spark, place)
 
 
-def _run(args: argparse.Namespace) -> StreamRun:
-    return StreamRun(args.checkpoint, args.catch_up, args.interval)
+def _run(spark: SparkSession, args: argparse.Namespace) -> StreamRun:
+    return StreamRun(spark, args.checkpoint, args.catch_up, args.interval, args.query_name, args.state_partitions)
 
 
 @_command("name", "--data", "--output")
@@ -185,49 +194,66 @@ def build(spark, args):
     return warehouse.inventory(chosen)
 
 
+@_command("--source-namespace", "--namespace")
+def reconcile(spark, args):
+    """Show the months in which sources, facts and mart disagree."""
+    return reconcile_models(Warehouse(spark, args.source_namespace, args.namespace)).where("NOT in_step")
+
+
+@_command("--lake", "--zones", "--year", "--months", "--path")
+def refresh(spark, args):
+    """Update a stored mart for newly landed months, recomputing only the pickup months they touch."""
+    landed = {feed: Lake(spark, args.lake).trips(feed).read() for feed in TAXI_FEEDS}
+    is_new = F.col("source_month").isin(source_months([args.year], args.months))
+    touched = IncrementalMart(spark, args.path).refresh(landed, read_zone_file(spark, args.zones), is_new)
+    return sorted(map(str, touched))
+
+
 @_command("--source", "--lake", "--zones", "--namespace")
 def files_to_mart(spark, args):
     """Run everything from raw taxi files to the revenue mart."""
     return full_build.build_mart_from_files(Lake(spark, args.lake), args.source, args.zones, args.namespace)
 
 
-@_command("--trips", "--topics-at", "--topic")
+@_command("--trips", "--topics-at", "--topic", "--limit")
 def publish(spark, args):
     """Publish for-hire trips as ride messages."""
-    rides.publish_rides(spark.read.parquet(args.trips), _topics(spark, args.topics_at), args.topic)
+    trips = spark.read.parquet(args.trips)
+    chosen = trips if args.limit is None else trips.limit(args.limit)
+    rides.publish_rides(chosen, _topics(spark, args.topics_at), args.topic)
 
 
 @_command("--topics-at", "--publish-at", "--metrics", "--mirror", *_STREAM)
 def relay(spark, args):
     """Mirror the rides topic, or publish its ten-second counts."""
     source, sink = _topics(spark, args.topics_at), _topics(spark, args.publish_at or args.topics_at)
-    await_all(metrics.start_relay(source, sink, _run(args), args.metrics, args.mirror))
+    await_all(metrics.start_relay(source, sink, _run(spark, args), args.metrics, args.mirror))
 
 
 @_command("--topics-at", "--topics", *_STREAM)
 def follow(spark, args):
     """Print the records of topics as they arrive."""
     records = rides.follow_topics(_topics(spark, args.topics_at), args.topics)
-    await_all(_run(args).start(records.writeStream.foreachBatch(lambda batch, _: _print_rows(batch)), "append"))
+    await_all(_run(spark, args).start(records.writeStream.foreachBatch(lambda batch, _: _print_rows(batch)), "append"))
 
 
 @_command("kind", "--topics-at", "--path", *_STREAM)
 def keep(spark, args):
     """Keep a table current from the ride topics."""
-    await_all(_KEPT_TABLES[args.kind](spark, args.path).follow(_topics(spark, args.topics_at), _run(args)))
+    await_all(_KEPT_TABLES[args.kind](spark, args.path).follow(_topics(spark, args.topics_at), _run(spark, args)))
 
 
 @_command("--topics-at", "--zones", "--path", *_STREAM)
 def keep_facts(spark, args):
     """Keep a for-hire fact table current from the rides topic."""
     zones = read_zone_file(spark, args.zones)
-    await_all(*LiveFacts(spark, args.path).follow(_topics(spark, args.topics_at), zones, _run(args)))
+    await_all(*LiveFacts(spark, args.path).follow(_topics(spark, args.topics_at), zones, _run(spark, args)))
 
 
 @_command("--source", "--path", *_STREAM)
 def keep_totals(spark, args):
     """Keep daily taxi totals current from a folder of arriving files."""
-    await_all(*DailyTotals(spark, args.path).follow(args.source, _run(args)))
+    await_all(*DailyTotals(spark, args.path).follow(args.source, _run(spark, args)))
 
 
 def _print_rows(rows: DataFrame) -> None:

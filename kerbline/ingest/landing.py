@@ -6,12 +6,12 @@ import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.feeds import Feed, feed_of
+from kerbline.feeds import TAXI_FEEDS, Feed, feed_of
 from kerbline.functions.numbers import MONEY, exact_sum
-from kerbline.operators.services import stack
+from kerbline.operators.services import pool_services, stack
 from kerbline.session import side_by_side, small_frame
 from kerbline.sources import catalog, trip_files
 from kerbline.sources.filesystem import Entry
@@ -63,6 +63,13 @@ def land_months(
     return landing_report(lake, feed, land_files(lake, feed, files, strict))
 
 
+def taxi_trips_in(lake: Lake) -> DataFrame:
+    """The lake's green and yellow trips together, led by their ``service`` and ``source_month``."""
+    trips = pool_services({feed: lake.trips(feed).read() for feed in TAXI_FEEDS})
+    others = trips.drop("service_type", "source_month").columns
+    return trips.select(F.lower("service_type").alias("service"), "source_month", *others)
+
+
 def publish_tables(lake: Lake, feed: Feed, table: str) -> DataFrame:
     """Create or replace ``{table}_external`` over the feed's lake files and ``table`` as a stored copy."""
     lake.expose(feed, f"{table}_external")
@@ -102,17 +109,23 @@ def _control_totals(spark: SparkSession, namespace: str, feed: Feed) -> DataFram
 
 
 def resume_backfill(
-    lake: Lake, source: str, service: str, months: Collection[str] | None = None, months_per_step: int = 24
+    lake: Lake,
+    source: str,
+    service: str,
+    months: Collection[str] | None = None,
+    months_per_step: int = 24,
+    run_no: int | None = None,
 ) -> list[str]:
     """Land the months that the lake's ledger does not show as complete, and return them.
 
     A month enters the ledger only after its files are in place, and landing replaces whatever it
-    finds. So a run may stop anywhere, and the next repeats at most one step's work.
+    finds. So a run may stop anywhere, and the next repeats at most one step's work. The ledger
+    notes ``run_no``, by default one more than the last that it holds.
     """
     feed = feed_of(service)
     ledger = lake.ledger(feed)
     completed = {month.source_month: month.completed_in_run for month in ledger.read().collect()}
-    run_no = max(completed.values(), default=0) + 1
+    run_no = run_no or max(completed.values(), default=0) + 1
     files = find_files(lake.spark, source, feed, months)
     missing = sorted({month_of_file(file) for file in files} - set(completed))
     for start in range(0, len(missing), months_per_step):
@@ -134,3 +147,10 @@ def append_source_months(lake: Lake, service: str, months: Collection[str] | Non
 def append_months(lake: Lake, service: str, year: int, months: Collection[int], table: str) -> int:
     """`append_source_months` for some months of one year."""
     return append_source_months(lake, service, source_months([year], months), table)
+
+
+def table_totals(spark: SparkSession, table: str) -> Row:
+    """``table_rows`` and ``table_total_amount`` of a taxi table, to reconcile it after an append."""
+    trips = spark.table(table)
+    takings = exact_sum(trips, "total_amount")
+    return trips.agg(F.count("*").alias("table_rows"), takings.alias("table_total_amount")).first()

@@ -13,14 +13,18 @@ from kerbline.sources.tables import LandedTables
 from kerbline.workspace import new_folder, new_namespace, stored
 
 
-def _published(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    tables = LandedTables(spark, data_dir)
+def built_up_to(tables: LandedTables, model: str) -> Warehouse:
+    """A new warehouse over the landed tables, with ``model`` and its inputs built."""
     models = with_inputs(model)
-    namespace = new_namespace(spark, "models")
+    namespace = new_namespace(tables.spark, "models")
     tables.expose(namespace, [feed for feed, staged in STAGING_MODELS.items() if staged in models])
-    warehouse = Warehouse(spark, source=namespace, target=namespace)
+    warehouse = Warehouse(tables.spark, source=namespace, target=namespace)
     warehouse.build(tables.zones(), models)
-    return warehouse.read(model)
+    return warehouse
+
+
+def _published(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    return built_up_to(LandedTables(spark, data_dir), model).read(model)
 
 
 def stg_green_tripdata(spark: SparkSession, data_dir: str) -> DataFrame:

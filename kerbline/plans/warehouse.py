@@ -83,6 +83,9 @@ class Warehouse:
         """A published model, without the column that the facts are partitioned by."""
         return self.spark.table(self._name(model)).drop(catalog.PICKUP_DAY)
 
+    def source_trips(self, feed: Feed) -> DataFrame:
+        return self.spark.table(self._source_table(feed))
+
     def inventory(self, models: Collection[str] = tuple(MODELS)) -> DataFrame:
         """How each model is stored, and its row count."""
 
@@ -96,11 +99,28 @@ class Warehouse:
 
         return stack(map(describe, models))
 
+    def staged_trips(self) -> DataFrame:
+        """The rows of the three staging views, in the columns they share; ``operator_id`` is vendor or base."""
+        return stack(
+            self.read(model).select(
+                F.lit(model).alias("model"),
+                F.col("dispatching_base_num" if feed == FHV else "vendorid").cast("string").alias("operator_id"),
+                "pickup_datetime",
+                "dropoff_datetime",
+                "pickup_locationid",
+                "dropoff_locationid",
+            )
+            for feed, model in STAGING_MODELS.items()
+        )
+
     def _name(self, model: str) -> str:
         return f"{self.target}.{model}"
 
+    def _source_table(self, feed: Feed) -> str:
+        return f"{self.source}.{feed.source_table}"
+
     def _publish_staging(self, feed: Feed, limit: int | None) -> None:
-        query = staging.staged_sql(f"{self.source}.{feed.source_table}", feed, limit)
+        query = staging.staged_sql(self._source_table(feed), feed, limit)
         catalog.replace_view(self.spark, self._name(STAGING_MODELS[feed]), query)
 
     def _write_zones(self, lookup: DataFrame) -> None:

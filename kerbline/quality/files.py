@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from kerbline.feeds import ALL_FEEDS, NUMBER, TEXT, WHOLE, Feed
 from kerbline.functions import csv_lines
+from kerbline.functions.times import month_named
 from kerbline.operators.joins import broadcast_if_small
 from kerbline.sources.trip_files import CSV_SUFFIX
 
 
+def _is_csv() -> Column:
+    return F.col("file_name").rlike(rf"{CSV_SUFFIX}\z")
+
+
 def _csv_files(files: DataFrame) -> DataFrame:
-    return files.where(F.col("file_name").rlike(rf"{CSV_SUFFIX}\z")).select("file_name", "service", "header_line")
+    return files.where(_is_csv()).select("file_name", "service", "header_line")
 
 
 def _by_service(expression: Callable[[Feed], Column]) -> Column:
@@ -66,3 +71,32 @@ def infer_schemas(files: DataFrame, lines: DataFrame) -> DataFrame:
     all_months = Window.partitionBy("service", "column_name")
     drifts = F.min("inferred_type").over(all_months) != F.max("inferred_type").over(all_months)
     return columns.withColumn("drifts", drifts).drop("service")
+
+
+def feed_completeness(files: DataFrame, lines: DataFrame, thin_share: float = 0.5) -> DataFrame:
+    """The state of every month between a service's first and last file.
+
+    A month is ``missing`` without any file, ``broken`` if none of its files can be loaded, ``empty``
+    without lines, ``thin`` with under ``thin_share`` of the lines of the month before, or else ``ok``.
+    """
+    sizes = lines.where(F.col("line_text") != "").groupBy("file_name").count()
+    received = (
+        files.join(sizes, "file_name", "left")
+        .groupBy("service", month_named("source_month").alias("month"))
+        .agg(F.count_if(_is_csv()).alias("files"), F.sum(F.when(_is_csv(), F.col("count"))).alias("lines"))
+    )
+    calendar = received.groupBy("service").agg(F.expr("sequence(min(month), max(month), INTERVAL 1 MONTH) AS months"))
+    months = (
+        calendar.select("service", F.explode("months").alias("month"))
+        .join(received, ["service", "month"], "left")
+        .fillna(0, "lines")
+        .withColumn("previous_lines", F.lag("lines").over(Window.partitionBy("service").orderBy("month")))
+    )
+    state = (
+        F.when(F.isnull("files"), "missing")
+        .when(F.col("files") == 0, "broken")
+        .when(F.col("lines") == 0, "empty")
+        .when(F.col("lines") < thin_share * F.col("previous_lines"), "thin")
+        .otherwise("ok")
+    )
+    return months.withColumn("state", state).fillna(0, "files")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.feeds import FHV
-from kerbline.quality import bases, files, lateness, profiles, reconciliation, validation
+from kerbline.plans.queries import built_up_to
+from kerbline.quality import bases, files, lateness, profiles, reconciliation, staleness, validation
 from kerbline.sources import catalog
 from kerbline.sources.tables import LandedTables
 from kerbline.workspace import new_namespace
@@ -24,6 +25,17 @@ def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.replace_table(rejected, f"{new_namespace(spark, 'quality')}.quarantined_lines")
 
 
+def monthly_feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's months, with those that are missing, broken, empty or suddenly thin."""
+    tables = LandedTables(spark, data_dir)
+    return files.feed_completeness(tables.files(), tables.lines())
+
+
+def model_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the taxi models, and compare each month's trips and takings in sources, facts and mart."""
+    return staleness.reconcile_models(built_up_to(LandedTables(spark, data_dir), "monthly_zone_revenue"))
+
+
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every numeric trip column per monthly file."""
     return profiles.column_profile(LandedTables(spark, data_dir).by_feed())

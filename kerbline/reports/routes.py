@@ -54,37 +54,34 @@ def poolable_trips(facts: DataFrame, within_seconds: int = 300) -> DataFrame:
     """Per route, the trips that start within ``within_seconds`` of another, and the number of such pairs.
 
     Pairs are counted from running totals and never formed. A route is scanned in stretches of a few
-    hours, each of which also sees the pickups just across its borders.
+    hours, each of which also sees the pickups just across its borders. Facts are unique per vendor
+    and pickup time, so even the busiest route has a limited number in a stretch.
     """
     route = ["pickup_locationid", "dropoff_locationid"]
     width = max(6 * HOUR_SECONDS, 20 * within_seconds)
     second = whole_seconds("pickup_datetime")
-    moments = facts.where(F.col("pickup_datetime").isNotNull()).groupBy(*route, "pickup_datetime").count()
     overlapping = copy_to_stretches(
-        moments, "stretch", F.floor((second - within_seconds) / width), F.floor((second + within_seconds) / width)
+        facts.where(F.col("pickup_datetime").isNotNull()),
+        "stretch",
+        F.floor((second - within_seconds) / width),
+        F.floor((second + within_seconds) / width),
     )
 
     def trips_until(bound: str) -> Column:
-        frame = f"ORDER BY pickup_datetime RANGE BETWEEN UNBOUNDED PRECEDING AND {bound}"
-        return F.expr(f"coalesce(sum(count) OVER (PARTITION BY stretch, {', '.join(route)} {frame}), 0)")
+        frame = f"ORDER BY pickup_datetime RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL {bound}"
+        return F.expr(f"count(*) OVER (PARTITION BY stretch, {', '.join(route)} {frame})")
 
-    scanned = overlapping.withColumns(
-        {
-            "too_early": trips_until(f"INTERVAL '{within_seconds:d}.000001' SECOND PRECEDING"),
-            "until_now": trips_until("CURRENT ROW"),
-            "until_soon": trips_until(f"INTERVAL '{within_seconds:d}' SECOND FOLLOWING"),
-        }
-    )
-    at_once = F.col("count")
-    nearby = F.col("until_soon") - F.col("too_early")
-    later = F.col("until_soon") - F.col("until_now")
+    too_early = trips_until(f"'{within_seconds:d}.000001' SECOND PRECEDING")
+    not_too_late = trips_until(f"'{within_seconds:d}' SECOND FOLLOWING")
     return (
-        scanned.where(F.col("stretch") == F.floor(second / width))
+        overlapping.withColumns({"too_early": too_early, "not_too_late": not_too_late})
+        .withColumn("partners", F.expr("not_too_late - too_early - 1"))
+        .where(F.col("stretch") == F.floor(second / width))
         .groupBy(*route)
         .agg(
-            F.sum(at_once).alias("trip_count"),
-            F.sum(F.when(nearby > 1, at_once)).alias("poolable_trips"),
-            F.sum(F.expr("count * (count - 1) DIV 2") + at_once * later).alias("pair_count"),
+            F.count("*").alias("trip_count"),
+            F.count_if(F.col("partners") > 0).alias("poolable_trips"),
+            F.expr("sum(partners) DIV 2").alias("pair_count"),
         )
         .where(F.col("pair_count") > 0)
     )

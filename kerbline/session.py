@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -14,8 +16,6 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs a further shuffle.
@@ -23,18 +23,18 @@ _DEFAULTS = {
 }
 _CLUSTER_DEFAULTS = {
     # Stream state lives off the heap, and only its changes are uploaded after each batch.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _LOCAL_DEFAULTS = {
-    # On a local disk, the usual manager starts several processes for each checkpoint file that it renames.
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
     # Listing a local folder is quicker than starting a task for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in one process."""
@@ -54,6 +54,23 @@ def build_session(
     return spark
 
 
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a moment, and leave them as they were."""
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs at once, so that the tail of one leaves no executors idle."""
     with ThreadPoolExecutor() as pool:

@@ -134,6 +134,12 @@ def good_trips_sql(lines_table: str, feed: Feed) -> str:
         )"""
 
 
+def count_lines(lines: DataFrame, feed: Feed) -> tuple[int, int]:
+    """The number of good lines and of bad ones."""
+    good, total = lines.selectExpr(f"count_if({csv_lines.is_good_sql('line_text', feed)}) AS good", "count(*)").first()
+    return good, total - good
+
+
 def _split_bad_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     bad = lines.where(f"NOT {csv_lines.is_good_sql('line_text', feed)}")
     return bad.withColumn("fields", csv_lines.split_fields("line_text"))

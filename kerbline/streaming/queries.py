@@ -16,7 +16,7 @@ from kerbline.workspace import new_folder
 
 def catch_up_run(spark: SparkSession) -> StreamRun:
     """A run with a fresh checkpoint that stops when nothing more has arrived."""
-    return StreamRun(new_folder(spark, "checkpoint"), catch_up=True)
+    return StreamRun(spark, new_folder(spark, "checkpoint"), catch_up=True)
 
 
 def _drained(stream: DataFrame) -> DataFrame:

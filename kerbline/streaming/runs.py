@@ -7,41 +7,63 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbline.operators.ranking import first_per_group
+from kerbline.session import is_local, settings_applied
+from kerbline.sources import filesystem
 from kerbline.sources.partitions import PartitionedFolder
 
 # Most records arrive within seconds, but some lag by most of an hour.
 SHORT_LATENESS = timedelta(seconds=15)
 LONG_LATENESS = timedelta(hours=2)
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+
+# On a mounted disk, Spark's usual manager starts several processes for each checkpoint file that it renames.
+_MOUNTED_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 @dataclass(frozen=True)
 class StreamRun:
     """One run of a job. A later run with the same ``checkpoint`` resumes where this one stopped.
 
     With ``catch_up`` the job handles what has arrived and stops. Otherwise it keeps running, and
-    starts a batch every ``interval``.
+    starts a batch every ``interval``. ``state_partitions`` counts only in the first run. Every
+    batch commits every partition, so by default a local session has at most one per core.
     """
 
+    spark: SparkSession
     checkpoint: str
     catch_up: bool = False
     interval: str = "0 seconds"
     name: str | None = None
+    state_partitions: int | None = None
 
     def start(self, writer: DataStreamWriter, output_mode: str, default_name: str | None = None) -> StreamingQuery:
         trigger = {"availableNow": True} if self.catch_up else {"processingTime": self.interval}
-        return writer.trigger(**trigger).start(
-            outputMode=output_mode, queryName=self.name or default_name, checkpointLocation=self.checkpoint
-        )
+        # A stream copies the session's settings when it starts.
+        with settings_applied(self.spark, self._settings()):
+            return writer.trigger(**trigger).start(
+                outputMode=output_mode, queryName=self.name or default_name, checkpointLocation=self.checkpoint
+            )
 
     def branch(self, name: str) -> StreamRun:
         """The run of one of a job's queries, with a checkpoint of its own."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}", name=self.name and f"{self.name}_{name}")
 
+    def _settings(self) -> dict[str, str]:
+        partitions = int(self.spark.conf.get(_PARTITIONS))
+        if is_local(self.spark):
+            partitions = min(partitions, self.spark.sparkContext.defaultParallelism)
+        settings = {_PARTITIONS: str(self.state_partitions or partitions)}
+        if filesystem.qualify(self.spark, self.checkpoint).startswith("file:"):
+            settings[_FILE_MANAGER] = self.spark.conf.get(_FILE_MANAGER, _MOUNTED_FILE_MANAGER)
+        return settings
+
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until the queries end. If one fails, the others are stopped and its error is raised."""

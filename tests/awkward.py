@@ -112,7 +112,8 @@ def _line(random: Random, feed: Feed, header: str) -> str:
 
 def _files(random: Random, rows: int) -> tuple[list[tuple], list[tuple]]:
     suffixes = [("2019-01", ".csv.gz"), ("2019-01", ".csv.tmp"), ("2019-09", ".csv"), ("2020-01", ".csv.gz")]
-    files, lines = [("tram_tripdata_2019-01.csv", "tram", "2019-01", "stop,seats")], []
+    files = [("tram_tripdata_2019-01.csv", "tram", "2019-01", "stop,seats"), ("tram.tmp", "tram", "2019-02", "stop")]
+    lines = []
     for feed in ALL_FEEDS:
         header = ",".join(feed.names).title()
         files.append((f"{feed.service}_tripdata_2019-02.csv.gz", feed.service, "2019-02", header))

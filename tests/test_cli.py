@@ -42,6 +42,7 @@ def test_lake_commands(spark, run, namespace, tmp_path):
     assert "|bigint|2|" in run(f"repair --lake ~/lake --service fhv --path ~/repaired --table {namespace}.repaired")
     run("upsert --lake ~/lake --taxi green --year 2019 --path ~/keyed")
     assert spark.read.parquet(str(tmp_path / "keyed")).count() == 1
+    assert run(f"refresh --lake ~/lake --zones ~/in/{ZONE_FILE} --year 2019 --path ~/mart") == "['2019-01-01']\n"
 
 
 def test_warehouse_commands(run, namespace):
@@ -51,6 +52,7 @@ def test_warehouse_commands(run, namespace):
     built = run(f"build --source-namespace {namespace} --namespace {namespace} {zones} --select stg_fhv_trips")
     assert "|fact_fhv_trips|table|2|" in built
     assert "monthly_zone_revenue" not in built
+    assert "false" not in run(f"reconcile --source-namespace {namespace} --namespace {namespace}")
 
 
 def test_for_hire_commands(run, namespace):
@@ -67,10 +69,10 @@ def test_database_command(run, namespace, monkeypatch):
 
 
 def test_stream_commands(spark, run, tmp_path):
-    trips = trips_frame(spark, FHV, [{"pulocationid": 1, "dolocationid": 1, "affiliated_base_number": "Q1"}] * 3)
+    trips = trips_frame(spark, FHV, [{"pulocationid": 1, "dolocationid": 1, "affiliated_base_number": "Q1"}] * 5)
     trips.withColumn("PUlocationID", trips.pulocationid.cast("double")).write.parquet(str(tmp_path / "trips"))
     topics = "--topics-at ~/topics --catch-up --checkpoint ~/checkpoints"
-    run("publish --trips ~/trips --topics-at ~/topics")
+    run("publish --trips ~/trips --topics-at ~/topics --limit 3")
     run(f"relay {topics}/mirror")
     run(f"relay {topics}/metrics --metrics")
     assert run(f"follow {topics}/follow --topics rides_mirror").count("rides_mirror\t1\t") == 3

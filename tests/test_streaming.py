@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -44,7 +45,7 @@ class Bench:
         self.source = FolderTopics(spark, str(folder / "source"))
         self.path = str(folder / "output")
         self.sink = FolderTopics(spark, self.path)
-        self.run = StreamRun(str(folder / "checkpoint"), catch_up=True)
+        self.run = StreamRun(spark, str(folder / "checkpoint"), catch_up=True)
         self._offset = 0
 
     def send(self, *records: tuple[float, str | None], topic: str = RIDES) -> None:
@@ -87,6 +88,15 @@ def test_counts_are_revised_until_their_window_closes(bench):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
 
 
+def test_a_run_sizes_its_state_without_changing_the_session(spark, bench):
+    before = spark.conf.getAll
+    bench.send((0, ride()))
+    query = metrics.start_metrics(bench.source, bench.sink, replace(bench.run, name="counts", state_partitions=3))
+    await_all(query)
+    assert (query.name, query.lastProgress["stateOperators"][0]["numShufflePartitions"]) == ("counts", 3)
+    assert spark.conf.getAll == before
+
+
 def test_one_run_cannot_be_both_metrics_and_mirror(bench):
     with pytest.raises(ValueError, match="either"):
         metrics.start_relay(bench.source, bench.sink, bench.run, metrics=True, mirror=True)
@@ -219,7 +229,7 @@ def test_arriving_files_are_counted_once(spark, bench, tmp_path):
 
 def test_a_failing_query_stops_its_siblings(bench):
     bench.send((0, ride()))
-    records, endless = bench.source.subscribe([RIDES]), StreamRun(bench.run.checkpoint, interval="1 second")
+    records, endless = bench.source.subscribe([RIDES]), replace(bench.run, catch_up=False, interval="1 second")
     healthy = append_to_files(records, f"{bench.path}/healthy", endless.branch("healthy"))
     failing = append_to_files(records.where(F.raise_error("broken").isNull()), f"{bench.path}/x", endless.branch("x"))
     with pytest.raises(StreamingQueryException, match="broken"):

@@ -11,7 +11,9 @@ from kerbline.definitions import sql_definition
 from kerbline.feeds import GREEN, YELLOW
 from kerbline.plans.revenue import IncrementalMart, revenue_mart_of_landed
 from kerbline.plans.warehouse import MODELS, STAGING_MODELS, Warehouse, with_dependents, with_inputs
+from kerbline.quality.staleness import reconcile_models
 from kerbline.reports.revenue import route_matrix
+from kerbline.sources import catalog
 from kerbline.sources.tables import LandedTables
 from tests.support import assert_same_rows, parquet_files, rows_of, run_sql, trips_frame, zones_frame
 
@@ -49,6 +51,28 @@ def test_test_mode_builds_everything_from_ten_staged_rows(spark, warehouse):
     assert warehouse.read("monthly_zone_revenue").agg(F.sum("total_monthly_trips")).first()[0] == counts["fact_trips"]
 
 
+def test_reconciliation_finds_the_layer_that_is_behind(spark, namespace):
+    def load(feed, *pickups):
+        trip = {"vendorid": 1, "pulocationid": 1, "dolocationid": 1, "total_amount": 5.0}
+        trips = trips_frame(spark, feed, [{**trip, "pickup": pickup} for pickup in pickups])
+        catalog.append_to_table(trips, f"{namespace}.{feed.source_table}")
+
+    def months_out_of_step():
+        behind = reconcile_models(warehouse).where("NOT in_step")
+        return rows_of(behind.select("pickup_month", "source_trips", "fact_trips", "mart_trips"))
+
+    load(GREEN, datetime(2019, 1, 1), datetime(2019, 2, 1))
+    load(YELLOW, None)
+    warehouse = Warehouse(spark, source=namespace, target=namespace)
+    warehouse.build(zones_frame(spark), with_inputs("monthly_zone_revenue"))
+    load(GREEN, datetime(2019, 2, 2))
+    assert months_out_of_step() == [(date(2019, 2, 1), 2, 1, 1)]
+    warehouse.build(models=["fact_trips"])
+    assert months_out_of_step() == [(date(2019, 2, 1), 2, 2, 1)]
+    warehouse.build(models=["monthly_zone_revenue"])
+    assert months_out_of_step() == []
+
+
 def test_model_selection(warehouse):
     assert with_dependents("dim_zones") == {"dim_zones", "fact_trips", "fact_fhv_trips", "monthly_zone_revenue"}
     assert with_inputs("fact_fhv_trips") == {"fact_fhv_trips", "stg_fhv_trips", "dim_zones"}
