@@ -62,13 +62,13 @@ def compare_layouts(spark: SparkSession, layouts: Mapping[str, str], start: str,
     """Put the same four questions to each layout's table. The rows must agree."""
 
     def answers(layout: str, rides: DataFrame) -> DataFrame:
-        asked = [
-            rides.agg(F.count("*").alias("row_count")),
-            trips.distinct_bases(rides),
-            trips.trips_without_locations(rides).toDF("trips_without_locations"),
-            trips.distinct_bases_between(rides, start, end).toDF("distinct_bases_between"),
-        ]
-        return stack(asked).select(F.lit(layout).alias("layout"), "*")
+        of_all_rows = rides.agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("affiliated_base_number").alias("distinct_bases"),
+            F.count_if(trips.has_no_location()).alias("trips_without_locations"),
+        )
+        of_period = trips.distinct_bases_between(rides, start, end).toDF("distinct_bases_between")
+        return stack([of_all_rows, of_period]).select(F.lit(layout).alias("layout"), "*")
 
     scattered = stack(answers(layout, spark.table(table)) for layout, table in layouts.items())
     return scattered.groupBy("layout").agg(*[F.max(name).alias(name) for name in scattered.columns[1:]])

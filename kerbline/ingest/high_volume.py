@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from kerbline.feeds import HIGH_VOLUME
 from kerbline.operators.services import stack
 from kerbline.reports import trips
-from kerbline.sources import trip_files
+from kerbline.sources import filesystem, trip_files
 from kerbline.sources.zones import read_zone_file
+from kerbline.workspace import stored
 
 ZONE_FILE = "zone_lookup.csv"
 
@@ -57,13 +58,15 @@ def run(
     """Export the rides in ``source`` if there is a ``destination``; return the reports, or else the rides.
 
     For the analysis, rides and zones are published as the temporary views ``rides`` and ``zones``.
-    After an export it reads the Parquet files, not the CSV again.
+    Either way the CSV files are parsed once, and the reports read Parquet.
     """
     rides = read_rides(spark, source)
     if destination:
+        if filesystem.is_within(spark, source, destination):
+            raise ValueError(f"exporting to {destination} would replace the source files")
         rides = export(rides, destination, files)
     if not analyse:
         return rides
-    rides.createOrReplaceTempView("rides")
+    (rides if destination else stored(rides, "rides")).createOrReplaceTempView("rides")
     read_zone_file(spark, f"{source}/{zone_file}").createOrReplaceTempView("zones")
     return standard_reports(spark.table("rides"), spark.table("zones"))

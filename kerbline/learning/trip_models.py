@@ -80,7 +80,7 @@ def fit_tip_model(trips: DataFrame) -> PipelineModel | None:
     labelled = trips.select(F.col("generous").cast("double").alias("label"), *features.columns())
     cells = stored(labelled.groupBy(*labelled.columns).count(), "tip-cells")
     ridge = _ridge(cells, strength=3.0)
-    return ridge and features.feeding(LogisticRegression(family="binomial", tol=1e-4, **ridge)).fit(cells)
+    return ridge and features.feeding(LogisticRegression(family="binomial", tol=1e-3, **ridge)).fit(cells)
 
 
 def with_tip_probability(trips: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +13,28 @@ UNKNOWN_BOROUGH = "Unknown"
 BROADCAST_BYTES = 16 * 2**20
 
 
+def _is_small(side: DataFrame, limit: int) -> bool:
+    return int(str(side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def broadcast_if_small(side: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Mark a join side for broadcast if the files behind it are at most ``limit`` bytes.
 
     A larger side, or one of unknown size, is left to a shuffle join, whose hot keys adaptive
     execution splits.
     """
-    size = int(str(side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(side) if size <= limit else side
+    return F.broadcast(side) if _is_small(side, limit) else side
+
+
+def thinned_by(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = BROADCAST_BYTES) -> DataFrame:
+    """``rows`` without most of those whose ``keys`` are not in ``wanted``, to lighten a later shuffle.
+
+    No wanted row is lost, null keys included. If ``wanted`` is too large to broadcast, all rows stay.
+    """
+    if not _is_small(wanted, limit):
+        return rows
+    digests = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_digest")))
+    return rows.join(digests, F.xxhash64(*keys) == F.col("_digest"), "left_semi")
 
 
 def known_zones(zones: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from kerbline.feeds import TAXI_FEEDS, Feed
 from kerbline.functions.numbers import cents, from_cents
-from kerbline.operators.joins import UNKNOWN_BOROUGH, broadcast_if_small
+from kerbline.operators.joins import UNKNOWN_BOROUGH, broadcast_if_small, thinned_by
 from kerbline.operators.services import pool_services, stack
 from kerbline.plans.staging import one_per_key
+from kerbline.workspace import stored
 
 _STAGED_FATES = ("null_location", "unmatched_location", "unknown_borough", "fact_rows")
 
@@ -53,46 +54,41 @@ def fact_attrition(landed: Mapping[Feed, DataFrame], zones: DataFrame) -> DataFr
 def key_conflicts(trips: DataFrame) -> DataFrame:
     """The taxi trip keys with several rows: harmless copies, revisions of a trip, or different trips.
 
-    Rows collapse to versions, versions to routes and routes to keys, each step aggregating before
-    its shuffle, so no key's rows ever meet in one task.
+    A narrow count finds the repeated keys. Their rows then collapse to versions, versions to routes
+    and routes to keys, each step aggregating before its shuffle, so no key's rows meet in one task.
     """
-    key = ["service_type", "vendorid", "pickup_datetime"]
-    months = [
-        F.min("first_source_month").alias("first_source_month"),
-        F.max("last_source_month").alias("last_source_month"),
-    ]
-    versions = (
-        trips.dropna(subset=key)
-        .groupBy(*[name for name in trips.columns if name != "source_month"])
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("source_month").alias("first_source_month"),
-            F.max("source_month").alias("last_source_month"),
-        )
-    )
-    routes = versions.groupBy(*key, "dropoff_datetime", "pulocationid", "dolocationid").agg(
-        F.sum("row_count").alias("row_count"), F.count("*").alias("versions"), *months
+    key, route = ["pickup_datetime", "vendorid", "service_type"], ["dropoff_datetime", "pulocationid", "dolocationid"]
+    keyed = trips.dropna(subset=key)
+    counted = keyed.groupBy(*key).agg(
+        F.count("*").alias("row_count"),
+        F.min("source_month").alias("first_source_month"),
+        F.max("source_month").alias("last_source_month"),
     )
-    conflict = F.when(F.sum("versions") == 1, "copies").when(F.count("*") == 1, "revised").otherwise("different_trips")
-    keys = routes.groupBy(*key).agg(
-        F.sum("row_count").alias("row_count"),
-        F.sum("versions").alias("versions"),
-        F.count("*").alias("routes"),
-        conflict.alias("conflict"),
-        *months,
+    repeated = stored(counted.where(F.col("row_count") > 1), "repeated-keys")
+    versions = thinned_by(keyed, repeated, key).drop("source_month").distinct()
+    routes = versions.groupBy(*key, *route).count()
+    variety = routes.groupBy(*key).agg(F.sum("count").alias("versions"), F.count("*").alias("routes"))
+    return repeated.join(variety, key).selectExpr(
+        *reversed(key),
+        "row_count",
+        "versions",
+        "routes",
+        "CASE WHEN versions = 1 THEN 'copies' WHEN routes = 1 THEN 'revised' ELSE 'different_trips' END AS conflict",
+        "first_source_month",
+        "last_source_month",
     )
-    return keys.where(F.col("row_count") > 1)
 
 
 def match_refunds(trips: DataFrame) -> DataFrame:
     """Refunds beside the charges of the same trip and amount; each charge cancels one refund."""
-    trip = ["service_type", "vendorid", "pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid"]
-    total = F.col("total")
+    key = ["service_type", "vendorid", "pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid", "amount"]
+    total = cents("total_amount")
+    payments = trips.where(total != 0).withColumns({"amount": F.abs(total), "is_refund": total < 0})
+    refunds = stored(payments.where("is_refund").select(*key), "refunds")
     return (
-        trips.withColumn("total", cents("total_amount"))
-        .where(total != 0)
-        .groupBy(*trip, F.abs(total).alias("amount"))
-        .agg(F.count_if(total < 0).alias("refunds"), F.count_if(total > 0).alias("charges"))
+        thinned_by(payments, refunds, key)
+        .groupBy(*key)
+        .agg(F.count_if("is_refund").alias("refunds"), F.count_if(~F.col("is_refund")).alias("charges"))
         .where(F.col("refunds") > 0)
         .withColumns({"amount": from_cents("amount"), "unmatched_refunds": F.expr("greatest(refunds - charges, 0)")})
     )

@@ -33,7 +33,9 @@ def replace_external_table(
     options: Mapping[str, str] | None = None,
     partitioned_by: str | None = None,
 ) -> None:
-    """Create or replace a table over files that stay where they are."""
+    """Create or replace a table over files that stay where they are. A stored table of that name is kept."""
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} is not an external table, and replacing it would lose its rows")
     clauses = [f"CREATE TABLE {table} ({schema}) USING {file_format}"]
     if options:
         pairs = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in options.items())

@@ -262,6 +262,16 @@ def test_high_volume_run_exports_evenly_and_reports(spark, inbox, tmp_path):
     ]
 
 
+def test_jobs_refuse_to_replace_what_they_cannot_restore(spark, inbox, lake, namespace):
+    write_month(inbox, HIGH_VOLUME, "2021-06", [line_of(HIGH_VOLUME)])
+    with pytest.raises(ValueError, match="source files"):
+        high_volume.run(spark, str(inbox), destination=str(inbox.parent))
+    kept = catalog.replace_table(trips_frame(spark, FHV, [{}]), f"{namespace}.fhv")
+    with pytest.raises(ValueError, match="not an external table"):
+        lake.expose(FHV, f"{namespace}.fhv")
+    assert kept.count() == high_volume.read_rides(spark, str(inbox)).count() == 1
+
+
 def test_drifted_months_are_repaired(spark, lake, tmp_path, namespace):
     whole = trips_frame(spark, FHV, [{"pulocationid": 3, "dolocationid": 4}] * 2)
     february = {"dolocationid": 1, "source_month": "2019-02"}

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from kerbline.operators.joins import broadcast_if_small
+from kerbline.operators.joins import broadcast_if_small, thinned_by
 from kerbline.operators.ranking import exact_quantiles
 from kerbline.operators.sequences import merge_spans, with_running
 from kerbline.session import small_frame
@@ -54,3 +54,10 @@ def test_only_a_side_of_known_small_size_is_marked_for_broadcast(spark):
     assert broadcast_if_small(side) is not side
     assert broadcast_if_small(side, limit=100) is side
     assert broadcast_if_small(unmeasured) is unmeasured
+
+
+def test_thinning_keeps_null_keys_and_gives_way_to_a_large_side(spark):
+    rows = small_frame(spark, [(1, "a"), (1, None), (2, "a")], "number int, letter string")
+    wanted = stored(rows.where("number = 1"), "test")
+    assert rows_of(thinned_by(rows, wanted, rows.columns)) == [(1, "a"), (1, None)]
+    assert rows_of(thinned_by(rows, wanted, rows.columns, limit=10)) == rows_of(rows)
