@@ -29,7 +29,7 @@ from kerbline.streaming.bases import BaseSessions, BaseStatus
 from kerbline.streaming.cleaning import DistinctRides, LiveFacts
 from kerbline.streaming.files import DailyTotals
 from kerbline.streaming.follow_on import FollowOnRides
-from kerbline.streaming.runs import StreamRun, await_all
+from kerbline.streaming.runs import StreamRun, append_to_files, await_all
 
 PASSWORD_VARIABLE = "KERBLINE_DB_PASSWORD"
 
@@ -230,11 +230,12 @@ def relay(spark, args):
     await_all(metrics.start_relay(source, sink, _run(spark, args), args.metrics, args.mirror))
 
 
-@_command("--topics-at", "--topics", *_STREAM)
+@_command("--topics-at", "--topics", "--path", *_STREAM)
 def follow(spark, args):
-    """Print the records of topics as they arrive."""
+    """Append the records of topics to a table as readable text."""
     records = rides.follow_topics(_topics(spark, args.topics_at), args.topics)
-    await_all(_run(spark, args).start(records.writeStream.foreachBatch(lambda batch, _: _print_rows(batch)), "append"))
+    await_all(append_to_files(records, args.path, _run(spark, args)))
+    return spark.read.schema(records.schema).parquet(args.path).orderBy(F.desc("msg_time"))
 
 
 @_command("kind", "--topics-at", "--path", *_STREAM)
@@ -256,11 +257,6 @@ def keep_totals(spark, args):
     await_all(*DailyTotals(spark, args.path).follow(args.source, _run(spark, args)))
 
 
-def _print_rows(rows: DataFrame) -> None:
-    for row in rows.toLocalIterator():
-        print(*row, sep="\t", flush=True)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbline", description="Taxi and for-hire trip analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

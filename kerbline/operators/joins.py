@@ -26,12 +26,13 @@ def broadcast_if_small(side: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
     return F.broadcast(side) if _is_small(side, limit) else side
 
 
-def thinned_by(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = BROADCAST_BYTES) -> DataFrame:
+def thinned_by(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` without most of those whose ``keys`` are not in ``wanted``, to lighten a later shuffle.
 
-    No wanted row is lost, null keys included. If ``wanted`` is too large to broadcast, all rows stay.
+    No wanted row is lost, null keys included. If ``wanted`` exceeds the session's broadcast
+    threshold, all rows stay.
     """
-    if not _is_small(wanted, limit):
+    if not _is_small(wanted, rows.sparkSession._jconf.autoBroadcastJoinThreshold()):
         return rows
     digests = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_digest")))
     return rows.join(digests, F.xxhash64(*keys) == F.col("_digest"), "left_semi")

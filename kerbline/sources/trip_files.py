@@ -83,6 +83,21 @@ def _with_origin(lines: DataFrame) -> DataFrame:
     return lines.select(name.alias("file_name"), "line_text", month.alias("source_month"))
 
 
+def _scan(spark: SparkSession, files: Iterable[Entry], whole: bool) -> DataFrame:
+    reader = spark.read.options(**LINE_OPTIONS, multiLine=whole)
+    return _with_origin(reader.csv([file.path for file in files], LINE_SCHEMA))
+
+
+def _scan_in_splits(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+    """In splits the CSV reader loses the lines that hold only white space, so a text scan adds those."""
+    text = _with_origin(spark.read.schema(LINE_SCHEMA).text([file.path for file in files]))
+    return _scan(spark, files, whole=False).union(text.where(F.col("line_text").rlike(r"\A[\x00- ]++\z")))
+
+
+def _scan_and_spread(spark: SparkSession, files: Sequence[Entry], bytes_per_task: int) -> DataFrame:
+    return _scan(spark, files, whole=True).repartition(math.ceil(sum(file.size for file in files) / bytes_per_task))
+
+
 def read_lines(spark: SparkSession, files: Sequence[Entry], bytes_per_task: int | None = None) -> DataFrame:
     """``file_name``, ``line_text`` and ``source_month`` of every non-empty line below a header.
 
@@ -90,23 +105,14 @@ def read_lines(spark: SparkSession, files: Sequence[Entry], bytes_per_task: int
     one is read in splits. A gzip one has to be unpacked in one piece, but its lines are spread
     before they are parsed, month by month so that each task has one month to write.
     """
-
-    def scan(chosen: Iterable[Entry], whole: bool) -> DataFrame:
-        reader = spark.read.options(**LINE_OPTIONS, multiLine=whole)
-        return _with_origin(reader.csv([file.path for file in chosen], LINE_SCHEMA))
-
     fair_share = sum(file.size for file in files) // spark.sparkContext.defaultParallelism
     bytes_per_task = bytes_per_task or min(max(fair_share, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
-    parts = [scan((file for file in files if file.size <= bytes_per_task), whole=True)]
     large = sorted(file for file in files if file.size > bytes_per_task)
+    parts = [_scan(spark, (file for file in files if file.size <= bytes_per_task), whole=True)]
     for _, month in groupby((file for file in large if file.name.endswith(".gz")), key=month_of_file):
-        packed = list(month)
-        tasks = math.ceil(sum(file.size for file in packed) / bytes_per_task)
-        parts.append(scan(packed, whole=True).repartition(tasks))
+        parts.append(_scan_and_spread(spark, list(month), bytes_per_task))
     if plain := [file for file in large if not file.name.endswith(".gz")]:
-        # Reading in splits, the CSV reader loses the lines that hold only white space.
-        text = _with_origin(spark.read.schema(LINE_SCHEMA).text([file.path for file in plain]))
-        parts += [scan(plain, whole=False), text.where(F.col("line_text").rlike(r"\A[\x00- ]++\z"))]
+        parts.append(_scan_in_splits(spark, plain))
     return stack(parts)
 
 

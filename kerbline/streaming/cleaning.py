@@ -63,9 +63,9 @@ class LiveFacts:
     def follow(self, source: Topics, zones: DataFrame, run: StreamRun) -> list[StreamingQuery]:
         records = source.subscribe([RIDES])
         ends = {"pulocationid": "pickup_locationid", "dolocationid": "dropoff_locationid"}
-        rides = with_both_zones(with_ride(records).withColumnsRenamed(ends), zones, "left")
-        is_placed = F.isnotnull("pickup_borough") & F.isnotnull("dropoff_borough")
-        facts = rides.where(is_placed).select(
+        located = with_both_zones(with_ride(records, only=ends).withColumnsRenamed(ends), zones, "left")
+        rejects = located.where("pickup_borough IS NULL OR dropoff_borough IS NULL").select(*records.columns)
+        facts = with_both_zones(with_ride(records).withColumnsRenamed(ends), zones).select(
             "msg_partition",
             "msg_offset",
             "affiliated_base_number",
@@ -78,7 +78,7 @@ class LiveFacts:
         )
         return [
             append_to_files(facts, self._facts, run.branch("facts"), partition_by=[PICKUP_DAY]),
-            append_to_files(rides.where(~is_placed).select(*records.columns), self._rejects, run.branch("rejects")),
+            append_to_files(rejects, self._rejects, run.branch("rejects")),
         ]
 
     def read(self) -> DataFrame:

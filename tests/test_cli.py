@@ -75,8 +75,8 @@ def test_stream_commands(spark, run, tmp_path):
     run("publish --trips ~/trips --topics-at ~/topics --limit 3")
     run(f"relay {topics}/mirror")
     run(f"relay {topics}/metrics --metrics")
-    assert run(f"follow {topics}/follow --topics rides_mirror").count("rides_mirror\t1\t") == 3
-    assert run(f"follow {topics}/follow --topics rides_mirror") == ""
+    for _ in range(2):
+        assert run(f"follow {topics}/follow --topics rides_mirror --path ~/seen").count("|rides_mirror|1|") == 3
     run(f"keep latest-counts {topics}/counts --path ~/counts")
     counts = LatestCounts(spark, str(tmp_path / "counts")).read()
     assert rows_of(counts.select("pulocationid", "ride_count")) == [(1, 3)]

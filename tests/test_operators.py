@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kerbline.operators.joins import broadcast_if_small, thinned_by
 from kerbline.operators.ranking import exact_quantiles
 from kerbline.operators.sequences import merge_spans, with_running
-from kerbline.session import small_frame
+from kerbline.session import settings_applied, small_frame
 from kerbline.workspace import stored
 from tests.support import rows_of
 
@@ -60,4 +60,5 @@ def test_thinning_keeps_null_keys_and_gives_way_to_a_large_side(spark):
     rows = small_frame(spark, [(1, "a"), (1, None), (2, "a")], "number int, letter string")
     wanted = stored(rows.where("number = 1"), "test")
     assert rows_of(thinned_by(rows, wanted, rows.columns)) == [(1, "a"), (1, None)]
-    assert rows_of(thinned_by(rows, wanted, rows.columns, limit=10)) == rows_of(rows)
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "10"}):
+        assert rows_of(thinned_by(rows, wanted, rows.columns)) == rows_of(rows)
