@@ -85,6 +85,18 @@ _FOR_HIRE_COLUMNS = (
     ("affiliated_base_number", TEXT),
 )
 
+# The charges that a taxi trip's total_amount should add up to.
+CHARGES = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "ehail_fee",
+    "improvement_surcharge",
+    "congestion_surcharge",
+)
+
 GREEN = _taxi_feed("green", "lpep_")
 YELLOW = _taxi_feed("yellow", "tpep_", lacks=("ehail_fee", "trip_type"))
 FHV = Feed("fhv", "FHV", _FOR_HIRE_COLUMNS)

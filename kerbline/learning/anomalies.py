@@ -8,11 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.feeds import CHARGES
 from kerbline.functions.numbers import finite
 from kerbline.functions.times import trip_seconds
 from kerbline.operators.joins import broadcast_if_small
 from kerbline.operators.ranking import exact_quantiles
-from kerbline.plans.revenue import AMOUNTS
 from kerbline.workspace import stored
 
 # Measures are compared in levels: steps of about 5% for large values, and of a twentieth of a unit near zero.
@@ -51,7 +51,7 @@ def _level(value: Column, unit: float) -> Column:
 
 
 def _levels() -> dict[str, Column]:
-    charges = {name: F.coalesce(finite(name), F.lit(0.0)) for name in AMOUNTS if name != "total_amount"}
+    charges = {name: F.coalesce(finite(name), F.lit(0.0)) for name in CHARGES}
     return {
         "distance": _level(finite("trip_distance"), unit=1),
         "duration": _level(trip_seconds(), unit=240),
@@ -77,6 +77,33 @@ def _signals() -> dict[str, _Signal]:
     }
 
 
+def _with_readings(trips: DataFrame, signals: dict[str, _Signal]) -> DataFrame:
+    """Trips with their levels and, under each signal's name, the key of their peer group."""
+    peer_keys = {
+        name: F.xxhash64(F.lit(name), *[F.coalesce(shared, F.lit(-1)) for shared in signal.peers])
+        for name, signal in signals.items()
+    }
+    return trips.withColumns(_levels()).withColumns(peer_keys)
+
+
+def _norms(measured: DataFrame, signals: dict[str, _Signal], min_peers: int) -> DataFrame:
+    """The ``median`` and ``spread`` of each signal per peer group, and over all trips where ``peers`` is null."""
+    readings = ", ".join(f"'{name}', {name}, {signal.level}" for name, signal in signals.items())
+    counts = (
+        measured.selectExpr(f"stack({len(signals)}, {readings}) AS (signal, peers, level)")
+        .groupBy("signal", "peers", "level")
+        .count()
+        .withColumn("peers", F.explode(F.array("peers", F.lit(None))))
+    )
+    deciles = {"low": Fraction(1, 10), "median": Fraction(1, 2), "high": Fraction(9, 10)}
+    spread = F.greatest((F.col("high") - F.col("low")) / _DECILE_WIDTH, F.lit(_LEAST_SPREAD))
+    return (
+        exact_quantiles(counts, ["peers", "signal"], "level", deciles, repeats="count")
+        .where((F.col("value_count") >= min_peers) | F.isnull("peers"))
+        .select("signal", "peers", "median", spread.alias("spread"))
+    )
+
+
 def anomaly_scores(trips: DataFrame, min_peers: int = 20) -> DataFrame:
     """Every pooled taxi trip with an ``anomaly_score``, and the ``main_signal`` behind it.
 
@@ -85,22 +112,9 @@ def anomaly_scores(trips: DataFrame, min_peers: int = 20) -> DataFrame:
     root of the squared signals' sum, so ordinary trips score below about 4. A missing measure adds nothing.
     """
     signals = _signals()
-    keys = {
-        name: F.xxhash64(F.lit(name), *[F.coalesce(shared, F.lit(-1)) for shared in signal.peers])
-        for name, signal in signals.items()
-    }
-    measured = trips.withColumns(_levels()).withColumns(keys)
-
-    readings = ", ".join(f"'{name}', {name}, {signal.level}" for name, signal in signals.items())
-    counts = measured.selectExpr(f"stack({len(signals)}, {readings}) AS (signal, peers, level)")
-    counts = counts.groupBy("signal", "peers", "level").count()
-    counts = counts.withColumn("peers", F.explode(F.array("peers", F.lit(None))))
-    deciles = {"low": Fraction(1, 10), "median": Fraction(1, 2), "high": Fraction(9, 10)}
-    spread = F.greatest((F.col("high") - F.col("low")) / _DECILE_WIDTH, F.lit(_LEAST_SPREAD)).alias("spread")
-    norms = exact_quantiles(counts, ["peers", "signal"], "level", deciles, repeats="count")
-    norms = norms.where((F.col("value_count") >= min_peers) | F.isnull("peers"))
-    norms = stored(norms.select("signal", "peers", "median", spread), "trip-norms")
-
+    measured = _with_readings(trips, signals)
+    norms = stored(_norms(measured, signals, min_peers), "trip-norms")
+    # One row per signal.
     overall = {norm.signal: (norm.median, norm.spread) for norm in norms.where(F.isnull("peers")).collect()}
     of_peers = broadcast_if_small(norms.drop("signal"))
     for name, signal in signals.items():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 from statistics import median
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,48 @@ _PRIOR_PICKUPS = 1000
 # A day that is over this many times as busy as the median day is an event, and is scaled down to the median.
 _SPIKE = 3
 
+# Fewer pickups than this are chance, not an event.
+_LEAST_SPIKE = 30
 
-def _calming_factors(totals: list[int]) -> list[float]:
+
+class _City(NamedTuple):
+    """What all zones have in common over the recent weeks."""
+
+    day_factors: list[float]
+    mean_week: float
+    weekday_shares: list[float]
+
+
+def _city(daily: DataFrame, weeks: int) -> _City:
+    """Summarise the city's total of each recent day; there are ``7 * weeks`` of them."""
+    days = range(7 * weeks)
+    counted = dict(daily.where(F.col("day").between(0, days[-1])).groupBy("day").sum("pickups").collect())
+    totals = [counted.get(day, 0) for day in days]
     usual = median(totals)
-    return [usual / total if total > _SPIKE * (usual + 10) else 1.0 for total in totals]
+    factors = [usual / total if total > max(_SPIKE * usual, _LEAST_SPIKE) else 1.0 for total in totals]
+    calm = [totals[day] * factors[day] + _PRIOR_PICKUPS / len(days) for day in days]
+    mean_week = sum(calm[day] * (day // 7) for day in days) / sum(calm)
+    return _City(factors, mean_week, [sum(calm[weekday::7]) / sum(calm) for weekday in range(7)])
+
+
+def _fit_zones(history: DataFrame, weeks: int) -> DataFrame:
+    """Each zone's ``weekly`` pickups, their relative ``growth`` per week, its ``pattern`` and its ``last_week``."""
+    city, day = _city(history, weeks), F.col("day")
+    calm = F.col("pickups") * F.coalesce(F.get(F.lit(city.day_factors), day), F.lit(0.0))
+
+    def mean_per_pickup(value: Column, of_city: float) -> Column:
+        return (F.sum(calm * value) + _PRIOR_PICKUPS * of_city) / (F.sum(calm) + _PRIOR_PICKUPS)
+
+    # The least-squares slope follows from how far the average pickup lies behind the middle week.
+    growth = (mean_per_pickup(F.floor(day / 7), city.mean_week) - (weeks - 1) / 2) / ((weeks**2 - 1) / 12)
+    shares = [mean_per_pickup((day % 7 == n).cast("int"), share) for n, share in enumerate(city.weekday_shares)]
+    last_week = [F.expr(f"sum(IF(day = {7 * (weeks - 1) + weekday}, pickups, 0))") for weekday in range(7)]
+    return history.groupBy("locationid").agg(
+        (F.sum(calm) / weeks).alias("weekly"),
+        growth.alias("growth"),
+        F.array(*shares).alias("pattern"),
+        F.array(*last_week).alias("last_week"),
+    )
 
 
 def demand_forecast(
@@ -32,50 +71,22 @@ def demand_forecast(
     a weekday pattern. Quiet zones borrow trend and pattern from the city. ``naive_pickups`` repeats
     the last week of the history, as the mark to beat.
     """
-    window = 7 * weeks
-    daily = daily_pickups(trips, zones, first_day, last_day + timedelta(days=horizon_days))
-    # Day 0 opens the recent weeks, so day % 7 stands for a weekday and the forecast starts on day `window`.
-    numbered = daily.withColumn("day", F.datediff("pickup_date", F.lit(last_day)) + window - 1)
-    daily = stored(numbered, "daily-pickups")
-    day, pickups = F.col("day"), F.col("pickups")
-
-    city = dict(daily.where(day.between(0, window - 1)).groupBy("day").sum("pickups").collect())
-    totals = [city.get(number, 0) for number in range(window)]
-    factors = _calming_factors(totals)
-    calm_totals = [total * factor for total, factor in zip(totals, factors, strict=True)]
-    middle, week_variance = (weeks - 1) / 2, (weeks**2 - 1) / 12
-    city_weight = sum(calm_totals) + _PRIOR_PICKUPS
-    city_drift = sum(total * (number // 7 - middle) for number, total in enumerate(calm_totals)) / city_weight
-    city_pattern = [(sum(calm_totals[weekday::7]) + _PRIOR_PICKUPS / 7) / city_weight for weekday in range(7)]
-
-    calm = pickups * F.coalesce(F.get(F.lit(factors), day), F.lit(0.0))
-    weeks_from_middle = F.floor(day / 7) - middle
-
-    def mean_per_pickup(value: Column, of_city: float) -> Column:
-        return (F.sum(calm * value) + _PRIOR_PICKUPS * of_city) / (F.sum(calm) + _PRIOR_PICKUPS)
+    # Days are numbered from the start of the recent weeks, so that day % 7 stands for a weekday.
+    day, first_ahead = F.col("day"), 7 * weeks
+    day_zero = F.lit(last_day - timedelta(days=first_ahead - 1))
+    counts = daily_pickups(trips, zones, first_day, last_day + timedelta(days=horizon_days))
+    daily = stored(counts.withColumn("day", F.datediff("pickup_date", day_zero)), "daily-pickups")
 
-    pattern = [mean_per_pickup((day % 7 == weekday).cast("int"), city_pattern[weekday]) for weekday in range(7)]
-    last_week = [F.sum(F.when(day == number, pickups).otherwise(0)) for number in range(window - 7, window)]
-    fitted = (
-        daily.where(day < window)
-        .groupBy("locationid")
-        .agg(
-            (F.sum(calm) / weeks).alias("weekly"),
-            (mean_per_pickup(weeks_from_middle, city_drift) / week_variance).alias("growth"),
-            F.array(*pattern).alias("pattern"),
-            F.array(*last_week).alias("last_week"),
-        )
-    )
-    trend = F.greatest(1 + F.col("growth") * weeks_from_middle, F.lit(0))
-    forecast = F.col("weekly") * F.get("pattern", day % 7) * trend
+    trend = F.greatest(1 + F.col("growth") * (F.floor(day / 7) - (weeks - 1) / 2), F.lit(0))
     return (
-        fitted.withColumn("day", F.explode(F.sequence(F.lit(window), F.lit(window + horizon_days - 1))))
-        .join(daily.where(day >= window), ["locationid", "day"], "left")
+        _fit_zones(daily.where(day < first_ahead), weeks)
+        .withColumn("day", F.explode(F.sequence(F.lit(first_ahead), F.lit(first_ahead + horizon_days - 1))))
+        .join(daily.where(day >= first_ahead), ["locationid", "day"], "left")
         .select(
             "locationid",
-            F.date_add(F.lit(last_day), day - window + 1).alias("forecast_date"),
-            F.coalesce(pickups, F.lit(0)).alias("actual_pickups"),
+            F.date_add(day_zero, day).alias("forecast_date"),
+            F.coalesce("pickups", F.lit(0)).alias("actual_pickups"),
             F.get("last_week", day % 7).alias("naive_pickups"),
-            forecast.alias("forecast_pickups"),
+            (F.col("weekly") * trend * F.get("pattern", day % 7)).alias("forecast_pickups"),
         )
     )

@@ -15,19 +15,18 @@ from kerbline.operators.services import pool_services
 from kerbline.plans.facts import narrow_taxi_facts
 from kerbline.sources.partitions import PartitionedFolder, periods_in
 
-# The amounts that the mart sums, in column order.
-AMOUNTS = (
-    "fare_amount",
-    "extra",
-    "mta_tax",
-    "tip_amount",
-    "tolls_amount",
-    "ehail_fee",
-    "improvement_surcharge",
-    "total_amount",
-    "congestion_surcharge",
-)
-_SUMS = {f"revenue_monthly_{amount.replace('fare_amount', 'fare')}": amount for amount in AMOUNTS}
+# The mart's money columns in order, each with the amount that it sums.
+_SUMS = {
+    "revenue_monthly_fare": "fare_amount",
+    "revenue_monthly_extra": "extra",
+    "revenue_monthly_mta_tax": "mta_tax",
+    "revenue_monthly_tip_amount": "tip_amount",
+    "revenue_monthly_tolls_amount": "tolls_amount",
+    "revenue_monthly_ehail_fee": "ehail_fee",
+    "revenue_monthly_improvement_surcharge": "improvement_surcharge",
+    "revenue_monthly_total_amount": "total_amount",
+    "revenue_monthly_congestion_surcharge": "congestion_surcharge",
+}
 
 # Dashboards read the two averages under these spellings.
 _MEAN_PASSENGERS = "avg_montly_passenger_count"
@@ -58,7 +57,7 @@ def revenue_mart(facts: DataFrame) -> DataFrame:
 
 def revenue_mart_of_landed(landed: Mapping[Feed, DataFrame], zones: DataFrame) -> DataFrame:
     """The mart straight from landed taxi trips, without storing the facts on the way."""
-    return revenue_mart(narrow_taxi_facts(landed, zones, "passenger_count", "trip_distance", *AMOUNTS))
+    return revenue_mart(narrow_taxi_facts(landed, zones, "passenger_count", "trip_distance", *_SUMS.values()))
 
 
 def _picked_up_in(pickup: str, months: Collection[date | None]) -> Column:

@@ -1,9 +1,13 @@
 SELECT pickup_zone AS revenue_zone,
        date_trunc('month', pickup_datetime)::TIMESTAMP AS revenue_month,
        service_type,
-       sum(COLUMNS('^(fare)_amount')) AS 'revenue_monthly_\1',
-       sum(COLUMNS('^(extra|mta_tax|t.*_amount|ehail_fee|.*_surcharge)')) AS 'revenue_monthly_\1',
+       sum(fare_amount) AS revenue_monthly_fare,
+       sum(COLUMNS([
+           'extra', 'mta_tax', 'tip_amount', 'tolls_amount', 'ehail_fee',
+           'improvement_surcharge', 'total_amount', 'congestion_surcharge'
+       ])) AS 'revenue_monthly_\0',
        count(*) AS total_monthly_trips,
-       avg(COLUMNS('^(passenger_count|trip_distance)')) AS 'avg_montly_\1'
+       avg(passenger_count) AS avg_montly_passenger_count,
+       avg(trip_distance) AS avg_montly_trip_distance
 FROM $fact_trips
 GROUP BY ALL

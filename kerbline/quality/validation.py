@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.feeds import CHARGES
 from kerbline.functions.evaluation import computed_once
 from kerbline.functions.numbers import cents, finite
 from kerbline.functions.times import month_named, month_of
 from kerbline.operators.joins import broadcast_if_small
 from kerbline.operators.services import stack
-from kerbline.plans.revenue import AMOUNTS
 from kerbline.session import side_by_side
 from kerbline.sources import catalog
 
@@ -24,7 +24,7 @@ def _unless(requirement: Column) -> Column:
 
 def _failures() -> dict[str, Column]:
     """Each check's name, and what makes a trip fail it."""
-    charged = sum(F.coalesce(cents(amount), F.lit(0.0)) for amount in AMOUNTS if amount != "total_amount")
+    charged = sum(F.coalesce(cents(amount), F.lit(0.0)) for amount in CHARGES)
     return {
         "missing_vendor": F.col("vendorid").isNull(),
         "bad_times": _unless(F.col("dropoff_datetime") >= F.col("pickup_datetime")),
@@ -42,7 +42,7 @@ def with_failed_checks(trips: DataFrame, zones: DataFrame) -> DataFrame:
     located = trips.join(listed.toDF("pulocationid", "pickup_listed"), "pulocationid", "left").join(
         listed.toDF("dolocationid", "dropoff_listed"), "dolocationid", "left"
     )
-    absent = {amount: F.lit(None).cast("double") for amount in AMOUNTS if amount not in trips.columns}
+    absent = {amount: F.lit(None).cast("double") for amount in CHARGES if amount not in trips.columns}
     failed = F.concat_ws(",", *[F.when(fails, name) for name, fails in _failures().items()])
     return located.withColumns(absent).select(*trips.columns, computed_once(failed).alias("failed_checks"))
 

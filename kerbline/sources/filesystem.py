@@ -6,6 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Looked up by its full name, the class costs one call into the JVM instead of one per package.
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 class Entry(NamedTuple):
     """A file or folder and its size in bytes."""
@@ -20,7 +23,7 @@ class Entry(NamedTuple):
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

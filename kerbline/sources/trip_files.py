@@ -23,10 +23,10 @@ CSV_SUFFIX = r"\.csv(?:\.gz)?"
 ALL_MONTHS = range(1, 13)
 BAD_LINE_SCHEMA = "file_name string, reason string, field_no int, line_text string, source_month string"
 
-# The CSV reader with quoting off and a separator that is no character: it skips each file's
-# header and empty lines, and hands over every other line whole.
+# The CSV reader with Unicode non-characters as separator and quote: it skips each file's header
+# and empty lines, and hands over every other line whole. An empty quote would stand for NUL.
 LINE_SCHEMA = "line_text string"
-LINE_OPTIONS = {"header": "true", "sep": "\uffff", "quote": ""}
+LINE_OPTIONS = {"header": "true", "sep": "\uffff", "quote": "\ufffe"}
 
 _LEAST_TASK_BYTES = 2 * 2**20
 _MOST_TASK_BYTES = 128 * 2**20

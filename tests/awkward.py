@@ -57,7 +57,7 @@ _LOCATIONS = [1, 1, 1, 1, 2, 2, 3, 3, 4, 5, 6, 999, -1, 2**40, None]
 _AMOUNTS = [0.0, 0.3, 2.5, 2.5, 2.5, 2.5, 3.0, 3.0, 12.55, -2.5, 0.125, 1e-9, 10_000.0, 987_654_321.01, 1e30]
 _AMOUNTS += [math.nan, math.inf, -math.inf, None, None]
 _BASES = ["Q1", "Q1", "Q1", "Q1", " q1  ", "Q2", "q3", "Q04", "R5", "", " ", "Ünï, cab", 'the "late" line', "#7", None]
-_MONTHS = ["2019-01", "2019-02", "2019-09", "2020-01"]
+_MONTHS = ["2019-01", "2019-02", "2019-09", "2020-01", "2019-13", "n/a [50%]"]
 
 
 def _later(random: Random, moment: datetime | None, seconds: list[float]) -> datetime | None:

@@ -63,6 +63,7 @@ def test_for_hire_commands(run, namespace):
 
 
 def test_database_command(run, namespace, monkeypatch):
+    # A password made up for the test; the embedded database accepts any.
     monkeypatch.setenv(PASSWORD_VARIABLE, "made-up")
     target = f"--url jdbc:derby:memory:{namespace};create=true --user loader --table trips"
     assert "|field_count|1|" in run(f"load-database ~/in/green_tripdata_2019-01.csv.gz {target}")

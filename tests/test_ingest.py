@@ -104,7 +104,8 @@ def test_wrong_requests_are_refused(inbox, lake, namespace):
 
 @pytest.mark.parametrize("suffix", [".csv", ".csv.gz"])
 def test_large_files_yield_the_same_lines(spark, inbox, suffix):
-    lines = [f"{number},{uuid4()}" for number in range(500)] + [" ", "\t", '"open', ",".join(FHV.names).title()]
+    odd_lines = [" ", "\t", "\0zeroed", '"open', "#", "back\\", "é" * 4000, ",".join(FHV.names).title()]
+    lines = [f"{number},{uuid4()}" for number in range(500)] + odd_lines
     files = trip_files.named_files(spark, [write_month(inbox, FHV, "2019-01", [*lines, ""], suffix)])
     for bytes_per_task in (None, 3000):
         read = trip_files.read_lines(spark, files, bytes_per_task)
@@ -112,6 +113,13 @@ def test_large_files_yield_the_same_lines(spark, inbox, suffix):
     assert suffix == ".csv" or read.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_windows_line_ends_and_a_byte_order_mark_do_no_harm(inbox, lake):
+    inbox.mkdir()
+    (inbox / "fhv_tripdata_2019-01.csv").write_text(f"\ufeffheader\r\n{line_of(FHV)}\r\n\r\n{line_of(FHV)}")
+    assert rows_of(landing.land_months(lake, str(inbox), "fhv", 2019)) == [("2019-01", 2, 0)]
+    assert rows_of(lake.trips(FHV).read().select("affiliated_base_number")) == [("N",), ("N",)]
+
+
 def test_backfill_gives_all_months_one_schema_and_can_run_again(spark, inbox, lake, namespace):
     write_month(inbox, FHV, "2019-01", [line_of(FHV, pulocationid="12")])
     write_month(inbox, FHV, "2019-02", [line_of(FHV, pulocationid="12.0"), line_of(FHV, pulocationid="")])
@@ -288,7 +296,7 @@ def test_drifted_months_are_repaired(spark, lake, tmp_path, namespace):
 
 def test_upserts_in_any_order_and_repeated_give_the_same_table(spark, awkward_dir, tmp_path):
     trips, table = LandedTables(spark, awkward_dir).trips(YELLOW), KeyedTrips(spark, str(tmp_path), YELLOW)
-    for months in (["2020-01"], ["2019-01", "2019-09"], ["1999-01"], ["2019-02", "2019-01"]):
+    for months in (["2020-01", "n/a [50%]"], ["2019-01", "2019-09"], ["1999-01"], ["2019-02", "2019-13", "2019-01"]):
         table.merge(trips.where(F.col("source_month").isin(months)))
     assert_same_rows(table.read(), run_sql(sql_definition("monthly_trip_upsert"), awkward_dir))
 
