@@ -30,6 +30,11 @@ def _ridge(cells: DataFrame, strength: float) -> dict | None:
     return {"weightCol": "count", "regParam": strength / trips, "standardization": False} if trips else None
 
 
+def _repeatable(prediction: Column) -> Column:
+    """Six decimals. Later ones change from run to run with the order in which MLlib adds things up."""
+    return F.rint(prediction * 1e6) / 1e6
+
+
 def _duration_features() -> Features:
     band = log_step("trip_distance", 8, 0.1, 100)
     return Features.of_trips({"log_miles": band / 8}, distance_band=(band, 64))
@@ -48,7 +53,8 @@ def with_predicted_minutes(trips: DataFrame, model: PipelineModel | None) -> Dat
     if model is None:
         return trips.withColumn("predicted_minutes", F.lit(_DEFAULT_MINUTES))
     scored = model.transform(trips.select("*", *_duration_features().columns()))
-    return scored.select(*trips.columns, F.expr("least(greatest(exp(prediction), 1), 180) AS predicted_minutes"))
+    minutes = F.expr("least(greatest(exp(prediction), 1), 180)")
+    return scored.select(*trips.columns, _repeatable(minutes).alias("predicted_minutes"))
 
 
 def held_out_durations(trips: DataFrame) -> DataFrame:
@@ -87,7 +93,7 @@ def with_tip_probability(trips: DataFrame, model: PipelineModel | None) -> DataF
     if model is None:
         return trips.withColumn("probability", F.lit(_DEFAULT_PROBABILITY))
     scored = model.transform(trips.select("*", *_tip_features().columns()))
-    return scored.select(*trips.columns, vector_to_array("probability")[1].alias("probability"))
+    return scored.select(*trips.columns, _repeatable(vector_to_array("probability")[1]).alias("probability"))
 
 
 def held_out_tips(trips: DataFrame) -> DataFrame:
