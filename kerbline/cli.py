@@ -41,7 +41,7 @@ _KEPT_TABLES = {
     "base-status": BaseStatus,
     "follow-on-rides": FollowOnRides,
 }
-_TOPICS_HELP = "kafka://HOST:PORT[?OPTION=VALUE&...], or a folder of records"
+_TOPICS_HELP = "kafka://HOST:PORT[?OPTION=VALUE&...], or a folder with a subfolder per topic"
 
 _OPTIONS = {
     "name": {"choices": sorted(folder_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},

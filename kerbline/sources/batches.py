@@ -21,6 +21,11 @@ class BatchFolder:
         filesystem.make_folder(self.spark, self.path)
         return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
+    def stream(self) -> DataFrame:
+        """The rows as they are appended."""
+        filesystem.make_folder(self.spark, self.path)
+        return self.spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+
     def append(self, batch: DataFrame, batch_no: int) -> None:
         """Store a micro-batch exactly once, however often it runs. For use in ``foreachBatch``."""
         # A stream's id comes from its checkpoint, so it is the same after a restart.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.feeds import MODELLED_FEEDS, TAXI_FEEDS, Feed
 from kerbline.operators.services import pool_services
 from kerbline.sources import catalog, filesystem
-from kerbline.sources.topics import RECORD_SCHEMA, FolderTopics
+from kerbline.sources.topics import RECORD_SCHEMA, RecordArchive
 from kerbline.sources.zones import ZONE_SCHEMA
 
 FILE_SCHEMA = "file_name string, service string, source_month string, header_line string"
@@ -60,9 +60,9 @@ class LandedTables:
         """The kept records of the ride topics."""
         return self._read("ride_messages", RECORD_SCHEMA)
 
-    def topics(self) -> FolderTopics:
+    def topics(self) -> RecordArchive:
         """The kept records, as topics to subscribe to."""
-        return FolderTopics(self.spark, self.path("ride_messages"))
+        return RecordArchive(self.spark, self.path("ride_messages"))
 
     def expose(self, namespace: str, feeds: Iterable[Feed] = MODELLED_FEEDS) -> None:
         """Publish the trips, where they lie, as the source tables of the dimensional model."""

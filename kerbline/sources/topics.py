@@ -1,4 +1,4 @@
-"""Message topics, on a Kafka cluster or in a folder of Parquet records."""
+"""Message topics, on a Kafka cluster, in folders of Parquet records or in an archive table."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from kerbline.operators.services import stack
 from kerbline.sources import filesystem
 from kerbline.sources.batches import BatchFolder
 
@@ -25,16 +26,16 @@ RECORD_ORDER = ("msg_time", "msg_partition", "msg_offset")
 _OFFSETS_PER_BATCH = 2**33
 
 
-class Topics(Protocol):
-    """Where topics live.
-
-    *Records* are read and have `RECORD_SCHEMA`. *Messages* are written and have a text ``value``
-    and, optionally, a text ``key``.
-    """
+class TopicSource(Protocol):
+    """Where topics are read. What is read are *records*, which have `RECORD_SCHEMA`."""
 
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
         """The records of ``topics`` as a stream."""
 
+
+class Topics(TopicSource, Protocol):
+    """Where topics are also written. *Messages* have a text ``value`` and, optionally, a text ``key``."""
+
     def read(self, topics: Sequence[str]) -> DataFrame:
         """The records that ``topics`` hold now."""
 
@@ -90,9 +91,21 @@ class KafkaTopics:
         return messages.writeStream.format("kafka").options(**self.sink_options(topic))
 
 
+@dataclass(frozen=True)
+class RecordArchive:
+    """A Parquet table at ``path`` with the kept records of any number of topics."""
+
+    spark: SparkSession
+    path: str
+
+    def subscribe(self, topics: Sequence[str]) -> DataFrame:
+        records = self.spark.readStream.schema(RECORD_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+        return records.where(F.col("topic").isin(*topics))
+
+
 @dataclass(frozen=True)
 class FolderTopics:
-    """Topics kept as Parquet records under ``path``, for archives and for work without a broker.
+    """Topics as folders of Parquet records under ``path``, for work without a broker.
 
     Each writing task is a partition, so no key can overload one. The records of a stream are
     ordered by their time and offset, and a batch that runs again is not published again.
@@ -102,24 +115,25 @@ class FolderTopics:
     path: str
 
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
-        filesystem.make_folder(self.spark, self.path)
-        records = self.spark.readStream.schema(RECORD_SCHEMA).parquet(self.path, recursiveFileLookup=True)
-        return records.where(F.col("topic").isin(*topics))
+        # A checkpoint knows its sources by position, so their order must not depend on the caller.
+        return stack(self.folder(topic).stream() for topic in sorted(set(topics)))
 
     def read(self, topics: Sequence[str]) -> DataFrame:
-        return self._batches().read().where(F.col("topic").isin(*topics))
+        return stack(self.folder(topic).read() for topic in sorted(set(topics)))
 
     def publish(self, messages: DataFrame, topic: str) -> None:
-        _as_records(messages, topic, batch_no=0).write.parquet(f"{self.path}/{uuid4()}")
+        folder = self.folder(topic).path
+        earlier_writes = len(filesystem.entries(self.spark, folder))
+        _as_records(messages, topic, batch_no=earlier_writes).write.parquet(f"{folder}/{uuid4()}")
 
     def stream_writer(self, messages: DataFrame, topic: str) -> DataStreamWriter:
         def append(batch: DataFrame, batch_no: int) -> None:
-            self._batches().append(_as_records(batch, topic, batch_no), batch_no)
+            self.folder(topic).append(_as_records(batch, topic, batch_no), batch_no)
 
         return messages.writeStream.foreachBatch(append)
 
-    def _batches(self) -> BatchFolder:
-        return BatchFolder(self.spark, self.path, RECORD_SCHEMA)
+    def folder(self, topic: str) -> BatchFolder:
+        return BatchFolder(self.spark, f"{self.path}/{topic}", RECORD_SCHEMA)
 
 
 def _as_records(messages: DataFrame, topic: str, batch_no: int) -> DataFrame:

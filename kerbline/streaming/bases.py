@@ -14,12 +14,12 @@ from kerbline.operators.ranking import first_per_group
 from kerbline.operators.sequences import merge_spans
 from kerbline.sources.batches import BatchFolder
 from kerbline.sources.partitions import PartitionedFolder
-from kerbline.sources.topics import RECORD_ORDER, Topics
+from kerbline.sources.topics import RECORD_ORDER, TopicSource
 from kerbline.streaming.rides import RIDES, with_ride
 from kerbline.streaming.runs import LONG_LATENESS, StreamRun, allowing, upsert_into
 
 
-def rides_by_base(source: Topics, *fields: str) -> DataFrame:
+def rides_by_base(source: TopicSource, *fields: str) -> DataFrame:
     """The stream of rides that name a dispatching base, with its ``base_number`` and the given ride fields."""
     rides = with_ride(source.subscribe([RIDES]), only=["dispatching_base_num", *fields])
     return rides.withColumn("base_number", base_number("dispatching_base_num")).where(F.isnotnull("base_number"))
@@ -35,7 +35,7 @@ class BaseStatus:
         )
         self.changes = BatchFolder(spark, path, schema)
 
-    def follow(self, source: Topics, run: StreamRun) -> StreamingQuery:
+    def follow(self, source: TopicSource, run: StreamRun) -> StreamingQuery:
         """A base's state is a few numbers and its set of location ids, which does not grow with its rides."""
         latest = F.max(F.struct(*RECORD_ORDER, "dolocationid"))
         status = (
@@ -73,7 +73,7 @@ class BaseSessions:
         self._pieces = PartitionedFolder(spark, path, schema, "sent_hour")
         self._gap_seconds = 60 * gap_minutes
 
-    def follow(self, source: Topics, run: StreamRun, lateness: timedelta = LONG_LATENESS) -> StreamingQuery:
+    def follow(self, source: TopicSource, run: StreamRun, lateness: timedelta = LONG_LATENESS) -> StreamingQuery:
         slot = F.floor(F.unix_seconds("pickup_datetime") / self._gap_seconds).alias("slot")
         pieces = (
             allowing(rides_by_base(source, "pickup_datetime"), lateness)

@@ -13,7 +13,7 @@ from kerbline.operators.joins import with_both_zones
 from kerbline.plans.facts import ZONE_COLUMNS
 from kerbline.sources.batches import BatchFolder
 from kerbline.sources.catalog import PICKUP_DAY
-from kerbline.sources.topics import RECORD_SCHEMA, Topics
+from kerbline.sources.topics import RECORD_SCHEMA, TopicSource
 from kerbline.streaming.rides import RIDE_SCHEMA, RIDES, decode_rides, with_ride
 from kerbline.streaming.runs import LONG_LATENESS, StreamRun, allowing, append_to_files
 
@@ -45,7 +45,7 @@ class DistinctRides:
     def __init__(self, spark: SparkSession, path: str):
         self._batches = BatchFolder(spark, path, f"msg_key string, msg_time timestamp, {RIDE_SCHEMA}")
 
-    def follow(self, source: Topics, run: StreamRun, lateness: timedelta = LONG_LATENESS) -> StreamingQuery:
+    def follow(self, source: TopicSource, run: StreamRun, lateness: timedelta = LONG_LATENESS) -> StreamingQuery:
         rides = decode_rides(first_sightings(source.subscribe([RIDES]), lateness))
         return run.start(rides.writeStream.foreachBatch(self._batches.append), "update")
 
@@ -60,7 +60,7 @@ class LiveFacts:
         self._spark = spark
         self._facts, self._rejects = f"{path}/facts", f"{path}/rejects"
 
-    def follow(self, source: Topics, zones: DataFrame, run: StreamRun) -> list[StreamingQuery]:
+    def follow(self, source: TopicSource, zones: DataFrame, run: StreamRun) -> list[StreamingQuery]:
         records = source.subscribe([RIDES])
         ends = {"pulocationid": "pickup_locationid", "dolocationid": "dropoff_locationid"}
         located = with_both_zones(with_ride(records, only=ends).withColumnsRenamed(ends), zones, "left")

@@ -13,7 +13,7 @@ from kerbline.functions.times import HOUR_SECONDS, SECOND_MICROS, epoch_hour
 from kerbline.operators.sequences import copy_to_stretches
 from kerbline.sources.batches import BatchFolder
 from kerbline.sources.partitions import PartitionedFolder, periods_in
-from kerbline.sources.topics import Topics
+from kerbline.sources.topics import TopicSource
 from kerbline.streaming.bases import rides_by_base
 from kerbline.streaming.runs import LONG_LATENESS, StreamRun, held
 
@@ -62,7 +62,7 @@ class FollowOnRides:
         self._found = BatchFolder(spark, f"{path}/pairs", _PAIR_SCHEMA)
         self._within_seconds = within_seconds
 
-    def follow(self, source: Topics, run: StreamRun, lateness: timedelta = LONG_LATENESS) -> StreamingQuery:
+    def follow(self, source: TopicSource, run: StreamRun, lateness: timedelta = LONG_LATENESS) -> StreamingQuery:
         """Records that were sent at most ``lateness`` apart are sure to meet, in either order."""
         rides = rides_by_base(source, "pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid").select(
             "msg_partition",

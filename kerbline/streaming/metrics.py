@@ -13,7 +13,7 @@ from kerbline.functions.times import epoch_hour
 from kerbline.operators.joins import known_zones
 from kerbline.operators.ranking import first_per_group, top_per_group
 from kerbline.sources.partitions import PartitionedFolder
-from kerbline.sources.topics import RECORD_ORDER, Topics
+from kerbline.sources.topics import RECORD_ORDER, Topics, TopicSource
 from kerbline.streaming.rides import METRICS, RIDES, publish_stream, start_mirror, with_ride
 from kerbline.streaming.runs import SHORT_LATENESS, StreamRun, allowing, upsert_into
 
@@ -22,7 +22,7 @@ _COUNT_SCHEMA = "window_start timestamp, window_end timestamp, pulocationid int,
 _COUNT_KEY = ("window_start", "window_end", "pulocationid")
 
 
-def _pickups(source: Topics) -> DataFrame:
+def _pickups(source: TopicSource) -> DataFrame:
     return with_ride(source.subscribe([RIDES]), only=["pulocationid"])
 
 
@@ -42,14 +42,14 @@ def window_counts(
     return windows.select("window.start", "window.end", "pulocationid", "count").toDF(*_COUNT_KEY, "ride_count")
 
 
-def start_metrics(source: Topics, sink: Topics, run: StreamRun) -> StreamingQuery:
+def start_metrics(source: TopicSource, sink: Topics, run: StreamRun) -> StreamingQuery:
     """Publish every change of a ten-second count to the metrics topic, keyed by pickup location."""
     counts = window_counts(_pickups(source))
     return publish_stream(counts, sink, METRICS, run, key="pulocationid", output_mode="update")
 
 
 def start_relay(
-    source: Topics, sink: Topics, run: StreamRun, metrics: bool = False, mirror: bool = False
+    source: TopicSource, sink: Topics, run: StreamRun, metrics: bool = False, mirror: bool = False
 ) -> StreamingQuery:
     """Start the metrics job or, by default, the mirror. One checkpoint cannot serve both."""
     if metrics and mirror:
@@ -78,7 +78,7 @@ class LatestCounts:
         schema = f"{_COUNT_SCHEMA}, msg_time timestamp, msg_partition bigint, msg_offset bigint, window_hour bigint"
         self._hours = PartitionedFolder(spark, path, schema, "window_hour")
 
-    def follow(self, source: Topics, run: StreamRun) -> StreamingQuery:
+    def follow(self, source: TopicSource, run: StreamRun) -> StreamingQuery:
         records = with_count(source.subscribe([METRICS]))
         counts = records.select(*_COUNT_KEY, "ride_count", *RECORD_ORDER, _window_hour())
         return upsert_into(counts, self._hours, _COUNT_KEY, RECORD_ORDER, run)
@@ -93,7 +93,7 @@ class BusiestZones:
     def __init__(self, spark: SparkSession, path: str):
         self._hours = PartitionedFolder(spark, path, f"{_COUNT_SCHEMA}, window_hour bigint", "window_hour")
 
-    def follow(self, source: Topics, run: StreamRun, lateness: timedelta = SHORT_LATENESS) -> StreamingQuery:
+    def follow(self, source: TopicSource, run: StreamRun, lateness: timedelta = SHORT_LATENESS) -> StreamingQuery:
         counts = window_counts(_pickups(source), "5 minutes", "1 minute", lateness)
         return upsert_into(counts.select("*", _window_hour()), self._hours, _COUNT_KEY, ["ride_count"], run)
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbline.feeds import FHV
 from kerbline.functions.messages import as_text, pack, unpack
 from kerbline.functions.numbers import finite
-from kerbline.sources.topics import Topics
+from kerbline.sources.topics import Topics, TopicSource
 from kerbline.streaming.runs import StreamRun
 
 RIDES = "rides"
@@ -59,11 +59,11 @@ def decode_rides(records: DataFrame) -> DataFrame:
     return with_ride(records).select(as_text("msg_key").alias("msg_key"), "msg_time", *FHV.names)
 
 
-def follow_topics(topics: Topics, names: Sequence[str] = (RIDES,)) -> DataFrame:
+def follow_topics(source: TopicSource, names: Sequence[str] = (RIDES,)) -> DataFrame:
     """A stream of the records of any topics as readable text. A key without bytes is null."""
     key = F.nullif(as_text("msg_key"), F.lit(""))
     value = as_text("msg_value")
-    return topics.subscribe(names).select("topic", key.alias("msg_key"), "msg_time", value.alias("msg_value"))
+    return source.subscribe(names).select("topic", key.alias("msg_key"), "msg_time", value.alias("msg_value"))
 
 
 def messages_on(topics: Topics, topic: str) -> DataFrame:
@@ -71,6 +71,6 @@ def messages_on(topics: Topics, topic: str) -> DataFrame:
     return topics.read([topic]).select("topic", *[as_text(name).alias(name) for name in ("msg_key", "msg_value")])
 
 
-def start_mirror(source: Topics, sink: Topics, run: StreamRun) -> StreamingQuery:
+def start_mirror(source: TopicSource, sink: Topics, run: StreamRun) -> StreamingQuery:
     """Copy the rides topic to the mirror topic, keyed by pickup location, with the old key and time inside."""
     return publish_stream(decode_rides(source.subscribe([RIDES])), sink, MIRROR, run, key="pulocationid")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from kerbline.feeds import GREEN, YELLOW
+from kerbline.feeds import FHV, GREEN, YELLOW
 from kerbline.session import small_frame
 from kerbline.sources.topics import RECORD_SCHEMA, FolderTopics, KafkaTopics, from_kafka_columns
 from kerbline.streaming import metrics, rides
@@ -21,7 +21,7 @@ from kerbline.streaming.files import DailyTotals
 from kerbline.streaming.follow_on import FollowOnRides
 from kerbline.streaming.rides import METRICS, MIRROR, RIDES
 from kerbline.streaming.runs import StreamRun, append_to_files, await_all
-from tests.support import line_of, rows_of, write_month, zones_frame
+from tests.support import line_of, rows_of, trips_frame, write_month, zones_frame
 
 MIDNIGHT = datetime(2022, 4, 12)
 
@@ -55,7 +55,8 @@ class Bench:
             for number, (sent, value) in enumerate(records)
         ]
         self._offset += len(rows)
-        small_frame(self.source.spark, rows, RECORD_SCHEMA).write.parquet(f"{self.source.path}/{self._offset}")
+        delivery = f"{self.source.folder(topic).path}/{self._offset}"
+        small_frame(self.source.spark, rows, RECORD_SCHEMA).write.parquet(delivery)
 
     def lose_last_commit(self) -> None:
         """As if the job had died after writing its last batch, but before recording that."""
@@ -116,6 +117,20 @@ def test_the_mirror_repeats_nothing_when_a_batch_runs_again(bench):
     ]
 
 
+def test_a_relay_is_not_woken_by_its_own_output(bench):
+    bench.send((0, ride()))
+    for _ in range(2):
+        await_all(metrics.start_relay(bench.source, bench.source, bench.run))
+    assert len(list(Path(bench.source.folder(MIRROR).path).iterdir())) == 1
+
+
+def test_later_publications_get_later_offsets(spark, bench):
+    for base in ("Q1", "Q2"):
+        rides.publish_rides(trips_frame(spark, FHV, [{"affiliated_base_number": base}]), bench.source)
+    first, second = rows_of(bench.source.read([RIDES]).select("msg_key", "msg_offset"))
+    assert first[1] < second[1]
+
+
 def test_following_continues_after_the_last_handled_record(spark, bench):
     for value in ("first", "second"):
         bench.send((0, value))
