@@ -14,6 +14,7 @@ def _files(name: str, other_roots: tuple[Path, ...]) -> list[Path]:
 
 
 def has_sql_definition(name: str, *other_roots: Path) -> bool:
+    """Whether a statement is called ``name``; queries whose result SQL cannot state have none."""
     return bool(_files(name, other_roots))
 
 

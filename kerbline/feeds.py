@@ -25,10 +25,12 @@ class Feed:
 
     @property
     def pickup(self) -> str:
+        """The name of the pickup time column."""
         return f"{self.time_prefix}pickup_datetime"
 
     @property
     def dropoff(self) -> str:
+        """The name of the dropoff time column."""
         return f"{self.time_prefix}dropoff_datetime"
 
     @property

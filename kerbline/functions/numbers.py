@@ -11,6 +11,7 @@ _MONEY_LIMIT = 1e29
 
 
 def finite_sql(value: str) -> str:
+    """SQL for `finite`."""
     return f"CASE WHEN abs({value}) < double('infinity') THEN {value} END"
 
 
@@ -44,6 +45,7 @@ def exact_mean(rows: DataFrame, name: str) -> Column:
 
 
 def or_zero(amount: Column) -> Column:
+    """A money amount, with zero in place of null."""
     return F.coalesce(amount, F.lit(0).cast(MONEY))
 
 

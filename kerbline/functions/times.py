@@ -51,4 +51,5 @@ def epoch_hour(instant: str) -> Column:
 
 
 def utc_day(instant: str) -> Column:
+    """The date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY_SECONDS).cast("int"))

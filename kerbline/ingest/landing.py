@@ -31,14 +31,14 @@ def land_files(lake: Lake, feed: Feed, files: Sequence[Entry], strict: bool = Fa
     lines = trip_files.read_lines(lake.spark, files)
     if strict:
         trip_files.require_readable_times(lines, feed)
-    side_by_side(
-        lake.spark,
-        [
-            partial(lake.trips(feed).replace, trip_files.good_trips(lines, feed), months),
-            partial(lake.quarantine(feed).replace, trip_files.bad_lines(lines, feed), months),
-        ],
-    )
-    log.info("landed %d %s months; bad lines are in %s", len(months), feed.service, lake.quarantine(feed).path)
+
+    def set_aside() -> int:
+        lake.quarantine(feed).replace(trip_files.bad_lines(lines, feed), months)
+        return lake.quarantine(feed).read(months).count()
+
+    store = partial(lake.trips(feed).replace, trip_files.good_trips(lines, feed), months)
+    _, bad_lines = side_by_side(lake.spark, [store, set_aside])
+    log.info("landed %d %s months and quarantined %d bad lines", len(months), feed.service, bad_lines)
     return months
 
 
@@ -58,9 +58,11 @@ def land_months(
     lake: Lake, source: str, service: str, year: int, months: Collection[int] = ALL_MONTHS, strict: bool = False
 ) -> DataFrame:
     """Land a service's files in the folder ``source`` for some months, and report the rows of each."""
-    feed = feed_of(service)
-    files = find_files(lake.spark, source, feed, source_months([year], months))
-    return landing_report(lake, feed, land_files(lake, feed, files, strict))
+    feed, asked = feed_of(service), source_months([year], months)
+    landed = land_files(lake, feed, find_files(lake.spark, source, feed, asked), strict)
+    if missing := sorted(set(asked) - set(landed)):
+        log.warning("%s has no %s files for %s", source, service, ", ".join(missing))
+    return landing_report(lake, feed, landed)
 
 
 def taxi_trips_in(lake: Lake) -> DataFrame:

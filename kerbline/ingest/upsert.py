@@ -21,6 +21,7 @@ class KeyedTrips:
         self._months = PartitionedFolder(spark, path, schema, "pickup_month")
 
     def read(self) -> DataFrame:
+        """The current trips, each with the ``first_source_month`` that brought its key."""
         return self._months.read().drop("pickup_month")
 
     def merge(self, delivery: DataFrame) -> None:

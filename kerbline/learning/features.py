@@ -54,6 +54,7 @@ class Features:
         return cls({**flags, **numbers}, {**shared, **categories})
 
     def columns(self) -> list[Column]:
+        """One double per feature. Slot counts travel as metadata, which saves the encoder a pass."""
         slots = [
             F.coalesce(F.pmod(value, count), F.lit(count))
             .cast("double")

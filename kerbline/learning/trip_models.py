@@ -50,6 +50,7 @@ def fit_duration_model(trips: DataFrame) -> PipelineModel | None:
 
 
 def with_predicted_minutes(trips: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """``trips`` with ``predicted_minutes``, from 1 to 180."""
     if model is None:
         return trips.withColumn("predicted_minutes", F.lit(_DEFAULT_MINUTES))
     scored = model.transform(trips.select("*", *_duration_features().columns()))
@@ -90,6 +91,7 @@ def fit_tip_model(trips: DataFrame) -> PipelineModel | None:
 
 
 def with_tip_probability(trips: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """``trips`` with the ``probability`` of a generous tip."""
     if model is None:
         return trips.withColumn("probability", F.lit(_DEFAULT_PROBABILITY))
     scored = model.transform(trips.select("*", *_tip_features().columns()))

@@ -76,13 +76,14 @@ class IncrementalMart:
         self._months = PartitionedFolder(spark, path, _STORED_SCHEMA, "pickup_month")
 
     def read(self) -> DataFrame:
+        """The mart as last refreshed, with the columns of `revenue_mart`."""
         return self._months.read().drop("pickup_month")
 
     def refresh(self, landed: Mapping[Feed, DataFrame], zones: DataFrame, is_new: Column) -> list[date | None]:
         """Recompute the pickup months that the rows with ``is_new`` touch, and return those months.
 
-        ``landed`` holds old and new rows alike. All versions of a trip share its pickup time, so a
-        month recomputed from its own rows equals that month of a full rebuild.
+        ``landed`` holds all earlier rows and the new ones. The versions of a trip share its pickup
+        time, so a month recomputed from its own rows equals that month of a full rebuild.
         """
         arrived = pool_services(landed).where(is_new & F.col("vendorid").isNotNull())
         months = periods_in(arrived, month_of("pickup_datetime"))

@@ -1,6 +1,6 @@
 """Staging: landed trips with a key, standard names and exact types.
 
-The models are written as SQL so that the same text serves as a DataFrame and as a catalog view.
+The columns are written as SQL, so that the same text serves a DataFrame and a catalog view.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from kerbline.feeds import FHV, TEXT, TIME, WHOLE, Feed
+from kerbline.feeds import NUMBER, TAXI_FEEDS, TEXT, TIME, WHOLE, Feed
 from kerbline.functions.codes import payment_label_sql, surrogate_key_sql
 from kerbline.functions.numbers import MONEY
 
@@ -64,53 +64,44 @@ def _converted(value: str, kind: str) -> str:
     return f"try_cast({value} AS {kind})"
 
 
-def _cut(query: str, key: Sequence[str], limit: int | None) -> str:
-    """At most ``limit`` rows of ``query``: spread over the table, and the same at every read."""
-    if limit is None:
-        return query
-    return f"{query} ORDER BY xxhash64({', '.join(key)}), {', '.join(key)} LIMIT {limit:d}"
+def _landed(column: str, feed: Feed) -> str:
+    return column if column in feed.names else _FILLERS[column]
+
+
+def _staged_columns(feed: Feed) -> list[str]:
+    """SQL for ``tripid``, which stands for the operator and the pickup time, and for every other column."""
+    is_taxi = feed in TAXI_FEEDS
+    operator = _converted("vendorid", WHOLE) if is_taxi else _converted("dispatching_base_num", TEXT)
+    columns = _taxi_columns(feed) if is_taxi else _FOR_HIRE_COLUMNS
+    return [
+        f"{surrogate_key_sql(operator, _converted(feed.pickup, TIME))} AS tripid",
+        *[f"{_converted(_landed(column, feed), kind)} AS {name}" for name, (column, kind) in columns.items()],
+    ]
 
 
-def _one_per_key_sql(source: str, feed: Feed, columns: Sequence[str]) -> str:
-    """Per vendor and pickup time, the row least by ``columns``; rows without a vendor are dropped.
+def _version_no(feed: Feed, columns: Sequence[str]) -> str:
+    """SQL that numbers the rows of a vendor and pickup time, least by ``columns`` first.
 
-    Spark keeps one row per key before the shuffle as well, so a flood of copies stays spread out.
+    When only the first is kept, Spark thins the rows before the shuffle too, so a flood of copies
+    never meets in one task.
     """
     order = ", ".join(f"{name} NULLS LAST" for name in columns if name not in ("vendorid", feed.pickup))
-    return f"""
-        SELECT {", ".join(columns)}
-        FROM (
-            SELECT *, row_number() OVER (PARTITION BY {feed.pickup}, vendorid ORDER BY {order}) AS version_no
-            FROM {source}
-            WHERE vendorid IS NOT NULL
-        )
-        WHERE version_no = 1"""
+    return f"row_number() OVER (PARTITION BY {feed.pickup}, vendorid ORDER BY {order}) AS version_no"
 
 
-def _landed(column: str, feed: Feed) -> str:
-    return column if column in feed.names else _FILLERS[column]
+def one_per_key(trips: DataFrame, feed: Feed, columns: Sequence[str]) -> DataFrame:
+    """The leading landed ``columns`` of the taxi rows that staging keeps."""
+    numbered = trips.where("vendorid IS NOT NULL").selectExpr(*columns, _version_no(feed, columns))
+    return numbered.where("version_no = 1").drop("version_no")
 
 
-def staged_sql(source: str, feed: Feed, limit: int | None = None) -> str:
-    """The staging query of ``feed`` over the table ``source``, cut to ``limit`` rows if given.
+def stage(trips: DataFrame, feed: Feed) -> DataFrame:
+    """The staging model of ``feed`` over landed trips.
 
-    Taxi trips are reduced to one per vendor and pickup time. For-hire trips are all kept.
+    Taxi trips need a vendor, and are reduced to one per vendor and pickup time. For-hire trips are all kept.
     """
-    if feed == FHV:
-        key = [_converted("dispatching_base_num", TEXT), _converted(feed.pickup, TIME)]
-        columns = _FOR_HIRE_COLUMNS
-        rows = _cut(f"SELECT * FROM {source}", feed.names, limit)
-    else:
-        key = [_converted("vendorid", WHOLE), _converted(feed.pickup, TIME)]
-        columns = _taxi_columns(feed)
-        rows = _cut(_one_per_key_sql(source, feed, feed.names), ["vendorid", feed.pickup], limit)
-    values = [f"{_converted(_landed(column, feed), kind)} AS {name}" for name, (column, kind) in columns.items()]
-    return f"SELECT {surrogate_key_sql(*key)} AS tripid, {', '.join(values)} FROM ({rows})"
-
-
-def stage(trips: DataFrame, feed: Feed) -> DataFrame:
-    """The staging model of ``feed`` over a frame of landed trips."""
-    return trips.sparkSession.sql(staged_sql("{trips}", feed), trips=trips)
+    kept = one_per_key(trips, feed, feed.names) if feed in TAXI_FEEDS else trips
+    return kept.selectExpr(*_staged_columns(feed))
 
 
 def stage_narrowly(trips: DataFrame, feed: Feed, names: Collection[str]) -> DataFrame:
@@ -120,15 +111,24 @@ def stage_narrowly(trips: DataFrame, feed: Feed, names: Collection[str]) -> Data
     cannot change the result. They are neither read nor shuffled.
     """
     wanted = {name: source for name, source in _taxi_columns(feed).items() if name in names}
-    last = max(feed.names.index(column) for column, _ in wanted.values() if column in feed.names)
+    needed = {feed.dropoff, *(column for column, _ in wanted.values())}
+    last = max(position for position, column in enumerate(feed.names) if column in needed)
     values = [
-        f"{_landed(column, feed) if kind == MONEY else _converted(_landed(column, feed), kind)} AS {name}"
+        f"{_converted(_landed(column, feed), NUMBER if kind == MONEY else kind)} AS {name}"
         for name, (column, kind) in wanted.items()
     ]
-    deciding = feed.names[: max(last, feed.names.index(feed.dropoff)) + 1]
-    return one_per_key(trips, feed, deciding).selectExpr(*values)
+    return one_per_key(trips, feed, feed.names[: last + 1]).selectExpr(*values)
 
 
-def one_per_key(trips: DataFrame, feed: Feed, columns: Sequence[str]) -> DataFrame:
-    """The leading landed ``columns`` of the taxi rows that staging keeps."""
-    return trips.sparkSession.sql(_one_per_key_sql("{trips}", feed, columns), trips=trips)
+def staged_sql(source: str, feed: Feed, limit: int | None = None) -> str:
+    """`stage` as the text of a view over the table ``source``.
+
+    With ``limit``, the view shows that many rows, spread over the table and the same at every read.
+    """
+    rows, key = f"SELECT * FROM {source}", ", ".join(feed.names)
+    if feed in TAXI_FEEDS:
+        numbered = f"SELECT *, {_version_no(feed, feed.names)} FROM {source} WHERE vendorid IS NOT NULL"
+        rows, key = f"SELECT * FROM ({numbered}) WHERE version_no = 1", f"vendorid, {feed.pickup}"
+    if limit is not None:
+        rows += f" ORDER BY xxhash64({key}), {key} LIMIT {limit:d}"
+    return f"SELECT {', '.join(_staged_columns(feed))} FROM ({rows})"

@@ -84,6 +84,7 @@ class Warehouse:
         return self.spark.table(self._name(model)).drop(catalog.PICKUP_DAY)
 
     def source_trips(self, feed: Feed) -> DataFrame:
+        """The landed trips that the feed's models are built from."""
         return self.spark.table(self._source_table(feed))
 
     def inventory(self, models: Collection[str] = tuple(MODELS)) -> DataFrame:

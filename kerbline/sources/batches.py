@@ -18,6 +18,7 @@ class BatchFolder:
     schema: str
 
     def read(self) -> DataFrame:
+        """All rows appended so far."""
         filesystem.make_folder(self.spark, self.path)
         return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 

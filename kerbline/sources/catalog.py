@@ -21,6 +21,7 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
 
 
 def replace_view(spark: SparkSession, view: str, query: str) -> None:
+    """Create or replace a view that is kept in the catalog."""
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
 

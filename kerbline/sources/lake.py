@@ -22,6 +22,7 @@ class Lake:
     root: str
 
     def trips(self, feed: Feed) -> PartitionedFolder:
+        """The feed's typed trips."""
         return self._monthly(feed.service, feed.landed_schema)
 
     def quarantine(self, feed: Feed) -> PartitionedFolder:

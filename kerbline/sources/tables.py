@@ -35,6 +35,7 @@ class LandedTables:
         return self.spark.read.schema(feed.landed_schema).parquet(self.trips_path(feed))
 
     def by_feed(self, feeds: Iterable[Feed] = MODELLED_FEEDS) -> dict[Feed, DataFrame]:
+        """The trips of several feeds, each in its own schema."""
         return {feed: self.trips(feed) for feed in feeds}
 
     def taxi_trips(self) -> DataFrame:
@@ -46,6 +47,7 @@ class LandedTables:
         return pool_services(self.by_feed())
 
     def zones(self) -> DataFrame:
+        """The zone lookup."""
         return self._read("zone_lookup", ZONE_SCHEMA)
 
     def files(self) -> DataFrame:

@@ -133,6 +133,7 @@ class FolderTopics:
         return messages.writeStream.foreachBatch(append)
 
     def folder(self, topic: str) -> BatchFolder:
+        """Where one topic's records lie. Topics are kept apart, so that no job is woken by its own output."""
         return BatchFolder(self.spark, f"{self.path}/{topic}", RECORD_SCHEMA)
 
 

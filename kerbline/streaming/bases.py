@@ -74,6 +74,7 @@ class BaseSessions:
         self._gap_seconds = 60 * gap_minutes
 
     def follow(self, source: TopicSource, run: StreamRun, lateness: timedelta = LONG_LATENESS) -> StreamingQuery:
+        """Keep the pieces current. Records more than ``lateness`` behind the newest may be dropped."""
         slot = F.floor(F.unix_seconds("pickup_datetime") / self._gap_seconds).alias("slot")
         pieces = (
             allowing(rides_by_base(source, "pickup_datetime"), lateness)

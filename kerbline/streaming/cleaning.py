@@ -46,10 +46,12 @@ class DistinctRides:
         self._batches = BatchFolder(spark, path, f"msg_key string, msg_time timestamp, {RIDE_SCHEMA}")
 
     def follow(self, source: TopicSource, run: StreamRun, lateness: timedelta = LONG_LATENESS) -> StreamingQuery:
+        """Append new records as rides, recognising repeats for ``lateness``."""
         rides = decode_rides(first_sightings(source.subscribe([RIDES]), lateness))
         return run.start(rides.writeStream.foreachBatch(self._batches.append), "update")
 
     def read(self) -> DataFrame:
+        """Key, record time and ride of every different record so far."""
         return self._batches.read()
 
 
@@ -61,6 +63,7 @@ class LiveFacts:
         self._facts, self._rejects = f"{path}/facts", f"{path}/rejects"
 
     def follow(self, source: TopicSource, zones: DataFrame, run: StreamRun) -> list[StreamingQuery]:
+        """Start the two queries that between them write each record of the rides topic exactly once."""
         records = source.subscribe([RIDES])
         ends = {"pulocationid": "pickup_locationid", "dolocationid": "dropoff_locationid"}
         located = with_both_zones(with_ride(records, only=ends).withColumnsRenamed(ends), zones, "left")
@@ -82,7 +85,9 @@ class LiveFacts:
         ]
 
     def read(self) -> DataFrame:
+        """The facts so far, each with the partition and offset of its record."""
         return self._spark.read.schema(_FACT_SCHEMA).parquet(self._facts).drop(PICKUP_DAY)
 
     def rejects(self) -> DataFrame:
+        """The records that did not become facts, unchanged."""
         return self._spark.read.schema(RECORD_SCHEMA).parquet(self._rejects)

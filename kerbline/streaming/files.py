@@ -48,7 +48,9 @@ class DailyTotals:
         ]
 
     def read(self) -> DataFrame:
+        """The totals of all files loaded so far."""
         return self._years.read().drop("pickup_year")
 
     def bad_lines(self) -> DataFrame:
+        """The lines that were left out, each with its file and reason."""
         return self._years.spark.read.schema(trip_files.BAD_LINE_SCHEMA).parquet(self._bad_lines)

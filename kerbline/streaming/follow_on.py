@@ -78,6 +78,7 @@ class FollowOnRides:
         return run.start(rides.writeStream.foreachBatch(lambda *batch: self._match(*batch, margin)), "append")
 
     def read(self) -> DataFrame:
+        """Every pair so far: both records' positions, their base and location, and the seconds between."""
         return self._found.read()
 
     def _match(self, batch: DataFrame, batch_no: int, margin_hours: int) -> None:

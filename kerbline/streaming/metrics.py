@@ -79,11 +79,13 @@ class LatestCounts:
         self._hours = PartitionedFolder(spark, path, schema, "window_hour")
 
     def follow(self, source: TopicSource, run: StreamRun) -> StreamingQuery:
+        """Merge each batch into the table. Counts replace each other and are never added."""
         records = with_count(source.subscribe([METRICS]))
         counts = records.select(*_COUNT_KEY, "ride_count", *RECORD_ORDER, _window_hour())
         return upsert_into(counts, self._hours, _COUNT_KEY, RECORD_ORDER, run)
 
     def read(self) -> DataFrame:
+        """Each count, with the record time at which it was published."""
         return self._hours.read().select(*_COUNT_KEY, "ride_count", F.col("msg_time").alias("updated_at"))
 
 
@@ -94,6 +96,7 @@ class BusiestZones:
         self._hours = PartitionedFolder(spark, path, f"{_COUNT_SCHEMA}, window_hour bigint", "window_hour")
 
     def follow(self, source: TopicSource, run: StreamRun, lateness: timedelta = SHORT_LATENESS) -> StreamingQuery:
+        """Keep the counts current; a window closes ``lateness`` after its end."""
         counts = window_counts(_pickups(source), "5 minutes", "1 minute", lateness)
         return upsert_into(counts.select("*", _window_hour()), self._hours, _COUNT_KEY, ["ride_count"], run)
 

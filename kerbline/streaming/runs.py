@@ -44,6 +44,7 @@ class StreamRun:
     state_partitions: int | None = None
 
     def start(self, writer: DataStreamWriter, output_mode: str, default_name: str | None = None) -> StreamingQuery:
+        """Start ``writer`` with this run's checkpoint, trigger and name."""
         trigger = {"availableNow": True} if self.catch_up else {"processingTime": self.interval}
         # A stream copies the session's settings when it starts.
         with settings_applied(self.spark, self._settings()):

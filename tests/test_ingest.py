@@ -50,7 +50,7 @@ def database(spark):
     return Database(spark, f"jdbc:derby:memory:{uuid4().hex};create=true", connections=3)
 
 
-def test_landing_reports_good_and_bad_lines_of_the_chosen_months(inbox, lake):
+def test_landing_reports_good_and_bad_lines_of_the_chosen_months(inbox, lake, caplog):
     good = line_of(GREEN, vendorid="2.0")
     write_month(inbox, GREEN, "2019-01", [good, good, "", " ", "1,2", ",".join(GREEN.names)])
     write_month(inbox, GREEN, "2019-01", [good], suffix="_late.csv")
@@ -62,6 +62,7 @@ def test_landing_reports_good_and_bad_lines_of_the_chosen_months(inbox, lake):
     report = landing.land_months(lake, str(inbox), "green", 2019, [1, 2, 3])
 
     assert rows_of(report) == [("2019-01", 3, 3), ("2019-02", 0, 0)]
+    assert "no green files for 2019-03" in caplog.text
     assert rows_of(lake.trips(GREEN).read().select("vendorid", GREEN.pickup)) == [(2, PICKUP)] * 3
     assert rows_of(lake.quarantine(GREEN).read().select("reason")) == [("field_count",), ("field_count",), ("header",)]
     for path in parquet_files(lake.trips(GREEN).path):

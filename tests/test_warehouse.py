@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbline.definitions import sql_definition
 from kerbline.feeds import GREEN, YELLOW
 from kerbline.plans.revenue import IncrementalMart, revenue_mart_of_landed
+from kerbline.plans.staging import stage
 from kerbline.plans.warehouse import MODELS, STAGING_MODELS, Warehouse, with_dependents, with_inputs
 from kerbline.quality.staleness import reconcile_models
 from kerbline.reports.revenue import route_matrix
@@ -42,6 +43,14 @@ def test_a_full_build_publishes_every_model_and_a_partial_one_leaves_the_rest(sp
     assert_same_rows(route_matrix(warehouse.read("fact_trips")), run_sql(sql_definition("route_matrix"), awkward_dir))
 
 
+@pytest.mark.parametrize("feed", STAGING_MODELS, ids=STAGING_MODELS.values())
+def test_a_staged_frame_equals_its_view_and_leaves_its_input_cached(spark, awkward_dir, feed):
+    trips = LandedTables(spark, awkward_dir).trips(feed).cache()
+    assert_same_rows(stage(trips, feed), run_sql(sql_definition(STAGING_MODELS[feed]), awkward_dir))
+    assert trips.storageLevel.useMemory
+    trips.unpersist()
+
+
 def test_test_mode_builds_everything_from_ten_staged_rows(spark, warehouse):
     warehouse.build(zones_frame(spark), test_mode=True)
     counts = {model: count for model, _, count in rows_of(warehouse.inventory())}
