@@ -44,7 +44,10 @@ def is_local(spark: SparkSession) -> bool:
 def build_session(
     app_name: str = "kerbline", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. ``settings`` and the cluster's configuration win over the defaults."""
+    """Start or join a session. ``settings`` and the cluster's configuration win over the defaults.
+
+    Spark's web page stays off unless ``settings`` turns it on.
+    """
     builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     configured = spark.sparkContext.getConf()

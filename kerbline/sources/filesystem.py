@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -50,9 +51,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
         system.mkdirs(location)
 
 
+def _listing(spark: SparkSession, path: str) -> Iterator[Entry]:
+    system, location = locate(spark, path)
+    statuses = system.listStatus(location) if system.exists(location) else []
+    return (Entry(status.getPath().toString(), status.getLen()) for status in statuses)
+
+
 def entries(spark: SparkSession, path: str) -> list[Entry]:
     """What a folder holds, by name; a file lists itself and a missing path nothing."""
-    system, location = locate(spark, path)
-    if not system.exists(location):
-        return []
-    return sorted(Entry(status.getPath().toString(), status.getLen()) for status in system.listStatus(location))
+    return sorted(_listing(spark, path))
+
+
+def any_entry(spark: SparkSession, path: str) -> Entry | None:
+    """One of `entries`, without fetching the others from the JVM."""
+    return next(_listing(spark, path), None)

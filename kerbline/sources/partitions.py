@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,10 +57,11 @@ class PartitionedFolder:
 
     def replace(self, rows: DataFrame, periods: Collection) -> None:
         """Make ``rows`` the content of ``periods``; a period without rows is left empty."""
-        before = {folder: filesystem.entries(self.spark, folder) for folder in self._folders_of(periods)}
+        old_files = {folder: filesystem.any_entry(self.spark, folder) for folder in self._folders_of(periods)}
         self.write(rows)
-        for folder, files in before.items():
-            if filesystem.entries(self.spark, folder) == files:
+        for folder, old_file in old_files.items():
+            # The write swaps whole folders, so an old file is left only where no row was written.
+            if old_file and filesystem.exists(self.spark, old_file.path):
                 rows.drop(self.period).limit(0).write.parquet(folder, mode="overwrite", compression=self.compression)
 
     def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
@@ -68,7 +70,7 @@ class PartitionedFolder:
         ``resolve`` gets the stored and the new rows together and returns one row per key.
         A key must determine its period.
         """
-        if self.partitions():
+        if filesystem.exists(self.spark, self.path):
             touched = periods_in(changes, self.period)
             if not touched:
                 return
@@ -76,6 +78,10 @@ class PartitionedFolder:
         self.write(resolve(changes))
 
     def _folders_of(self, periods: Collection | None) -> list[str]:
+        if periods is not None and all(isinstance(period, (int, date)) for period in periods):
+            # Such names need no escaping, and a stream's batch should not list years of hourly folders.
+            folders = [f"{self.path}/{self.period}={period}" for period in sorted(set(periods))]
+            return [folder for folder in folders if filesystem.exists(self.spark, folder)]
         stored = self.partitions()
         named = stored if periods is None else {None if period is None else str(period) for period in periods}
         return [folder for period, folder in stored.items() if period in named]
