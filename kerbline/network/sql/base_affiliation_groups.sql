@@ -1,6 +1,8 @@
 WITH RECURSIVE pairs AS (
     SELECT if(regexp_full_match(a, '[A-Z][0-9]+'), a, NULL) AS a, if(regexp_full_match(b, '[A-Z][0-9]+'), b, NULL) AS b
-    FROM (SELECT upper(trim(dispatching_base_num, ' ')) AS a, upper(trim(affiliated_base_number, ' ')) AS b FROM fhv_trips)
+    FROM (
+        SELECT upper(trim(dispatching_base_num, ' ')) AS a, upper(trim(affiliated_base_number, ' ')) AS b FROM fhv_trips
+    )
 ),
 links AS (SELECT DISTINCT unnest([a, b]) AS a, unnest([b, a]) AS b FROM pairs),
 reached AS (

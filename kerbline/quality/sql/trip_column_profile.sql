@@ -4,7 +4,8 @@ WITH cells AS (
            CASE WHEN number = 0 THEN '0' WHEN number <> 0 THEN cell END AS spelling
     FROM (
         SELECT COLUMNS(* EXCLUDE (
-            pickup_datetime, dropoff_datetime, duration, store_and_fwd_flag, dispatching_base_num, affiliated_base_number
+            pickup_datetime, dropoff_datetime, duration,
+            store_and_fwd_flag, dispatching_base_num, affiliated_base_number
         ))::VARCHAR
         FROM $pooled_trips
     ) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (service_type, source_month))))
