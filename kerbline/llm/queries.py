@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from kerbline.llm import urls
 from kerbline.llm.columns import utf8
 from kerbline.llm.decontamination import with_contamination
+from kerbline.llm.jaccard import near_duplicate_groups
 from kerbline.llm.language import fit_language_model, identify_languages
 from kerbline.llm.license_rules import BASE_PHRASES, RULES
 from kerbline.llm.licenses import scan_licenses
+from kerbline.llm.passages import remove_repeated_passages
 from kerbline.llm.piece_model import PieceModel, read_piece_model
 from kerbline.llm.pieces import encode_texts
 from kerbline.llm.search import quantised, top_matches
@@ -44,6 +46,11 @@ def _listed(values: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values)), ",")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that it repeats from an earlier one, and where they were."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of each document, by a model that has not seen the quarter that is ``held_out``."""
     held_out = F.crc32(utf8(F.col("doc_id").cast("string"))) % 4 == 2
@@ -52,6 +59,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs.drop("lang"), model).drop("text")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linked by a Jaccard similarity of at least 0.85 on four-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, similarity=0.85)
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Each document's place in shards of equally many rows, which are compact in language, source and size.
 
