@@ -106,7 +106,8 @@ def format_chats(
     """
     heading = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.text_start))
     turns = final_messages(events, part_turns).withColumns({"heading": heading, "body": template.escape(F.col("text"))})
-    turns = turns.withColumns({"whole": F.concat("heading", "body", F.lit(template.turn_end)), "length": F.length("body")})
+    whole = F.concat("heading", "body", F.lit(template.turn_end))
+    turns = turns.withColumns({"whole": whole, "length": F.length("body")})
     so_far = Window.partitionBy(*_PART).orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     start = F.sum(F.length("whole")).over(so_far) - F.col("length") - len(template.turn_end)
     placed = turns.withColumn("start", start.cast("int"))

@@ -34,10 +34,10 @@ def _shingle(width: int) -> Column:
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """The different windows as ``words``, each with the ``items`` that have it."""
-    items = benchmark.select(F.col("item_id").cast("string"), plain_words("text").alias("words")).where("size(words) > 0")
+    items = benchmark.select(F.col("item_id").cast("string"), plain_words("text").alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     cut = items.withColumn("start", F.explode(starts)).withColumn("words", F.slice("words", "start", window_words))
-    windows = cut.groupBy("words").agg(F.collect_set("item_id").alias("items"))
+    windows = cut.where("size(words) > 0").groupBy("words").agg(F.collect_set("item_id").alias("items"))
     return windows.withColumn("window", F.xxhash64("words"))
 
 

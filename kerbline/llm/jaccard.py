@@ -153,7 +153,8 @@ def near_duplicate_groups(
     threshold = Fraction(similarity).limit_denominator(10**6)
     if not 0.5 <= threshold <= 1:
         raise ValueError("similarity must be from 0.5 to 1")
-    counting = Lookup({"holders": np.uint32}, partial(_count_shingles, shingle_words), {"holders": np.int64}, _add_counts)
+    count = partial(_count_shingles, shingle_words)
+    counting = Lookup({"holders": np.uint32}, count, {"holders": np.int64}, _add_counts)
     profile = partial(_profiles, shingle_words, threshold, class_limits)
 
     with scratch(docs.sparkSession, "jaccard") as keep:

@@ -87,7 +87,7 @@ class Scanner:
         words = text.translate(_FOLDED).split()
         matches = sorted(self._matches(b" ".join([b"", *words, b""]).decode(errors="replace")))
         standing = self._standing(matches)
-        detections = [(n, self._rules[n].label, start, end, (start, end, n) not in standing) for start, end, n in matches]
+        detections = [(n, self._rules[n].label, *span, (*span, n) not in standing) for *span, n in matches]
         named = [self._rules[number] for _, _, number in standing if self._rules[number].label]
         score = max((rule.priority for rule in named), default=0) / 100
         return len(words), detections, sorted({rule.label for rule in named}), score

@@ -129,7 +129,8 @@ def look_up(
     results = arrow_schema(schema)
 
     def blocks():
-        return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "version"), F.lit(count)).cast("int")).groupBy("block")
+        block = F.pmod(F.xxhash64("doc_id", "version"), F.lit(count)).cast("int")
+        return rows.withColumn("block", block).groupBy("block")
 
     def packet_schema(kinds: Mapping[str, type]) -> str:
         return ", ".join(["receiver int", "sender int", *(f"{name} binary" for name in kinds)])

@@ -114,7 +114,8 @@ def _candidates(rule: PassageRule, docs: list[Document], find: Find) -> list[tup
     _, centres, starts, ends = (values[shared] for values in windows)
 
     def depth(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return np.cumsum(np.bincount(starts, minlength=len(shingles) + 1) - np.bincount(ends, minlength=len(shingles) + 1))
+        opened, closed = (np.bincount(places, minlength=len(shingles) + 1) for places in (starts, ends))
+        return np.cumsum(opened - closed)
 
     all_shared = depth(starts, ends) == rule.hashes
 

@@ -47,7 +47,7 @@ def _listed(values: Column) -> Column:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages of 50 words or more that it repeats from an earlier one, and where they were."""
+    """Each document without the passages of 50 words or more that it repeats from an earlier one."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
@@ -71,8 +71,8 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     """
     size, checksum = F.octet_length(utf8("text")).cast("long") + 1, F.crc32(utf8("text"))
     docs = read_table(spark, data_dir, "documents")
-    described = stored(docs.select("doc_id", "lang", "source", size.alias("size"), checksum.alias("text_crc32")), "sizes")
-    sharded = hilbert_shards(described, ["lang", "source", "size"], ["text_crc32", "doc_id"], shards)
+    described = docs.select("doc_id", "lang", "source", size.alias("size"), checksum.alias("text_crc32"))
+    sharded = hilbert_shards(stored(described, "sizes"), ["lang", "source", "size"], ["text_crc32", "doc_id"], shards)
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "curve_index")
 

@@ -29,7 +29,8 @@ def quantised(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 def _unpacked(vectors: pa.Table) -> tuple[np.ndarray, ...]:
     """The ids of ``vectors``, their numbers of entries, and the terms and weights of all entries."""
     terms, weights = (vectors[name].combine_chunks() for name in ("terms", "weights"))
-    return tuple(part.to_numpy() for part in (vectors["vec_id"], terms.value_lengths(), terms.flatten(), weights.flatten()))
+    parts = vectors["vec_id"], terms.value_lengths(), terms.flatten(), weights.flatten()
+    return tuple(part.to_numpy() for part in parts)
 
 
 def _highest(scores: np.ndarray, count: int) -> np.ndarray:

@@ -1,10 +1,12 @@
 WITH phrases(phrase, label) AS (
-    VALUES ('gnu general public license', 'gpl'), ('apache license', 'apache'), ('cc by', 'cc-by'), ('mit license', 'mit')
+    VALUES ('gnu general public license', 'gpl'), ('apache license', 'apache'),
+           ('cc by', 'cc-by'), ('mit license', 'mit')
 ), places AS (
     SELECT doc_id, generate_subscripts(plain_words, 1) - 1 AS place, unnest(plain_words) AS word FROM $folded_documents
 ), runs AS (
     SELECT doc_id, place,
-        string_agg(word || ' ', '') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 3 FOLLOWING) AS run
+        string_agg(word || ' ', '')
+            OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 3 FOLLOWING) AS run
     FROM places
 ), found AS (
     SELECT doc_id, place, label FROM runs JOIN phrases ON starts_with(run, phrase || ' ')

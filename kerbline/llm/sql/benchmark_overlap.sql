@@ -11,7 +11,8 @@ WITH items AS (
 ), places AS (
     SELECT doc_id, generate_subscripts(plain_words, 1) AS place, unnest(plain_words) AS word FROM $folded_documents
 ), ahead AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS words
+    SELECT doc_id, place,
+        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS words
     FROM places
 ), runs AS (
     SELECT doc_id, place, array_to_string(words[1:width], ' ') AS run FROM ahead, (SELECT DISTINCT width FROM windows)

@@ -89,7 +89,8 @@ def host_reputation(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, t
         raise ValueError("damping must be from 0 to below 1, and tolerance above 0")
     with scratch(edges.sparkSession, "reputation") as keep:
         edges = keep(edges.select("source", "target", "weight").dropna().where("weight > 0"))
-        ways = edges.selectExpr("stack(2, true, source, target, false, target, source) AS (trusted, host, next)", "weight")
+        both_ways = "stack(2, true, source, target, false, target, source) AS (trusted, host, next)"
+        ways = edges.selectExpr(both_ways, "weight")
         totals = keep(ways.groupBy("host", "trusted").agg(F.greatest(F.sum("weight"), F.lit(1.0)).alias("total")))
         ways = ways.join(broadcast_if_small(totals), ["host", "trusted"])
         ways = keep(ways.select("host", "trusted", "next", (damping * F.col("weight") / F.col("total")).alias("share")))
@@ -100,7 +101,7 @@ def host_reputation(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, t
             arrived = passed.groupBy(F.col("next").alias("host"), "trusted")
             gains.append(keep(arrived.agg(F.sum(F.col("gain") * F.col("share")).alias("gain"))))
         scores = reduce(DataFrame.union, gains).groupBy("host")
-        trust, distrust = (F.sum(F.when(F.col("trusted") == kind, F.col("gain")).otherwise(0.0)) for kind in (True, False))
+        trust, distrust = F.expr("sum(IF(trusted, gain, 0))"), F.expr("sum(IF(trusted, 0, gain))")
         return stored(scores.agg(trust.alias("trust"), distrust.alias("distrust")), "reputation")
 
 

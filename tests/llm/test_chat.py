@@ -22,7 +22,8 @@ def log_frame(spark, events):
 def test_events_fold_into_final_messages(spark):
     events = [
         *[(1, 0, 1, "message", "user", "Helo"), (1, 0, 5, "edit", None, "Hello")],
-        *[(1, 1, 2, "message", "assistant", None), (1, 1, 3, "delta", None, "Wrong"), (1, 1, 6, "regenerate", None, None)],
+        *[(1, 1, 2, "message", "assistant", None), (1, 1, 3, "delta", None, "Wrong")],
+        (1, 1, 6, "regenerate", None, None),
         *[(1, 1, 9, "delta", None, "ha"), (1, 1, 9, "delta", None, "ha"), (1, 1, 10, "delta", None, "ha")],
         *[(1, 2, 11, "message", "user", "oops"), (1, 2, 12, "delete", None, None), (1, 2, 13, "delta", None, "late")],
         *[(1, 3, 14, "delete", "user", None), (1, 3, 15, "edit", None, "back"), (1, 3, 16, "reaction", None, "+1")],

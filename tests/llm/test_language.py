@@ -68,4 +68,5 @@ def test_unusable_rows_teach_nothing_and_ties_go_to_the_first_language(spark):
     model = fit_language_model(labelled)
     assert model.languages == ["a", "b"]
     assert identify_languages(labelled, model).first()[2:] == ("a", pytest.approx(1), False)
-    assert identify_languages(labelled, fit_language_model(labelled.where("lang > 'b'"))).first()[2:] == ("und", 0, True)
+    untaught = fit_language_model(labelled.where("lang > 'b'"))
+    assert identify_languages(labelled, untaught).first()[2:] == ("und", 0, True)

@@ -6,7 +6,7 @@ import random
 import re
 
 import pytest
-from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis.strategies import from_regex
 
 from kerbline.llm.license_rules import RULES, Rule
@@ -41,7 +41,7 @@ def test_the_gate_hides_no_match_of_any_rule():
     assert len(set(RULES)) == len(RULES) > 200
     for number, rule in enumerate(RULES):
 
-        @settings(max_examples=4, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=HealthCheck)
+        @settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
         @given(from_regex(rule.pattern.replace("[^ ]+", "word"), fullmatch=True))
         def is_found(text):
             assert number in [detection[0] for detection in scan(text.encode())[1]], rule
@@ -63,8 +63,9 @@ def test_matches_are_those_of_trying_each_rule_at_each_word():
 
 
 def test_containment_comes_before_priority_and_order_breaks_ties():
-    rules = [Rule("inner", 90, "bb"), Rule("outer", 50, "aa bb cc"), Rule("weaker", 40, "cc dd"), Rule("twin", 50, "aa bb cc")]
-    n_words, detections, licenses, score = Scanner([*rules, Rule("free", 10, "dd ee")])(b"aa bb cc dd ee")
+    rules = [Rule("inner", 90, "bb"), Rule("outer", 50, "aa bb cc"), Rule("weaker", 40, "cc dd")]
+    rules += [Rule("twin", 50, "aa bb cc"), Rule("free", 10, "dd ee")]
+    n_words, detections, licenses, score = Scanner(rules)(b"aa bb cc dd ee")
     assert (n_words, len(detections), licenses, score) == (5, 5, ["free", "outer"], 0.5)
 
 

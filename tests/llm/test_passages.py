@@ -51,8 +51,8 @@ def test_no_exact_repeat_is_missed_even_if_all_shingles_are_common(spark, vocabu
     shared = [words(seed, 45, vocabulary) for seed in range(12)]
 
     def piece() -> list[str]:
-        start = draw.randrange(15)
-        return draw.choice(shared)[start : draw.randint(start, 45)] + words(draw.random(), draw.randrange(9), vocabulary)
+        start, own = draw.randrange(15), words(draw.random(), draw.randrange(9), vocabulary)
+        return draw.choice(shared)[start : draw.randint(start, 45)] + own
 
     docs = [(doc_id, text_of(piece(), piece(), piece())) for doc_id in draw.sample(range(-99, 999), 150)]
     rule = PassageRule(words=25, shingle_words=3, similarity=1)
@@ -75,10 +75,11 @@ def test_near_repeats_go_and_looser_or_shorter_ones_stay(spark):
     docs, edits = [], {"replaced": lambda word: ["x"], "inserted": lambda word: [word, "x"], "deleted": lambda word: []}
     for seed in range(60):
         passage, edit = words(seed, 91), list(edits.values())[seed % 3]
+        edited = [*passage[:45], *edit(passage[45]), *passage[46:]]
         loose = [word if at % 15 else "x" for at, word in enumerate(passage)]
         docs += [
             (seed, text_of(words(100 + seed, 7 * seed), passage)),
-            (100 + seed, text_of(words(200 + seed, 20), passage[:45], edit(passage[45]), passage[46:], words(300 + seed, 9))),
+            (100 + seed, text_of(words(200 + seed, 20), edited, words(300 + seed, 9))),
             (200 + seed, text_of(loose)),
             (300 + seed, text_of(words(400 + seed, 30), passage[:49], words(500 + seed, 30))),
         ]

@@ -37,7 +37,8 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, prose, tmp_path, m
     encoded = corpus_pipeline.run(spark, str(tmp_path))
 
     kept = [set(texts), *({row.doc_id for row in result.select("doc_id").collect()} for result in results)]
-    assert [before - after for before, after in zip(kept, kept[1:])] == [{100, 101, 102}, {200, 201}, {301}, {400}, set()]
+    dropped = [before - after for before, after in zip(kept, kept[1:])]
+    assert dropped == [{100, 101, 102}, {200, 201}, {301}, {400}, set()]
     assert all(result.dtypes == given.dtypes for result in results[:-1])
     rows = without_clashes(decode_ids(encoded, standard_piece_model()))
     expected = texts | {300: text_of(prose[40], prose[41])}

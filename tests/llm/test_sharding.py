@@ -57,8 +57,9 @@ def test_a_filter_on_either_dimension_skips_most_written_shards(spark, tmp_path)
 @pytest.mark.parametrize(("copies", "shards"), [(1, 16), (70, 3)])
 def test_nulls_and_repeated_rows_get_a_slot_each(spark, copies, shards):
     day = datetime.date(2020, 1, 1)
-    given = [(None, None, None, None), (1, float("nan"), day, None), (1, -0.0, None, None), (2, float("-inf"), day, None)]
-    frame = with_clashes(small_frame(spark, given * copies, "id long, x double, day date, nothing string"), "shard", "slot")
+    given = [(None, None, None, None), (1, np.nan, day, None), (1, -0.0, None, None), (2, -np.inf, day, None)]
+    frame = small_frame(spark, given * copies, "id long, x double, day date, nothing string")
+    frame = with_clashes(frame, "shard", "slot")
     with settings_applied(spark, MANY_PARTITIONS):
         rows = without_clashes(hilbert_shards(frame, ["x", "day", "nothing"], ["id"], shards))
     assert len(rows) == 4 * copies

@@ -37,13 +37,15 @@ def test_edges_come_from_links_to_other_hosts_and_from_domains(spark):
         <img src="http://c.test/i.png"> <a data-href="http://d.test"> <a href="mailto:x@e.test">"""
     pages = [("http://www.a.test/", html), ("http://www.a.test/", html), (None, html), ("http://10.0.0.1/", None)]
     edges = urls.host_edges(small_frame(spark, pages, "url string, html string"))
-    assert rows_of(edges) == [("a.test", "www.a.test", 0.25), ("www.a.test", "a.test", 0.25), ("www.a.test", "b.test", 1)]
+    kinship = [("a.test", "www.a.test", 0.25), ("www.a.test", "a.test", 0.25)]
+    assert rows_of(edges) == [*kinship, ("www.a.test", "b.test", 1)]
 
 
 def test_reputation_solves_both_pagerank_equations(spark):
     draw = np.random.default_rng(0)
     weights = draw.choice([0, 0, 0, 0, 0.25, 1], (12, 12))
-    edges = [(str(a), str(b), float(weights[a, b])) for a, b in np.argwhere(weights)] + [(None, "1", 1.0), ("1", "2", None)]
+    edges = [(str(a), str(b), float(weights[a, b])) for a, b in np.argwhere(weights)]
+    edges += [(None, "1", 1.0), ("1", "2", None)]
     seeds = [("0", True), ("0", True), ("1", True), ("2", False), ("3", None), (None, False)]
     found = urls.host_reputation(
         small_frame(spark, edges, "source string, target string, weight double"),
@@ -67,7 +69,7 @@ def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trusted_more(spark):
         "victim.test": [],
         "occasino.test": [],
     }
-    rows = [(f"http://{host}/", "".join(f'<a href="http://{to}/">' for to in targets)) for host, targets in links.items()]
+    rows = [(f"http://{host}/", "".join(f'<a href="http://{to}/">' for to in links[host])) for host in links]
     pages = small_frame(spark, rows, "url string, html string")
     reputation = urls.host_reputation(urls.host_edges(pages), urls.host_seeds(pages, URL_RULES, ["casino"]))
     blocked = urls.judge_urls(pages, URL_RULES, reputation).where("verdict = 'block'").select("host")
