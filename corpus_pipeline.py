@@ -73,7 +73,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the ``documents`` of a folder. Each result is written to the shared folder and read back."""
+    """Apply the `STAGES` to the ``documents`` of a folder. Each result is stored in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
