@@ -2,7 +2,7 @@
 
 A line is *good* if it has its feed's number of fields and every non-empty field fits its type.
 Spark's CSV parser is more forgiving than that, so one pattern per feed decides which lines are
-good, and the parser sees only those. The patterns never backtrack far, however long the line.
+good, and only those are split. The patterns never backtrack far, however long the line.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ _DAY_OF_ANY_YEAR = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-
 _LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
 _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD_AND_COMMA = f"({_QUOTED}|[^,]*+),"
 _VALUES = {
     TIME: rf"(?:\d{{4}}-(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})-02-29) {_TIME_OF_DAY}",
     WHOLE: rf"(?:-?(?=\d)0*+(?:\d{{0,18}}+|{_digits_up_to(str(2**63 - 1))})|-0*+{2**63})(?:\.0)?",
@@ -45,29 +46,49 @@ def is_good_sql(line: str, feed: Feed) -> str:
     return rf"{line} RLIKE r'\A{fields}\z'"
 
 
-def record_sql(line: str, feed: Feed) -> str:
-    """SQL that parses a good line into a struct, from which `typed_columns_sql` takes the columns."""
-    kinds = [TEXT if kind == WHOLE else kind for _, kind in feed.columns]
-    schema = ", ".join(f"f{position} {kind}" for position, kind in enumerate(kinds))
-    return f"""from_csv({line}, '{schema}', map('escape', '"'))"""
+def record_sql(line: str) -> str:
+    """SQL that splits a good line into its fields as they are written. Most lines need no pattern for that."""
+    quoted = f"regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}')"
+    return f"""IF(contains({line}, '"'), {quoted}, split({line}, ','))"""
 
 
-def typed_columns_sql(record: str, feed: Feed) -> list[str]:
-    """SQL for each of the feed's columns. A whole number may be written ``12`` or ``12.0``."""
+def value_sql(record: str, position: int, kind: str) -> str:
+    """SQL for one field of a `record_sql`, as its type. A whole number may be written ``12`` or ``12.0``."""
+    field = f"{record}[{position}]"
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    text = f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
+    if kind == TEXT:
+        return text
+    bare = f"""btrim({field}, '"')"""
+    digits = f"substring_index({bare}, '.', 1)" if kind == WHOLE else bare
+    # Only a number of hundreds of digits is infinite, so the others are converted just once.
+    value = f"CAST({digits} AS {kind})"
+    huge = f"WHEN octet_length({field}) > 300 THEN {finite_sql(value)}" if kind == NUMBER else ""
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL {huge} ELSE {value} END"""
+
+
+def typed_columns_sql(record: str, feed: Feed, layout: Feed) -> list[str]:
+    """SQL for each of the feed's columns: the first field of that name in ``layout``, or null if it has none."""
     columns = []
-    for position, (name, kind) in enumerate(feed.columns):
-        value = f"{record}.f{position}"
-        if kind == WHOLE:
-            value = f"try_cast(substring_index({value}, '.', 1) AS bigint)"
-        elif kind == NUMBER:
-            value = finite_sql(value)
+    for name, kind in feed.columns:
+        value = value_sql(record, layout.names.index(name), kind) if name in layout.names else f"CAST(NULL AS {kind})"
         columns.append(f"{value} AS `{name}`")
     return columns
 
 
+def leading_fields(line: Column, count: int, escape: str) -> Column:
+    """A line with the first ``count`` fields of ``line``, and few enough others for Spark's CSV parser.
+
+    That parser fails on 20,480 fields in any mode. Only lines long enough to have so many are cut.
+    """
+    quoted = _QUOTED if escape == '"' else r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    leading = rf'(?s)\A(?:(?:{quoted}|[^,"][^,]*+|),){{0,{count - 1}}}+(?:{quoted}(?=,|\z)|[^,]*+)'
+    return F.when(F.octet_length(line) < 20_000, line).otherwise(F.regexp_extract(line, leading, 0))
+
+
 def split_fields(line: str | Column) -> Column:
     """A line's fields as they are written, quotes included. Commas inside quotes do not separate."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"))
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
 
 
 def unquote(field: Column) -> Column:

@@ -47,10 +47,10 @@ def build_csv_warehouse(spark: SparkSession, source: str, namespace: str, name:
     """
     table = f"{namespace}.{name}"
     layouts = {"external": f"{table}_external", "plain": table, "partitioned": f"{table}_partitioned"}
-    options = {**trip_files.LINE_OPTIONS, "pathGlobFilter": trip_files.file_glob(FHV)}
+    options = {"pathGlobFilter": trip_files.file_glob(FHV)}
     catalog.create_namespace(spark, namespace)
     catalog.replace_external_table(
-        spark, f"{table}_lines", filesystem.qualify(spark, source), trip_files.LINE_SCHEMA, "csv", options
+        spark, f"{table}_lines", filesystem.qualify(spark, source), trip_files.LINE_SCHEMA, "text", options
     )
     catalog.replace_view(spark, layouts["external"], trip_files.good_trips_sql(f"{table}_lines", FHV))
     plain = catalog.replace_table(spark.table(layouts["external"]), layouts["plain"])

@@ -21,23 +21,29 @@ from kerbline.sources.trip_files import ALL_MONTHS, find_files, month_of_file, s
 log = logging.getLogger(__name__)
 
 
-def land_files(lake: Lake, feed: Feed, files: Sequence[Entry], strict: bool = False) -> list[str]:
+def land_files(
+    lake: Lake, feed: Feed, files: Sequence[Entry], strict: bool = False, by_header: bool = False
+) -> list[str]:
     """Replace the lake's months that ``files`` are for, and return those months.
 
     Bad lines go to the lake's quarantine. With ``strict``, an unreadable time fails the load
-    before anything is replaced.
+    before anything is replaced. For ``by_header`` see `land_by_header`. Files are sorted by pickup
+    time, so that a few stray dates do not stop readers from skipping the rest.
     """
     months = sorted({month_of_file(file) for file in files})
-    lines = trip_files.read_lines(lake.spark, files)
-    if strict:
-        trip_files.require_readable_times(lines, feed)
+    with trip_files.checked_lines(lake.spark, files, feed, by_header) as lines:
+        if strict:
+            lines.require_readable_times()
+
+        def store() -> None:
+            trips = lines.trips(with_others=by_header).sortWithinPartitions("source_month", feed.pickup)
+            lake.trips(feed).replace(trips, months)
 
-    def set_aside() -> int:
-        lake.quarantine(feed).replace(trip_files.bad_lines(lines, feed), months)
-        return lake.quarantine(feed).read(months).count()
+        def set_aside() -> int:
+            lake.quarantine(feed).replace(lines.bad_lines(), months)
+            return lines.counts()[1]
 
-    store = partial(lake.trips(feed).replace, trip_files.good_trips(lines, feed), months)
-    _, bad_lines = side_by_side(lake.spark, [store, set_aside])
+        _, bad_lines = side_by_side(lake.spark, [store, set_aside])
     log.info("landed %d %s months and quarantined %d bad lines", len(months), feed.service, bad_lines)
     return months
 
@@ -65,9 +71,26 @@ def land_months(
     return landing_report(lake, feed, landed)
 
 
-def taxi_trips_in(lake: Lake) -> DataFrame:
-    """The lake's green and yellow trips together, led by their ``service`` and ``source_month``."""
-    trips = pool_services({feed: lake.trips(feed).read() for feed in TAXI_FEEDS})
+def land_by_header(
+    lake: Lake, source: str, services: Iterable[str], months: Collection[str] | None = None
+) -> DataFrame:
+    """Land files whose columns move, appear and disappear, and report the rows of each service and month.
+
+    Each file's own header says which field is which. A column that a file lacks is null, and fields
+    of unknown names are kept as text in ``other_fields``, so all months of a service have one schema.
+    """
+    feeds = [feed_of(service) for service in services]
+
+    def load(feed: Feed) -> DataFrame:
+        landed = land_files(lake, feed, find_files(lake.spark, source, feed, months), by_header=True)
+        return landing_report(lake, feed, landed).select(F.lit(feed.service).alias("service"), "*")
+
+    return stack(side_by_side(lake.spark, [partial(load, feed) for feed in feeds]))
+
+
+def trips_in(lake: Lake, feeds: Iterable[Feed] = TAXI_FEEDS) -> DataFrame:
+    """The lake's trips of several feeds together, led by their ``service`` and ``source_month``."""
+    trips = pool_services({feed: lake.trips(feed).read() for feed in feeds})
     others = trips.drop("service_type", "source_month").columns
     return trips.select(F.lower("service_type").alias("service"), "source_month", *others)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +12,14 @@ from pyspark.sql import functions as F
 PICKUP_DAY = "pickup_date"
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
+    """``text`` as a string in SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create the namespace if it is missing."""
-    place = f" LOCATION {_literal(location)}" if location else ""
+    place = f" LOCATION {literal(location)}" if location else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{place}")
 
 
@@ -39,19 +42,33 @@ def replace_external_table(
         raise ValueError(f"{table} is not an external table, and replacing it would lose its rows")
     clauses = [f"CREATE TABLE {table} ({schema}) USING {file_format}"]
     if options:
-        pairs = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in options.items())
+        pairs = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in options.items())
         clauses.append(f"OPTIONS ({pairs})")
     if partitioned_by:
         clauses.append(f"PARTITIONED BY ({partitioned_by})")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(" ".join([*clauses, f"LOCATION {_literal(location)}"]))
+    spark.sql(" ".join([*clauses, f"LOCATION {literal(location)}"]))
     if partitioned_by:
         spark.catalog.recoverPartitions(table)
 
 
+@contextmanager
+def _draft_of(spark: SparkSession, table: str) -> Iterator[str]:
+    """A name to build a table under, which takes the place of ``table`` only if the block succeeds."""
+    draft = f"{table}_draft_{uuid4().hex}"
+    try:
+        yield draft
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {draft}")
+        raise
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
+
+
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
-    """Create or replace a stored table and return it as read back."""
-    rows.write.saveAsTable(table, format="parquet", mode="overwrite")
+    """Create or replace a stored table and return it as read back. A failed write leaves the old one."""
+    with _draft_of(rows.sparkSession, table) as draft:
+        rows.write.saveAsTable(draft, format="parquet")
     return rows.sparkSession.table(table)
 
 
@@ -70,9 +87,11 @@ def replace_daily_table(trips: DataFrame, table: str, cluster_by: str | None = N
 
     The rebalance gives a quiet day one file and splits a busy day over many tasks. With
     ``cluster_by`` every file is sorted by that column, so that a filter on it skips row groups.
+    A failed write leaves the old table.
     """
     dated = trips.withColumn(PICKUP_DAY, F.to_date("pickup_datetime"))
-    # An insert registers the partitions it writes; creating the table with its rows would list them all twice.
-    dated.limit(0).write.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=PICKUP_DAY)
     order = [PICKUP_DAY, cluster_by] if cluster_by else [PICKUP_DAY]
-    dated.hint("rebalance", PICKUP_DAY).sortWithinPartitions(*order).write.insertInto(table)
+    with _draft_of(trips.sparkSession, table) as draft:
+        # An insert registers the partitions it writes; creating the table with its rows would list them all twice.
+        dated.limit(0).write.saveAsTable(draft, format="parquet", partitionBy=PICKUP_DAY)
+        dated.hint("rebalance", PICKUP_DAY).sortWithinPartitions(*order).write.insertInto(draft)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
 from collections.abc import Iterator
+from contextlib import closing
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Looked up by its full name, the class costs one call into the JVM instead of one per package.
@@ -65,3 +68,16 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
 def any_entry(spark: SparkSession, path: str) -> Entry | None:
     """One of `entries`, without fetching the others from the JVM."""
     return next(_listing(spark, path), None)
+
+
+def first_line(spark: SparkSession, path: str) -> bytes:
+    """The first non-empty line of a plain or gzip file, without a byte order mark. No more than that is read."""
+    system, location = locate(spark, path)
+    try:
+        with closing(system.open(location)) as stream:
+            content = getattr(spark._jvm, "java.util.zip.GZIPInputStream")(stream) if path.endswith(".gz") else stream
+            characters = getattr(spark._jvm, "java.io.InputStreamReader")(content, "ISO-8859-1")
+            lines = iter(getattr(spark._jvm, "java.io.BufferedReader")(characters).readLine, None)
+            return next(filter(None, (line.encode("latin-1").removeprefix(BOM_UTF8) for line in lines)), b"")
+    except Py4JJavaError as error:
+        raise OSError(f"cannot read {path}") from error

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from kerbline.feeds import Feed
 from kerbline.sources import catalog, filesystem
 from kerbline.sources.partitions import PartitionedFolder
-from kerbline.sources.trip_files import BAD_LINE_SCHEMA
+from kerbline.sources.trip_files import BAD_LINE_SCHEMA, OTHER_FIELDS_TYPE
 
 _LEDGER_SCHEMA = "completed_in_run int, row_count bigint, bad_lines bigint, source_month string"
 
@@ -21,9 +21,9 @@ class Lake:
     spark: SparkSession
     root: str
 
-    def trips(self, feed: Feed) -> PartitionedFolder:
-        """The feed's typed trips."""
-        return self._monthly(feed.service, feed.landed_schema)
+    def trips(self, feed: Feed, with_others: bool = False) -> PartitionedFolder:
+        """The feed's typed trips. ``with_others`` shows the fields of unknown names in months landed by header."""
+        return self._monthly(feed.service, feed.landed_schema + f", other_fields {OTHER_FIELDS_TYPE}" * with_others)
 
     def quarantine(self, feed: Feed) -> PartitionedFolder:
         """The lines that could not be loaded."""

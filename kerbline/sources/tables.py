@@ -50,13 +50,13 @@ class LandedTables:
         """The zone lookup."""
         return self._read("zone_lookup", ZONE_SCHEMA)
 
-    def files(self) -> DataFrame:
-        """One row per monthly CSV file that was received."""
-        return self._read("trip_files", FILE_SCHEMA)
+    def files(self, series: str = "trip") -> DataFrame:
+        """One row per monthly CSV file that was received. The ``later`` series has files of changing layouts."""
+        return self._read(f"{series}_files", FILE_SCHEMA)
 
-    def lines(self) -> DataFrame:
+    def lines(self, series: str = "trip") -> DataFrame:
         """The lines of those files, below their headers."""
-        return self._read("trip_file_lines", FILE_LINE_SCHEMA)
+        return self._read(f"{series}_file_lines", FILE_LINE_SCHEMA)
 
     def records(self) -> DataFrame:
         """The kept records of the ride topics."""

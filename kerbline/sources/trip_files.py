@@ -1,35 +1,40 @@
 """Monthly CSV trip files, plain or gzip, named like ``green_tripdata_2019-01.csv.gz``.
 
 A month may come in several files, which differ in what stands between the month and the suffix.
+Every file is read in the same way: LF, CRLF and CR end a line, empty lines are passed over, and the
+first other line is the header.
 """
 
 from __future__ import annotations
 
+import csv
 import math
 import re
-from collections.abc import Collection, Iterable, Sequence
-from itertools import groupby
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.feeds import TIME, Feed
+from kerbline.feeds import TEXT, TIME, Feed
 from kerbline.functions import csv_lines
 from kerbline.operators.services import stack
+from kerbline.session import side_by_side
 from kerbline.sources import filesystem
 from kerbline.sources.filesystem import Entry
 
 CSV_SUFFIX = r"\.csv(?:\.gz)?"
 ALL_MONTHS = range(1, 13)
 BAD_LINE_SCHEMA = "file_name string, reason string, field_no int, line_text string, source_month string"
-
-# The CSV reader with Unicode non-characters as separator and quote: it skips each file's header
-# and empty lines, and hands over every other line whole. An empty quote would stand for NUL.
 LINE_SCHEMA = "line_text string"
-LINE_OPTIONS = {"header": "true", "sep": "\uffff", "quote": "\ufffe"}
+OTHER_FIELDS_TYPE = "array<struct<name: string, value: string>>"
 
 _LEAST_TASK_BYTES = 2 * 2**20
 _MOST_TASK_BYTES = 128 * 2**20
+_LINE_BYTES = 128
 _MONTH_IN_NAME = r"_tripdata_(\d{4}-\d\d)"
 
 
@@ -77,90 +82,147 @@ def named_files(spark: SparkSession, paths: Iterable[str]) -> list[Entry]:
     return files
 
 
-def _with_origin(lines: DataFrame) -> DataFrame:
-    name = F.col("_metadata.file_name")
-    month = F.regexp_extract(name, _MONTH_IN_NAME, 1)
-    return lines.select(name.alias("file_name"), "line_text", month.alias("source_month"))
-
+def arriving_files(spark: SparkSession, folder: str, feeds: Iterable[Feed], per_batch: int = 1000) -> DataFrame:
+    """A stream of ``path`` and ``length`` of the feeds' files as they arrive in ``folder``, however old they are."""
+    names = "{" + ",".join(map(file_glob, feeds)) + "}"
+    reader = spark.readStream.options(pathGlobFilter=names, maxFileAge="36500d", maxFilesPerTrigger=per_batch)
+    files = reader.load(folder, "binaryFile", "path string, modificationTime timestamp, length long, content binary")
+    return files.select("path", "length")
 
-def _scan(spark: SparkSession, files: Iterable[Entry], whole: bool) -> DataFrame:
-    reader = spark.read.options(**LINE_OPTIONS, multiLine=whole)
-    return _with_origin(reader.csv([file.path for file in files], LINE_SCHEMA))
 
+def _headers(spark: SparkSession, files: Iterable[Entry]) -> dict[Entry, bytes]:
+    filled = [file for file in files if file.size]
+    headers = side_by_side(spark, [partial(filesystem.first_line, spark, file.path) for file in filled])
+    return dict(zip(filled, headers, strict=True))
 
-def _scan_in_splits(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
-    """In splits the CSV reader loses the lines that hold only white space, so a text scan adds those."""
-    text = _with_origin(spark.read.schema(LINE_SCHEMA).text([file.path for file in files]))
-    return _scan(spark, files, whole=False).union(text.where(F.col("line_text").rlike(r"\A[\x00- ]++\z")))
 
+def _lines_below(spark: SparkSession, headers: Mapping[Entry, bytes], bytes_per_task: int | None = None) -> DataFrame:
+    size, cores = sum(file.size for file in headers), spark.sparkContext.defaultParallelism
+    bytes_per_task = bytes_per_task or min(max(size // cores, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
+    tasks = max(math.ceil(size / bytes_per_task), min(len(headers), cores), 1)
+    text = spark.read.schema(LINE_SCHEMA).text([file.path for file in headers]).where("line_text != ''")
+    numbered = text.selectExpr("_metadata.*", "line_text", "monotonically_increasing_id() AS line_id")
 
-def _scan_and_spread(spark: SparkSession, files: Sequence[Entry], bytes_per_task: int) -> DataFrame:
-    return _scan(spark, files, whole=True).repartition(math.ceil(sum(file.size for file in files) / bytes_per_task))
+    # A file's lines are dealt out in stretches. Those that look like a header meet in one, whose first goes.
+    known = ", ".join(f"X'{header.hex()}'" for header in sorted({b"", *headers.values()}))
+    marked = numbered.withColumn("like_header", F.expr(f"binary(line_text) IN ({known})"))
+    stretch = f"xxhash64(file_path, IF(like_header, -1, line_id DIV {math.ceil(bytes_per_task / _LINE_BYTES)}))"
+    spread = marked.withColumn("stretch", F.expr(stretch)).repartition(tasks, "stretch")
+    place = F.expr("row_number() OVER (PARTITION BY stretch ORDER BY file_block_start, line_id)")
+    lines = spread.withColumn("place", place).where("place > 1 OR NOT like_header")
+    month = F.regexp_extract("file_name", _MONTH_IN_NAME, 1)
+    return lines.select("file_name", "line_text", month.alias("source_month"))
 
 
 def read_lines(spark: SparkSession, files: Sequence[Entry], bytes_per_task: int | None = None) -> DataFrame:
     """``file_name``, ``line_text`` and ``source_month`` of every non-empty line below a header.
 
-    A file over ``bytes_per_task``, by default a core's fair share, is not left to one task. A plain
-    one is read in splits. A gzip one has to be unpacked in one piece, but its lines are spread
-    before they are parsed, month by month so that each task has one month to write.
+    A gzip file has to be unpacked by one task, so lines are spread before anything else is done with
+    them. ``bytes_per_task``, by default a core's fair share, only says over how many tasks.
+    """
+    return _lines_below(spark, _headers(spark, files), bytes_per_task)
+
+
+def file_layout(feed: Feed, header: bytes, by_header: bool) -> Feed:
+    """The fields of a file of ``feed``, in the file's order.
+
+    They are those that the header names if ``by_header``, or if it names just the feed's columns.
+    ASCII case is ignored. A field with an unknown or repeated name may hold any text.
     """
-    fair_share = sum(file.size for file in files) // spark.sparkContext.defaultParallelism
-    bytes_per_task = bytes_per_task or min(max(fair_share, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
-    large = sorted(file for file in files if file.size > bytes_per_task)
-    parts = [_scan(spark, (file for file in files if file.size <= bytes_per_task), whole=True)]
-    for _, month in groupby((file for file in large if file.name.endswith(".gz")), key=month_of_file):
-        parts.append(_scan_and_spread(spark, list(month), bytes_per_task))
-    if plain := [file for file in large if not file.name.endswith(".gz")]:
-        parts.append(_scan_in_splits(spark, plain))
-    return stack(parts)
+    names, kinds = next(csv.reader([header.lower().decode(errors="replace")])), dict(feed.columns)
+    if not (by_header and names) and sorted(names) != sorted(feed.names):
+        return feed
+    return replace(feed, columns=tuple((name, kinds.pop(name, TEXT)) for name in names))
+
 
+def _checked(lines: DataFrame, layout: Feed) -> DataFrame:
+    if "is_good" in lines.columns:
+        return lines
+    return lines.withColumn("is_good", F.expr(csv_lines.is_good_sql("line_text", layout)))
 
-def stream_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """Like `read_lines`, for the feed's files as they arrive in ``folder``, however old they are."""
-    reader = spark.readStream.options(**LINE_OPTIONS, pathGlobFilter=file_glob(feed), maxFileAge="36500d")
-    return _with_origin(reader.csv(folder, LINE_SCHEMA))
 
+def good_trips(lines: DataFrame, feed: Feed, layout: Feed | None = None, with_others: bool = False) -> DataFrame:
+    """The good lines, whose fields stand as in ``layout``, as the feed's typed trips with their ``source_month``.
 
-def good_trips(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The good lines as typed trips with their ``source_month``."""
-    good = lines.where(csv_lines.is_good_sql("line_text", feed))
-    parsed = good.selectExpr(f"{csv_lines.record_sql('line_text', feed)} AS record", "source_month")
-    return parsed.selectExpr(*csv_lines.typed_columns_sql("record", feed), "source_month")
+    ``with_others`` adds ``other_fields``: name and value of each field that the feed has no column for.
+    """
+    layout = layout or feed
+    split = _checked(lines, layout).where("is_good").withColumn("record", F.expr(csv_lines.record_sql("line_text")))
+    columns = [*csv_lines.typed_columns_sql("record", feed, layout), "source_month"]
+    if not with_others:
+        return split.selectExpr(*columns)
+    others = [
+        F.struct(F.lit(name).alias("name"), F.expr(csv_lines.value_sql("record", position, TEXT)).alias("value"))
+        for position, name in enumerate(layout.names)
+        if name not in feed.names or name in layout.names[:position]
+    ]
+    split = split.withColumn("other_fields", F.array(*others).cast(OTHER_FIELDS_TYPE))
+    return split.selectExpr(*columns, "other_fields")
 
 
 def good_trips_sql(lines_table: str, feed: Feed) -> str:
-    """A query for the typed trips in a table of lines."""
+    """A query for the typed trips in a table of lines. The explosion keeps the check from moving below the spread."""
     return f"""
-        SELECT {", ".join(csv_lines.typed_columns_sql("record", feed))}
+        SELECT {", ".join(csv_lines.typed_columns_sql("record", feed, feed))}
         FROM (
-            SELECT {csv_lines.record_sql("line_text", feed)} AS record
-            FROM {lines_table}
-            WHERE {csv_lines.is_good_sql("line_text", feed)}
+            SELECT {csv_lines.record_sql("line")} AS record
+            FROM (SELECT explode(array(line_text)) AS line FROM (SELECT /*+ REBALANCE */ * FROM {lines_table}))
+            WHERE {csv_lines.is_good_sql("line", feed)}
         )"""
 
 
-def count_lines(lines: DataFrame, feed: Feed) -> tuple[int, int]:
-    """The number of good lines and of bad ones."""
-    good, total = lines.selectExpr(f"count_if({csv_lines.is_good_sql('line_text', feed)}) AS good", "count(*)").first()
-    return good, total - good
-
-
-def _split_bad_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    bad = lines.where(f"NOT {csv_lines.is_good_sql('line_text', feed)}")
-    return bad.withColumn("fields", csv_lines.split_fields("line_text"))
+def _split_bad_lines(lines: DataFrame, layout: Feed) -> DataFrame:
+    return _checked(lines, layout).where("NOT is_good").withColumn("fields", csv_lines.split_fields("line_text"))
 
 
-def bad_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+def bad_lines(lines: DataFrame, layout: Feed) -> DataFrame:
     """The other lines, each with the ``reason`` and, for a bad value, its ``field_no``."""
-    fault = csv_lines.fault("line_text", "fields", F.lit(",".join(feed.names)), feed)
-    explained = _split_bad_lines(lines, feed).withColumn("fault", fault)
+    fault = csv_lines.fault("line_text", "fields", F.lit(",".join(layout.names)), layout)
+    explained = _split_bad_lines(lines, layout).withColumn("fault", fault)
     return explained.select("file_name", "fault.*", "line_text", "source_month")
 
 
-def require_readable_times(lines: DataFrame, feed: Feed) -> None:
-    """Raise `UnreadableTimeError` if any line holds something other than a time in a time field."""
-    unreadable = _split_bad_lines(lines, feed).where(csv_lines.first_misfit("fields", feed, only=TIME).isNotNull())
-    line = unreadable.select("file_name", "line_text").first()
-    if line:
-        raise UnreadableTimeError(f"unreadable time in {line.file_name}: {line.line_text}")
+@dataclass(frozen=True)
+class CheckedLines:
+    """The lines of some files of ``feed``, each marked as good or bad, by the layout of their file."""
+
+    feed: Feed
+    by_layout: Mapping[Feed, DataFrame]
+
+    def trips(self, with_others: bool = False) -> DataFrame:
+        """The `good_trips` of all files."""
+        return stack(good_trips(lines, self.feed, layout, with_others) for layout, lines in self.by_layout.items())
+
+    def bad_lines(self) -> DataFrame:
+        """The `bad_lines` of all files."""
+        return stack(bad_lines(lines, layout) for layout, lines in self.by_layout.items())
+
+    def counts(self) -> tuple[int, int]:
+        """The number of good lines and of bad ones."""
+        return tuple(stack(self.by_layout.values()).selectExpr("count_if(is_good)", "count_if(NOT is_good)").first())
+
+    def require_readable_times(self) -> None:
+        """Raise `UnreadableTimeError` if any line holds something other than a time in a time field."""
+        unreadable = stack(
+            _split_bad_lines(lines, layout).where(csv_lines.first_misfit("fields", layout, only=TIME).isNotNull())
+            for layout, lines in self.by_layout.items()
+        )
+        if line := unreadable.select("file_name", "line_text").first():
+            raise UnreadableTimeError(f"unreadable time in {line.file_name}: {line.line_text}")
+
+
+@contextmanager
+def checked_lines(
+    spark: SparkSession, files: Sequence[Entry], feed: Feed, by_header: bool = False
+) -> Iterator[CheckedLines]:
+    """The `read_lines` of ``files``, unpacked and checked once for all that the block does with them."""
+    headers = defaultdict(dict)
+    for file, header in _headers(spark, files).items():
+        headers[file_layout(feed, header, by_header)][file] = header
+    layouts = list(headers) or [feed]
+    by_layout = {layout: _checked(_lines_below(spark, headers[layout]), layout).persist() for layout in layouts}
+    try:
+        yield CheckedLines(feed, by_layout)
+    finally:
+        for lines in by_layout.values():
+            lines.unpersist()

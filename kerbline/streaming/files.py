@@ -2,55 +2,63 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.feeds import TAXI_FEEDS
 from kerbline.functions.numbers import MONEY, exact_sum
-from kerbline.operators.services import stack
+from kerbline.operators.services import pool_services, stack
+from kerbline.session import side_by_side
 from kerbline.sources import trip_files
-from kerbline.sources.partitions import PartitionedFolder
-from kerbline.streaming.runs import StreamRun, append_to_files, upsert_into
+from kerbline.sources.batches import BatchFolder
+from kerbline.sources.filesystem import Entry
+from kerbline.streaming.runs import StreamRun
 
 
 class DailyTotals:
     """Trips and takings per taxi service and pickup day under ``path``, and the lines left out of them."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"service string, pickup_date date, trip_count bigint, total_amount {MONEY}, pickup_year int"
-        self._years = PartitionedFolder(spark, f"{path}/totals", schema, "pickup_year")
-        self._bad_lines = f"{path}/bad_lines"
+        schema = f"service string, pickup_date date, trip_count bigint, total_amount {MONEY}"
+        self._spark = spark
+        self._totals = BatchFolder(spark, f"{path}/totals", schema)
+        self._bad_lines = BatchFolder(spark, f"{path}/bad_lines", trip_files.BAD_LINE_SCHEMA)
 
-    def follow(self, folder: str, run: StreamRun) -> list[StreamingQuery]:
-        """Load each file that appears in ``folder`` once.
+    def follow(self, folder: str, run: StreamRun) -> StreamingQuery:
+        """Load each file that appears in ``folder`` once, with the same reader as the batch jobs.
 
-        There is no watermark: a late row updates its own day however old, and the state is one
-        row per service and day.
+        Each batch adds one row per service and day. So there is no state and no watermark, and a
+        late row counts for its own day however old.
         """
-        lines = {feed: trip_files.stream_lines(self._years.spark, folder, feed) for feed in TAXI_FEEDS}
-        trips = stack(
-            trip_files.good_trips(lines[feed], feed).select(
-                F.lit(feed.service).alias("service"), F.to_date(feed.pickup).alias("pickup_date"), "total_amount"
-            )
-            for feed in TAXI_FEEDS
-        )
-        totals = (
-            trips.where(F.col("pickup_date").isNotNull())
-            .groupBy("service", "pickup_date")
-            .agg(F.count("*").alias("trip_count"), exact_sum(trips, "total_amount").alias("total_amount"))
-            .withColumn("pickup_year", F.year("pickup_date"))
-        )
-        bad = stack(trip_files.bad_lines(lines[feed], feed) for feed in TAXI_FEEDS)
-        return [
-            upsert_into(totals, self._years, ["pickup_date", "service"], ["trip_count"], run.branch("totals")),
-            append_to_files(bad, self._bad_lines, run.branch("bad_lines")),
-        ]
+        files = trip_files.arriving_files(self._spark, folder, TAXI_FEEDS)
+        return run.start(files.writeStream.foreachBatch(self._load), "append")
 
     def read(self) -> DataFrame:
         """The totals of all files loaded so far."""
-        return self._years.read().drop("pickup_year")
+        days = self._totals.read().groupBy("service", "pickup_date")
+        return days.agg(*[F.sum(name).alias(name) for name in ("trip_count", "total_amount")])
 
     def bad_lines(self) -> DataFrame:
         """The lines that were left out, each with its file and reason."""
-        return self._years.spark.read.schema(trip_files.BAD_LINE_SCHEMA).parquet(self._bad_lines)
+        return self._bad_lines.read()
+
+    def _load(self, arrived: DataFrame, batch_no: int) -> None:
+        files = [Entry(*file) for file in arrived.collect()]
+        with ExitStack() as held:
+            lines = {}
+            for feed in TAXI_FEEDS:
+                own = [file for file in files if file.name.startswith(f"{feed.service}_")]
+                lines[feed] = held.enter_context(trip_files.checked_lines(self._spark, own, feed))
+            trips = pool_services({feed: lines[feed].trips() for feed in lines})
+            totals = (
+                trips.where("pickup_datetime IS NOT NULL")
+                .groupBy(F.lower("service_type").alias("service"), F.to_date("pickup_datetime").alias("pickup_date"))
+                .agg(F.count("*").alias("trip_count"), exact_sum(trips, "total_amount").alias("total_amount"))
+            )
+            bad = stack(checked.bad_lines() for checked in lines.values())
+            writes = [partial(self._totals.append, totals, batch_no), partial(self._bad_lines.append, bad, batch_no)]
+            side_by_side(self._spark, writes)

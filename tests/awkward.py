@@ -125,6 +125,20 @@ def _files(random: Random, rows: int) -> tuple[list[tuple], list[tuple]]:
     return files, lines + strays[:rows]
 
 
+def _later_files(random: Random, rows: int) -> tuple[list[tuple], list[tuple]]:
+    """Files whose headers reorder, lack, repeat and add columns."""
+    files, lines = [], []
+    for feed in MODELLED_FEEDS:
+        for month, suffix in [("2021-01", ".csv.gz"), ("2021-01", "_b.csv"), ("2021-02", ".csv.part")]:
+            columns = [*random.sample(feed.columns, len(feed.columns) - 2), ('"Note, ""é`"', TEXT), (" extra", TEXT)]
+            random.shuffle(columns)
+            layout = Feed(feed.service, feed.label, (*columns, (columns[0][0], TEXT)))
+            name, header = f"{feed.service}_tripdata_{month}{suffix}", ",".join(layout.names).upper()
+            files.append((name, feed.service, month, header))
+            lines += [(name, number, _line(random, layout, header)) for number in range(rows // 10)]
+    return files, lines
+
+
 def _records(random: Random, rows: int) -> list[tuple]:
     """Records that are late, resent or deliberately corrupted."""
 
@@ -168,4 +182,7 @@ def write_tables(folder: Path, rows: int, seed: int = 1) -> str:
     _write(folder, "trip_files", FILE_SCHEMA, files)
     _write(folder, "trip_file_lines", FILE_LINE_SCHEMA, lines)
     _write(folder, "ride_messages", RECORD_SCHEMA, _records(random, rows))
+    files, lines = _later_files(random, rows)
+    _write(folder, "later_files", FILE_SCHEMA, files)
+    _write(folder, "later_file_lines", FILE_LINE_SCHEMA, lines)
     return str(folder)

@@ -72,6 +72,7 @@ def test_a_field_fits_exactly_when_python_reads_it(spark, kind, read, fields):
 def test_text_is_unquoted_but_never_trimmed_however_long(spark):
     long_text = 'say "hi", ' * 20_000
     written = {" a ": " a ", '"a,b"': "a,b", '""': None, "": None, "a\\": "a\\", '"a\\"': "a\\", "#": "#", "夜": "夜"}
+    written["a\uffffb"] = "a\uffffb"
     written['"' + long_text.replace('"', '""') + '"'] = long_text
     trips = good_trips(lines_frame(spark, [f"{field},,,,,,{field}" for field in written]), FHV)
     assert {row[-1]: (row[0], row[6]) for row in rows_of(trips)} == {
@@ -134,6 +135,24 @@ def test_messages_keep_awkward_text(spark):
     assert rows_of(decoded.drop("msg_value")) == [(text, 1) for text in sorted(texts)]
 
 
+def test_backslashes_are_doubled_only_inside_quotes(spark):
+    rows = small_frame(spark, [("a\\b,c", "a\\b")], "quoted string, plain string")
+    assert rows_of(rows.select(messages.pack(rows))) == [(r'"a\\b,c",a\b',)]
+
+
+def test_any_number_of_extra_fields_is_ignored(spark):
+    # Deliberately overlong values, made up for the test.
+    commas = "," * 100_000
+    expected = {
+        f"Q1,7{commas}": ("Q1", 7),
+        f'"a,\\"b",8,"x{commas}': ('a,"b', 8),
+        f'"{commas}",9,x': (commas, 9),
+        f'"x"y"{commas}"': ('"x"y"', None),
+    }
+    records = small_frame(spark, [(value,) for value in expected], "msg_value string")
+    assert {row[0]: row[1:] for row in rows_of(messages.unpack(records, "base string, zone int"))} == expected
+
+
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     # Deliberately corrupted bytes, made up for the test.
     records = small_frame(spark, [(b"Q\xff1\xe2\x82,7",)], "msg_value binary")
