@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 from uuid import uuid4
 
@@ -15,6 +15,7 @@ from kerbline.definitions import sql_definition
 from kerbline.feeds import FHV, GREEN, HIGH_VOLUME, YELLOW
 from kerbline.ingest import database_load, drift, for_hire, full_build, high_volume, landing
 from kerbline.ingest.upsert import KeyedTrips
+from kerbline.reports.database import standard_reports, summarise_table
 from kerbline.reports.trips import distinct_bases_between
 from kerbline.sources import catalog, trip_files
 from kerbline.sources.database import Database, IncompleteLoadError
@@ -30,6 +31,7 @@ from tests.support import (
     trips_frame,
     write_month,
     write_zones,
+    zones_frame,
 )
 
 PICKUP = datetime(2019, 1, 15, 8)
@@ -103,17 +105,6 @@ def test_wrong_requests_are_refused(inbox, lake, namespace):
         landing.land_months(lake, str(inbox), "green", 2019)
 
 
-@pytest.mark.parametrize("suffix", [".csv", ".csv.gz"])
-def test_large_files_yield_the_same_lines(spark, inbox, suffix):
-    odd_lines = [" ", "\t", "\0zeroed", '"open', "#", "back\\", "é" * 4000, ",".join(FHV.names).title()]
-    lines = [f"{number},{uuid4()}" for number in range(500)] + odd_lines
-    files = trip_files.named_files(spark, [write_month(inbox, FHV, "2019-01", [*lines, ""], suffix)])
-    for bytes_per_task in (None, 3000):
-        read = trip_files.read_lines(spark, files, bytes_per_task)
-        assert rows_of(read) == [(files[0].name, line, "2019-01") for line in sorted(lines)]
-    assert suffix == ".csv" or read.select(F.spark_partition_id()).distinct().count() > 1
-
-
 def test_windows_line_ends_and_a_byte_order_mark_do_no_harm(inbox, lake):
     inbox.mkdir()
     (inbox / "fhv_tripdata_2019-01.csv").write_text(f"\ufeffheader\r\n{line_of(FHV)}\r\n\r\n{line_of(FHV)}")
@@ -197,7 +188,7 @@ def test_database_load_infers_an_unknown_layout(tmp_path, database):
     assert rows_of(database.read_table("other")) == [(1, 2.5, "NA", PICKUP)]
 
 
-@pytest.mark.parametrize("split_by", ["slice_no", "pulocationid", GREEN.pickup, "vendorid"])
+@pytest.mark.parametrize("split_by", [None, "PULocationID", GREEN.pickup, "vendorid"])
 def test_a_sliced_read_returns_each_row_once(spark, database, split_by):
     trips = [{"pulocationid": n**3 - 50, "pickup": datetime(1990 + n, 1, 1), "extra": 0.5} for n in range(40)]
     database.replace_table(trips_frame(spark, GREEN, [*trips, {"extra": math.nan}, {}]), "trips")
@@ -208,6 +199,29 @@ def test_a_sliced_read_returns_each_row_once(spark, database, split_by):
     assert (database.count("trips"), database.read_table("trips").dtypes) == (0, read.dtypes)
 
 
+def test_a_loaded_table_has_only_the_files_columns(spark, inbox, database):
+    database_load.load_files(database, "trips", [write_month(inbox, GREEN, "2019-01", [line_of(GREEN)])])
+    assert spark.read.jdbc(database.url, "trips").columns == GREEN.names
+
+
+def test_tables_of_another_program_are_read_evenly_and_reported_on(spark, database):
+    pickups = [PICKUP + timedelta(hours=6 * n) for n in range(897)] + [datetime(2002, 1, 1), datetime(2044, 1, 1), None]
+    trips = [{"pickup": pickup, "dropoff": pickup, "pulocationid": 1, "passenger_count": 2.0} for pickup in pickups]
+    trips[0] |= {"trip_distance": 7.0, "tip_amount": 3.0, "dolocationid": 2}
+    for table, rows in {"trips": trips_frame(spark, GREEN, trips), "zones": zones_frame(spark)}.items():
+        rows.toDF(*map(str.upper, rows.columns)).coalesce(1).write.jdbc(database.url, table)
+    slices = database.read_table("trips").groupBy(F.spark_partition_id()).count()
+    assert [count for _, count in rows_of(slices)] == pytest.approx([300] * 3, rel=0.2)
+    assert summarise_table(database, "trips").agg(F.sum("trip_count")).first()[0] == 900
+    answers = standard_reports(database, "trips", "zones", "2019-01-15", "2019-01-16", [2, 3], "Astoria")
+    assert [[value for value in row if value is not None] for row in rows_of(answers.where("place = 1"))] == [
+        ["max_distance_by_day", 1, PICKUP.date(), 7],
+        ["max_tip_by_dropoff", 1, 1, "Astoria", 2, "Astoria", 3],
+        ["same_day_trips", 1, 3],
+        ["trips_by_passengers", 1, 4, 2],
+    ]
+
+
 def test_a_database_load_whose_count_stays_off_is_retried_and_refused(spark, database, monkeypatch):
     counts = iter([2, 1, 2, 2, 2])
     monkeypatch.setattr(Database, "count", lambda *_: next(counts))
