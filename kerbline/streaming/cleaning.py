@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from kerbline.functions.times import utc_day
 from kerbline.operators.joins import with_both_zones
-from kerbline.plans.facts import ZONE_COLUMNS
+from kerbline.session import side_by_side
 from kerbline.sources.batches import BatchFolder
 from kerbline.sources.catalog import PICKUP_DAY
+from kerbline.sources.partitions import PartitionedFolder
 from kerbline.sources.topics import RECORD_SCHEMA, TopicSource
 from kerbline.streaming.rides import RIDE_SCHEMA, RIDES, decode_rides, with_ride
-from kerbline.streaming.runs import LONG_LATENESS, StreamRun, allowing, append_to_files
+from kerbline.streaming.runs import LONG_LATENESS, StreamRun, allowing, held
 
 _FACT_SCHEMA = (
     "msg_partition bigint, msg_offset bigint, affiliated_base_number string, dispatching_base_num string, "
     "sr_flag double, pickup_locationid int, pickup_borough string, pickup_zone string, "
     "dropoff_locationid int, dropoff_borough string, dropoff_zone string, "
-    f"pickup_datetime timestamp, dropoff_datetime timestamp, {PICKUP_DAY} date"
+    f"pickup_datetime timestamp, dropoff_datetime timestamp, {PICKUP_DAY} date, batch_no bigint"
 )
 
 
@@ -60,34 +63,30 @@ class LiveFacts:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._facts, self._rejects = f"{path}/facts", f"{path}/rejects"
+        self._facts = PartitionedFolder(spark, f"{path}/facts", _FACT_SCHEMA, PICKUP_DAY)
+        self._rejects = BatchFolder(spark, f"{path}/rejects", RECORD_SCHEMA)
 
-    def follow(self, source: TopicSource, zones: DataFrame, run: StreamRun) -> list[StreamingQuery]:
-        """Start the two queries that between them write each record of the rides topic exactly once."""
-        records = source.subscribe([RIDES])
+    def follow(self, source: TopicSource, zones: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Decode and place each record of the rides topic once, and write it to one of the two tables exactly once."""
         ends = {"pulocationid": "pickup_locationid", "dolocationid": "dropoff_locationid"}
-        located = with_both_zones(with_ride(records, only=ends).withColumnsRenamed(ends), zones, "left")
-        rejects = located.where("pickup_borough IS NULL OR dropoff_borough IS NULL").select(*records.columns)
-        facts = with_both_zones(with_ride(records).withColumnsRenamed(ends), zones).select(
-            "msg_partition",
-            "msg_offset",
-            "affiliated_base_number",
-            "dispatching_base_num",
-            "sr_flag",
-            *ZONE_COLUMNS,
-            "pickup_datetime",
-            "dropoff_datetime",
-            utc_day("pickup_datetime").alias(PICKUP_DAY),
-        )
-        return [
-            append_to_files(facts, self._facts, run.branch("facts"), partition_by=[PICKUP_DAY]),
-            append_to_files(rejects, self._rejects, run.branch("rejects")),
-        ]
+        located = with_both_zones(with_ride(source.subscribe([RIDES])).withColumnsRenamed(ends), zones, "left")
+        return run.start(located.writeStream.foreachBatch(self._write), "append")
 
     def read(self) -> DataFrame:
         """The facts so far, each with the partition and offset of its record."""
-        return self._spark.read.schema(_FACT_SCHEMA).parquet(self._facts).drop(PICKUP_DAY)
+        return self._facts.read().drop(PICKUP_DAY, "batch_no")
 
     def rejects(self) -> DataFrame:
         """The records that did not become facts, unchanged."""
-        return self._spark.read.schema(RECORD_SCHEMA).parquet(self._rejects)
+        return self._rejects.read()
+
+    def _write(self, batch: DataFrame, batch_no: int) -> None:
+        """A batch has a folder of its own within each day, which it replaces if it runs again."""
+        is_placed = F.isnotnull("pickup_borough") & F.isnotnull("dropoff_borough")
+        folders = {PICKUP_DAY: utc_day("pickup_datetime"), "batch_no": F.lit(batch_no)}
+        with held(batch):
+            facts = batch.where(is_placed).withColumns(folders)
+            facts = facts.select(*StructType.fromDDL(_FACT_SCHEMA).names).hint("rebalance", PICKUP_DAY)
+            rejects = batch.where(~is_placed).select(*StructType.fromDDL(RECORD_SCHEMA).names)
+            writes = [partial(self._facts.write, facts, ["batch_no"]), partial(self._rejects.append, rejects, batch_no)]
+            side_by_side(self._spark, writes)

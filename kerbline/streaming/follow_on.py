@@ -2,93 +2,106 @@
 
 from __future__ import annotations
 
-import math
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.functions.times import HOUR_SECONDS, SECOND_MICROS, epoch_hour
+from kerbline.functions.times import DAY_SECONDS, SECOND_MICROS
+from kerbline.operators.joins import broadcast_if_small, thinned_by
 from kerbline.operators.sequences import copy_to_stretches
 from kerbline.sources.batches import BatchFolder
 from kerbline.sources.partitions import PartitionedFolder, periods_in
 from kerbline.sources.topics import TopicSource
 from kerbline.streaming.bases import rides_by_base
-from kerbline.streaming.runs import LONG_LATENESS, StreamRun, held
+from kerbline.streaming.runs import StreamRun, held
+from kerbline.workspace import stored
 
 _PAIR_SCHEMA = (
     "first_partition bigint, first_offset bigint, next_partition bigint, next_offset bigint, "
     "base_number string, locationid int, gap_seconds bigint"
 )
 _HISTORY_SCHEMA = (
-    "msg_partition bigint, msg_offset bigint, base_number string, pulocationid int, dolocationid int, "
-    "picked_up bigint, dropped_off bigint, sent_hour bigint, batch_no bigint"
+    "msg_partition bigint, msg_offset bigint, base_number string, is_end boolean, locationid int, moment bigint, "
+    "slot bigint, trip_day bigint, batch_no bigint"
 )
+_KEY = ["slot", "base_number", "locationid"]
+
+# The ride ends of one key are paired in tiles of about this many.
+_TILE_ENDS = 1000
+
+
+def _trip_ends(rides: DataFrame, reach: int) -> DataFrame:
+    """Each ride's start and end in its ``slot`` of trip time. An end is also in the slot that it reaches into."""
+    both = "true, dolocationid, unix_micros(dropoff_datetime), false, pulocationid, unix_micros(pickup_datetime)"
+    stacked = f"stack(2, {both}) AS (is_end, locationid, moment)"
+    ends = rides.selectExpr("msg_partition", "msg_offset", "base_number", stacked)
+    width, moment = 2 * reach + 1, F.col("moment")
+    last = F.floor((moment + F.col("is_end").cast("long") * reach) / width)
+    slotted = copy_to_stretches(ends.dropna(), "slot", F.floor(moment / width), last)
+    return slotted.withColumn("trip_day", F.floor(F.col("slot") * width / (DAY_SECONDS * SECOND_MICROS)))
+
 
+def _new_pairs(ends: DataFrame, reach: int) -> DataFrame:
+    """The pairs among `_trip_ends` of which at least one side ``is_new``.
 
-def _side(rides: DataFrame, role: str, location: str, moment: str) -> DataFrame:
-    columns = rides.select("base_number", location, moment, "msg_partition", "msg_offset").dropna()
-    return columns.toDF("base_number", "locationid", moment, f"{role}_partition", f"{role}_offset")
-
-
-def _pairs(ending: DataFrame, starting: DataFrame, within_seconds: int) -> DataFrame:
-    """The join is keyed by base, location and a slot of trip time, so a ride meets only its neighbours."""
-    reach = within_seconds * SECOND_MICROS
-    width = 2 * reach + 1
-    ended, started = F.col("dropped_off"), F.col("picked_up")
-    firsts = _side(ending, "first", "dolocationid", "dropped_off")
-    firsts = copy_to_stretches(firsts, "slot", F.floor(ended / width), F.floor((ended + reach) / width))
-    nexts = _side(starting, "next", "pulocationid", "picked_up").withColumn("slot", F.floor(started / width))
-    return (
-        firsts.join(nexts, ["slot", "base_number", "locationid"])
-        .where(started.between(ended, ended + reach))
-        .where("first_offset != next_offset OR first_partition != next_partition")
-        .withColumn("gap_seconds", F.floor((started - ended) / SECOND_MICROS))
-        .drop("slot", "picked_up", "dropped_off")
+    Pairs grow with the square of a key's rides, so a crowded key is cut into tiles of its ends.
+    """
+    sizes = ends.where("is_end").groupBy(*_KEY).agg(F.ceil(F.count("*") / _TILE_ENDS).alias("tiles"))
+    ends = ends.join(broadcast_if_small(stored(sizes.where("tiles > 1"), "crowded")), _KEY, "left").fillna(1, "tiles")
+    firsts = ends.where("is_end").selectExpr(
+        *_KEY,
+        "is_new AS first_is_new",
+        "pmod(xxhash64(msg_offset), tiles) AS tile",
+        "moment AS ended",
+        "msg_partition AS first_partition",
+        "msg_offset AS first_offset",
+    )
+    nexts = (
+        ends.where("NOT is_end")
+        .withColumn("first_is_new", F.expr("explode(IF(is_new, array(true, false), array(true)))"))
+        .withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
+    )
+    met = firsts.join(nexts, [*_KEY, "first_is_new", "tile"]).where(f"moment - ended BETWEEN 0 AND {reach}")
+    return met.where("first_offset != msg_offset OR first_partition != msg_partition").selectExpr(
+        "first_partition",
+        "first_offset",
+        "msg_partition AS next_partition",
+        "msg_offset AS next_offset",
+        "base_number",
+        "locationid",
+        f"(moment - ended) DIV {SECOND_MICROS} AS gap_seconds",
     )
 
 
 class FollowOnRides:
     """A table under ``path`` of the pairs of records whose second ride follows the first within some seconds.
 
-    A stream-stream join would keep all records of one key in one task's state, and nothing can
-    split that. Here the rides seen so far are a table, and each batch is matched with it by an
-    ordinary join, whose hot keys adaptive execution splits.
+    A stream-stream join would keep all records of one key in one task's state, and would have to
+    forget old ones. Here the rides seen so far are a table by day of trip time. A batch reads the
+    days that it touches, and is joined with the rides there that share a key with it.
     """
 
     def __init__(self, spark: SparkSession, path: str, within_seconds: int = 600):
-        self._history = PartitionedFolder(spark, f"{path}/history", _HISTORY_SCHEMA, "sent_hour")
+        self._history = PartitionedFolder(spark, f"{path}/history", _HISTORY_SCHEMA, "trip_day")
         self._found = BatchFolder(spark, f"{path}/pairs", _PAIR_SCHEMA)
-        self._within_seconds = within_seconds
-
-    def follow(self, source: TopicSource, run: StreamRun, lateness: timedelta = LONG_LATENESS) -> StreamingQuery:
-        """Records that were sent at most ``lateness`` apart are sure to meet, in either order."""
-        rides = rides_by_base(source, "pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid").select(
-            "msg_partition",
-            "msg_offset",
-            "base_number",
-            "pulocationid",
-            "dolocationid",
-            F.unix_micros("pickup_datetime").alias("picked_up"),
-            F.unix_micros("dropoff_datetime").alias("dropped_off"),
-            epoch_hour("msg_time").alias("sent_hour"),
-        )
-        margin = math.ceil(lateness.total_seconds() / HOUR_SECONDS)
-        return run.start(rides.writeStream.foreachBatch(lambda *batch: self._match(*batch, margin)), "append")
+        self._reach = within_seconds * SECOND_MICROS
+
+    def follow(self, source: TopicSource, run: StreamRun) -> StreamingQuery:
+        """Records meet in either order, however far apart they were sent."""
+        rides = rides_by_base(source, "pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid")
+        return run.start(_trip_ends(rides, self._reach).writeStream.foreachBatch(self._match), "append")
 
     def read(self) -> DataFrame:
         """Every pair so far: both records' positions, their base and location, and the seconds between."""
         return self._found.read()
 
-    def _match(self, batch: DataFrame, batch_no: int, margin_hours: int) -> None:
+    def _match(self, batch: DataFrame, batch_no: int) -> None:
         with held(batch):
-            hours = periods_in(batch, "sent_hour")
-            if not hours:
+            days = periods_in(batch, "trip_day")
+            if not days:
                 return
-            self._history.write(batch.withColumn("batch_no", F.lit(batch_no)), within=["batch_no"])
-        first, last = min(hours) - margin_hours, max(hours) + margin_hours
-        recent = self._history.read([hour for hour in map(int, self._history.partitions()) if first <= hour <= last])
-        new, old = recent.where(F.col("batch_no") == batch_no), recent.where(F.col("batch_no") < batch_no)
-        pairs = _pairs(new, recent, self._within_seconds).unionByName(_pairs(old, new, self._within_seconds))
-        self._found.append(pairs, batch_no)
+            new = batch.withColumn("batch_no", F.lit(batch_no))
+            self._history.write(new.hint("rebalance", "trip_day"), within=["batch_no"])
+            old = thinned_by(self._history.read(days).where(F.col("batch_no") < batch_no), batch, _KEY)
+            ends = new.unionByName(old).withColumn("is_new", F.col("batch_no") == batch_no)
+            self._found.append(_new_pairs(ends, self._reach), batch_no)

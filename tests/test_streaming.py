@@ -21,7 +21,7 @@ from kerbline.streaming.files import DailyTotals
 from kerbline.streaming.follow_on import FollowOnRides
 from kerbline.streaming.rides import METRICS, MIRROR, RIDES
 from kerbline.streaming.runs import StreamRun, append_to_files, await_all
-from tests.support import line_of, rows_of, trips_frame, write_month, zones_frame
+from tests.support import line_of, parquet_files, rows_of, trips_frame, write_month, zones_frame
 
 MIDNIGHT = datetime(2022, 4, 12)
 
@@ -162,10 +162,10 @@ def test_resent_records_are_recognised_until_they_are_forgotten(spark, bench):
 def test_each_record_becomes_one_fact_or_one_reject(spark, bench):
     table = LiveFacts(spark, bench.path)
     bench.send((0, ride(pickup=60)), (0, ride(origin="5")), (0, None))
-    await_all(*table.follow(bench.source, zones_frame(spark), bench.run))
+    await_all(table.follow(bench.source, zones_frame(spark), bench.run))
     bench.lose_last_commit()
     bench.send((0, ride(destination="4")), (0, ride(destination="4.0")))
-    await_all(*table.follow(bench.source, zones_frame(spark), bench.run))
+    await_all(table.follow(bench.source, zones_frame(spark), bench.run))
     assert rows_of(table.read().select("msg_offset", "dropoff_borough")) == [(0, "North"), (3, "south")]
     assert rows_of(table.rejects()) == rows_of(bench.source.read([RIDES]).where("msg_offset IN (1, 2, 4)"))
     assert any("pickup_date=2022-04-12" in path for path in table.read().inputFiles())
@@ -225,15 +225,43 @@ def test_follow_on_rides_match_whichever_arrives_first(spark, bench):
     assert rows_of(table.read()) == [(0, 3, 0, offset, "Q1", 1, gap) for offset, gap in [(0, 600), (4, 1), (6, 0)]]
 
 
+def test_follow_on_rides_sent_days_apart_meet_and_other_trip_days_are_not_read(spark, bench):
+    table, week = FollowOnRides(spark, bench.path), 7 * 86_400
+    bench.send((0, ride(dropoff=86_399)), (0, ride(dropoff=week)))
+    await_all(table.follow(bench.source, bench.run))
+    parquet_files(f"{bench.path}/history")[-1].write_bytes(b"would fail any read")
+    bench.send((week, ride(pickup=86_999)))
+    await_all(table.follow(bench.source, bench.run))
+    assert rows_of(table.read()) == [(0, 0, 0, 2, "Q1", 1, 600)]
+
+
+def test_a_crowded_place_gives_each_pair_once(spark, bench):
+    table = FollowOnRides(spark, bench.path)
+    for _ in range(2):
+        bench.send(*[(0, ride(dropoff=10))] * 1200, *[(0, ride(pickup=20))] * 2)
+        await_all(table.follow(bench.source, bench.run))
+    assert table.read().count() == table.read().distinct().count() == 2400 * 4
+
+
+def test_overlong_messages_do_not_stop_a_stream(spark, bench):
+    table, extra = metrics.LatestCounts(spark, f"{bench.path}/counts"), ",x" * 100_000
+    bench.send((20, f"{stamp(0)},{stamp(10)},7,5{extra}"), topic=METRICS)
+    bench.send((1, ride(origin="7") + extra))
+    await_all(table.follow(bench.source, bench.run.branch("counts")))
+    await_all(metrics.start_relay(bench.source, bench.sink, bench.run.branch("mirror")))
+    assert rows_of(table.read()) == [(at(0), at(10), 7, 5, at(20))]
+    assert rows_of(rides.messages_on(bench.sink, MIRROR)) == [(MIRROR, "7", f"K,{stamp(1)},Q1,,,7,1,,")]
+
+
 def test_arriving_files_are_counted_once(spark, bench, tmp_path):
     inbox, totals = tmp_path / "inbox", DailyTotals(spark, bench.path)
     write_month(inbox, GREEN, "2020-12", [line_of(GREEN), line_of(GREEN, pickup="2020-12-01 00:00:00"), "bad"])
     write_month(inbox, GREEN, "2019-02", [line_of(GREEN)], suffix=".csv.tmp")
-    await_all(*totals.follow(str(inbox), bench.run))
+    await_all(totals.follow(str(inbox), bench.run))
     bench.lose_last_commit()
     write_month(inbox, GREEN, "2019-01", [line_of(GREEN), line_of(GREEN, pickup="")], suffix=".csv")
     write_month(inbox, YELLOW, "2019-01", [line_of(YELLOW, total_amount="")])
-    await_all(*totals.follow(str(inbox), bench.run))
+    await_all(totals.follow(str(inbox), bench.run))
     assert rows_of(totals.read()) == [
         ("green", date(2019, 1, 15), 2, Decimal(5)),
         ("green", date(2020, 12, 1), 1, Decimal("2.5")),
