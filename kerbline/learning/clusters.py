@@ -4,14 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.in_task import TASK_ZONES, solve_in_task
+from kerbline.operators.in_task import solve_in_task
 from kerbline.reports.demand import pickups_in_known_zones
-from kerbline.workspace import stored
 
 _RESTARTS = 10
 _MAX_STEPS = 1000
@@ -47,14 +44,12 @@ def _best_clustering(profiles: pd.DataFrame, clusters: int, seed: int) -> pd.Dat
 
 
 def demand_clusters(
-    trips: DataFrame,
-    zones: DataFrame,
-    clusters: int = 4,
-    min_pickups: int = 20,
-    seed: int = 0,
-    task_zones: int = TASK_ZONES,
+    trips: DataFrame, zones: DataFrame, clusters: int = 4, min_pickups: int = 20, seed: int = 0
 ) -> DataFrame:
-    """Cluster the zones with enough pickups by their 24 hourly shares. A cluster goes by its least zone."""
+    """Cluster the zones with enough pickups by their 24 hourly shares. A cluster goes by its least zone.
+
+    Spark reduces the trips to one profile per known zone, and one task clusters those.
+    """
     hourly = pickups_in_known_zones(trips, zones).groupBy("locationid", F.hour("pickup_datetime").alias("hour")).count()
     hours = F.expr(f"array({', '.join(f'sum(IF(hour = {hour}, count, 0))' for hour in range(24))})")
     profiles = (
@@ -68,12 +63,8 @@ def demand_clusters(
             "transform(hours, in_hour -> in_hour / pickups) AS features",
         )
     )
-    if zones.count() <= task_zones:
-        schema = "locationid bigint, pickups bigint, peak_hour int, prediction bigint"
-        assigned = solve_in_task(profiles, _best_clustering, schema, clusters=clusters, seed=seed)
-    else:
-        profiles = stored(profiles, "zone-profiles").withColumn("features", array_to_vector("features"))
-        assigned = KMeans(k=clusters, seed=seed, tol=0, maxIter=_MAX_STEPS).fit(profiles).transform(profiles)
+    schema = "locationid bigint, pickups bigint, peak_hour int, prediction bigint"
+    assigned = solve_in_task(profiles, _best_clustering, schema, clusters=clusters, seed=seed)
     return assigned.selectExpr(
         "locationid", "pickups", "peak_hour", "min(locationid) OVER (PARTITION BY prediction) AS cluster_id"
     )

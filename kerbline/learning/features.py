@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +15,6 @@ from kerbline.functions.times import trip_seconds
 
 LAST_TRAINING_DAY = 24
 
-# Location ids below this have a coefficient of their own; larger ones share those.
-_LOCATION_SLOTS = 300
-
 
 def is_training_day() -> Column:
     """The last days of every month are held out, so that scores are on trips that a model never saw."""
@@ -32,43 +29,44 @@ def plausible_trips(trips: DataFrame) -> DataFrame:
 
 def log_step(name: str, steps: int, low: float, high: float) -> Column:
     """The logarithm of a positive value held between two limits, counted in ``steps`` per factor of e."""
-    return F.rint(F.log(F.least(F.greatest(name, F.lit(low)), F.lit(high))) * steps)
+    return F.rint(F.log(F.least(F.greatest(name, F.lit(low)), F.lit(high))) * steps).cast("int")
 
 
 @dataclass(frozen=True)
 class Features:
-    """Numbers, and categories with their count of slots. Null is a further slot of every category."""
+    """Numbers and categories. Each value of a category that training has seen, null too, gets a coefficient.
+
+    All values that it has not seen share a further slot, which has no effect.
+    """
 
     numbers: Mapping[str, Column]
-    categories: Mapping[str, tuple[Column, int]]
+    categories: Mapping[str, Column]
 
     @classmethod
-    def of_trips(cls, numbers: Mapping[str, Column], **categories: tuple[Column, int]) -> Features:
+    def of_trips(cls, numbers: Mapping[str, Column], **categories: Column) -> Features:
         """The given features together with a trip's service, time of week and locations."""
         shared = {
-            "hour": (F.hour("pickup_datetime"), 24),
-            "origin": (F.col("pulocationid"), _LOCATION_SLOTS),
-            "destination": (F.col("dolocationid"), _LOCATION_SLOTS),
+            "hour": F.hour("pickup_datetime"),
+            "origin": F.col("pulocationid"),
+            "destination": F.col("dolocationid"),
         }
         flags = {"is_green": F.col("service_type") == GREEN.label, "is_weekend": F.weekday("pickup_datetime") >= 5}
         return cls({**flags, **numbers}, {**shared, **categories})
 
     def columns(self) -> list[Column]:
-        """One double per feature. Slot counts travel as metadata, which saves the encoder a pass."""
-        slots = [
-            F.coalesce(F.pmod(value, count), F.lit(count))
-            .cast("double")
-            .alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": count + 1}})
-            for name, (value, count) in self.categories.items()
-        ]
-        return [*[value.cast("double").alias(name) for name, value in self.numbers.items()], *slots]
+        """A double per number, and a text per category."""
+        labels = [F.nvl(value.cast("string"), F.lit("none")).alias(name) for name, value in self.categories.items()]
+        return [*[value.cast("double").alias(name) for name, value in self.numbers.items()], *labels]
 
     def names(self) -> list[str]:
         return [*self.numbers, *self.categories]
 
     def feeding(self, estimator: Estimator) -> Pipeline:
         """``estimator`` behind the stages that turn `columns` into its feature vector."""
-        encoded = [f"{name}_slots" for name in self.categories]
-        encoder = OneHotEncoder(inputCols=list(self.categories), outputCols=encoded, dropLast=False)
+        indexed, encoded = ([f"{name}_{form}" for name in self.categories] for form in ("index", "slots"))
+        indexer = StringIndexer(
+            inputCols=list(self.categories), outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"
+        )
+        encoder = OneHotEncoder(inputCols=indexed, outputCols=encoded)
         assembler = VectorAssembler(inputCols=[*self.numbers, *encoded], outputCol="features")
-        return Pipeline(stages=[encoder, assembler, estimator])
+        return Pipeline(stages=[indexer, encoder, assembler, estimator])

@@ -1,11 +1,10 @@
-"""Forecasts each zone's daily pickups from its recent level, trend and weekday pattern."""
+"""Forecasts each zone's daily pickups from its level, trend and weekday pattern over the whole history."""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
-from statistics import median
-from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,78 +14,83 @@ from kerbline.workspace import stored
 # A trend or a weekday pattern is weighed against that of the whole city, which counts as this many pickups.
 _PRIOR_PICKUPS = 1000
 
-# A day that is over this many times as busy as the median day is an event, and is scaled down to the median.
+# A day that is over this many times as busy as the median of the days around it is an event, and is scaled down.
 _SPIKE = 3
+_DAYS_AROUND = 28
 
 # Fewer pickups than this are chance, not an event.
 _LEAST_SPIKE = 30
 
+# Weekday habits outlast a level of demand by this factor.
+_PATTERN_MEMORY = 8
 
-class _City(NamedTuple):
-    """What all zones have in common over the recent weeks."""
 
-    day_factors: list[float]
-    mean_week: float
-    weekday_shares: list[float]
+def _calm_totals(history: DataFrame, days: int) -> tuple[np.ndarray, np.ndarray]:
+    """The city's pickups on each day without events, and the factor that takes them out."""
+    counted = dict(history.groupBy("day").sum("pickups").collect())
+    totals = np.array([counted.get(day, 0) for day in range(days)], float)
+    usual = np.array([np.median(totals[max(day - _DAYS_AROUND, 0) : day + _DAYS_AROUND + 1]) for day in range(days)])
+    calm = np.where(totals > np.maximum(_SPIKE * usual, _LEAST_SPIKE), usual, totals)
+    return calm, calm / np.maximum(totals, 1)
 
 
-def _city(daily: DataFrame, weeks: int) -> _City:
-    """Summarise the city's total of each recent day; there are ``7 * weeks`` of them."""
-    days = range(7 * weeks)
-    counted = dict(daily.where(F.col("day").between(0, days[-1])).groupBy("day").sum("pickups").collect())
-    totals = [counted.get(day, 0) for day in days]
-    usual = median(totals)
-    factors = [usual / total if total > max(_SPIKE * usual, _LEAST_SPIKE) else 1.0 for total in totals]
-    calm = [totals[day] * factors[day] + _PRIOR_PICKUPS / len(days) for day in days]
-    mean_week = sum(calm[day] * (day // 7) for day in days) / sum(calm)
-    return _City(factors, mean_week, [sum(calm[weekday::7]) / sum(calm) for weekday in range(7)])
+def _fit_zones(history: DataFrame, days: int, half_life_weeks: float) -> DataFrame:
+    """Each zone's latest ``weekly`` pickups, their ``growth`` a week, ``pattern`` and ``last_week``."""
+    city, factors = _calm_totals(history, days)
+    numbers = np.arange(days)
+    week = -((days - 1 - numbers) // 7)
+    recent, lasting = (2 ** (week / weeks) for weeks in (half_life_weeks, _PATTERN_MEMORY * half_life_weeks))
 
+    def total(by_day: np.ndarray) -> Column:
+        literal = ", ".join(f"{value!r}D" for value in (by_day * factors).tolist())
+        return F.expr(f"sum(pickups * array({literal})[day])")
 
-def _fit_zones(history: DataFrame, weeks: int) -> DataFrame:
-    """Each zone's ``weekly`` pickups, their relative ``growth`` per week, its ``pattern`` and its ``last_week``."""
-    city, day = _city(history, weeks), F.col("day")
-    calm = F.col("pickups") * F.coalesce(F.get(F.lit(city.day_factors), day), F.lit(0.0))
+    def mean_per_pickup(value: np.ndarray, weights: np.ndarray) -> Column:
+        of_city = np.average(value, weights=weights * (city + _PRIOR_PICKUPS / weights.sum()))
+        return (total(weights * value) + float(_PRIOR_PICKUPS * of_city)) / (total(weights) + _PRIOR_PICKUPS)
 
-    def mean_per_pickup(value: Column, of_city: float) -> Column:
-        return (F.sum(calm * value) + _PRIOR_PICKUPS * of_city) / (F.sum(calm) + _PRIOR_PICKUPS)
-
-    # The least-squares slope follows from how far the average pickup lies behind the middle week.
-    growth = (mean_per_pickup(F.floor(day / 7), city.mean_week) - (weeks - 1) / 2) / ((weeks**2 - 1) / 12)
-    shares = [mean_per_pickup((day % 7 == n).cast("int"), share) for n, share in enumerate(city.weekday_shares)]
-    last_week = [F.expr(f"sum(IF(day = {7 * (weeks - 1) + weekday}, pickups, 0))") for weekday in range(7)]
+    # The weighted least-squares slope follows from how far the average pickup lies behind the middle week.
+    middle = float(np.average(week, weights=recent))
+    spread = max(float(np.average((week - middle) ** 2, weights=recent)), 1)
+    level = total(recent) * 7 / float(recent.sum())
+    growth = level * (mean_per_pickup(week, recent) - middle) / spread
+    last_week = [F.expr(f"sum(IF(day >= {days - 7} AND day % 7 = {weekday}, pickups, 0))") for weekday in range(7)]
     return history.groupBy("locationid").agg(
-        (F.sum(calm) / weeks).alias("weekly"),
+        (level - growth * middle).alias("weekly"),
         growth.alias("growth"),
-        F.array(*shares).alias("pattern"),
+        F.array(*[mean_per_pickup(numbers % 7 == weekday, lasting) for weekday in range(7)]).alias("pattern"),
         F.array(*last_week).alias("last_week"),
     )
 
 
 def demand_forecast(
-    trips: DataFrame, zones: DataFrame, first_day: date, last_day: date, horizon_days: int = 28, weeks: int = 16
+    trips: DataFrame,
+    zones: DataFrame,
+    first_day: date,
+    last_day: date,
+    horizon_days: int = 28,
+    half_life_weeks: float = 4,
 ) -> DataFrame:
     """Forecast the days after the history ``first_day`` to ``last_day``, beside what happened on them.
 
-    A zone's forecast is its mean over the last ``weeks``, extended by a linear trend and spread by
-    a weekday pattern. Quiet zones borrow trend and pattern from the city. ``naive_pickups`` repeats
-    the last week of the history, as the mark to beat.
+    A zone's forecast is a line through all its weeks, whose weight halves every ``half_life_weeks``,
+    spread by a weekday pattern. Quiet zones borrow trend and pattern from the city. ``naive_pickups``
+    repeats the last week of the history, as the mark to beat.
     """
-    # Days are numbered from the start of the recent weeks, so that day % 7 stands for a weekday.
-    day, first_ahead = F.col("day"), 7 * weeks
-    day_zero = F.lit(last_day - timedelta(days=first_ahead - 1))
+    day, days = F.col("day"), (last_day - first_day).days + 1
     counts = daily_pickups(trips, zones, first_day, last_day + timedelta(days=horizon_days))
-    daily = stored(counts.withColumn("day", F.datediff("pickup_date", day_zero)), "daily-pickups")
+    daily = stored(counts.withColumn("day", F.datediff("pickup_date", F.lit(first_day))), "daily-pickups")
 
-    trend = F.greatest(1 + F.col("growth") * (F.floor(day / 7) - (weeks - 1) / 2), F.lit(0))
+    weekly = F.greatest(F.col("weekly") + F.col("growth") * (F.floor((day - days) / 7) + 1), F.lit(0))
     return (
-        _fit_zones(daily.where(day < first_ahead), weeks)
-        .withColumn("day", F.explode(F.sequence(F.lit(first_ahead), F.lit(first_ahead + horizon_days - 1))))
-        .join(daily.where(day >= first_ahead), ["locationid", "day"], "left")
+        _fit_zones(daily.where(day < days), days, half_life_weeks)
+        .withColumn("day", F.explode(F.sequence(F.lit(days), F.lit(days + horizon_days - 1))))
+        .join(daily.where(day >= days), ["locationid", "day"], "left")
         .select(
             "locationid",
-            F.date_add(day_zero, day).alias("forecast_date"),
+            F.date_add(F.lit(first_day), day).alias("forecast_date"),
             F.coalesce("pickups", F.lit(0)).alias("actual_pickups"),
             F.get("last_week", day % 7).alias("naive_pickups"),
-            (F.col("weekly") * trend * F.get("pattern", day % 7)).alias("forecast_pickups"),
+            (weekly * F.get("pattern", day % 7)).alias("forecast_pickups"),
         )
     )

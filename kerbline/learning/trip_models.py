@@ -37,7 +37,7 @@ def _repeatable(prediction: Column) -> Column:
 
 def _duration_features() -> Features:
     band = log_step("trip_distance", 8, 0.1, 100)
-    return Features.of_trips({"log_miles": band / 8}, distance_band=(band, 64))
+    return Features.of_trips({"log_miles": band / 8}, distance_band=band)
 
 
 def fit_duration_model(trips: DataFrame) -> PipelineModel | None:
@@ -46,7 +46,7 @@ def fit_duration_model(trips: DataFrame) -> PipelineModel | None:
     cells = trips.select("minutes", *features.columns()).groupBy(*features.names())
     cells = stored(cells.agg(F.count("*").alias("count"), F.avg(F.log("minutes")).alias("label")), "duration-cells")
     ridge = _ridge(cells, strength=2.0)
-    return ridge and features.feeding(LinearRegression(solver="normal", **ridge)).fit(cells)
+    return ridge and features.feeding(LinearRegression(**ridge)).fit(cells)
 
 
 def with_predicted_minutes(trips: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -69,7 +69,7 @@ def held_out_durations(trips: DataFrame) -> DataFrame:
 def _tip_features() -> Features:
     band = log_step("fare_amount", 3, 1, 500)
     party = F.col("passenger_count").try_cast("int")
-    return Features.of_trips({"log_fare": band / 3}, fare_band=(band, 20), party=(party, 10))
+    return Features.of_trips({"log_fare": band / 3}, fare_band=band, party=party)
 
 
 def card_trips(trips: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """The last step of an iterative method, once Spark has reduced its input to a checked size.
 
 Trips aggregate to a matrix over a few hundred zones, whatever their number. Iterating on that with
-joins would cost a cluster-wide stage per step, where one task needs milliseconds. Callers check
-the size first, and keep iterating with Spark while it is too large.
+joins would cost a cluster-wide stage per step, where one task needs milliseconds. Where the zone
+lookup does not bound the input, callers check its size, and iterate with Spark while it is too large.
 """
 
 from __future__ import annotations

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kerbline.definitions import sql_definition
 from kerbline.feeds import FHV, GREEN
 from kerbline.learning import anomalies, boroughs, clusters, forecast, queries, tariff, trip_models
+from kerbline.learning.features import plausible_trips
 from kerbline.operators.services import pool_services
 from kerbline.sources.tables import LandedTables
 from tests.support import defined_rows, rows_of, run_sql, trips_frame, zones_frame
@@ -96,6 +97,17 @@ def test_held_out_outcomes_do_not_reach_the_predictions(spark, awkward_dir):
     assert np.allclose(before, after)
 
 
+def test_an_unseen_location_shares_no_other_zones_coefficient(spark):
+    def trips(timed):
+        rides = [ride(datetime(2019, 1, 1), minutes, 2.0, 9.0) | {"pulocationid": zone} for zone, minutes in timed]
+        return plausible_trips(green(spark, rides))
+
+    model = trip_models.fit_duration_model(trips([(99, 80), (1, 5)] * 100))
+    scored = trip_models.with_predicted_minutes(trips([(1, 9), (99, 9), (301, 9), (999, 9)]), model)
+    quick, slow, *unseen = (minutes for _, minutes in rows_of(scored.select("pulocationid", "predicted_minutes")))
+    assert (quick, slow, *unseen) == pytest.approx((5, 80, 20, 20), rel=0.1)
+
+
 @pytest.mark.parametrize("training", [[], [0.0], [5.0, 5.0]])
 def test_trip_models_cope_with_little_to_learn_from(spark, training):
     trips = [ride(datetime(2019, 1, 2), 10, 2.0, 10.0, tip_amount=tip) for tip in training]
@@ -156,11 +168,6 @@ def test_clusters_are_settled_and_repeatable(spark, data_dir):
     assert rows_of(queries.zone_demand_clusters(spark, data_dir)) == rows_of(clustered)
 
 
-def test_clusters_by_mllib_are_settled(spark, sample_dir):
-    tables = LandedTables(spark, sample_dir)
-    assert_clusters_are_settled(clusters.demand_clusters(tables.all_trips(), tables.zones(), task_zones=0), sample_dir)
-
-
 def test_zones_with_one_rhythm_share_a_cluster(spark):
     pickups = [(1, 8), (2, 23), (3, 8)] * 20
     trips = [{"pickup": datetime(2019, 1, 1, hour), "pulocationid": zone} for zone, hour in pickups]
@@ -225,3 +232,14 @@ def test_planted_faults_get_the_highest_scores(spark):
     trips = [usual() for _ in range(400)] + [usual(**fault, source_month=name) for name, fault in faults.items()] + [{}]
     flagged = anomalies.anomaly_scores(green(spark, trips)).where("anomaly_score > 4")
     assert rows_of(flagged.select("source_month", "main_signal")) == [(name, name) for name in sorted(faults)]
+
+
+def test_the_first_days_of_a_long_history_still_shape_the_forecast(spark):
+    def forecast_with(old_pickups):
+        pickups = [datetime(2020, 12, 3) - timedelta(days) for days in range(60)] + old_pickups
+        trips = green(spark, [{"pickup": pickup, "pulocationid": 1} for pickup in pickups])
+        rows = rows_of(forecast.demand_forecast(trips, zones_frame(spark), date(2019, 1, 1), date(2020, 12, 3)))
+        return {day: predicted for _, day, _, _, predicted in rows}
+
+    tuesday = date(2020, 12, 8)
+    assert forecast_with([datetime(2019, 1, 1)] * 20)[tuesday] > forecast_with([])[tuesday]

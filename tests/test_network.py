@@ -119,13 +119,12 @@ def test_communities_are_connected_and_as_good_as_boroughs(spark, data_dir):
         assert rows_of(queries.zone_communities(spark, data_dir)) == rows
 
 
-@pytest.mark.parametrize("task_zones", [100, 6])
-def test_communities_find_planted_areas(spark, task_zones):
+def test_communities_find_planted_areas(spark):
     areas = [range(1, 5), range(5, 9), range(9, 13), range(13, 15)]
     routes = [route for area in areas for route in combinations(area, 2)] * 5 + [(4, 5), (8, 9), (3, 3), (None, 1)]
     trips = pool_services({FHV: trips_frame(spark, FHV, [{"pulocationid": a, "dolocationid": b} for a, b in routes])})
     zones = small_frame(spark, [(zone, "North", None, None) for zone in range(1, 20)], ZONE_SCHEMA)
-    found = communities.zone_communities(trips, zones, task_zones).select("locationid", "community")
+    found = communities.zone_communities(trips, zones).select("locationid", "community")
     assert rows_of(found) == [(zone, area[0]) for area in areas for zone in area]
 
 
