@@ -67,9 +67,9 @@ def incremental_revenue_refresh(spark: SparkSession, data_dir: str, first_load_u
     key = F.struct("revenue_zone", "revenue_month", "service_type").alias("key")
 
     mart = IncrementalMart(spark, new_folder(spark, "revenue"))
-    mart.refresh({feed: trips.where(is_early) for feed, trips in landed.items()}, zones, is_new=is_early)
+    mart.refresh({feed: trips.where(is_early) for feed, trips in landed.items()}, zones)
     before = stored(mart.read().select(key, F.col("total_monthly_trips").alias("trips_before")), "first-mart")
-    mart.refresh(landed, zones, is_new=~is_early)
+    mart.refresh({feed: trips.where(~is_early) for feed, trips in landed.items()}, zones)
 
     figures = ["total_monthly_trips", "revenue_monthly_total_amount"]
     compared = mart.read().select(key, *figures).join(before, "key", "left")

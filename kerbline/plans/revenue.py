@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.feeds import Feed
+from kerbline.feeds import TAXI_FEEDS, Feed
 from kerbline.functions.numbers import MONEY, exact_mean, exact_sum
-from kerbline.functions.times import month_of, wall_clock
-from kerbline.operators.services import pool_services
+from kerbline.functions.times import month_of
+from kerbline.operators.services import stack
 from kerbline.plans.facts import narrow_taxi_facts
 from kerbline.sources.partitions import PartitionedFolder, periods_in
 
@@ -60,34 +60,43 @@ def revenue_mart_of_landed(landed: Mapping[Feed, DataFrame], zones: DataFrame) -
     return revenue_mart(narrow_taxi_facts(landed, zones, "passenger_count", "trip_distance", *_SUMS.values()))
 
 
-def _picked_up_in(pickup: str, months: Collection[date | None]) -> Column:
-    """Whether the pickup falls in ``months``, with a range that lets the scan skip row groups."""
-    chosen = F.col(pickup).isNull() if None in months else F.lit(False)
-    if dated := [month for month in months if month is not None]:
-        end = F.add_months(F.lit(max(dated)), 1).cast("timestamp_ntz")
-        chosen |= (F.col(pickup) >= wall_clock(min(dated))) & (F.col(pickup) < end) & month_of(pickup).isin(dated)
-    return chosen
-
-
 class IncrementalMart:
-    """The mart stored at ``path`` with one partition per pickup month."""
+    """The mart under ``path``, beside the trips that it was built from. Both have one partition per pickup month.
+
+    The lake is laid out by source month, and stray dates are in every file. Finding a pickup month's
+    rows there would mean reading all history.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._months = PartitionedFolder(spark, path, _STORED_SCHEMA, "pickup_month")
+        self._months = PartitionedFolder(spark, f"{path}/mart", _STORED_SCHEMA, "pickup_month")
+        self._trips = {}
+        for feed in TAXI_FEEDS:
+            schema = f"{feed.landed_schema}, pickup_month date"
+            self._trips[feed] = PartitionedFolder(spark, f"{path}/{feed.service}", schema, "pickup_month")
 
     def read(self) -> DataFrame:
         """The mart as last refreshed, with the columns of `revenue_mart`."""
         return self._months.read().drop("pickup_month")
 
-    def refresh(self, landed: Mapping[Feed, DataFrame], zones: DataFrame, is_new: Column) -> list[date | None]:
-        """Recompute the pickup months that the rows with ``is_new`` touch, and return those months.
+    def refresh(self, delivery: Mapping[Feed, DataFrame], zones: DataFrame) -> list[date | None]:
+        """Take in whole source months, recompute the pickup months that they touch, and return those.
 
-        ``landed`` holds all earlier rows and the new ones. The versions of a trip share its pickup
-        time, so a month recomputed from its own rows equals that month of a full rebuild.
+        A source month that comes again replaces its earlier rows. The versions of a trip share its
+        pickup time, so a month recomputed from its own rows equals that month of a full rebuild.
         """
-        arrived = pool_services(landed).where(is_new & F.col("vendorid").isNotNull())
-        months = periods_in(arrived, month_of("pickup_datetime"))
-        affected = {feed: trips.where(_picked_up_in(feed.pickup, months)) for feed, trips in landed.items()}
-        mart = revenue_mart_of_landed(affected, zones).withColumn("pickup_month", F.to_date("revenue_month"))
+        arrived, is_replaced = {}, {}
+        for feed, trips in delivery.items():
+            arrived[feed] = trips.where("vendorid IS NOT NULL").withColumn("pickup_month", month_of(feed.pickup))
+            is_replaced[feed] = F.col("source_month").isin(periods_in(trips, "source_month"))
+        replaced = [self._trips[feed].read().where(is_replaced[feed]) for feed in delivery]
+        months = periods_in(stack([*arrived.values(), *replaced]), "pickup_month")
+
+        current = {feed: kept.read(months) for feed, kept in self._trips.items()}
+        for feed in delivery:
+            current[feed] = current[feed].where(~is_replaced[feed]).unionByName(arrived[feed])
+        # The mart goes first, so that a run which stops between the writes finds the same months again.
+        mart = revenue_mart_of_landed(current, zones).withColumn("pickup_month", F.to_date("revenue_month"))
         self._months.replace(mart.hint("rebalance", "pickup_month"), months)
+        for feed in delivery:
+            self._trips[feed].replace(current[feed].hint("rebalance", "pickup_month"), months)
         return months

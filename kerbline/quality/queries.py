@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.feeds import FHV
-from kerbline.plans.queries import built_up_to
+from kerbline.feeds import FHV, TAXI_FEEDS
+from kerbline.plans.warehouse import Warehouse, with_inputs
 from kerbline.quality import bases, files, lateness, profiles, reconciliation, staleness, validation
 from kerbline.sources import catalog
 from kerbline.sources.tables import LandedTables
@@ -31,9 +31,21 @@ def monthly_feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.feed_completeness(tables.files(), tables.lines())
 
 
-def model_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the taxi models, and compare each month's trips and takings in sources, facts and mart."""
-    return staleness.reconcile_models(built_up_to(LandedTables(spark, data_dir), "monthly_zone_revenue"))
+def model_reconciliation(spark: SparkSession, data_dir: str, built_until: str = "2019-12") -> DataFrame:
+    """Build the taxi models from the files up to a month, and find the months that later files leave stale."""
+    tables, namespace = LandedTables(spark, data_dir), new_namespace(spark, "models")
+    landed = new_namespace(spark, "trips")
+    tables.expose(landed, TAXI_FEEDS)
+
+    def show_sources(condition: str) -> None:
+        for table in (feed.source_table for feed in TAXI_FEEDS):
+            catalog.replace_view(spark, f"{namespace}.{table}", f"SELECT * FROM {landed}.{table} WHERE {condition}")
+
+    warehouse = Warehouse(spark, source=namespace, target=namespace)
+    show_sources(f"source_month <= {catalog.literal(built_until)}")
+    warehouse.build(tables.zones(), with_inputs("monthly_zone_revenue"))
+    show_sources("true")
+    return staleness.reconcile_models(warehouse)
 
 
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbline.definitions import sql_definition
-from kerbline.feeds import GREEN, YELLOW
+from kerbline.feeds import FHV, GREEN, YELLOW
 from kerbline.plans.revenue import IncrementalMart, revenue_mart_of_landed
 from kerbline.plans.staging import stage
 from kerbline.plans.warehouse import MODELS, STAGING_MODELS, Warehouse, with_dependents, with_inputs
@@ -82,6 +82,34 @@ def test_reconciliation_finds_the_layer_that_is_behind(spark, namespace):
     assert months_out_of_step() == []
 
 
+@pytest.mark.parametrize("replace", [catalog.replace_table, catalog.replace_daily_table])
+def test_a_failed_rebuild_leaves_the_old_table(spark, namespace, replace):
+    rides = trips_frame(spark, FHV, [{"pickup": datetime(2019, 1, day)} for day in (1, 2, 3)])
+    replace(rides, f"{namespace}.rides")
+    failing = spark.range(1).selectExpr("timestamp_seconds(1 / id) AS pickup_datetime", "id")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        replace(failing, f"{namespace}.rides")
+    assert rows_of(spark.table(f"{namespace}.rides").select(*rides.columns)) == rows_of(rides)
+    assert [table.name for table in spark.catalog.listTables(namespace) if not table.isTemporary] == ["rides"]
+
+
+def test_a_delivery_with_stray_dates_does_not_read_the_months_between(spark, tmp_path):
+    def deliver(source_month, *years):
+        trip = {"vendorid": 1, "pulocationid": 1, "dolocationid": 1, "source_month": source_month}
+        trips = trips_frame(spark, GREEN, [{**trip, "pickup": datetime(year, 1, 1)} for year in years])
+        mart.refresh({GREEN: trips}, zones_frame(spark))
+        return [year for (year,) in rows_of(mart.read().select(F.year("revenue_month")))]
+
+    mart = IncrementalMart(spark, str(tmp_path))
+    deliver("2019-01", 2019)
+    # Deliberately corrupted for the test: the rows are gone, and only the statistics at the file's end remain.
+    (old,) = parquet_files(tmp_path / "green")
+    old.write_bytes(b"PAR1" + b"\xff" * 400 + old.read_bytes()[404:])
+    old.with_name(f".{old.name}.crc").unlink()
+    assert deliver("2020-01", 2002, 2020, 2044) == [2002, 2019, 2020, 2044]
+    assert deliver("2020-01", 2020) == [2019, 2020]
+
+
 def test_model_selection(warehouse):
     assert with_dependents("dim_zones") == {"dim_zones", "fact_trips", "fact_fhv_trips", "monthly_zone_revenue"}
     assert with_inputs("fact_fhv_trips") == {"fact_fhv_trips", "stg_fhv_trips", "dim_zones"}
@@ -104,11 +132,11 @@ def test_a_refresh_replaces_only_touched_months_and_drops_emptied_ones(spark, tm
         return {GREEN: trips_frame(spark, GREEN, trips), YELLOW: trips_frame(spark, YELLOW, [])}
 
     mart, zones = IncrementalMart(spark, str(tmp_path)), zones_frame(spark)
-    mart.refresh(landed(early), zones, is_new=F.lit(True))
-    february = parquet_files(tmp_path / "pickup_month=2019-02-01")
+    mart.refresh(landed(early), zones)
+    february = parquet_files(tmp_path / "mart" / "pickup_month=2019-02-01")
     for _ in range(2):
-        touched = mart.refresh(landed(early + late), zones, is_new=F.col("source_month") > "2019-03")
+        touched = mart.refresh(landed(late), zones)
         assert set(touched) == {date(2019, 1, 1), date(2019, 3, 1), None}
         assert rows_of(mart.read()) == rows_of(revenue_mart_of_landed(landed(early + late), zones))
     assert rows_of(mart.read().select(F.month("revenue_month"), "total_monthly_trips")) == [(2, 1), (3, 2)]
-    assert parquet_files(tmp_path / "pickup_month=2019-02-01") == february
+    assert parquet_files(tmp_path / "mart" / "pickup_month=2019-02-01") == february
