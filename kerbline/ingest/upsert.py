@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kerbline.feeds import Feed
 from kerbline.functions.times import month_of
-from kerbline.operators.ranking import first_per_group
 from kerbline.sources.partitions import PartitionedFolder
 
 
@@ -35,8 +34,12 @@ class KeyedTrips:
         self._months.merge(changes, self._resolve)
 
     def _resolve(self, versions: DataFrame) -> DataFrame:
-        # Both sides shrink to one row per key before they shuffle, and then meet without another shuffle.
-        others = [F.asc_nulls_last(name) for name in self._feed.names if name not in self._key]
-        latest = first_per_group(versions.drop("first_source_month"), self._key, [F.desc("source_month"), *others])
-        first = first_per_group(versions.select(*self._key, "first_source_month"), self._key, ["first_source_month"])
-        return latest.join(first, self._key).select(*versions.columns).hint("rebalance", "pickup_month")
+        """One aggregation finds both the winning version and the first month, and merges copies before the shuffle."""
+        # With its hexadecimal digits mirrored, a later month sorts first.
+        latest_first = "translate(hex(source_month), '0123456789ABCDEF', 'FEDCBA9876543210') || 'G'"
+        nulls_last = ", ".join(f"isnull({name}), {name}" for name in self._feed.names if name not in self._key)
+        resolved = versions.groupBy(*self._key, "pickup_month").agg(
+            F.expr(f"min(struct({latest_first}, {nulls_last}, source_month))").alias("winner"),
+            F.min("first_source_month").alias("first_source_month"),
+        )
+        return resolved.select("*", "winner.*").select(*versions.columns).hint("rebalance", "pickup_month")

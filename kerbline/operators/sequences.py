@@ -17,16 +17,15 @@ def with_running(
     keys: Sequence[str],
     order: str,
     stretch: Column,
-    merge_ties: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum, maximum or minimum of ``value`` over a group's rows up to this one in ``order``.
 
     ``order`` must not be null, and ``stretch`` is a coarser form of it. Every stretch is scanned by
     itself, after an opening row that stands for all earlier stretches. Rows of a group must differ
-    in ``order``, or ``merge_ties`` must aggregate those that do not.
+    in ``order``.
     """
     totals = rows.groupBy(*keys, stretch.alias("_stretch")).agg(aggregate(value).alias(value))
-    cut = (merge_ties(rows) if merge_ties else rows).withColumn("_stretch", stretch)
+    cut = rows.withColumn("_stretch", stretch)
     earlier = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
     openings = totals.withColumn(value, aggregate(value).over(earlier))
     so_far = (

@@ -35,15 +35,13 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     The trips under way are a running sum of pickups less dropoffs, taken hour by hour in parallel.
     Trips of over 24 hours are clock errors and left out.
     """
-
-    def per_moment(ends: DataFrame) -> DataFrame:
-        moments = ends.groupBy("moment", "service_type")
-        return moments.agg(F.count_if("is_pickup").alias("started"), F.sum("change").alias("change"))
-
     ends = trip_ends(trips.where(lasts_up_to_a_day()), "service_type")
-    changes = ends.withColumn("change", F.expr("IF(is_pickup, 1, -1)"))
+    # The hourly totals and the running sum need the same two counts, so they share one scan and its shuffle.
+    counts = F.count_if("is_pickup").alias("started"), F.count("*").alias("ends")
+    moments = ends.groupBy("moment", "service_type").agg(*counts)
+    changes = moments.withColumn("change", F.expr("2 * started - ends")).drop("ends")
     hour = F.floor(whole_seconds("moment") / HOUR_SECONDS)
-    load = with_running(changes, "under_way", F.sum, "change", ["service_type"], "moment", hour, per_moment)
+    load = with_running(changes, "under_way", F.sum, "change", ["service_type"], "moment", hour)
     return (
         load.where(F.col("started") > 0)
         .groupBy("service_type", F.to_date("moment").alias("pickup_date"))

@@ -30,3 +30,10 @@ def test_facts_are_thinned_before_the_shuffle_and_read_only_deciding_columns(spa
     assert plan.count("row_number(), 1, Partial") == 2
     assert "SortMergeJoin" not in plan
     assert not re.search("passenger_count|fare_amount|md5", plan)
+
+
+def test_peaks_scan_each_table_once(spark, awkward_dir):
+    peaks = reports.peak_concurrent_trips(spark, awkward_dir)
+    peaks.collect()
+    final = physical_plan(peaks).partition("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == 3 and "ReusedExchange" in final
