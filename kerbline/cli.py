@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +15,12 @@ from pyspark.sql import functions as F
 
 from kerbline.directory import folder_queries
 from kerbline.feeds import MODELLED_FEEDS, TAXI_FEEDS, feed_of
-from kerbline.ingest import database_load, drift, for_hire, full_build, high_volume, landing
+from kerbline.ingest import compaction, database_load, drift, for_hire, full_build, high_volume, landing
 from kerbline.ingest.upsert import KeyedTrips
 from kerbline.plans.revenue import IncrementalMart
 from kerbline.plans.warehouse import MODELS, Warehouse, with_dependents
 from kerbline.quality.staleness import reconcile_models
+from kerbline.reports.database import standard_reports, summarise_table
 from kerbline.session import build_session
 from kerbline.sources.database import Database
 from kerbline.sources.lake import Lake
@@ -67,6 +70,12 @@ _OPTIONS = {
     "--test-mode": {"action": "store_true", "help": "cut each staging model to ten rows"},
     "--url": {"required": True, "help": f"JDBC URL; a password is taken from ${PASSWORD_VARIABLE}"},
     "--user": {},
+    "--zone-table": {"required": True},
+    "--same-day": {"required": True, "help": "count the trips that start and end on this day"},
+    "--passenger-day": {"required": True, "help": "count this day's trips by passengers"},
+    "--passengers": {"required": True, "type": float, "nargs": "+"},
+    "--zone": {"required": True, "help": "find the largest tips of the trips from this zone"},
+    "--rows-per-file": {"type": int, "default": 1_000_000},
     "--export-to": {"help": "replace this folder with the rides as Parquet"},
     "--export-files": {"type": int, "default": 12},
     "--no-analysis": {"action": "store_true"},
@@ -81,10 +90,12 @@ _OPTIONS = {
     "--checkpoint": {"required": True, "help": "a later run with the same folder resumes from here"},
     "--catch-up": {"action": "store_true", "help": "stop when all that has arrived is handled"},
     "--interval": {"default": "0 seconds", "help": "time between batches"},
+    "--lateness": {"type": float, "help": "seconds that a record may lag, for the tables that drop late ones"},
     "--query-name": {},
     "--state-partitions": {"type": int, "help": "fixed by the first run"},
 }
 _STREAM = ("--checkpoint", "--catch-up", "--interval", "--query-name", "--state-partitions")
+_QUESTIONS = ("--same-day", "--passenger-day", "--passengers", "--zone")
 
 _COMMANDS: dict[Callable, Sequence[str]] = {}
 
@@ -106,6 +117,11 @@ def _topics(spark: SparkSession, place: str) -> Topics:
     return FolderTopics(spark, place)
 
 
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    return Database(spark, args.url, {key: value for key, value in login.items() if value})
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> StreamRun:
     return StreamRun(spark, args.checkpoint, args.catch_up, args.interval, args.query_name, args.state_partitions)
 
@@ -120,18 +136,43 @@ def query(spark, args):
 @_command("files", "--url", "--user", "--table", "--strict")
 def load_database(spark, args):
     """Replace a database table with the good lines of CSV files."""
-    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = Database(spark, args.url, {key: value for key, value in login.items() if value})
-    outcome = database_load.load_files(database, args.table, args.files, args.strict)
+    outcome = database_load.load_files(_database(spark, args), args.table, args.files, args.strict)
     return outcome.bad_lines.groupBy("file_name", "reason").count()
 
 
+@_command("--url", "--user", "--table", "--taxi")
+def database_summary(spark, args):
+    """Summarise a database table of taxi trips by pickup day."""
+    return summarise_table(_database(spark, args), args.table, feed_of(args.taxi)).orderBy("pickup_date")
+
+
+@_command("--url", "--user", "--table", "--zone-table", "--taxi", *_QUESTIONS)
+def database_reports(spark, args):
+    """Answer the four standard taxi questions from trip and zone tables in a database."""
+    questions = args.same_day, args.passenger_day, args.passengers, args.zone
+    answers = standard_reports(_database(spark, args), args.table, args.zone_table, *questions, feed_of(args.taxi))
+    return answers.orderBy("place", "report")
+
+
 @_command("--source", "--lake", "--service", "--year", "--months", "--strict")
 def land(spark, args):
     """Land monthly CSV files in the lake, replacing those months."""
     return landing.land_months(Lake(spark, args.lake), args.source, args.service, args.year, args.months, args.strict)
 
 
+@_command("--source", "--lake", "--services", "--year", "--months")
+def land_by_header(spark, args):
+    """Land monthly CSV files whose columns change from month to month, matching fields by name."""
+    months = source_months([args.year], args.months)
+    return landing.land_by_header(Lake(spark, args.lake), args.source, args.services, months)
+
+
+@_command("--path", "--rows-per-file")
+def compact(spark, args):
+    """Merge the small files of a partitioned Parquet table, and count the partitions rewritten."""
+    return compaction.compact(spark, args.path, args.rows_per_file)
+
+
 @_command("--lake", "--service", "--year", "--months", "--table")
 def append(spark, args):
     """Append lake months to a warehouse table."""
@@ -203,9 +244,9 @@ def reconcile(spark, args):
 @_command("--lake", "--zones", "--year", "--months", "--path")
 def refresh(spark, args):
     """Update a stored mart for newly landed months, recomputing only the pickup months they touch."""
-    landed = {feed: Lake(spark, args.lake).trips(feed).read() for feed in TAXI_FEEDS}
-    is_new = F.col("source_month").isin(source_months([args.year], args.months))
-    touched = IncrementalMart(spark, args.path).refresh(landed, read_zone_file(spark, args.zones), is_new)
+    months = source_months([args.year], args.months)
+    delivery = {feed: Lake(spark, args.lake).trips(feed).read(months) for feed in TAXI_FEEDS}
+    touched = IncrementalMart(spark, args.path).refresh(delivery, read_zone_file(spark, args.zones))
     return sorted(map(str, touched))
 
 
@@ -238,23 +279,27 @@ def follow(spark, args):
     return spark.read.schema(records.schema).parquet(args.path).orderBy(F.desc("msg_time"))
 
 
-@_command("kind", "--topics-at", "--path", *_STREAM)
+@_command("kind", "--topics-at", "--path", "--lateness", *_STREAM)
 def keep(spark, args):
     """Keep a table current from the ride topics."""
-    await_all(_KEPT_TABLES[args.kind](spark, args.path).follow(_topics(spark, args.topics_at), _run(spark, args)))
+    start = _KEPT_TABLES[args.kind](spark, args.path).follow
+    allowance = {} if args.lateness is None else {"lateness": timedelta(seconds=args.lateness)}
+    if allowance and "lateness" not in inspect.signature(start).parameters:
+        raise ValueError(f"{args.kind} drops no late records, so it takes no --lateness")
+    await_all(start(_topics(spark, args.topics_at), _run(spark, args), **allowance))
 
 
 @_command("--topics-at", "--zones", "--path", *_STREAM)
 def keep_facts(spark, args):
     """Keep a for-hire fact table current from the rides topic."""
     zones = read_zone_file(spark, args.zones)
-    await_all(*LiveFacts(spark, args.path).follow(_topics(spark, args.topics_at), zones, _run(spark, args)))
+    await_all(LiveFacts(spark, args.path).follow(_topics(spark, args.topics_at), zones, _run(spark, args)))
 
 
 @_command("--source", "--path", *_STREAM)
 def keep_totals(spark, args):
     """Keep daily taxi totals current from a folder of arriving files."""
-    await_all(*DailyTotals(spark, args.path).follow(args.source, _run(spark, args)))
+    await_all(DailyTotals(spark, args.path).follow(args.source, _run(spark, args)))
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -9,8 +9,10 @@ import pytest
 from kerbline.cli import PASSWORD_VARIABLE, main
 from kerbline.feeds import ALL_FEEDS, FHV
 from kerbline.ingest.high_volume import ZONE_FILE
+from kerbline.streaming.cleaning import LiveFacts
+from kerbline.streaming.files import DailyTotals
 from kerbline.streaming.metrics import LatestCounts
-from tests.support import line_of, rows_of, trips_frame, write_month, write_zones
+from tests.support import line_of, rows_of, trips_frame, write_month, write_zones, zones_frame
 
 
 @pytest.fixture
@@ -43,6 +45,8 @@ def test_lake_commands(spark, run, namespace, tmp_path):
     run("upsert --lake ~/lake --taxi green --year 2019 --path ~/keyed")
     assert spark.read.parquet(str(tmp_path / "keyed")).count() == 1
     assert run(f"refresh --lake ~/lake --zones ~/in/{ZONE_FILE} --year 2019 --path ~/mart") == "['2019-01-01']\n"
+    assert "|yellow|2019-01|2|1|" in run("land-by-header --source ~/in --lake ~/lake --services yellow --year 2019")
+    assert run("compact --path ~/lake/yellow --rows-per-file 1") == "1\n"
 
 
 def test_warehouse_commands(run, namespace):
@@ -62,11 +66,15 @@ def test_for_hire_commands(run, namespace):
     assert run("high-volume-rides --source ~/in --no-analysis --export-to ~/export") == "3\n"
 
 
-def test_database_command(run, namespace, monkeypatch):
+def test_database_command(spark, run, namespace, monkeypatch):
     # A password made up for the test; the embedded database accepts any.
     monkeypatch.setenv(PASSWORD_VARIABLE, "made-up")
     target = f"--url jdbc:derby:memory:{namespace};create=true --user loader --table trips"
     assert "|field_count|1|" in run(f"load-database ~/in/green_tripdata_2019-01.csv.gz {target}")
+    assert "|2019-01-15|2|2|" in run(f"database-summary {target} --taxi green")
+    zones_frame(spark).write.jdbc(f"jdbc:derby:memory:{namespace}", "zones", properties={"user": "loader"})
+    questions = "--same-day 2019-01-15 --passenger-day 2019-01-15 --passengers 2 --zone Astoria"
+    assert "|same_day_trips|1|2|" in run(f"database-reports {target} --zone-table zones --taxi green {questions}")
 
 
 def test_stream_commands(spark, run, tmp_path):
@@ -83,4 +91,7 @@ def test_stream_commands(spark, run, tmp_path):
     assert rows_of(counts.select("pulocationid", "ride_count")) == [(1, 3)]
     run(f"keep-facts {topics}/facts --zones ~/in/{ZONE_FILE} --path ~/live")
     run("keep-totals --source ~/in --path ~/live --catch-up --checkpoint ~/checkpoints/totals")
-    assert [spark.read.parquet(str(tmp_path / "live" / table)).count() for table in ("facts", "totals")] == [3, 2]
+    assert [table(spark, str(tmp_path / "live")).read().count() for table in (LiveFacts, DailyTotals)] == [3, 2]
+    run(f"keep distinct-rides {topics}/distinct --path ~/distinct --lateness 86400")
+    with pytest.raises(ValueError, match="no --lateness"):
+        run(f"keep follow-on-rides {topics}/pairs --path ~/pairs --lateness 1")
