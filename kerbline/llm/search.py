@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +16,13 @@ from kerbline.operators.ranking import first_per_group, top_per_group
 def quantised(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and ``entries``: ``term`` and ``weight`` of each place where ``floor(scale * x)`` is not 0.
 
-    An ``embedding`` that is null, or holds a null or non-finite component, takes no part. Nor does
-    one so long that its square, and so perhaps a score, would not fit 64 bits.
+    An ``embedding`` that is null, or holds a null or non-finite component, takes no part.
+    Weights beyond 64 bits are held at that limit.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # The sum is null if a component is, and NaN counts as larger than any number.
-    fits = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2)) < 2.0**63
-    entries = F.transform(scaled, lambda x, place: F.struct(place.alias("term"), F.floor(x).alias("weight")))
+    # NaN counts as larger than any number.
+    fits = F.forall("embedding", lambda x: F.abs(x) < inf)
+    weights = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    entries = F.transform(weights, lambda weight, place: F.struct(place.alias("term"), weight.alias("weight")))
     return embeddings.where(fits).select("vec_id", F.filter(entries, lambda entry: entry.weight != 0).alias("entries"))
 
 
@@ -48,15 +48,19 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Tabl
     known, starts = np.unique(terms[by_term], return_index=True)
     lists = (np.split(values[by_term], starts[1:]) for values in (np.repeat(np.arange(len(ids)), sizes), weights))
     postings = dict(zip(known.tolist(), zip(*lists)))
+    heaviest = np.abs(weights, dtype=float).max(initial=0)
 
     query_ids, sizes, terms, weights = _unpacked(queries)
     bounds, found = bounds_of(sizes), [np.empty((3, 0), np.int64)]
     for query_id, start, end in zip(query_ids, bounds, bounds[1:]):
-        scores = np.zeros(len(ids), np.int64)
+        # Sums that might not fit 64 bits are taken in Python's integers.
+        fits = heaviest * np.abs(weights[start:end], dtype=float).sum() < 2**62
+        scores = np.zeros(len(ids), np.int64 if fits else object)
         for term, weight in zip(terms[start:end].tolist(), weights[start:end].tolist()):
             if term in postings:
                 holders, their_weights = postings[term]
-                np.add.at(scores, holders, weight * their_weights)
+                np.add.at(scores, holders, weight * their_weights.astype(scores.dtype, copy=False))
+        scores = scores if fits else scores.clip(-(2**63), 2**63 - 1).astype(np.int64)
         others = np.flatnonzero(ids != query_id)
         best = others[_highest(scores[others], count)]
         found.append(np.stack([np.full(len(best), query_id), ids[best], scores[best]]))
@@ -81,9 +85,9 @@ def top_matches(queries: DataFrame, candidates: DataFrame, count: int = 10, bloc
     anywhere whole. Only the best of each block are shuffled to be merged.
 
     A query never matches its own id, and gets all candidates if there are too few. Ties go to the
-    smaller ``vec_id``. A term that a vector lacks counts as 0. Rows with a null id or null entries
-    take no part. Repeated candidates are ranked one after the other, and of several queries with
-    one id the least is asked. Other columns are ignored.
+    smaller ``vec_id``. A term that a vector lacks counts as 0, and a score beyond 64 bits is held at
+    that limit. Rows with a null id or null entries take no part. Repeated candidates are ranked one
+    after the other, and of several queries with one id the least is asked. Other columns are ignored.
     """
     queries, candidates = (side.select("vec_id", "entries").dropna() for side in (queries, candidates))
     query_blocks, row_blocks = (max(1, ceil(side.count() / block_size)) for side in (queries, candidates))

@@ -33,7 +33,7 @@ def test_sparse_vectors_with_many_ties_match_brute_force(spark, block_size):
 
 
 def test_odd_rows(spark):
-    unusable = [(3, None), (4, [None]), (5, [math.nan]), (6, [-math.inf]), (7, [1e300]), (None, [1.0])]
+    unusable = [(3, None), (4, [None]), (5, [math.nan]), (6, [-math.inf]), (None, [1.0])]
     vectors = vectors_frame(spark, [(0, [2e6]), (0, [2e6]), (1, [-2e6]), (1, [-2e6]), (2, []), *unusable])
     huge = -((1024 * 2_000_000) ** 2)
     assert rows_of(top_matches(vectors.where("vec_id IN (0, 3, 5)"), vectors)) == [
@@ -42,3 +42,10 @@ def test_odd_rows(spark):
         (0, 3, 1, huge),
     ]
     assert rows_of(top_matches(vectors, vectors.where("false"))) == []
+
+
+def test_huge_components_score_exactly_up_to_the_limit(spark):
+    huge = 2.0**40
+    vectors = vectors_frame(spark, [(0, [huge, huge, 1]), (1, [huge, -huge, 3]), (2, [1e300]), (3, [-1e30])])
+    expected = [(0, 1, 2, 2**63 - 1), (0, 2, 1, 3 * 2**20), (0, 3, 3, -(2**63))]
+    assert rows_of(top_matches(vectors.where("vec_id = 0"), vectors)) == expected
