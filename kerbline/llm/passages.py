@@ -35,6 +35,8 @@ from kerbline.workspace import stored
 _TILE = 256
 # Insertions and deletions may move a shingle by this many words.
 _DRIFT = 4
+# A gap of this many passages' length does not end a run of candidates.
+_BRIDGED = 2
 
 _CANDIDATE = """
     doc_id long, version long, start long, shingles binary, all_shared binary, source_id long, tile long, offset long
@@ -53,7 +55,7 @@ class PassageRule:
 
     Its first and last shingle must recur at about the same place in the other, and so many in all
     that two such passages have a Jaccard ``similarity``. It is compared if ``shared_hashes`` of its
-    ``hashes`` min-hashes point there; at the defaults, over 99 in 100 passages at the limit do.
+    ``hashes`` min-hashes point there, as nearly always holds at the defaults.
     """
 
     words: int = 50
@@ -127,6 +129,9 @@ def _candidates(rule: PassageRule, docs: list[Document], find: Find) -> list[tup
     heads = run_starts(*votes[:3])
     groups = np.repeat(heads, np.diff(heads, append=votes.shape[1]))
     heads, starts, ends = overlaps(groups, *votes[3:], rule.shared_hashes)
+    # Stock phrases within a repeat vote for other sources, so short gaps between its runs are verified too.
+    heads, starts, ends = overlaps(heads, starts, ends + _BRIDGED * rule.length, 1)
+    ends -= _BRIDGED * rule.length
 
     def run(start: int, end: int) -> tuple:
         doc, own = docs[owners[start]], shingles[start : end + rule.length - 1]
