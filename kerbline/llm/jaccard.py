@@ -22,7 +22,6 @@ from kerbline.llm.prefixes import CLASS_LIMITS, signatures
 from kerbline.llm.scratch import Keep, scratch
 from kerbline.llm.shingles import shingle_hashes
 from kerbline.operators.components import connected_components
-from kerbline.operators.joins import broadcast_if_small
 from kerbline.workspace import stored
 
 _PROFILE = """
@@ -69,7 +68,7 @@ def _profiles(
 
 def _labelled(rows: DataFrame, labels: DataFrame, node: str, name: str) -> DataFrame:
     """``rows`` with ``name``: the label of their ``node``, or else that node. ``labels`` is node, then label."""
-    joined = rows.join(broadcast_if_small(labels.toDF(node, "label")), node, "left")
+    joined = rows.join(labels.toDF(node, "label"), node, "left")
     return joined.withColumn(name, F.coalesce("label", node)).drop("label")
 
 
@@ -83,7 +82,7 @@ def _star_pairs(signed: DataFrame, keep: Keep) -> DataFrame:
     postings = _postings(signed.withColumn("oddness", -F.array_max("reaches") / F.col("size")), "oddness")
     hub = F.min(F.struct("oddness", "doc_id", "size", "reach")).alias("hub")
     hubs = keep(postings.groupBy("signature").agg(hub, F.count("*").alias("holders")).where("holders > 1"))
-    met = postings.join(broadcast_if_small(hubs), "signature")
+    met = postings.join(hubs, "signature")
     possible = met.where("doc_id != hub.doc_id AND size <= hub.reach AND hub.size <= reach")
     return possible.selectExpr("hub.doc_id AS a", "doc_id AS b")
 
@@ -105,7 +104,7 @@ def _remaining_pairs(signed: DataFrame, keep: Keep) -> DataFrame:
         F.min("least_size").alias("least_size"),
         F.max("most_reach").alias("most_reach"),
     )
-    contested = postings.join(broadcast_if_small(keep(divided.where("components > 1"))), "signature")
+    contested = postings.join(keep(divided.where("components > 1")), "signature")
     contested = keep(contested.where("size <= most_reach AND least_size <= reach"))
     outsiders = contested.where("component != main").withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
     holders = contested.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.col("slices")))
@@ -115,11 +114,9 @@ def _remaining_pairs(signed: DataFrame, keep: Keep) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
-    """The ``pairs`` whose sets are similar enough. Only the sets that they name are shuffled, if those are few."""
-    loaded = pairs = keep(pairs.distinct())
-    for end in ("a", "b"):
-        named = sets.toDF(end, f"{end}_set").join(broadcast_if_small(pairs.select(end)), end, "left_semi")
-        loaded = loaded.join(named.hint("merge"), end)
+    """The ``pairs`` whose sets are similar enough."""
+    # Hubs stand in ``a``. They are joined last, when a row's size tells adaptive execution how much work it is.
+    loaded = keep(pairs.distinct()).join(sets.toDF("b", "b_set"), "b").join(sets.toDF("a", "a_set"), "a")
     share, whole = threshold.as_integer_ratio()
     common = F.size(F.array_intersect("a_set", "b_set")).cast("long")
     both = F.size("a_set").cast("long") + F.size("b_set")
@@ -127,10 +124,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction, keep: Keep
 
 
 def _least_connected(links: DataFrame, keep: Keep) -> DataFrame:
-    """Each linked node and the least one that it is connected to."""
-    nodes = keep(connected_components(links))
+    """Each linked node and the least one that it is connected to. No task gathers the links, however few."""
+    nodes = keep(connected_components(links, task_edges=0))
     least = keep(nodes.groupBy("component").agg(F.min("node").alias("least")))
-    return keep(nodes.join(broadcast_if_small(least), "component").select("node", "least"))
+    return keep(nodes.join(least, "component").select("node", "least"))
 
 
 def near_duplicate_groups(
@@ -162,9 +159,9 @@ def near_duplicate_groups(
         # Of documents with equal sets, only the first takes part in the join.
         with_sets = profiles.where("signatures IS NOT NULL")
         firsts = keep(with_sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-        signed = with_sets.join(broadcast_if_small(firsts), ["digest", "doc_id"], "left_semi")
+        signed = keep(with_sets.drop("shingles").join(firsts, ["digest", "doc_id"], "left_semi"))
         sets = profiles.select("doc_id", "shingles").dropna()
-        copies = profiles.join(broadcast_if_small(firsts.toDF("digest", "first")), "digest").select("first", "doc_id")
+        copies = profiles.join(firsts.toDF("digest", "first"), "digest").select("first", "doc_id")
 
         stars = _least_connected(_verified(_star_pairs(signed, keep), sets, threshold, keep).union(copies), keep)
         remaining = _remaining_pairs(_labelled(signed, stars, "doc_id", "component"), keep)
@@ -179,4 +176,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     """``docs`` with only the least id of each of their `near_duplicate_groups`, and the rows with a null id."""
     groups, name = near_duplicate_groups(docs, shingle_words, similarity), unused_name(docs, "copy")
     copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias(name))
-    return docs.join(broadcast_if_small(copies), F.col("doc_id") == F.col(name), "left_anti")
+    return docs.join(copies, F.col("doc_id") == F.col(name), "left_anti")
