@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from kerbline.functions.evaluation import computed_once
 from kerbline.llm.columns import unused_name
-from kerbline.llm.lookup import BLOCK_BYTES, Document, Fields, Find, Lookup, look_up
+from kerbline.llm.lookup import BLOCK_BYTES, Document, Fields, Find, Lookup, look_up, run_starts
 from kerbline.llm.prefixes import CLASS_LIMITS, signatures
 from kerbline.llm.scratch import Keep, scratch
 from kerbline.llm.shingles import shingle_hashes
@@ -31,8 +33,19 @@ _PROFILE = """
 _SLICE_HOLDERS = 1000
 
 
+class _Index(NamedTuple):
+    """What the join knows of the documents. Of those with equal sets, only the first is ``signed``."""
+
+    threshold: Fraction
+    sizes: DataFrame
+    sets: DataFrame
+    signed: DataFrame
+    copies: DataFrame
+
+
 def _shingle_set(doc: Document, width: int) -> np.ndarray:
-    return np.unique(shingle_hashes(doc.text, width), return_counts=True)[0]
+    ordered = np.sort(shingle_hashes(doc.text, width))
+    return ordered[run_starts(ordered)]
 
 
 def _count_shingles(width: int, docs: list[Document]) -> tuple[np.ndarray, Fields]:
@@ -66,6 +79,25 @@ def _profiles(
     return rows
 
 
+def _index(
+    docs: DataFrame, width: int, similarity: float, class_limits: tuple[int, ...], block_bytes: int, keep: Keep
+) -> _Index:
+    threshold = Fraction(similarity).limit_denominator(10**6)
+    if not 0.5 <= threshold <= 1:
+        raise ValueError("similarity must be from 0.5 to 1")
+    counting = Lookup({"holders": np.uint32}, partial(_count_shingles, width), {"holders": np.int64}, _add_counts)
+    profiles = keep(look_up(docs, counting, partial(_profiles, width, threshold, class_limits), _PROFILE, block_bytes))
+    with_sets = profiles.where("signatures IS NOT NULL")
+    firsts = keep(with_sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+    return _Index(
+        threshold,
+        sizes=profiles.select("doc_id", F.col("size").alias("n_shingles")),
+        sets=profiles.select("doc_id", "shingles").dropna(),
+        signed=keep(with_sets.drop("shingles").join(firsts, ["digest", "doc_id"], "left_semi")),
+        copies=profiles.join(firsts.toDF("digest", "a"), "digest").selectExpr("a", "doc_id AS b", "1D AS similarity"),
+    )
+
+
 def _labelled(rows: DataFrame, labels: DataFrame, node: str, name: str) -> DataFrame:
     """``rows`` with ``name``: the label of their ``node``, or else that node. ``labels`` is node, then label."""
     joined = rows.join(labels.toDF(node, "label"), node, "left")
@@ -113,14 +145,14 @@ def _remaining_pairs(signed: DataFrame, keep: Keep) -> DataFrame:
     return once.where("x.size <= y.reach AND y.size <= x.reach").selectExpr("y.doc_id AS a", "x.doc_id AS b")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
-    """The ``pairs`` whose sets are similar enough."""
+def _verified(pairs: DataFrame, index: _Index, keep: Keep) -> DataFrame:
+    """The ``pairs`` whose sets are similar enough, with their ``similarity``."""
     # Hubs stand in ``a``. They are joined last, when a row's size tells adaptive execution how much work it is.
-    loaded = keep(pairs.distinct()).join(sets.toDF("b", "b_set"), "b").join(sets.toDF("a", "a_set"), "a")
-    share, whole = threshold.as_integer_ratio()
-    common = F.size(F.array_intersect("a_set", "b_set")).cast("long")
-    both = F.size("a_set").cast("long") + F.size("b_set")
-    return loaded.where(common * (share + whole) >= both * share).select("a", "b")
+    loaded = keep(pairs.distinct()).join(index.sets.toDF("b", "b_set"), "b").join(index.sets.toDF("a", "a_set"), "a")
+    common = computed_once(F.size(F.array_intersect("a_set", "b_set")).cast("long"))
+    counted = loaded.withColumn("common", common).withColumn("either", F.expr("size(a_set) - common + size(b_set)"))
+    share, whole = index.threshold.as_integer_ratio()
+    return counted.where(f"common * {whole} >= either * {share}").selectExpr("a", "b", "common / either AS similarity")
 
 
 def _least_connected(links: DataFrame, keep: Keep) -> DataFrame:
@@ -147,29 +179,33 @@ def near_duplicate_groups(
     link and a null component. Rows with one id are one node, with the links of all their texts.
     Other columns are ignored.
     """
-    threshold = Fraction(similarity).limit_denominator(10**6)
-    if not 0.5 <= threshold <= 1:
-        raise ValueError("similarity must be from 0.5 to 1")
-    count = partial(_count_shingles, shingle_words)
-    counting = Lookup({"holders": np.uint32}, count, {"holders": np.int64}, _add_counts)
-    profile = partial(_profiles, shingle_words, threshold, class_limits)
-
     with scratch(docs.sparkSession, "jaccard") as keep:
-        profiles = keep(look_up(docs, counting, profile, _PROFILE, block_bytes))
-        # Of documents with equal sets, only the first takes part in the join.
-        with_sets = profiles.where("signatures IS NOT NULL")
-        firsts = keep(with_sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-        signed = keep(with_sets.drop("shingles").join(firsts, ["digest", "doc_id"], "left_semi"))
-        sets = profiles.select("doc_id", "shingles").dropna()
-        copies = profiles.join(firsts.toDF("digest", "first"), "digest").select("first", "doc_id")
-
-        stars = _least_connected(_verified(_star_pairs(signed, keep), sets, threshold, keep).union(copies), keep)
-        remaining = _remaining_pairs(_labelled(signed, stars, "doc_id", "component"), keep)
-        bridges = _verified(remaining, sets, threshold, keep)
+        index = _index(docs, shingle_words, similarity, class_limits, block_bytes, keep)
+        stars = _least_connected(_verified(_star_pairs(index.signed, keep), index, keep).union(index.copies), keep)
+        remaining = _remaining_pairs(_labelled(index.signed, stars, "doc_id", "component"), keep)
+        bridges = _verified(remaining, index, keep)
         merges = _least_connected(_labelled(_labelled(bridges, stars, "a", "a"), stars, "b", "b"), keep)
+        rows = _labelled(_labelled(index.sizes, stars, "doc_id", "star"), merges, "star", "component_id")
+        return stored(rows.drop("star"), "near-duplicates")
+
 
-        rows = _labelled(profiles.select("doc_id", F.col("size").alias("n_shingles")), stars, "doc_id", "star")
-        return stored(_labelled(rows, merges, "star", "component_id").drop("star"), "near-duplicates")
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    similarity: float = 0.8,
+    class_limits: tuple[int, ...] = CLASS_LIMITS,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The links behind `near_duplicate_groups`: ids ``a`` and ``b``, the smaller first, and their ``similarity``.
+
+    Documents with equal sets are linked only to the first of them, which has every link to other
+    sets. Unlike the groups, this result grows with the square of a group of near copies.
+    """
+    with scratch(docs.sparkSession, "jaccard") as keep:
+        index = _index(docs, shingle_words, similarity, class_limits, block_bytes, keep)
+        candidates = _remaining_pairs(index.signed.withColumn("component", F.col("doc_id")), keep)
+        ordered = candidates.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        return stored(_verified(ordered, index, keep).union(index.copies).where("a != b"), "similar-pairs")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:

@@ -15,11 +15,17 @@ from tests.llm.texts import docs_frame, text_of, with_clashes, without_clashes,
 from tests.support import rows_of
 
 
-def brute_force(docs: list[tuple], width: int, threshold: Fraction) -> list[tuple]:
+def shingle_sets(docs: list[tuple], width: int) -> dict[int, frozenset]:
     sets = {}
     for doc_id, text in docs:
         split = text.encode().lower().split()
-        sets[doc_id] = {tuple(split[at : at + width]) for at in range(max(len(split) - width, 0) + 1) if split}
+        starts = range(max(len(split) - width, 0) + 1)
+        sets[doc_id] = frozenset(tuple(split[at : at + width]) for at in starts if split)
+    return sets
+
+
+def brute_force(docs: list[tuple], width: int, threshold: Fraction) -> list[tuple]:
+    sets = shingle_sets(docs, width)
     group = {doc_id: {doc_id} for doc_id in sets}
     for (a, x), (b, y) in combinations(sets.items(), 2):
         if x and len(x & y) >= threshold * len(x | y):
@@ -54,6 +60,14 @@ def test_groups_are_those_of_all_pairs(spark, width, similarity, class_limits):
     assert rows_of(found) == expected
 
 
+def test_the_join_loses_no_link_between_different_sets(spark):
+    docs, firsts = mutated_families(0), {}
+    expected = [(firsts.setdefault(own, n), n, 1) for n, own in shingle_sets(docs, 3).items() if own]
+    expected += [(a, b, len(x & y) / len(x | y)) for (x, a), (y, b) in combinations(firsts.items(), 2)]
+    found = jaccard.similar_pairs(docs_frame(spark, docs), 3, 0.75, class_limits=(3, 20))
+    assert rows_of(found) == sorted((a, b, share) for a, b, share in expected if a != b and share >= 0.75)
+
+
 @pytest.mark.parametrize("class_limits", [(), (0,), (0, 0), (3, 6), (2, 4, 7)])
 def test_similar_sets_share_a_signature_that_reaches_both(class_limits):
     draw = np.random.default_rng(0)

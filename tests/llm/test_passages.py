@@ -92,8 +92,9 @@ def test_near_repeats_go_and_looser_or_shorter_ones_stay(spark):
 
 def test_odd_rows(spark):
     passage, own, long = text_of(words(1, 50)), text_of(words(2, 60)), text_of(words(3, 120_000))
+    shouted = f"Größe\n{passage.upper()}\n\nend"
     docs = [
-        *[(1, passage), (2, f"Größe\n{passage.upper()}\n\nend"), (2, f"Größe\n{passage.upper()}\n\nend"), (2, "other ")],
+        *[(1, passage), (2, shouted), (2, shouted), (2, "other ")],
         *[(None, passage), (3, None), (4, ""), (5, f"{own} {own}"), (5, own)],
         *[(6, long), (7, f"{long} tail"), (8, "la " * 40_000), (9, "la " * 50)],
     ]

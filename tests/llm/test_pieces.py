@@ -39,7 +39,8 @@ def test_sample_digests_are_those_of_the_library(spark, sample_dir, library):
 
 def test_odd_and_random_texts_are_encoded_as_by_the_library(spark, library):
     model, draw = standard_piece_model(), random.Random(0)
-    parts = [" ", "  ", "▁", "\n", "\r", "\t", "\0", "a", "aa", "-", "=", ".", "é", "e\u0301", "🙂", "\U0010ffff", "中", "1"]
+    parts = [" ", "  ", "▁", "\n", "\r", "\t", "\0", "a", "aa", "-", "=", "."]
+    parts += ["é", "e\u0301", "🙂", "\U0010ffff", "中", "1"]
     texts = [None, "", "same", "same", "<s></s><unk><0x41>", "\ufffd\ufeff\xa0", "a" * 100_000, "中文" * 20_000]
     texts += [f"{' ' * n}{middle}{' ' * n}" for n in range(70) for middle in ("", "x", "🙂")]
     texts += ["".join(draw.choices(parts, k=draw.randint(1, 40))) for _ in range(3000)]
