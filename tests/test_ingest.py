@@ -49,7 +49,7 @@ def lake(spark, tmp_path):
 
 @pytest.fixture
 def database(spark):
-    return Database(spark, f"jdbc:derby:memory:{uuid4().hex};create=true", connections=3)
+    return Database(spark, f"jdbc:derby:memory:{uuid4().hex};create=true", connections=3, batch_rows=20)
 
 
 def test_landing_reports_good_and_bad_lines_of_the_chosen_months(inbox, lake, caplog):
