@@ -28,7 +28,6 @@ from kerbline.llm.compact_windows import Windows, compact_windows, overlaps
 from kerbline.llm.lookup import BLOCK_BYTES, Document, Fields, Find, Lookup, look_up, run_starts, version_of
 from kerbline.llm.scratch import Keep, scratch
 from kerbline.llm.shingles import mixed, shingle_hashes
-from kerbline.operators.joins import broadcast_if_small
 from kerbline.workspace import stored
 
 # Sources are fetched in tiles of this many passages, so a long one is never copied whole to its repeats.
@@ -216,7 +215,8 @@ def _findings(docs: DataFrame, rule: PassageRule, block_bytes: int, keep: Keep)
     sourced = candidates.where("source_id IS NOT NULL")
 
     wanted = keep(sourced.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("tile").alias("tiles")))
-    sources = docs.join(broadcast_if_small(wanted), "doc_id").select("doc_id", F.col("text").cast("binary"), "tiles")
+    # Sources and their tiles grow with the corpus, so neither is ever broadcast.
+    sources = docs.join(wanted.hint("merge"), "doc_id").select("doc_id", F.col("text").cast("binary"), "tiles")
     tiles = _for_each_row(sources, partial(_cut_tiles, rule), "source_id long, tile long, source binary")
     paired = sourced.join(tiles.hint("merge"), ["source_id", "tile"])
     runs = paired.unionByName(candidates.where("source_id IS NULL"), allowMissingColumns=True)
@@ -229,7 +229,7 @@ def _hidden_repeats(findings: DataFrame, rule: PassageRule, keep: Keep) -> DataF
     entries = F.inline(F.arrays_zip("open_starts", "open_hashes")).alias("start_word", "content")
     undecided = findings.select("doc_id", "version", entries)
     holders = undecided.groupBy("content").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-    repeats = undecided.join(broadcast_if_small(keep(holders.where("source_id < last"))), "content")
+    repeats = undecided.join(keep(holders.where("source_id < last")), "content")
     end = (F.col("start_word") + rule.words).alias("end_word")
     return repeats.where("source_id < doc_id").select("doc_id", "version", "source_id", "start_word", end)
 
@@ -276,7 +276,7 @@ def remove_repeated_passages(
         return lambda texts, spans: columns_of(list(map(_cut, texts.to_pylist(), spans.to_pylist())), 4)
 
     own = (F.col("doc_id") == F.col(name).doc_id) & (version_of() == F.col(name).version)
-    joined = docs.join(broadcast_if_small(cuts), own, "left")
+    joined = docs.join(cuts.hint("merge"), own, "left")
     schema = f"text binary, n_words long, removed_words long, passages {_PASSAGES}"
     cut = with_computed(joined, [F.col("text").cast("binary"), F.col(name).spans], start, schema)
     return cut.withColumn("text", F.col("text").cast("string")).drop(name)
