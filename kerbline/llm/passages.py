@@ -41,8 +41,8 @@ _CANDIDATE = """
     doc_id long, version long, start long, shingles binary, all_shared binary, source_id long, tile long, offset long
 """
 _FINDING = """
-    doc_id long, version long, source_id long,
-    spans array<struct<start_word: long, end_word: long>>, open_starts array<long>, open_hashes array<long>
+    doc_id long, version long, source_id long, spans array<struct<start_word: long, end_word: long>>,
+    open_contents array<long>, open_starts array<long>, open_lengths array<long>
 """
 _PASSAGES = "array<struct<start_word: long, end_word: long, source_id: long>>"
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
@@ -157,6 +157,16 @@ def _cut_tiles(rule: PassageRule, doc_id: int, text: bytes, tiles: list[int]) ->
             yield doc_id, tile, shingles.tobytes()
 
 
+def _by_content(rule: PassageRule, shingles: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Content hash, start and words of the passages at ``places``. Equal ones that overlap become one stretch."""
+    weights = mixed(np.arange(rule.length, dtype=np.uint64)) | np.uint64(1)
+    contents = np.correlate(shingles, weights)[places].view(np.int64)
+    order = np.argsort(contents, kind="stable")
+    contents, places = contents[order], places[order]
+    firsts = run_starts(contents, np.cumsum(np.diff(places, prepend=0) > rule.words))
+    return contents[firsts], places[firsts], np.maximum.reduceat(places, firsts) - places[firsts] + rule.words
+
+
 def _verify(
     rule: PassageRule,
     doc_id: int,
@@ -178,7 +188,7 @@ def _verify(
 
     if source is not None:
         if source.startswith(shingles, (offset + _DRIFT) * own.itemsize):
-            yield doc_id, version, source_id, [(start, start + len(undecided) - 1 + rule.words)], [], []
+            yield doc_id, version, source_id, [(start, start + len(undecided) - 1 + rule.words)], [], [], []
             return
         around = np.frombuffer(source, np.uint64)[offset : offset + len(own) + 2 * _DRIFT]
         equal = np.lib.stride_tricks.sliding_window_view(around, len(own)) == own
@@ -189,10 +199,11 @@ def _verify(
         stretches = np.flatnonzero(np.diff(covered | recurs, prepend=False, append=False)).reshape(-1, 2).tolist()
         spans = [(start + a, start + b - 1 + rule.shingle_words) for a, b in stretches if covered[a:b].any()]
         undecided = undecided & (per_passage(equal[_DRIFT]) < length)
-    places = np.flatnonzero(undecided)
-    if spans or len(places):
-        contents = np.correlate(own, mixed(np.arange(length, dtype=np.uint64)) | np.uint64(1))
-        yield doc_id, version, source_id, spans, start + places, contents[places].view(np.int64)
+    if undecided.any():
+        contents, starts, lengths = _by_content(rule, own, np.flatnonzero(undecided))
+        yield doc_id, version, source_id, spans, contents, start + starts, lengths
+    elif spans:
+        yield doc_id, version, source_id, spans, [], [], []
 
 
 def _for_each_row(rows: DataFrame, make, schema: str) -> DataFrame:
@@ -226,11 +237,11 @@ def _findings(docs: DataFrame, rule: PassageRule, block_bytes: int, keep: Keep)
 
 def _hidden_repeats(findings: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
     """The undecided passages that an earlier document holds word for word."""
-    entries = F.inline(F.arrays_zip("open_starts", "open_hashes")).alias("start_word", "content")
-    undecided = findings.select("doc_id", "version", entries)
+    entries = F.inline(F.arrays_zip("open_contents", "open_starts", "open_lengths"))
+    undecided = findings.select("doc_id", "version", entries.alias("content", "start_word", "words"))
     holders = undecided.groupBy("content").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
     repeats = undecided.join(keep(holders.where("source_id < last")), "content")
-    end = (F.col("start_word") + rule.words).alias("end_word")
+    end = (F.col("start_word") + F.col("words")).alias("end_word")
     return repeats.where("source_id < doc_id").select("doc_id", "version", "source_id", "start_word", end)
 
 

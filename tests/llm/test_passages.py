@@ -90,6 +90,13 @@ def test_near_repeats_go_and_looser_or_shorter_ones_stay(spark):
     assert all(rows[100 + seed].passages[0].source_id == seed for seed in range(60))
 
 
+def test_a_repeated_refrain_goes_whole_but_not_what_interrupts_it(spark):
+    docs = [(1, "la di " * 26), (2, f"{'la di ' * 300}own {'di la ' * 12}words {'la di ' * 300}end")]
+    assert remove_repeated_passages(docs_frame(spark, docs)).where("doc_id = 2").first().text == (
+        f"own {'di la ' * 12}words end"
+    )
+
+
 def test_odd_rows(spark):
     passage, own, long = text_of(words(1, 50)), text_of(words(2, 60)), text_of(words(3, 120_000))
     shouted = f"Größe\n{passage.upper()}\n\nend"
