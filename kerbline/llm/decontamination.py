@@ -17,9 +17,6 @@ from kerbline.operators.joins import broadcast_if_small
 from kerbline.operators.ranking import first_per_group
 from kerbline.workspace import stored
 
-# Lists of words shrink a lot in a file, so little of them is broadcast.
-_BROADCAST_BYTES = 2**20
-
 
 def _row_key() -> Column:
     """Tells documents apart, whatever their ids. A collision only adds candidates that fail to verify."""
@@ -83,7 +80,7 @@ def with_contamination(
         windows = keep(_windows(benchmark, window_words))
         starts = _candidates(docs, windows, shingle_words, keep).groupBy("row_key", "window")
         starts = starts.agg(F.collect_set("start").alias("starts"))
-        spelled = starts.join(broadcast_if_small(windows, _BROADCAST_BYTES), "window")
+        spelled = starts.join(windows, "window")
         by_doc = spelled.groupBy("row_key").agg(F.collect_list(F.struct("starts", "words", "items")))
         by_doc = stored(by_doc.toDF(key, found), "contamination")
 
@@ -96,7 +93,8 @@ def with_contamination(
     def gathered(field: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.col(found)[field])))
 
-    joined = docs.join(broadcast_if_small(by_doc, _BROADCAST_BYTES), _row_key() == F.col(key), "left")
+    # Candidates grow with the corpus and are far larger than their files, so they are never broadcast.
+    joined = docs.join(by_doc.hint("merge"), _row_key() == F.col(key), "left")
     checked = F.transform(F.coalesce(found, F.array()), verified)
     occurring = joined.withColumn(words, plain_words("text")).withColumn(
         found, F.filter(checked, lambda window: F.size(window.hit) > 0)
