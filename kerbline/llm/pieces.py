@@ -8,9 +8,10 @@ automaton lists the tokens ending at each place, and the ids are read from the t
 
 from __future__ import annotations
 
+import string
 from array import array
 from functools import cache, lru_cache
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 from math import inf
 
 import ahocorasick
@@ -45,7 +46,7 @@ class Encoder:
         self._automaton.make_automaton()
         self._steps = cache(self._merge_steps)
         self._compatible = lru_cache(_REMEMBERED)(self._test_pair)
-        self._word_ids = lru_cache(_REMEMBERED)(self._encode_word)
+        self._known: dict[str, bytes] = {}
 
     def _merge_steps(self, token: int) -> list[tuple[float, str, str]]:
         """How a token's characters merge: before each merge its rank, and the first and last part.
@@ -79,12 +80,22 @@ class Encoder:
             else:
                 return True
 
-    def _encode_word(self, word: str) -> bytes:
-        compatible = self._compatible
-        last: list[int | None] = [None] * (len(word) + 1)
-        for at, (token, length) in self._automaton.iter(word):
-            if last[at + 1] is None and compatible(last[at + 1 - length], token):
-                last[at + 1] = token
+    def _learn(self, words: list[str]) -> None:
+        """Encode sorted words. Each takes over the table of the prefix that it shares with the one before."""
+        compatible, prefix = self._compatible, ""
+        last: list[int | None] = [None]
+        for word in words:
+            while not word.startswith(prefix):
+                prefix = prefix[:-1]
+            done = len(prefix)
+            last[done + 1 :] = [None] * (len(word) - done)
+            for at, match in self._automaton.iter(word):
+                if at >= done and compatible(last[at + 1 - match[1]], match[0]):
+                    done = at + 1
+                    last[done] = match[0]
+            self._known[word], prefix = self._read_backwards(word, last), word
+
+    def _read_backwards(self, word: str, last: list[int | None]) -> bytes:
         ids, end = array("i"), len(word)
         while end:
             if (token := last[end]) is None:
@@ -98,7 +109,12 @@ class Encoder:
     def __call__(self, marked: pa.Array) -> pa.ListArray:
         words = pc.split_pattern(marked, " ")
         numbered = words.flatten().dictionary_encode()
-        encoded = list(map(self._word_ids, numbered.dictionary.to_numpy(zero_copy_only=False)))
+        different = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(sorted(filterfalse(self._known.__contains__, different)))
+        encoded = list(map(self._known.__getitem__, different))
+        # Frequent words tend to come first, so the newest are forgotten.
+        while len(self._known) > _REMEMBERED:
+            self._known.popitem()
         bounds = bounds_of(np.fromiter(map(len, encoded), np.int64)) // 4
         ids, bounds = gather_runs(np.frombuffer(b"".join(encoded), np.int32), bounds, numbered.indices)
         return pa.ListArray.from_arrays(bounds[words.offsets.to_numpy()], ids)
@@ -140,11 +156,25 @@ def _as_text(data: bytes) -> str:
         return data.decode(errors="surrogateescape").translate(_STRAY_BYTES)
 
 
+def _word_start(model: PieceModel) -> str:
+    """A pattern for what no piece reaches into: spaces, and the ASCII signs that follow nothing or no letter."""
+    merged = (piece for piece, kind in zip(model.pieces, model.kinds, strict=True) if kind == NORMAL)
+    pairs = {pair for piece in merged for pair in pairwise(piece)}
+    signs = set(string.punctuation + string.digits + "\t\n")
+
+    def unjoined(joined: set[str]) -> str:
+        return "".join(rf"\x{ord(sign):02x}" for sign in sorted(signs - joined)) + SPACE
+
+    anywhere = unjoined({second for _, second in pairs})
+    after_letters = unjoined({second for first, second in pairs if first in string.ascii_letters})
+    return f"(?s)[{after_letters}](?:(?<={SPACE}){SPACE}*|(?<=[{anywhere}])|(?<=[A-Za-z].))"
+
+
 def _marked_words(text: str, model: PieceModel) -> Column:
     """``text`` with the model's sign for each space, and a real space wherever a word starts."""
     valid = F.make_valid_utf8(or_empty(text))
     opened = F.when(valid != "", F.concat(F.lit(" " * model.leading_space), valid)).otherwise("")
-    return F.regexp_replace(F.replace(opened, F.lit(" "), F.lit(SPACE)), f"{SPACE}+", " $0")
+    return F.regexp_replace(F.replace(opened, F.lit(" "), F.lit(SPACE)), _word_start(model), " $0")
 
 
 def encode_texts(docs: DataFrame, model: PieceModel, with_decoded: bool = False) -> DataFrame:
