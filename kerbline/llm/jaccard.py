@@ -24,6 +24,7 @@ from kerbline.llm.prefixes import CLASS_LIMITS, signatures
 from kerbline.llm.scratch import Keep, scratch
 from kerbline.llm.shingles import shingle_hashes
 from kerbline.operators.components import connected_components
+from kerbline.operators.ranking import first_per_group
 from kerbline.workspace import stored
 
 _PROFILE = """
@@ -209,7 +210,18 @@ def similar_pairs(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """``docs`` with only the least id of each of their `near_duplicate_groups`, and the rows with a null id."""
+    """``docs`` with only the least id of each of their `near_duplicate_groups`, and the rows with a null id.
+
+    Of rows with one id and one text, one stays, the same in every run. Different texts under a
+    kept id each stay, as they may be unrelated.
+    """
     groups, name = near_duplicate_groups(docs, shingle_words, similarity), unused_name(docs, "copy")
     copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias(name))
-    return docs.join(copies, F.col("doc_id") == F.col(name), "left_anti")
+    firsts = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias(name)).count()
+    repeated = stored(firsts.where("count > 1").select(name), "repeated-ids")
+
+    # Only the rows of repeated ids are shuffled to choose among them.
+    listed, whole = F.col("doc_id") == F.col(name), F.struct("*").alias("row")
+    rivals = docs.join(repeated, listed, "left_semi").select("doc_id", F.sha2("text", 256).alias("digest"), whole)
+    chosen = first_per_group(rivals, ["doc_id", "digest"], [F.xxhash64(F.col("row").cast("string"))])
+    return docs.join(copies.union(repeated), listed, "left_anti").union(chosen.select("row.*"))

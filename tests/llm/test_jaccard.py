@@ -8,9 +8,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kerbline.llm import jaccard
 from kerbline.llm.prefixes import signatures
+from kerbline.session import small_frame
 from tests.llm.texts import docs_frame, text_of, with_clashes, without_clashes, words
 from tests.support import rows_of
 
@@ -123,3 +125,15 @@ def test_odd_rows_and_the_exact_limit(spark):
 def test_dropping_keeps_the_first_of_a_group_with_all_its_columns(spark):
     docs = with_clashes(docs_frame(spark, [(2, "a b"), (1, "A b"), (3, None), (None, "a b")]))
     assert {row["doc_id"] for row in without_clashes(jaccard.drop_near_duplicates(docs))} == {1, 3, None}
+
+
+def test_dropping_keeps_one_of_repeated_rows_and_each_different_text_of_an_id(spark):
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (1, "a b", "y"), (1, "a b", None), (1, "other", "x")]
+    rows += [(2, "a b", "x"), (2, "a b", "x"), (3, None, "x"), (3, None, "x"), (3, "", "x"), (4, "alone", "x")]
+    kept = []
+    for given in (rows, rows[::-1]):
+        docs = with_clashes(small_frame(spark, given, "doc_id long, text string, source string"), "digest", "place")
+        result = without_clashes(jaccard.drop_near_duplicates(docs.withColumn("tags", F.expr("map(1, source)"))))
+        kept.append(sorted(((row["doc_id"], row["text"], row["source"]) for row in result), key=repr))
+    assert [row[:2] for row in kept[0]] == [(1, "a b"), (1, "other"), (3, ""), (3, None), (4, "alone")]
+    assert kept[0] == kept[1] and set(kept[0]) <= set(rows)

@@ -42,7 +42,7 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, prose, tmp_path, m
     assert all(result.dtypes == given.dtypes for result in results[:-1])
     rows = without_clashes(decode_ids(encoded, standard_piece_model()))
     expected = texts | {300: text_of(prose[40], prose[41])}
-    assert len(rows) == 42
+    assert sorted(row["doc_id"] for row in rows) == [*range(40), 300]
     for row in rows:
         assert (row["decoded"], row["n_chars"]) == (expected[row["doc_id"]], len(expected[row["doc_id"]]))
         assert row["round_trips"] and row["score"] == "score" and row["n_words"] == "n_words"
