@@ -1,4 +1,4 @@
-"""The text operators over a folder that holds ``documents``, ``benchmark``, ``pages`` and ``embeddings``."""
+"""The text operators over a folder of tables, such as ``documents``, ``benchmark``, ``pages`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.llm import urls
+from kerbline.llm.chat import format_chats
 from kerbline.llm.columns import utf8
 from kerbline.llm.decontamination import with_contamination
 from kerbline.llm.jaccard import near_duplicate_groups
@@ -77,6 +78,11 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "curve_index")
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training text and loss mask of each conversation in the event log ``chat_events``."""
+    return format_chats(read_table(spark, data_dir, "chat_events"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word runs of benchmark items, and of which items."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
