@@ -27,6 +27,8 @@ _LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26]
 _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD_AND_COMMA = f"({_QUOTED}|[^,]*+),"
+# Spark's from_csv ends a record at U+FFFF, so that character is escaped with U+FFFE, and U+FFFE with itself.
+_STAND_INS = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
 _VALUES = {
     TIME: rf"(?:\d{{4}}-(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})-02-29) {_TIME_OF_DAY}",
     WHOLE: rf"(?:-?(?=\d)0*+(?:\d{{0,18}}+|{_digits_up_to(str(2**63 - 1))})|-0*+{2**63})(?:\.0)?",
@@ -76,7 +78,7 @@ def typed_columns_sql(record: str, feed: Feed, layout: Feed) -> list[str]:
     return columns
 
 
-def leading_fields(line: Column, count: int, escape: str) -> Column:
+def _leading_fields(line: Column, count: int, escape: str) -> Column:
     """A line with the first ``count`` fields of ``line``, and few enough others for Spark's CSV parser.
 
     That parser fails on 20,480 fields in any mode. Only lines long enough to have so many are cut.
@@ -86,6 +88,21 @@ def leading_fields(line: Column, count: int, escape: str) -> Column:
     return F.when(F.octet_length(line) < 20_000, line).otherwise(F.regexp_extract(line, leading, 0))
 
 
+def for_parser(line: Column, count: int, escape: str) -> Column:
+    """``line`` in a form whose first ``count`` fields ``from_csv`` reads whole. Texts then need `from_parser`."""
+    line = _leading_fields(line, count, escape)
+    for character, stand_in in _STAND_INS:
+        line = F.replace(line, F.lit(character), F.lit(stand_in))
+    return line
+
+
+def from_parser(field: Column, kind: str) -> Column:
+    """A parsed field of a line from `for_parser`, as the line first had it."""
+    for character, stand_in in reversed(_STAND_INS) if kind == TEXT else ():
+        field = F.replace(field, F.lit(stand_in), F.lit(character))
+    return field
+
+
 def split_fields(line: str | Column) -> Column:
     """A line's fields as they are written, quotes included. Commas inside quotes do not separate."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))

@@ -8,7 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.csv_lines import leading_fields
+from kerbline.functions.csv_lines import for_parser, from_parser
 from kerbline.functions.evaluation import computed_once
 from kerbline.functions.numbers import finite
 
@@ -48,8 +48,8 @@ def unpack(records: DataFrame, schema: str, only: Collection[str] | None = None)
     fields = dict(field.split() for field in schema.split(","))
     wanted = [name for name in fields if only is None or name in only]
     read_as = ", ".join(f"{name} {kind if name in wanted else 'string'}" for name, kind in fields.items())
-    value = leading_fields(as_text("msg_value"), len(fields), escape="\\")
+    value = for_parser(as_text("msg_value"), len(fields), escape="\\")
     parsed = F.from_csv(value, read_as, {"timeZone": "UTC", "mode": "PERMISSIVE"})
     return records.withColumn("fields", computed_once(parsed)).select(
-        *records.columns, *[f"fields.{name}" for name in wanted]
+        *records.columns, *[from_parser(F.col("fields")[name], fields[name]).alias(name) for name in wanted]
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.feeds import HIGH_VOLUME
-from kerbline.functions.csv_lines import leading_fields
+from kerbline.functions.csv_lines import for_parser, from_parser
 from kerbline.operators.services import stack
 from kerbline.reports import trips
 from kerbline.sources import filesystem, trip_files
@@ -25,8 +25,9 @@ _RIDE_OPTIONS = {"escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 def read_rides(spark: SparkSession, source: str) -> DataFrame:
     """Every line of the feed's files in ``source``, by position. What is missing or unreadable is null."""
     lines = trip_files.read_lines(spark, trip_files.find_files(spark, source, HIGH_VOLUME))
-    line = leading_fields(F.col("line_text"), len(HIGH_VOLUME.columns), _RIDE_OPTIONS["escape"])
-    return lines.select(F.from_csv(line, _RIDE_SCHEMA, _RIDE_OPTIONS).alias("ride")).select("ride.*")
+    line = for_parser(F.col("line_text"), len(HIGH_VOLUME.columns), _RIDE_OPTIONS["escape"])
+    rides = lines.select(F.from_csv(line, _RIDE_SCHEMA, _RIDE_OPTIONS).alias("ride")).select("ride.*")
+    return rides.select(*[from_parser(F.col(name), kind).alias(name) for name, kind in rides.dtypes])
 
 
 def export(rides: DataFrame, destination: str, files: int = 12) -> DataFrame:

@@ -130,6 +130,7 @@ def test_surrogate_keys_differ_whenever_their_values_do(spark):
 
 def test_messages_keep_awkward_text(spark):
     texts = ["a,b", 'a"b', "a\\", "a,\\", '\\"', "a\nb", "a\r\nb", "#a", "é" * 5000]
+    texts += ["a\uffffb", "\uffff", "a,\uffff", "\ufffe", "\ufffe1", "\ufffe0\uffff0", "\ufffe\uffff"]
     rows = small_frame(spark, [(f"\t {text}\n", 1) for text in texts], "text string, number int")
     decoded = messages.unpack(rows.select(messages.pack(rows).alias("msg_value")), "text string, number int")
     assert rows_of(decoded.drop("msg_value")) == [(text, 1) for text in sorted(texts)]

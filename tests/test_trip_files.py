@@ -91,3 +91,10 @@ def test_landing_by_header_keeps_unknown_fields_and_leaves_missing_ones_null(spa
 def test_a_high_volume_line_keeps_its_leading_fields_however_many_follow(spark, tmp_path):
     write_lines(tmp_path / "fhvhv_tripdata_2021-06.csv", ["any header", '"Q,""1",,,3,4,1,Q2' + ",x" * 100_000])
     assert rows_of(high_volume.read_rides(spark, str(tmp_path))) == [('Q,"1', None, None, 3, 4, 1, "Q2")]
+
+
+def test_no_character_ends_a_high_volume_line_early(spark, tmp_path):
+    # Deliberately corrupted fields, made up for the test.
+    write_lines(tmp_path / "fhvhv_tripdata_2021-06.csv", ["any header", "Q\uffff1,,,3\uffff,4,1,Q\ufffe1"])
+    expected = ("Q\uffff1", None, None, None, 4, 1, "Q\ufffe1")
+    assert rows_of(high_volume.read_rides(spark, str(tmp_path))) == [expected]
