@@ -44,7 +44,10 @@ class ChatTemplate:
 
     @property
     def _opener(self) -> str:
-        return "|".join(rf"{_literally(control[0])}(?=\\*+{_literally(control[1:])})" for control in self.controls)
+        """The first character of a control string. A leading class spares all other characters the alternatives."""
+        firsts = _literally("".join(sorted({control[0] for control in self.controls})))
+        rests = (rf"(?<={_literally(control[0])})(?=\\*+{_literally(control[1:])})" for control in self.controls)
+        return f"[{firsts}](?:{'|'.join(rests)})"
 
     def escape(self, text: Column) -> Column:
         return F.regexp_replace(text, self._opener, r"$0\\")
@@ -75,7 +78,8 @@ def final_messages(events: DataFrame, part_turns: int = 256) -> DataFrame:
     turn's events are folded by ``seq``: a message, an edit or a regeneration sets its text, a delta
     adds to it, and a deletion removes the turn until its text is set again. The last role that an
     event names holds. The log is shuffled once, by conversation and ``part``, a stretch of
-    ``part_turns`` turn numbers, so an endless conversation spreads over many tasks.
+    ``part_turns`` turn numbers, so an endless conversation spreads over many tasks. A log that is
+    partitioned or bucketed by ``conv_id`` already is not shuffled at all.
 
     An event that is delivered twice counts once, and one of an unknown or null kind not at all. A
     null ``seq`` comes first; within one ``seq`` deltas come last, and ties go by kind and text. Null
@@ -85,8 +89,11 @@ def final_messages(events: DataFrame, part_turns: int = 256) -> DataFrame:
     known = events.where(F.col("kind").isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE))
     event = F.struct("seq", (F.col("kind") == DELTA).alias("adds"), "kind", or_empty("text").alias("text"), "role")
     part = F.expr(f"turn DIV {part_turns:d}")
-    logs = known.select("conv_id", part.alias("part"), "turn", event.alias("event")).repartition(*_PART)
-    logs = logs.groupBy(*_PART, "turn").agg(F.sort_array(F.collect_set("event")).alias("log"))
+    entry = F.struct("turn", "event")
+    redelivered = F.lag(entry).over(Window.partitionBy(*_PART).orderBy("turn", "event")).eqNullSafe(entry)
+    logs = known.select("conv_id", part.alias("part"), "turn", event.alias("event"))
+    logs = logs.withColumn("redelivered", redelivered).where("NOT redelivered")
+    logs = logs.groupBy(*_PART, "turn").agg(F.sort_array(F.collect_list("event")).alias("log"))
 
     restart = F.array_max(F.transform("log", lambda event, place: F.when(event.adds, 0).otherwise(place)))
     current = logs.withColumn("current", F.slice("log", restart + 1, F.size("log")))

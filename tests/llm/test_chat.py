@@ -71,6 +71,15 @@ def test_formatting_shuffles_once_and_runs_no_python(spark):
     assert chat_digests(format_chats(log_frame(spark, []))).collect() == []
 
 
+def test_a_log_that_is_partitioned_by_conversation_is_not_shuffled_again(spark):
+    events = [(conv_id, turn, 0, "message", "assistant", "same") for conv_id in range(5) for turn in range(7)]
+    log = log_frame(spark, events * 2)
+    digests = chat_digests(format_chats(log.repartition("conv_id"), part_turns=3))
+    assert physical_plan(digests).count(") Exchange") == 1
+    assert rows_of(digests) == rows_of(chat_digests(format_chats(log)))
+    assert rows_of(digests.select("conv_id", "n_turns")) == [(conv_id, 7) for conv_id in range(5)]
+
+
 def test_a_template_that_cannot_be_escaped_is_refused():
     with pytest.raises(ValueError):
         ChatTemplate(turn_start="<<turn>>")
