@@ -3,7 +3,7 @@
 1. Each text's `compact_windows` are grouped by min-hash across the corpus. A window is paired with
    the first holder of its min-hash only, so a passage in a million documents gives a million pairs.
 2. Where enough of a text's windows overlap and point to the same place in one source, the passages
-   there are candidates. They are verified against the source's shingles.
+   there are candidates. They are followed along the source, and similar stretches of any length go.
 3. A first holder may be a stranger that hides the true source. So passages whose min-hashes are all
    shared, but which no source matched word for word, are grouped by their whole content. No exact
    repeat is missed.
@@ -22,24 +22,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.llm.alignment import Source
 from kerbline.llm.batches import arrow_schema, bounds_of, columns_of, slices, table_of, with_computed
 from kerbline.llm.columns import unused_name
 from kerbline.llm.compact_windows import Windows, compact_windows, overlaps
 from kerbline.llm.lookup import BLOCK_BYTES, Document, Fields, Find, Lookup, look_up, run_starts, version_of
 from kerbline.llm.scratch import Keep, scratch
 from kerbline.llm.shingles import mixed, shingle_hashes
+from kerbline.operators.joins import broadcast_if_small
 from kerbline.workspace import stored
 
-# Sources are fetched in tiles of this many passages, so a long one is never copied whole to its repeats.
-_TILE = 256
-# Insertions and deletions may move a shingle by this many words.
-_DRIFT = 4
-# A gap of this many passages' length does not end a run of candidates.
-_BRIDGED = 2
+# A source is sent once to each slice of this many candidates, so a much repeated one spreads over many tasks.
+_SLICE = 128
 
-_CANDIDATE = """
-    doc_id long, version long, start long, shingles binary, all_shared binary, source_id long, tile long, offset long
-"""
+_CANDIDATE = "doc_id long, version long, start long, text binary, all_shared binary, source long"
 _FINDING = """
     doc_id long, version long, source_id long, spans array<struct<start_word: long, end_word: long>>,
     open_contents array<long>, open_starts array<long>, open_lengths array<long>
@@ -50,11 +46,12 @@ _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
 @dataclass(frozen=True)
 class PassageRule:
-    """When a passage of ``words`` words repeats another.
+    """When a stretch of ``words`` words or more repeats another.
 
-    Its first and last shingle must recur at about the same place in the other, and so many in all
-    that two such passages have a Jaccard ``similarity``. It is compared if ``shared_hashes`` of its
-    ``hashes`` min-hashes point there, as nearly always holds at the defaults.
+    The two must start with the same word and end with the same word, and their shingles must have a
+    Jaccard ``similarity``, with the common ones in the same order. The cut runs from the first common
+    shingle to the last. They are compared if ``shared_hashes`` of the ``hashes`` min-hashes of some
+    passage of ``words`` words in them agree, as nearly always holds at the defaults.
     """
 
     words: int = 50
@@ -66,6 +63,8 @@ class PassageRule:
     def __post_init__(self):
         if not (0 < self.shingle_words <= self.words and 0 < self.shared_hashes <= self.hashes):
             raise ValueError("a shingle must fit into a passage, and shared_hashes must be from 1 to hashes")
+        if not 0 < self.similarity <= 1:
+            raise ValueError("similarity must be above 0 and at most 1")
 
     @property
     def length(self) -> int:
@@ -76,6 +75,11 @@ class PassageRule:
     def least_common(self) -> int:
         return ceil(round(2 * self.length * self.similarity / (1 + self.similarity), 9))
 
+    @property
+    def reach(self) -> int:
+        """A shortest repeat ends less than this many words beyond its common shingles."""
+        return ceil(self.length * (1 - self.similarity) / self.similarity) + 1
+
 
 def _windows(rule: PassageRule, docs: list[Document]) -> tuple[np.ndarray, np.ndarray, np.ndarray, Windows]:
     """A block's shingles, the bounds of its documents among them, the document of each, and the windows."""
@@ -108,8 +112,13 @@ def _tell_holders(rule: PassageRule, docs: list[Document]) -> tuple[np.ndarray,
     return keys[starts[by_holder]], {name: values[by_holder] for name, values in (firsts | {"shared": shared}).items()}
 
 
+def _marked(marks: np.ndarray) -> list[list[int]]:
+    """Start and end of each run of marks."""
+    return np.flatnonzero(np.diff(marks, prepend=False, append=False)).reshape(-1, 2).tolist()
+
+
 def _candidates(rule: PassageRule, docs: list[Document], find: Find) -> list[tuple]:
-    """Runs of passages to verify, each within one tile of its source, and runs that are shared but have no source."""
+    """Runs of passages to follow along a source, and runs that are shared but have no source."""
     shingles, bounds, owners, windows = _windows(rule, docs)
     shared, firsts = find(windows.key)
     _, centres, starts, ends = (values[shared] for values in windows)
@@ -128,33 +137,28 @@ def _candidates(rule: PassageRule, docs: list[Document], find: Find) -> list[tup
     heads = run_starts(*votes[:3])
     groups = np.repeat(heads, np.diff(heads, append=votes.shape[1]))
     heads, starts, ends = overlaps(groups, *votes[3:], rule.shared_hashes)
-    # Stock phrases within a repeat vote for other sources, so short gaps between its runs are verified too.
-    heads, starts, ends = overlaps(heads, starts, ends + _BRIDGED * rule.length, 1)
-    ends -= _BRIDGED * rule.length
-
-    def run(start: int, end: int) -> tuple:
-        doc, own = docs[owners[start]], shingles[start : end + rule.length - 1]
-        return doc.doc_id, doc.version, start - bounds[owners[start]], own.tobytes(), all_shared[start:end].tobytes()
-
-    rows = []
-    for source, shift, start, end in np.stack([*votes[1:3, heads], starts, ends], axis=1).tolist():
-        while start < end:
-            tile, offset = divmod(start + shift, _TILE)
-            stop = min(end, start + _TILE - offset)
-            rows.append((*run(start, stop), source, tile, offset))
-            start = stop
-    loose = np.flatnonzero(all_shared & (depth(starts, ends) == 0))
+    voted, words = depth(starts, ends) > 0, {}
+
+    def run(start: int, end: int, margin: int) -> tuple:
+        """The passages from ``start`` to ``end``, and up to ``margin`` words on either side."""
+        owner = owners[start]
+        if owner not in words:
+            words.clear()
+            words[owner] = docs[owner].text.split()
+        first = max(0, start - bounds[owner] - margin)
+        own = words[owner][first : end - bounds[owner] - 1 + rule.words + margin]
+        marks = bytes(int(start - bounds[owner] - first)) + all_shared[start:end].tobytes()
+        return docs[owner].doc_id, docs[owner].version, first, b" ".join(own), marks
+
+    # Edits and stock phrases take the votes around them, so runs are widened by a passage, and joined if they meet.
+    pairs = run_starts(*votes[:2])
+    heads = pairs[pairs.searchsorted(heads, "right") - 1]
+    heads, starts, ends = overlaps(heads, starts, ends + 2 * rule.words, 1)
+    sourced = zip(votes[1, heads].tolist(), starts, ends - 2 * rule.words)
+    rows = [(*run(start, end, rule.words), source) for source, start, end in sourced]
+    loose = np.flatnonzero(all_shared & ~voted)
     runs = np.split(loose, run_starts(loose - np.arange(len(loose)), owners[loose]))[1:]
-    return rows + [(*run(places[0], places[-1] + 1), None, None, None) for places in runs]
-
-
-def _cut_tiles(rule: PassageRule, doc_id: int, text: bytes, tiles: list[int]) -> Iterator[tuple]:
-    """The shingles of some tiles of a source. A candidate may overhang it at either end."""
-    width = _TILE + rule.length - 1 + 2 * _DRIFT
-    padded = np.pad(shingle_hashes(text, rule.shingle_words), width)
-    for tile in tiles:
-        if len(shingles := padded[width + tile * _TILE - _DRIFT :][:width]) == width:
-            yield doc_id, tile, shingles.tobytes()
+    return rows + [(*run(places[0], places[-1] + 1, 0), None) for places in runs]
 
 
 def _by_content(rule: PassageRule, shingles: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -169,38 +173,24 @@ def _by_content(rule: PassageRule, shingles: np.ndarray, places: np.ndarray) ->
 
 def _verify(
     rule: PassageRule,
+    source_id: int | None,
+    source: Source | None,
     doc_id: int,
     version: int,
     start: int,
-    shingles: bytes,
     all_shared: bytes,
-    source_id: int | None,
-    offset: int | None,
-    source: bytes | None,
+    text: bytes,
 ) -> Iterator[tuple]:
     """A run's repeated stretches of words, and its shared passages that the source does not hold word for word."""
-    own, length = np.frombuffer(shingles, np.uint64), rule.length
-    undecided, spans = np.frombuffer(all_shared, bool), []
-
-    def per_passage(marks: np.ndarray) -> np.ndarray:
-        totals = bounds_of(marks)
-        return totals[length:] - totals[:-length]
-
+    own = shingle_hashes(text, rule.shingle_words)
+    undecided, spans = np.flatnonzero(np.frombuffer(all_shared, bool)), []
     if source is not None:
-        if source.startswith(shingles, (offset + _DRIFT) * own.itemsize):
-            yield doc_id, version, source_id, [(start, start + len(undecided) - 1 + rule.words)], [], [], []
-            return
-        around = np.frombuffer(source, np.uint64)[offset : offset + len(own) + 2 * _DRIFT]
-        equal = np.lib.stride_tricks.sliding_window_view(around, len(own)) == own
-        recurs = equal.any(axis=0)
-        similar = (per_passage(recurs) >= rule.least_common) & recurs[: len(undecided)] & recurs[length - 1 :]
-        # A repeat goes on for as long as its shingles keep recurring.
-        covered = np.convolve(similar, np.ones(length, bool))
-        stretches = np.flatnonzero(np.diff(covered | recurs, prepend=False, append=False)).reshape(-1, 2).tolist()
-        spans = [(start + a, start + b - 1 + rule.shingle_words) for a, b in stretches if covered[a:b].any()]
-        undecided = undecided & (per_passage(equal[_DRIFT]) < length)
-    if undecided.any():
-        contents, starts, lengths = _by_content(rule, own, np.flatnonzero(undecided))
+        repeated, verbatim = source.repeats_in(text, own)
+        if repeated.any():
+            spans = [(start + a, start + b - 1 + rule.shingle_words) for a, b in _marked(repeated)]
+            undecided = undecided[~verbatim[undecided]]
+    if len(undecided):
+        contents, starts, lengths = _by_content(rule, own, undecided)
         yield doc_id, version, source_id, spans, contents, start + starts, lengths
     elif spans:
         yield doc_id, version, source_id, spans, [], [], []
@@ -218,21 +208,47 @@ def _for_each_row(rows: DataFrame, make, schema: str) -> DataFrame:
     return rows.mapInArrow(make_all, schema)
 
 
+def _verified(runs: DataFrame, sources: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
+    """The result of `_verify` for each of the ``runs`` and the ``sources`` with the same ``source``.
+
+    A source is sorted ahead of its runs rather than joined to them, so a long one is not copied to each.
+    """
+    found = arrow_schema(_FINDING)
+
+    def verify_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held = None, {}
+        for batch in slices(batches):
+            rows = []
+            for group, source_id, *run, text in zip(*(column.to_pylist() for column in batch.columns)):
+                if group != current:
+                    current, held = group, {}
+                if source_id is None:
+                    rows += [row for source in held.values() for row in _verify(rule, *source, *run, text)]
+                elif text not in held:
+                    held[text] = source_id, Source(rule, text)
+            yield from table_of(rows, found).to_batches()
+
+    wanted = keep(runs.groupBy("source").agg(F.ceil(F.count("*") / _SLICE).alias("slices")))
+    # Sources grow with the corpus, so they are never broadcast.
+    sources = sources.join(wanted.hint("merge"), "source")
+    sources = sources.withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
+    runs = runs.join(broadcast_if_small(wanted), "source")
+    runs = runs.withColumn("slice", F.pmod(F.xxhash64("doc_id", "start"), F.col("slices")))
+    both = sources.unionByName(runs, allowMissingColumns=True).repartition("source", "slice")
+    both = both.sortWithinPartitions("source", "slice", F.isnull("source_id"))
+    both = both.select(F.array("source", "slice"), "source_id", "doc_id", "version", "start", "all_shared", "text")
+    return both.mapInArrow(verify_all, _FINDING)
+
+
 def _findings(docs: DataFrame, rule: PassageRule, block_bytes: int, keep: Keep) -> DataFrame:
     """The result of `_verify` for all candidates."""
     holding = {"holder": np.int64, "place": np.int32}
     lookup = Lookup(holding | {"shared": np.bool_}, partial(_tell_holders, rule), holding, _first_holders)
     candidates = keep(look_up(docs, lookup, partial(_candidates, rule), _CANDIDATE, block_bytes))
-    sourced = candidates.where("source_id IS NOT NULL")
-
-    wanted = keep(sourced.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("tile").alias("tiles")))
-    # Sources and their tiles grow with the corpus, so neither is ever broadcast.
-    sources = docs.join(wanted.hint("merge"), "doc_id").select("doc_id", F.col("text").cast("binary"), "tiles")
-    tiles = _for_each_row(sources, partial(_cut_tiles, rule), "source_id long, tile long, source binary")
-    paired = sourced.join(tiles.hint("merge"), ["source_id", "tile"])
-    runs = paired.unionByName(candidates.where("source_id IS NULL"), allowMissingColumns=True)
-    runs = runs.select("doc_id", "version", "start", "shingles", "all_shared", "source_id", "offset", "source")
-    return keep(_for_each_row(runs, partial(_verify, rule), _FINDING))
+    sources = docs.selectExpr("doc_id AS source", "doc_id AS source_id", "CAST(text AS binary) AS text")
+    sourced = _verified(candidates.where("source IS NOT NULL"), sources, rule, keep)
+    loose = candidates.where("source IS NULL").select("doc_id", "version", "start", "all_shared", "text")
+    return keep(sourced.union(_for_each_row(loose, partial(_verify, rule, None, None), _FINDING)))
 
 
 def _hidden_repeats(findings: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:

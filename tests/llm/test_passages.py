@@ -90,6 +90,35 @@ def test_near_repeats_go_and_looser_or_shorter_ones_stay(spark):
     assert all(rows[100 + seed].passages[0].source_id == seed for seed in range(60))
 
 
+def changed(passage: list[str], places) -> list[str]:
+    return [f"x{word}" if at in places else word for at, word in enumerate(passage)]
+
+
+def test_similarity_counts_over_the_whole_stretch_wherever_the_edits_are(spark):
+    # Made-up passages: their words, the places that are changed, and whether they stay similar enough.
+    cases = [(size, {at, at + 1}, True) for size in (60, 70, 80) for at in range(size - 1)]
+    cases += [(51, {at}, True) for at in range(51)]
+    cases += [(300, {at + step for at in range(25, 300, 50) for step in (0, 1)}, True)]
+    cases += [(58, {28, 29}, True), (57, {28, 29}, False), (300, set(range(10, 300, 20)), False)]
+    docs, expected = [], {}
+    for seed, (size, places, similar) in enumerate(cases):
+        passage = words(seed, size)
+        docs += [
+            (seed, text_of(words(1000 + seed, seed), passage, words(2000 + seed, 9))),
+            (1000 + seed, text_of(words(3000 + seed, 20), changed(passage, places), words(4000 + seed, 9))),
+        ]
+        common = [20 + at for at in range(size - 4) if places.isdisjoint(range(at, at + 5))]
+        expected |= {seed: set(), 1000 + seed: set(range(common[0], common[-1] + 5)) if similar else set()}
+    assert cut_words(remove_repeated_passages(docs_frame(spark, docs))) == expected
+
+
+def test_a_repeat_is_followed_across_long_insertions_and_deletions(spark):
+    first, second = words(1, 80), words(2, 90)
+    texts = [first, second, first[:40] + words(3, 8) + first[40:], second[:40] + second[50:]]
+    cut = cut_words(remove_repeated_passages(docs_frame(spark, enumerate(map(text_of, texts)))))
+    assert cut == {0: set(), 1: set(), 2: set(range(88)), 3: set(range(80))}
+
+
 def test_a_repeated_refrain_goes_whole_but_not_what_interrupts_it(spark):
     docs = [(1, "la di " * 26), (2, f"{'la di ' * 300}own {'di la ' * 12}words {'la di ' * 300}end")]
     assert remove_repeated_passages(docs_frame(spark, docs)).where("doc_id = 2").first().text == (
