@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import product
+from itertools import compress, pairwise, product
 from math import inf
 from typing import TYPE_CHECKING, NamedTuple
 
@@ -47,6 +47,39 @@ def dense_stretches(rule: PassageRule, recurs: np.ndarray) -> list[tuple[int, in
     return list(zip(starts[apart[:-1]].tolist(), ends[apart[1:]].tolist()))
 
 
+def _different(shingles: np.ndarray) -> int:
+    ordered = np.sort(shingles)
+    return 1 + np.count_nonzero(ordered[1:] != ordered[:-1])
+
+
+def _bridgeable(rule: PassageRule, parts: list[set]) -> np.ndarray:
+    """Per gap, whether a repeat can cross it. ``parts`` are the shingles of recurring runs and of gaps, in turn."""
+    runs, gaps, rate = parts[::2], parts[1::2], 1 / rule.similarity - 1
+    met, losses = set(), [0]
+    for gap in gaps:
+        met |= gap
+        losses.append(len(met))
+    gains = rate * np.array([len(run) for run in runs])
+    after = np.cumsum(gains) - losses
+    best = np.maximum.accumulate(after[::-1])[::-1][1:] - np.minimum.accumulate(after - gains)[:-1]
+    return np.minimum(best, rate * len(set().union(*runs)) - np.array([len(gap) for gap in gaps])) > -_ROUNDING
+
+
+def promising_stretches(rule: PassageRule, shingles: np.ndarray, recurs: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The `dense_stretches`, with refrains divided at the gaps that their few different shingles cannot outweigh."""
+    stretches = dense_stretches(rule, recurs)
+    while stretches:
+        start, end = stretches.pop()
+        if not recurs[start:end].all() and 2 * _different(shingles[start:end]) < end - start:
+            borders = [start, *(start + 1 + np.flatnonzero(np.diff(recurs[start:end]))).tolist(), end]
+            bridged = _bridgeable(rule, [set(shingles[a:b].tolist()) for a, b in pairwise(borders)])
+            if not bridged.all():
+                borders = [start, *compress(borders[1:-1], np.repeat(~bridged, 2)), end]
+                stretches += [(a, b) for a, b in zip(borders[::2], borders[1::2]) if b - a >= rule.least_common]
+                continue
+        yield start, end
+
+
 class Source:
     """A text that is indexed once, to be compared with many others."""
 
@@ -56,28 +89,44 @@ class Source:
         self.order = np.argsort(self.shingles, kind="stable")
         self.ordered = self.shingles[self.order]
 
-    def repeats_in(self, text: bytes, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which ``shingles`` of a ``text`` lie in a repeat of this one, and which start a passage of it verbatim."""
+    def repeats_in(self, text: bytes, shingles: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which ``shingles`` of a ``text`` lie in a repeat of this one, and which start a passage of it verbatim.
+
+        Repeats are followed from the ``wanted`` shingles.
+        """
         repeated, verbatim = np.zeros((2, len(shingles)), bool)
         pair = _Pair(self, text, shingles)
-        for start, end in dense_stretches(self.rule, pair.recurs):
-            seen = set()
-            for at in range(start, end):
-                for place in () if repeated[at] else pair.places(at):
-                    if (at, place) in seen:
+        pending = pair.recurs & wanted
+        for start, end in promising_stretches(self.rule, shingles, pair.recurs) if pending.any() else ():
+            seen, tried = set(), None
+            while pending[at := start + int(pending[start:end].argmax())]:
+                pending[at] = False
+                places = self.order[pair.lows[at] : pair.highs[at]]
+                if tried == at - 1:
+                    # A run that the shingle before is part of has been followed already.
+                    places = places[(places == 0) | (self.shingles[places - 1] != shingles[at - 1])]
+                for place in places.tolist():
+                    if (middle := pair.run_through(at, place, start, end)) in seen:
                         continue
-                    runs = pair.aligned(at, place, start, end)
+                    runs = pair.aligned(middle, start, end)
+                    seen.update(runs)
                     for first, last in pair.similar(runs):
                         repeated[first.at : last.at + last.size] = True
-                    for run in runs:
-                        verbatim[run.at : run.at + max(0, run.size - self.rule.length + 1)] = True
-                        if not repeated[run.at : run.at + run.size].all():
-                            seen.update((run.at + step, run.place + step) for step in range(run.size))
+                        pending[first.at : last.at + last.size] = False
+                        verbatim[first.at : first.at + max(0, first.size - self.rule.length + 1)] = True
                     if repeated[at]:
                         break
+                else:
+                    tried = at
         return repeated, verbatim
 
 
+def _common_start(own: np.ndarray, other: np.ndarray) -> int:
+    """How many leading shingles are the same, given that the first is."""
+    size = min(len(own), len(other))
+    return int((own[:size] != other[:size]).argmax()) or size
+
+
 class _Pair:
     """A text and a source. Memory views give single values much faster than arrays do."""
 
@@ -85,36 +134,49 @@ class _Pair:
         lows, highs = (source.ordered.searchsorted(shingles, side) for side in ("left", "right"))
         self.rule, self.recurs = source.rule, lows < highs
         self.own_words, self.other_words = text.lower().split(), source.words
-        self.own, self.other = memoryview(shingles), memoryview(source.shingles)
+        self.own, self.other = shingles, source.shingles
         self.order, self.lows, self.highs = map(memoryview, (source.order, lows, highs))
-
-    def places(self, at: int) -> memoryview:
-        """Where the source has the text's shingle ``at``, in rising order."""
-        return self.order[self.lows[at] : self.highs[at]]
-
-    def _follow(self, at: int, place: int, stop: int, step: int) -> Iterator[Run]:
-        """The runs on the way to ``stop``. After an edit they go on where the fewest shingles are skipped."""
-        own, other = self.own, self.other
-        while True:
-            nearest, skipped = None, inf
-            for ahead in range(at, stop, step):
-                if abs(ahead - at) >= skipped:
-                    break
-                places = self.places(ahead)
-                index = bisect_left(places, place) if step > 0 else bisect_left(places, place + 1) - 1
-                if 0 <= index < len(places) and (cost := abs(ahead - at) + abs(places[index] - place)) < skipped:
-                    nearest, skipped = (ahead, places[index]), cost
-            if nearest is None:
-                return
-            at, place = nearest
-            while at != stop and 0 <= place < len(other) and own[at] == other[place]:
-                at, place = at + step, place + step
-            yield Run(*(nearest if step > 0 else (at + 1, place + 1)), abs(at - nearest[0]))
-
-    def aligned(self, at: int, place: int, start: int, end: int) -> list[Run]:
-        """The runs from ``start`` to ``end`` that are in line with one common shingle, in order."""
-        middle, *before = self._follow(at, place, start - 1, -1)
-        return [*reversed(before), *self._follow(middle.at, middle.place, end, 1)]
+        self.neighbours = {}
+
+    def run_through(self, at: int, place: int, start: int, end: int) -> Run:
+        """The whole run, between ``start`` and ``end``, that one common shingle is part of."""
+        if at > start and place > 0 and self.own[at - 1] == self.other[place - 1]:
+            before = _common_start(self.own[start:at][::-1], self.other[:place][::-1])
+            at, place = at - before, place - before
+        return Run(at, place, _common_start(self.own[at:end], self.other[place:]))
+
+    def _neighbour(self, at: int, place: int, step: int, start: int, end: int) -> Run | None:
+        """The run that is reached by skipping the fewest shingles, forwards or backwards."""
+        order, lows, highs, nearest, skipped = self.order, self.lows, self.highs, None, inf
+        for passed, ahead in enumerate(range(at, end if step > 0 else start - 1, step)):
+            if passed >= skipped:
+                break
+            if (low := lows[ahead]) < (high := highs[ahead]):
+                index = bisect_left(order, place + (step < 0), low, high) - (step < 0)
+                if low <= index < high and (cost := passed + abs(order[index] - place)) < skipped:
+                    nearest, skipped = (ahead, order[index]), cost
+        if nearest is None:
+            return None
+        at, place = nearest
+        if step > 0:
+            return Run(at, place, _common_start(self.own[at:end], self.other[place:]))
+        size = _common_start(self.own[start : at + 1][::-1], self.other[place::-1])
+        return Run(at + 1 - size, place + 1 - size, size)
+
+    def aligned(self, middle: Run, start: int, end: int) -> list[Run]:
+        """The runs from ``start`` to ``end`` that are in line with one, in order."""
+
+        def follow(run: Run, step: int) -> Iterator[Run]:
+            while True:
+                beyond = run.size if step > 0 else -1
+                way = run.at + beyond, run.place + beyond, step, start, end
+                if way not in self.neighbours:
+                    self.neighbours[way] = self._neighbour(*way) if 0 <= way[1] < len(self.other) else None
+                if (run := self.neighbours[way]) is None:
+                    return
+                yield run
+
+        return [*reversed(list(follow(middle, -1))), middle, *follow(middle, 1)]
 
     def similar(self, runs: list[Run]) -> Iterator[tuple[Run, Run]]:
         """First and last run of similar stretches, which together cover all such stretches of the ``runs``."""
@@ -125,24 +187,35 @@ class _Pair:
         ats, places, sizes = np.array(runs).T
         # Common shingles less the required share of all shingles: this adds up along the runs.
         after = (1 + rule.similarity) * np.cumsum(sizes) - rule.similarity * (ats + places + 2 * sizes)
-        reached = -1
+        common, reached = [0, *np.cumsum(sizes).tolist()], -1
         for number, farthest in enumerate(_farthest(after, after - (1 - rule.similarity) * sizes).tolist()):
-            if farthest <= reached:
+            if farthest <= reached or common[farthest + 1] - common[number] < rule.least_common:
                 continue
-            first, own, other, either = runs[number], set(), set(), set()
-            at, place = first.at, first.place
-            for upto, last in enumerate(runs[number : farthest + 1], number):
+            first, last = runs[number], runs[farthest]
+            both = self.own[first.at : last.at + last.size], self.other[first.place : last.place + last.size]
+            if self._is_similar(first, last, *map(_different, (*both, np.concatenate(both)))):
+                reached = farthest
+                yield first, last
+                continue
+            own, other, either = set(), set(), set()
+            at, place, covered = first.at, first.place, reached
+            for upto, last in enumerate(runs[number:farthest], number):
                 added = self.own[at : last.at + last.size].tolist(), self.other[place : last.place + last.size].tolist()
                 at, place = last.at + last.size, last.place + last.size
                 own.update(added[0])
                 other.update(added[1])
                 either.update(*added)
-                spare = (len(own) + len(other) - len(either)) / rule.similarity - len(either) + _ROUNDING
-                if upto > reached and spare >= 0 and self._lacking(first, last) <= spare:
+                enough = common[upto + 1] - common[number] >= rule.least_common
+                if upto > reached and enough and self._is_similar(first, last, len(own), len(other), len(either)):
                     reached = upto
-            if reached >= number:
+            if reached > covered:
                 yield first, runs[reached]
 
+    def _is_similar(self, first: Run, last: Run, own: int, other: int, either: int) -> bool:
+        """Whether a stretch is a repeat, given the different shingles that the text, the source and either have."""
+        spare = (own + other - either) / self.rule.similarity - either + _ROUNDING
+        return spare >= 0 and self._lacking(first, last) <= spare
+
     def _lacking(self, first: Run, last: Run) -> float:
         """The fewest shingles that widen a stretch to a passage in both texts, with equal words at its ends."""
         rule = self.rule
@@ -154,8 +227,9 @@ class _Pair:
             def outwards(words: list[bytes], edge: int) -> list[bytes]:
                 return words[edge : None if edge + step * rule.reach < 0 else edge + step * rule.reach : step]
 
-            sides = enumerate(outwards(self.own_words, at)), enumerate(outwards(self.other_words, place))
-            return [(x, y) for (x, word), (y, same) in product(*sides) if word == same and bool(x) == bool(y)]
+            others = outwards(self.other_words, place)[1:]
+            beyond = enumerate(outwards(self.own_words, at)[1:], 1)
+            return [(0, 0), *((x, others.index(word) + 1) for x, word in beyond if word in others)]
 
         tail = last.size + rule.shingle_words - 2
         ends = product(equal_words(first.at, first.place, -1), equal_words(last.at + tail, last.place + tail, 1))

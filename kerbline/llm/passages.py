@@ -1,12 +1,15 @@
 """Cutting out passages that repeat, exactly or nearly, a passage of an earlier document.
 
-1. Each text's `compact_windows` are grouped by min-hash across the corpus. A window is paired with
-   the first holder of its min-hash only, so a passage in a million documents gives a million pairs.
+1. Each text's `compact_windows` are grouped by min-hash across the corpus. A window is first paired
+   with the first holder of its min-hash, so a passage in a million documents gives a million pairs.
 2. Where enough of a text's windows overlap and point to the same place in one source, the passages
    there are candidates. They are followed along the source, and similar stretches of any length go.
 3. A first holder may be a stranger that hides the true source. So passages whose min-hashes are all
    shared, but which no source matched word for word, are grouped by their whole content. No exact
    repeat is missed.
+4. What is left may still be a near repeat of any other holder. The regions with enough shared min-hashes,
+   one for each distinct content, are indexed by their shingles. A stretch that has words left to lose is
+   compared with every earlier region that can be similar to it, however many there are.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.alignment import Source
+from kerbline.llm.alignment import Source, dense_stretches, promising_stretches
 from kerbline.llm.batches import arrow_schema, bounds_of, columns_of, slices, table_of, with_computed
 from kerbline.llm.columns import unused_name
 from kerbline.llm.compact_windows import Windows, compact_windows, overlaps
@@ -36,6 +39,9 @@ from kerbline.workspace import stored
 _SLICE = 128
 
 _CANDIDATE = "doc_id long, version long, start long, text binary, all_shared binary, source long"
+_RUN = ["doc_id", "version", "start", "all_shared", "uncut", "text"]
+_SEGMENT = "doc_id long, content long, offset long, text binary, earlier binary, counts binary"
+_PROBED = "segment long, doc_id long, uncut binary, keys array<long>"
 _FINDING = """
     doc_id long, version long, source_id long, spans array<struct<start_word: long, end_word: long>>,
     open_contents array<long>, open_starts array<long>, open_lengths array<long>
@@ -118,7 +124,10 @@ def _marked(marks: np.ndarray) -> list[list[int]]:
 
 
 def _candidates(rule: PassageRule, docs: list[Document], find: Find) -> list[tuple]:
-    """Runs of passages to follow along a source, and runs that are shared but have no source."""
+    """Runs of passages to follow along a source, and, without one, the regions that have enough shared min-hashes.
+
+    A passage whose min-hashes are all shared is marked in its runs or, if it has no source, in its region.
+    """
     shingles, bounds, owners, windows = _windows(rule, docs)
     shared, firsts = find(windows.key)
     _, centres, starts, ends = (values[shared] for values in windows)
@@ -127,7 +136,8 @@ def _candidates(rule: PassageRule, docs: list[Document], find: Find) -> list[tup
         opened, closed = (np.bincount(places, minlength=len(shingles) + 1) for places in (starts, ends))
         return np.cumsum(opened - closed)
 
-    all_shared = depth(starts, ends) == rule.hashes
+    shared_hashes = depth(starts, ends)
+    all_shared = shared_hashes == rule.hashes
 
     # The interval join: windows vote for a source and for the distance to their place in it.
     ids = np.array([doc.doc_id for doc in docs], np.int64)
@@ -137,17 +147,17 @@ def _candidates(rule: PassageRule, docs: list[Document], find: Find) -> list[tup
     heads = run_starts(*votes[:3])
     groups = np.repeat(heads, np.diff(heads, append=votes.shape[1]))
     heads, starts, ends = overlaps(groups, *votes[3:], rule.shared_hashes)
-    voted, words = depth(starts, ends) > 0, {}
+    loose, words = all_shared & (depth(starts, ends) == 0), {}
 
-    def run(start: int, end: int, margin: int) -> tuple:
+    def run(start: int, end: int, margin: int, marked: np.ndarray) -> tuple:
         """The passages from ``start`` to ``end``, and up to ``margin`` words on either side."""
         owner = owners[start]
         if owner not in words:
             words.clear()
-            words[owner] = docs[owner].text.split()
+            words[owner] = docs[owner].text.lower().split()
         first = max(0, start - bounds[owner] - margin)
         own = words[owner][first : end - bounds[owner] - 1 + rule.words + margin]
-        marks = bytes(int(start - bounds[owner] - first)) + all_shared[start:end].tobytes()
+        marks = bytes(int(start - bounds[owner] - first)) + marked[start:end].tobytes()
         return docs[owner].doc_id, docs[owner].version, first, b" ".join(own), marks
 
     # Edits and stock phrases take the votes around them, so runs are widened by a passage, and joined if they meet.
@@ -155,10 +165,11 @@ def _candidates(rule: PassageRule, docs: list[Document], find: Find) -> list[tup
     heads = pairs[pairs.searchsorted(heads, "right") - 1]
     heads, starts, ends = overlaps(heads, starts, ends + 2 * rule.words, 1)
     sourced = zip(votes[1, heads].tolist(), starts, ends - 2 * rule.words)
-    rows = [(*run(start, end, rule.words), source) for source, start, end in sourced]
-    loose = np.flatnonzero(all_shared & ~voted)
-    runs = np.split(loose, run_starts(loose - np.arange(len(loose)), owners[loose]))[1:]
-    return rows + [(*run(places[0], places[-1] + 1, 0), None) for places in runs]
+    rows = [(*run(start, end, rule.words, all_shared), source) for source, start, end in sourced]
+
+    starts, ends = np.array(_marked(shared_hashes >= rule.shared_hashes), np.int64).reshape(-1, 2).T
+    _, starts, ends = overlaps(owners[starts], starts, ends + 2 * rule.words, 1)
+    return rows + [(*run(start, end, rule.reach, loose), None) for start, end in zip(starts, ends - 2 * rule.words)]
 
 
 def _by_content(rule: PassageRule, shingles: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -179,13 +190,15 @@ def _verify(
     version: int,
     start: int,
     all_shared: bytes,
+    uncut: bytes | None,
     text: bytes,
 ) -> Iterator[tuple]:
     """A run's repeated stretches of words, and its shared passages that the source does not hold word for word."""
     own = shingle_hashes(text, rule.shingle_words)
     undecided, spans = np.flatnonzero(np.frombuffer(all_shared, bool)), []
     if source is not None:
-        repeated, verbatim = source.repeats_in(text, own)
+        wanted = np.ones(len(own), bool) if uncut is None else np.frombuffer(uncut, bool)
+        repeated, verbatim = source.repeats_in(text, own, wanted)
         if repeated.any():
             spans = [(start + a, start + b - 1 + rule.shingle_words) for a, b in _marked(repeated)]
             undecided = undecided[~verbatim[undecided]]
@@ -236,18 +249,23 @@ def _verified(runs: DataFrame, sources: DataFrame, rule: PassageRule, keep: Keep
     runs = runs.withColumn("slice", F.pmod(F.xxhash64("doc_id", "start"), F.col("slices")))
     both = sources.unionByName(runs, allowMissingColumns=True).repartition("source", "slice")
     both = both.sortWithinPartitions("source", "slice", F.isnull("source_id"))
-    both = both.select(F.array("source", "slice"), "source_id", "doc_id", "version", "start", "all_shared", "text")
+    both = both.select(F.array("source", "slice"), "source_id", *_RUN)
     return both.mapInArrow(verify_all, _FINDING)
 
 
-def _findings(docs: DataFrame, rule: PassageRule, block_bytes: int, keep: Keep) -> DataFrame:
-    """The result of `_verify` for all candidates."""
+def _first_candidates(docs: DataFrame, rule: PassageRule, block_bytes: int) -> DataFrame:
+    """The result of `_candidates` for all documents."""
     holding = {"holder": np.int64, "place": np.int32}
     lookup = Lookup(holding | {"shared": np.bool_}, partial(_tell_holders, rule), holding, _first_holders)
-    candidates = keep(look_up(docs, lookup, partial(_candidates, rule), _CANDIDATE, block_bytes))
+    return look_up(docs, lookup, partial(_candidates, rule), _CANDIDATE, block_bytes)
+
+
+def _findings(docs: DataFrame, candidates: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
+    """The result of `_verify` for all ``candidates``."""
+    candidates = candidates.withColumn("uncut", F.lit(None).cast("binary"))
     sources = docs.selectExpr("doc_id AS source", "doc_id AS source_id", "CAST(text AS binary) AS text")
     sourced = _verified(candidates.where("source IS NOT NULL"), sources, rule, keep)
-    loose = candidates.where("source IS NULL").select("doc_id", "version", "start", "all_shared", "text")
+    loose = candidates.where("source IS NULL").select(*_RUN)
     return keep(sourced.union(_for_each_row(loose, partial(_verify, rule, None, None), _FINDING)))
 
 
@@ -261,6 +279,153 @@ def _hidden_repeats(findings: DataFrame, rule: PassageRule, keep: Keep) -> DataF
     return repeats.where("source_id < doc_id").select("doc_id", "version", "source_id", "start_word", end)
 
 
+def _spans(findings: DataFrame) -> DataFrame:
+    return findings.select("doc_id", "version", "source_id", F.inline("spans"))
+
+
+def _by_document(spans: DataFrame) -> DataFrame:
+    ordered = F.sort_array(F.collect_set(F.struct("start_word", "end_word", "source_id")))
+    return spans.groupBy("doc_id", "version").agg(ordered.alias("spans"))
+
+
+def _count_holders(starts: np.ndarray, entries: Fields) -> tuple[np.ndarray, Fields]:
+    """Per shingle: whether it occurs more than once, its first holder, and a count that ranks it by rarity."""
+    counts = np.minimum(np.add.reduceat(entries["count"], starts, dtype=np.int64), np.iinfo(np.uint16).max)
+    return counts > 1, {"holder": np.minimum.reduceat(entries["holder"], starts), "count": counts}
+
+
+def _tell_shingles(rule: PassageRule, regions: list[Document]) -> tuple[np.ndarray, Fields]:
+    texts = [shingle_hashes(region.text, rule.shingle_words) for region in regions]
+    holders = np.repeat(np.array([region.doc_id for region in regions], np.int64), [len(text) for text in texts])
+    keys = np.concatenate(texts)
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    _, told = _count_holders(starts, {"holder": holders[order], "count": np.ones(len(keys), np.uint16)})
+    by_holder = np.argsort(told["holder"])
+    return keys[order[starts[by_holder]]], {name: values[by_holder] for name, values in told.items()}
+
+
+def _dense_segments(rule: PassageRule, regions: list[Document], find: Find) -> list[tuple]:
+    """The parts of ``regions`` that share enough shingles to repeat another or to be repeated."""
+    texts = [shingle_hashes(region.text, rule.shingle_words) for region in regions]
+    bounds = bounds_of([len(text) for text in texts])
+    shared, answers = find(np.concatenate(texts))
+    counts, holders = np.zeros(bounds[-1], np.uint16), np.full(bounds[-1], np.iinfo(np.int64).max)
+    counts[shared], holders[shared] = answers["count"], answers["holder"]
+    rows = []
+    for region, first, last in zip(regions, bounds, bounds[1:]):
+        if not (stretches := dense_stretches(rule, counts[first:last])):
+            continue
+        wanted, words = np.zeros(last - first, bool), region.text.split()
+        for start, end in stretches:
+            wanted[max(0, start - rule.reach) : end + rule.reach] = True
+        for start, end in _marked(wanted):
+            text, own = b" ".join(words[start : end - 1 + rule.shingle_words]), slice(first + start, first + end)
+            earlier = holders[own] < region.doc_id
+            rows.append((region.doc_id, region.version, start, text, earlier.tobytes(), counts[own].tobytes()))
+    return rows
+
+
+def _segments(candidates: DataFrame, rule: PassageRule, block_bytes: int, keep: Keep) -> DataFrame:
+    """The `_dense_segments` of the regions. Later copies of a region are left out, as they are cut whole already."""
+    regions = candidates.where("source IS NULL").select("doc_id", "version", "start", F.col("text").cast("string"))
+    regions = regions.withColumn("content", version_of())
+    firsts = regions.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
+    places = keep(regions.drop("text").join(firsts.hint("merge"), ["doc_id", "content"], "semi"))
+    texts = regions.join(broadcast_if_small(places), ["doc_id", "content"], "semi").select("doc_id", "text").distinct()
+    counted = {"holder": np.int64, "count": np.uint16}
+    lookup = Lookup(counted, partial(_tell_shingles, rule), counted, _count_holders)
+    segments = keep(look_up(keep(texts), lookup, partial(_dense_segments, rule), _SEGMENT, block_bytes))
+    placed = segments.join(broadcast_if_small(places), ["doc_id", "content"])
+    placed = placed.withColumn("start", F.col("start") + F.col("offset"))
+    return placed.withColumn("segment", F.xxhash64("doc_id", "version", "start"))
+
+
+def _probes(
+    rule: PassageRule,
+    segment: int,
+    doc_id: int,
+    start: int,
+    text: bytes,
+    earlier: bytes,
+    counts: bytes,
+    spans: list[dict] | None,
+) -> Iterator[tuple]:
+    """Rare shingles of a segment, one of which any source must hold to repeat a word that is not cut yet.
+
+    They are taken out until the others form no promising stretch with such a word. ``uncut`` marks the
+    shingles that have one and that an earlier document holds.
+    """
+    held, counts = np.frombuffer(earlier, bool).copy(), np.frombuffer(counts, np.uint16)
+    standing = np.ones(len(held) + rule.shingle_words - 1, bool)
+    for span in spans or []:
+        standing[max(0, span["start_word"] - start) : max(0, span["end_word"] - start)] = False
+    uncut = held & np.convolve(standing, np.ones(rule.shingle_words, bool), "valid")
+    if not uncut.any():
+        return
+    shingles = shingle_hashes(text, rule.shingle_words)
+    stretches, probes = list(promising_stretches(rule, shingles, held)), []
+    while stretches:
+        first, end = stretches.pop()
+        places = first + np.flatnonzero(held[first:end])
+        if not len(wanted := places[uncut[places]]):
+            continue
+        # Equally rare shingles are taken from all over the stretch, so that fewer of them break it up.
+        rarest = places[np.lexsort((places % 8, counts[places]))[: ceil(len(places) / 8)]]
+        rarest = rarest[counts[rarest] // 2 <= counts[rarest[0]]]
+        chosen = min(wanted, rarest, key=lambda some: (counts[some].max(), len(some)))
+        held[chosen] = False
+        probes += chosen.tolist()
+        left = promising_stretches(rule, shingles[first:end], held[first:end])
+        stretches += [(first + a, first + b) for a, b in left]
+    if probes:
+        yield segment, doc_id, uncut.tobytes(), np.unique(shingles[probes]).view(np.int64)
+
+
+def _shared_shingles(rule: PassageRule, segment: int, doc_id: int, text: bytes, counts: bytes) -> Iterator[tuple]:
+    shingles = np.sort(shingle_hashes(text, rule.shingle_words)[np.frombuffer(counts, np.uint16) > 0])
+    yield segment, doc_id, shingles[run_starts(shingles)].view(np.int64)
+
+
+def _first_partners(probes: DataFrame, holders: DataFrame, keep: Keep) -> DataFrame:
+    """Each probe with its first holder."""
+    firsts = holders.groupBy("key").agg(F.min(F.struct("source_id", "source")).alias("first"))
+    return probes.join(keep(firsts.select("key", "first.*")), "key")
+
+
+def _all_partners(probes: DataFrame, holders: DataFrame, keep: Keep) -> DataFrame:
+    """Each probe with all its holders. Those of a common shingle are dealt into slices."""
+    sizes = broadcast_if_small(keep(holders.groupBy("key").agg(F.ceil(F.count("*") / _SLICE).alias("slices"))))
+    probes = probes.join(sizes, "key").withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
+    holders = holders.join(sizes, "key").withColumn("slice", F.pmod("source", F.col("slices")))
+    return probes.join(holders.hint("merge"), ["key", "slice"])
+
+
+def _with_remaining_repeats(spans: DataFrame, segments: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
+    """``spans``, and the repeats of any earlier segment among the words that they leave."""
+    indexed = segments.select("segment", "doc_id", "text", "counts")
+    postings = _for_each_row(indexed, partial(_shared_shingles, rule), "source long, source_id long, keys array<long>")
+    postings = postings.select("source", "source_id", F.explode("keys").alias("key"))
+    sources = segments.selectExpr("segment AS source", "doc_id AS source_id", "text")
+    unsettled = segments.select("segment", "doc_id", "version", "start", "text", "earlier", "counts")
+    compared = None
+    # First holders settle most of a group of near copies, which spares comparing them all with each other.
+    for partners in (_first_partners, _all_partners):
+        cut = unsettled.join(_by_document(spans).hint("merge"), ["doc_id", "version"], "left")
+        cut = cut.select("segment", "doc_id", "start", "text", "earlier", "counts", "spans")
+        probed = keep(_for_each_row(cut, partial(_probes, rule), _PROBED))
+        if probed.isEmpty():
+            break
+        unsettled = keep(unsettled.drop("uncut").join(broadcast_if_small(probed.select("segment", "uncut")), "segment"))
+        probes = keep(probed.select("segment", "doc_id", F.explode("keys").alias("key")))
+        holders = keep(postings.join(broadcast_if_small(probes.select("key")), "key", "semi"))
+        pairs = partners(probes, holders, keep).where("source_id < doc_id").select("segment", "source").distinct()
+        compared = keep(pairs if compared is None else pairs.join(compared, ["segment", "source"], "anti"))
+        runs = compared.join(unsettled.hint("merge"), "segment").withColumn("all_shared", F.lit(b""))
+        spans = spans.union(keep(_spans(_verified(runs, sources, rule, keep))))
+    return spans
+
+
 def _cut(text: bytes | None, spans: list[dict] | None) -> tuple:
     """A text without some spans of words, its words, how many of them went, and the spans merged."""
     if not spans:
@@ -293,11 +458,11 @@ def remove_repeated_passages(
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     name = unused_name(docs, "cuts")
     with scratch(docs.sparkSession, "passages") as keep:
-        findings = _findings(texts, rule, block_bytes, keep)
-        spans = findings.select("doc_id", "version", "source_id", F.inline("spans"))
-        by_doc = spans.union(_hidden_repeats(findings, rule, keep)).groupBy("doc_id", "version")
-        ordered = F.sort_array(F.collect_set(F.struct("start_word", "end_word", "source_id")))
-        cuts = stored(by_doc.agg(ordered.alias("spans")).select(F.struct("*").alias(name)), "passages")
+        candidates = keep(_first_candidates(texts, rule, block_bytes))
+        findings = _findings(texts, candidates, rule, keep)
+        spans = keep(_spans(findings).union(_hidden_repeats(findings, rule, keep)))
+        spans = _with_remaining_repeats(spans, _segments(candidates, rule, block_bytes, keep), rule, keep)
+        cuts = stored(_by_document(spans).select(F.struct("*").alias(name)), "passages")
 
     def start():
         return lambda texts, spans: columns_of(list(map(_cut, texts.to_pylist(), spans.to_pylist())), 4)

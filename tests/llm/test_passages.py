@@ -119,6 +119,30 @@ def test_a_repeat_is_followed_across_long_insertions_and_deletions(spark):
     assert cut == {0: set(), 1: set(), 2: set(range(88)), 3: set(range(80))}
 
 
+def test_looser_variants_with_smaller_ids_do_not_hide_the_source(spark):
+    # Made-up templates: twelve variants that are too loose, then the source, then its near copy.
+    docs = []
+    for seed in range(10):
+        passage = words(seed, 100)
+        for variant in range(12):
+            loose = [word if at % 20 != variant else f"{word}-{variant}" for at, word in enumerate(passage)]
+            docs.append((100 * seed + variant, text_of(loose)))
+        docs += [(100 * seed + 50, text_of(passage)), (100 * seed + 60, text_of(changed(passage, {45 + seed})))]
+    rows = remove_repeated_passages(docs_frame(spark, docs)).where("removed_words > 0").collect()
+    found = {row.doc_id: (row.text, row.passages[0].source_id) for row in rows}
+    assert found == {100 * seed + 60: ("", 100 * seed + 50) for seed in range(10)}
+
+
+def test_a_source_is_found_behind_hundreds_of_holders_of_all_its_shingles(spark):
+    # Made-up strangers, which hold every shingle of the passage in pieces that are out of order.
+    passage = words(1, 100)
+    pieces = [passage[60:], passage[30:70], passage[:40]]
+    docs = [(doc_id, text_of(words(10 + doc_id, 3), *pieces)) for doc_id in range(300)]
+    docs += [(500, text_of(passage)), (600, text_of(changed(passage, {33, 66})))]
+    rows = remove_repeated_passages(docs_frame(spark, docs)).where("doc_id >= 500").collect()
+    assert {row.doc_id: row.passages for row in rows} == {500: [], 600: [(0, 100, 500)]}
+
+
 def test_a_repeated_refrain_goes_whole_but_not_what_interrupts_it(spark):
     docs = [(1, "la di " * 26), (2, f"{'la di ' * 300}own {'di la ' * 12}words {'la di ' * 300}end")]
     assert remove_repeated_passages(docs_frame(spark, docs)).where("doc_id = 2").first().text == (
