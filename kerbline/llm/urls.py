@@ -81,9 +81,9 @@ def host_reputation(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, t
 
     Trust follows the ``edges`` from the trusted ``seeds``. Distrust runs against them from the
     others, to the hosts that link there. A host passes on ``damping`` times what it gets, split by
-    weight; less if its edges weigh under 1 in all. Both are pushed in the same join until no host
-    gains ``tolerance`` in a step. Hosts that neither reaches have no row. Rows with nulls are
-    ignored, repeated seeds count once, and the weights of repeated edges add up.
+    weight; less if its edges weigh under 1 in all. Both are pushed in the same join until all hosts
+    together gain less than ``tolerance`` of each in a step. Hosts that neither reaches have no row. Rows
+    with nulls are ignored, repeated seeds count once, and the weights of repeated edges add up.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and tolerance above 0")
@@ -96,7 +96,9 @@ def host_reputation(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, t
         ways = keep(ways.select("host", "trusted", "next", (damping * F.col("weight") / F.col("total")).alias("share")))
 
         gains = [keep(seeds.select("host", "trusted").dropna().distinct().withColumn("gain", F.lit(1.0)))]
-        while not gains[-1].where(F.col("gain") >= tolerance).isEmpty():
+        # Gains that a hub has split finely can meet again in one host, so it is their sum that counts.
+        moving = F.col("sum") >= tolerance
+        while not gains[-1].groupBy("trusted").agg(F.sum("gain").alias("sum")).where(moving).isEmpty():
             passed = ways.join(broadcast_if_small(gains[-1]), ["host", "trusted"])
             arrived = passed.groupBy(F.col("next").alias("host"), "trusted")
             gains.append(keep(arrived.agg(F.sum(F.col("gain") * F.col("share")).alias("gain"))))

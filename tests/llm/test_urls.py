@@ -74,3 +74,14 @@ def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trusted_more(spark):
     reputation = urls.host_reputation(urls.host_edges(pages), urls.host_seeds(pages, URL_RULES, ["casino"]))
     blocked = urls.judge_urls(pages, URL_RULES, reputation).where("verdict = 'block'").select("host")
     assert rows_of(blocked) == [("casino.test",), ("farm.test",), ("feeder.test",)]
+
+
+def test_distrust_that_a_hub_splits_finely_still_reaches_the_host_behind_it(spark):
+    spokes = [f"spoke{number}.test" for number in range(1000)]
+    links = [link for spoke in spokes for link in ((spoke, "casino.test", 1.0), ("farm.test", spoke, 1.0))]
+    reputation = urls.host_reputation(
+        small_frame(spark, links, "source string, target string, weight double"),
+        small_frame(spark, [("casino.test", False)], "host string, trusted boolean"),
+    )
+    farm = urls.judge_urls(small_frame(spark, [("http://farm.test/",)], "url string"), URL_RULES, reputation).first()
+    assert (farm.verdict, farm.distrust) == ("block", pytest.approx(0.85**2))
