@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from itertools import compress, pairwise, product
 from math import inf
 from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 
+from kerbline.llm.batches import bounds_of
+from kerbline.llm.lookup import run_starts
 from kerbline.llm.shingles import shingle_hashes
 
 if TYPE_CHECKING:
     from kerbline.llm.passages import PassageRule
 
 _ROUNDING = 1e-7
+# Bounds allow for coarser rounding, as the totals of a pool are large.
+_SLACK = 0.01
+# A pool goes through its sources in steps that give about this many matches of shingles at most.
+_MATCHES = 2**17
 
 
 class Run(NamedTuple):
@@ -65,8 +71,16 @@ def _bridgeable(rule: PassageRule, parts: list[set]) -> np.ndarray:
     return np.minimum(best, rate * len(set().union(*runs)) - np.array([len(gap) for gap in gaps])) > -_ROUNDING
 
 
+def _can_widen(rule: PassageRule, size: int | np.ndarray, different: int | np.ndarray) -> bool | np.ndarray:
+    """Whether ``size`` shingles are a passage, or their ``different`` common ones outweigh what both texts must add."""
+    return (size >= rule.length) | (rule.length - size + 1 < different * (1 / rule.similarity - 1) + _SLACK)
+
+
 def promising_stretches(rule: PassageRule, shingles: np.ndarray, recurs: np.ndarray) -> Iterator[tuple[int, int]]:
-    """The `dense_stretches`, with refrains divided at the gaps that their few different shingles cannot outweigh."""
+    """The `dense_stretches`, with refrains divided at the gaps that their few different shingles cannot outweigh.
+
+    A refrain that is shorter than a passage is left out for the same reason.
+    """
     stretches = dense_stretches(rule, recurs)
     while stretches:
         start, end = stretches.pop()
@@ -77,14 +91,15 @@ def promising_stretches(rule: PassageRule, shingles: np.ndarray, recurs: np.ndar
                 borders = [start, *compress(borders[1:-1], np.repeat(~bridged, 2)), end]
                 stretches += [(a, b) for a, b in zip(borders[::2], borders[1::2]) if b - a >= rule.least_common]
                 continue
-        yield start, end
+        if end - start >= rule.length or _can_widen(rule, end - start, _different(shingles[start:end])):
+            yield start, end
 
 
 class Source:
     """A text that is indexed once, to be compared with many others."""
 
     def __init__(self, rule: PassageRule, text: bytes):
-        self.rule, self.words = rule, text.lower().split()
+        self.rule, self.text = rule, text
         self.shingles = shingle_hashes(text, rule.shingle_words)
         self.order = np.argsort(self.shingles, kind="stable")
         self.ordered = self.shingles[self.order]
@@ -121,6 +136,113 @@ class Source:
         return repeated, verbatim
 
 
+class _Probing(NamedTuple):
+    """The shingles of a text, which of them a source must have one of, and their `_recurrences`."""
+
+    shingles: np.ndarray
+    probed: np.ndarray
+    occurrence: np.ndarray
+    varied: np.ndarray
+
+
+def _recurrences(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per place: how often its shingle has occurred before, and how many shingles from there on are all different."""
+    order, places = np.argsort(shingles, kind="stable"), np.arange(len(shingles) + 1)
+    ordered, occurrence, following = shingles[order], np.empty_like(order), np.full_like(places, len(shingles))
+    occurrence[order] = places[:-1] - ordered.searchsorted(ordered)
+    again = ordered[1:] == ordered[:-1]
+    following[order[:-1][again]] = order[1:][again]
+    return occurrence, np.minimum.accumulate(following[::-1])[::-1] - places
+
+
+class Pool:
+    """Many sources under one index, so that a text is followed only along the few that can cut more of it."""
+
+    def __init__(self, rule: PassageRule, sources: Mapping[bytes, int]):
+        """``sources`` gives the id of each text. They are numbered in the order of these ids."""
+        self.rule, self.texts, self.followed = rule, sorted(sources, key=lambda text: (sources[text], text)), {}
+        self.ids = [sources[text] for text in self.texts]
+        hashed = [shingle_hashes(text, rule.shingle_words) for text in self.texts]
+        lengths = [len(shingles) for shingles in hashed]
+        shingles, members = np.concatenate(hashed), np.repeat(np.arange(len(hashed)), lengths)
+        order = np.argsort(shingles, kind="stable")
+        shingles, members = shingles[order], members[order]
+        places, heads = (order - bounds_of(lengths)[members]).astype(np.int32), run_starts(shingles, members)
+        # One entry per shingle and source, with its first and last place there and how often it occurs.
+        self.shingles, self.members = shingles[heads], members[heads].astype(np.min_scalar_type(len(hashed)))
+        self.firsts, self.lasts = places[heads], np.maximum.reduceat(places, heads)
+        self.counts = np.diff(heads, append=len(places)).astype(np.int32)
+        self.codes = self.shingles.searchsorted(self.shingles) * len(hashed) + members[heads]
+        self.longest = max(lengths)
+
+    def repeats_in(
+        self, doc_id: int, text: bytes, keys: np.ndarray, wanted: np.ndarray, standing: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Ids of sources, and the shingles of a ``text`` that `Source.repeats_in` finds repeated from each.
+
+        Together they cut the same ``standing`` words as all sources before ``doc_id`` with one of the
+        ``keys``, which are sorted.
+        """
+        shingles, standing = shingle_hashes(text, self.rule.shingle_words), standing.copy()
+        earlier, step = bisect_left(self.ids, doc_id), max(1, _MATCHES // len(shingles))
+        probed = keys.take(keys.searchsorted(shingles), mode="clip") == shingles
+        own = _Probing(shingles, probed, *_recurrences(shingles))
+        for low in range(0, earlier, step):
+            stretches = self._possible(own, low, min(earlier, low + step))
+            while stretches.size:
+                members, starts, ends = stretches
+                before = bounds_of(standing)
+                if not (gains := before[ends] - before[starts]).any():
+                    break
+                member = int(members[gains.argmax()])
+                if member not in self.followed:
+                    self.followed[member] = Source(self.rule, self.texts[member])
+                repeated, _ = self.followed[member].repeats_in(text, shingles, wanted)
+                if repeated.any():
+                    standing &= ~np.convolve(repeated, np.ones(self.rule.shingle_words, bool))
+                    yield self.ids[member], repeated
+                stretches = stretches[:, (gains > 0) & (members != member)]
+
+    def _possible(self, own: _Probing, low: int, high: int) -> np.ndarray:
+        """Source, first word and end of stretches that hold every repeat of the sources from ``low`` to ``high``.
+
+        Each shingle that a source has counts as common, at whichever of its places there suits best.
+        """
+        shingles, probed, occurrence, varied = own
+        rule, found = self.rule, self.shingles.searchsorted(shingles)
+        ats = np.flatnonzero(self.shingles.take(found, mode="clip") == shingles)
+        lows, highs = (self.codes.searchsorted(found[ats] * len(self.ids) + member) for member in (low, high))
+        bounds = bounds_of(highs - lows)
+        if bounds[-1] < rule.least_common:
+            return np.empty((3, 0), np.int64)
+        entries, ats = np.arange(bounds[-1]) + np.repeat(lows - bounds[:-1], highs - lows), np.repeat(ats, highs - lows)
+        members, occurrence = self.members[entries], occurrence[ats]
+        counted = probed[ats], occurrence == 0, occurrence < self.counts[entries]
+        asked, different, matched = (np.bincount(members[marks], minlength=high) for marks in counted)
+        if not (eligible := (asked > 0) & (matched >= rule.least_common)).any():
+            return np.empty((3, 0), np.int64)
+        order = np.argsort(members, kind="stable")
+        entries, ats, members = entries[order], ats[order], members[order]
+        firsts, lasts = self.firsts[entries] - ats, self.lasts[entries] - ats
+        heads = run_starts(members, ats - np.arange(len(ats)), firsts, lasts)
+        common, members, starts = np.append(heads[1:], len(ats)), members[heads].astype(np.int64), ats[heads]
+        ends = starts + common - heads
+        # Each source lies far below the one before, so no stretch reaches from one into the next.
+        level = members * 8.0 * (len(shingles) + self.longest)
+        before, after = heads - rule.similarity * starts - level - _SLACK, common - rule.similarity * ends - level
+        # What the source has besides the common shingles counts against a stretch, and is never less than nothing.
+        extra_before, extra_after = starts + lasts[heads] - heads, ends + firsts[heads] - common
+        aligned = _farthest(after - rule.similarity * extra_after, before - rule.similarity * extra_before)
+        farthest = np.minimum(_farthest(after, before), aligned)
+        # No repeat crosses a gap with more different shingles than all common ones can outweigh.
+        gaps, different = np.minimum(np.append(starts[1:], 0) - ends, varied[ends]), different[members]
+        stops = np.where(gaps > different * (1 / rule.similarity - 1) + _SLACK, np.arange(len(heads)), len(heads))
+        farthest = np.minimum(farthest, np.minimum.accumulate(stops[::-1])[::-1])
+        enough = eligible[members] & (common[farthest] - heads >= rule.least_common)
+        enough &= _can_widen(rule, ends[farthest] - starts, different)
+        return np.stack([members, starts, ends[farthest] + rule.shingle_words - 1])[:, enough]
+
+
 def _common_start(own: np.ndarray, other: np.ndarray) -> int:
     """How many leading shingles are the same, given that the first is."""
     size = min(len(own), len(other))
@@ -133,7 +255,7 @@ class _Pair:
     def __init__(self, source: Source, text: bytes, shingles: np.ndarray):
         lows, highs = (source.ordered.searchsorted(shingles, side) for side in ("left", "right"))
         self.rule, self.recurs = source.rule, lows < highs
-        self.own_words, self.other_words = text.lower().split(), source.words
+        self.texts, self.words = (text, source.text), None
         self.own, self.other = shingles, source.shingles
         self.order, self.lows, self.highs = map(memoryview, (source.order, lows, highs))
         self.neighbours = {}
@@ -222,13 +344,14 @@ class _Pair:
         own, other = last.at + last.size - first.at, last.place + last.size - first.place
         if own >= rule.length:
             return max(0, rule.length - other)
+        own_words, other_words = self.words = self.words or [text.lower().split() for text in self.texts]
 
         def equal_words(at: int, place: int, step: int) -> list[tuple[int, int]]:
             def outwards(words: list[bytes], edge: int) -> list[bytes]:
                 return words[edge : None if edge + step * rule.reach < 0 else edge + step * rule.reach : step]
 
-            others = outwards(self.other_words, place)[1:]
-            beyond = enumerate(outwards(self.own_words, at)[1:], 1)
+            others = outwards(other_words, place)[1:]
+            beyond = enumerate(outwards(own_words, at)[1:], 1)
             return [(0, 0), *((x, others.index(word) + 1) for x, word in beyond if word in others)]
 
         tail = last.size + rule.shingle_words - 2

@@ -9,7 +9,8 @@
    repeat is missed.
 4. What is left may still be a near repeat of any other holder. The regions with enough shared min-hashes,
    one for each distinct content, are indexed by their shingles. A stretch that has words left to lose is
-   compared with every earlier region that can be similar to it, however many there are.
+   held against every earlier region that can be similar to it, however many there are. These are pooled
+   with their like, and the stretch is followed only along those that can still cut one of its words.
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.alignment import Source, dense_stretches, promising_stretches
+from kerbline.llm.alignment import Pool, Source, dense_stretches, promising_stretches
 from kerbline.llm.batches import arrow_schema, bounds_of, columns_of, slices, table_of, with_computed
 from kerbline.llm.columns import unused_name
 from kerbline.llm.compact_windows import Windows, compact_windows, overlaps
@@ -37,11 +39,15 @@ from kerbline.workspace import stored
 
 # A source is sent once to each slice of this many candidates, so a much repeated one spreads over many tasks.
 _SLICE = 128
+# Sources that are alike are dealt into pools of about this much text, each sent once to a slice of segments.
+_POOL_BYTES = 2**21
+_POOL_SLICE = 512
 
 _CANDIDATE = "doc_id long, version long, start long, text binary, all_shared binary, source long"
 _RUN = ["doc_id", "version", "start", "all_shared", "uncut", "text"]
 _SEGMENT = "doc_id long, content long, offset long, text binary, earlier binary, counts binary"
-_PROBED = "segment long, doc_id long, uncut binary, keys array<long>"
+_PROBED = "segment long, doc_id long, uncut binary, standing binary, keys array<long>"
+_SPAN = "doc_id long, version long, source_id long, start_word long, end_word long"
 _FINDING = """
     doc_id long, version long, source_id long, spans array<struct<start_word: long, end_word: long>>,
     open_contents array<long>, open_starts array<long>, open_lengths array<long>
@@ -221,11 +227,24 @@ def _for_each_row(rows: DataFrame, make, schema: str) -> DataFrame:
     return rows.mapInArrow(make_all, schema)
 
 
-def _verified(runs: DataFrame, sources: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
-    """The result of `_verify` for each of the ``runs`` and the ``sources`` with the same ``source``.
+def _behind_sources(runs: DataFrame, sources: DataFrame, size: int, keep: Keep) -> DataFrame:
+    """Each ``group`` of about ``size`` of the ``runs``, behind the ``sources`` with the same ``source``.
 
     A source is sorted ahead of its runs rather than joined to them, so a long one is not copied to each.
     """
+    wanted = keep(runs.groupBy("source").agg(F.ceil(F.count("*") / size).alias("slices")))
+    # Sources grow with the corpus, so they are never broadcast.
+    sources = sources.join(wanted.hint("merge"), "source")
+    sources = sources.withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
+    runs = runs.join(broadcast_if_small(wanted), "source")
+    runs = runs.withColumn("slice", F.pmod(F.xxhash64("doc_id", "start"), F.col("slices")))
+    both = sources.unionByName(runs, allowMissingColumns=True).repartition("source", "slice")
+    both = both.sortWithinPartitions("source", "slice", F.col("source_id").asc_nulls_last())
+    return both.withColumn("group", F.array("source", "slice"))
+
+
+def _verified(runs: DataFrame, sources: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
+    """The result of `_verify` for each of the ``runs`` and the ``sources`` with the same ``source``."""
     found = arrow_schema(_FINDING)
 
     def verify_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,15 +260,7 @@ def _verified(runs: DataFrame, sources: DataFrame, rule: PassageRule, keep: Keep
                     held[text] = source_id, Source(rule, text)
             yield from table_of(rows, found).to_batches()
 
-    wanted = keep(runs.groupBy("source").agg(F.ceil(F.count("*") / _SLICE).alias("slices")))
-    # Sources grow with the corpus, so they are never broadcast.
-    sources = sources.join(wanted.hint("merge"), "source")
-    sources = sources.withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
-    runs = runs.join(broadcast_if_small(wanted), "source")
-    runs = runs.withColumn("slice", F.pmod(F.xxhash64("doc_id", "start"), F.col("slices")))
-    both = sources.unionByName(runs, allowMissingColumns=True).repartition("source", "slice")
-    both = both.sortWithinPartitions("source", "slice", F.isnull("source_id"))
-    both = both.select(F.array("source", "slice"), "source_id", *_RUN)
+    both = _behind_sources(runs, sources, _SLICE, keep).select("group", "source_id", *_RUN)
     return both.mapInArrow(verify_all, _FINDING)
 
 
@@ -354,7 +365,7 @@ def _probes(
     """Rare shingles of a segment, one of which any source must hold to repeat a word that is not cut yet.
 
     They are taken out until the others form no promising stretch with such a word. ``uncut`` marks the
-    shingles that have one and that an earlier document holds.
+    shingles that have one and that an earlier document holds, and ``standing`` the words themselves.
     """
     held, counts = np.frombuffer(earlier, bool).copy(), np.frombuffer(counts, np.uint16)
     standing = np.ones(len(held) + rule.shingle_words - 1, bool)
@@ -379,7 +390,7 @@ def _probes(
         left = promising_stretches(rule, shingles[first:end], held[first:end])
         stretches += [(first + a, first + b) for a, b in left]
     if probes:
-        yield segment, doc_id, uncut.tobytes(), np.unique(shingles[probes]).view(np.int64)
+        yield segment, doc_id, uncut.tobytes(), standing.tobytes(), np.unique(shingles[probes]).view(np.int64)
 
 
 def _shared_shingles(rule: PassageRule, segment: int, doc_id: int, text: bytes, counts: bytes) -> Iterator[tuple]:
@@ -387,10 +398,27 @@ def _shared_shingles(rule: PassageRule, segment: int, doc_id: int, text: bytes,
     yield segment, doc_id, shingles[run_starts(shingles)].view(np.int64)
 
 
-def _first_partners(probes: DataFrame, holders: DataFrame, keep: Keep) -> DataFrame:
-    """Each probe with its first holder."""
+class _Search(NamedTuple):
+    """The segments that have words to lose, their probes, the holders of these, and the texts of all segments."""
+
+    segments: DataFrame
+    probes: DataFrame
+    holders: DataFrame
+    sources: DataFrame
+
+
+def _paired(segments: DataFrame, partners: DataFrame, keep: Keep) -> DataFrame:
+    """Each of the ``segments`` once for each earlier ``source`` among its ``partners``."""
+    pairs = keep(partners.where("source_id < doc_id").select("segment", "source").distinct())
+    return pairs.join(segments.hint("merge"), "segment")
+
+
+def _first_repeats(search: _Search, rule: PassageRule, keep: Keep) -> DataFrame:
+    """The spans that segments repeat from the first holders of their probes."""
+    segments, probes, holders, sources = search
     firsts = holders.groupBy("key").agg(F.min(F.struct("source_id", "source")).alias("first"))
-    return probes.join(keep(firsts.select("key", "first.*")), "key")
+    runs = _paired(segments, probes.join(keep(firsts.select("key", "first.*")), "key"), keep)
+    return _spans(_verified(runs.withColumn("all_shared", F.lit(b"")), sources, rule, keep))
 
 
 def _all_partners(probes: DataFrame, holders: DataFrame, keep: Keep) -> DataFrame:
@@ -401,6 +429,57 @@ def _all_partners(probes: DataFrame, holders: DataFrame, keep: Keep) -> DataFram
     return probes.join(holders.hint("merge"), ["key", "slice"])
 
 
+def _pooled(search: _Search, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """The holders and the sources of a search, with a pool as their ``source``. A pool holds a key once.
+
+    Sources are pooled by the key of theirs that most probes ask for, which variants of a passage mostly share.
+    """
+    asked = keep(search.probes.groupBy("key").agg(F.count("*").alias("probes"), F.max("doc_id").alias("last")))
+    holders = search.holders.join(broadcast_if_small(asked), "key").where("source_id < last")
+    families = holders.groupBy("source").agg(F.max(F.struct("probes", "key")).key.alias("family"))
+    members = keep(search.sources.join(broadcast_if_small(keep(families)), "source"))
+    sizes = keep(members.groupBy("family").agg(F.ceil(F.sum(F.length("text")) / _POOL_BYTES).alias("pools")))
+    members = members.join(broadcast_if_small(sizes), "family")
+    members = members.withColumn("pool", F.xxhash64("family", F.pmod("source", F.col("pools"))))
+    holders = holders.join(broadcast_if_small(keep(members.select("source", "pool"))), "source")
+    holders = holders.groupBy("key", F.col("pool").alias("source")).agg(F.min("source_id").alias("source_id"))
+    return keep(holders), members.selectExpr("pool AS source", "source_id", "text")
+
+
+def _pool_spans(
+    pool: Pool, doc_id: int, version: int, start: int, keys: list[int], uncut: bytes, standing: bytes, text: bytes
+) -> Iterator[tuple]:
+    keys, marks = np.array(keys, np.int64).view(np.uint64), (np.frombuffer(uncut, bool), np.frombuffer(standing, bool))
+    for source_id, repeated in pool.repeats_in(doc_id, text, keys, *marks):
+        for first, end in _marked(repeated):
+            yield doc_id, version, source_id, start + first, start + end - 1 + pool.rule.shingle_words
+
+
+def _all_repeats(search: _Search, rule: PassageRule, keep: Keep) -> DataFrame:
+    """Spans with all standing words that segments repeat from any holder of their probes."""
+    found = arrow_schema(_SPAN)
+
+    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held, pool = None, {}, None
+        for batch in slices(batches):
+            rows = []
+            for group, source_id, *run, text in zip(*(column.to_pylist() for column in batch.columns)):
+                if group != current:
+                    current, held, pool = group, {}, None
+                if source_id is None:
+                    pool = pool or Pool(rule, held)
+                    rows += _pool_spans(pool, *run, text)
+                else:
+                    held.setdefault(text, source_id)
+            yield from table_of(rows, found).to_batches()
+
+    holders, sources = _pooled(search, keep)
+    runs = _paired(search.segments, _all_partners(search.probes, holders, keep), keep)
+    both = _behind_sources(runs, sources, _POOL_SLICE, keep)
+    both = both.select("group", "source_id", "doc_id", "version", "start", "keys", "uncut", "standing", "text")
+    return both.mapInArrow(search_all, _SPAN)
+
+
 def _with_remaining_repeats(spans: DataFrame, segments: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
     """``spans``, and the repeats of any earlier segment among the words that they leave."""
     indexed = segments.select("segment", "doc_id", "text", "counts")
@@ -408,21 +487,18 @@ def _with_remaining_repeats(spans: DataFrame, segments: DataFrame, rule: Passage
     postings = postings.select("source", "source_id", F.explode("keys").alias("key"))
     sources = segments.selectExpr("segment AS source", "doc_id AS source_id", "text")
     unsettled = segments.select("segment", "doc_id", "version", "start", "text", "earlier", "counts")
-    compared = None
     # First holders settle most of a group of near copies, which spares comparing them all with each other.
-    for partners in (_first_partners, _all_partners):
+    for repeats in (_first_repeats, _all_repeats):
         cut = unsettled.join(_by_document(spans).hint("merge"), ["doc_id", "version"], "left")
         cut = cut.select("segment", "doc_id", "start", "text", "earlier", "counts", "spans")
         probed = keep(_for_each_row(cut, partial(_probes, rule), _PROBED))
         if probed.isEmpty():
             break
-        unsettled = keep(unsettled.drop("uncut").join(broadcast_if_small(probed.select("segment", "uncut")), "segment"))
+        unsettled = unsettled.drop("uncut", "standing", "keys")
+        unsettled = keep(unsettled.join(broadcast_if_small(probed.drop("doc_id")), "segment"))
         probes = keep(probed.select("segment", "doc_id", F.explode("keys").alias("key")))
         holders = keep(postings.join(broadcast_if_small(probes.select("key")), "key", "semi"))
-        pairs = partners(probes, holders, keep).where("source_id < doc_id").select("segment", "source").distinct()
-        compared = keep(pairs if compared is None else pairs.join(compared, ["segment", "source"], "anti"))
-        runs = compared.join(unsettled.hint("merge"), "segment").withColumn("all_shared", F.lit(b""))
-        spans = spans.union(keep(_spans(_verified(runs, sources, rule, keep))))
+        spans = spans.union(keep(repeats(_Search(unsettled, probes, holders, sources), rule, keep)))
     return spans
 
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+from contextlib import contextmanager
 
 import numpy as np
 import pytest
 
+from kerbline.llm import alignment, passages
 from kerbline.llm.compact_windows import compact_windows, overlaps
 from kerbline.llm.passages import PassageRule, remove_repeated_passages
 from kerbline.llm.queries import repeated_passages
-from kerbline.llm.shingles import mixed
+from kerbline.llm.scratch import scratch
+from kerbline.llm.shingles import mixed, shingle_hashes
 from tests.llm.texts import docs_frame, sample_rows, text_of, with_clashes, without_clashes, words
 
 
@@ -150,6 +153,65 @@ def test_a_repeated_refrain_goes_whole_but_not_what_interrupts_it(spark):
     )
 
 
+def variant(passage: list[str], draw: random.Random, edits: int) -> list[str]:
+    """A made-up near copy, with words replaced, inserted and deleted."""
+    edited = list(passage)
+    for _ in range(edits):
+        at = draw.randrange(len(edited))
+        edited[at : at + draw.randrange(3)] = words(draw.random(), draw.randrange(3), 20)
+    return edited
+
+
+def words_of(repeated: np.ndarray) -> set[int]:
+    return {at + step for at in np.flatnonzero(repeated).tolist() for step in range(5)}
+
+
+def test_variants_of_one_passage_are_not_all_paired_and_lose_every_repeat(spark, monkeypatch):
+    pairs = []
+
+    @contextmanager
+    def counting(*arguments):
+        with scratch(*arguments) as keep:
+            tables = []
+            yield lambda rows: tables.append(keep(rows)) or tables[-1]
+            pairs.extend(table.count() for table in tables if table.columns == ["segment", "source"])
+
+    monkeypatch.setattr(passages, "scratch", counting)
+    draw = random.Random(1)
+    texts = [text_of(variant(words(1, 150), draw, 6)) for _ in range(400)]
+    cut = cut_words(remove_repeated_passages(docs_frame(spark, enumerate(texts))))
+    assert 0 < sum(pairs) < 25 * len(texts)
+    sources = [alignment.Source(PassageRule(), text.encode()) for text in texts]
+    for doc_id in range(19, 400, 20):
+        own = sources[doc_id].shingles
+        for source in sources[:doc_id]:
+            repeated, _ = source.repeats_in(texts[doc_id].encode(), own, np.ones(len(own), bool))
+            assert words_of(repeated & np.isin(own, source.shingles)) <= cut[doc_id]
+
+
+@pytest.mark.parametrize("seed", range(9))
+def test_a_pool_cuts_the_same_words_as_its_sources_one_by_one(seed, monkeypatch):
+    monkeypatch.setattr(alignment, "_MATCHES", 1500)
+    draw, rule = random.Random(seed), PassageRule()
+    # Made-up passages: all words different, single words said over and over, and a line said three times.
+    refrains = [word for word in words(seed, 3) for _ in range(draw.randint(30, 56))]
+    passage = (words(seed, 130), refrains, words(seed, 47) * 3)[seed % 3]
+    texts = {text_of(variant(passage, draw, draw.randint(1, 6))).encode(): doc_id for doc_id in range(24)}
+    pool, total = alignment.Pool(rule, texts), 0
+    for text, doc_id in list(texts.items())[::3]:
+        own, found, expected = shingle_hashes(text, 5), set(), set()
+        keys, wanted = np.unique(own[::40]), np.arange(len(own)) >= draw.randrange(60)
+        standing = np.arange(len(own) + 4) >= draw.randrange(60)
+        for _, repeated in pool.repeats_in(doc_id, text, keys, wanted, standing):
+            found |= {at for at in words_of(repeated) if standing[at]}
+        for source in (alignment.Source(rule, other) for other in texts if texts[other] < doc_id):
+            if np.isin(keys, source.shingles).any():
+                expected |= {at for at in words_of(source.repeats_in(text, own, wanted)[0]) if standing[at]}
+        assert found == expected
+        total += len(found)
+    assert total
+
+
 def test_odd_rows(spark):
     passage, own, long = text_of(words(1, 50)), text_of(words(2, 60)), text_of(words(3, 120_000))
     shouted = f"Größe\n{passage.upper()}\n\nend"
