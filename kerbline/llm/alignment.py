@@ -76,11 +76,8 @@ def _can_widen(rule: PassageRule, size: int | np.ndarray, different: int | np.nd
     return (size >= rule.length) | (rule.length - size + 1 < different * (1 / rule.similarity - 1) + _SLACK)
 
 
-def promising_stretches(rule: PassageRule, shingles: np.ndarray, recurs: np.ndarray) -> Iterator[tuple[int, int]]:
-    """The `dense_stretches`, with refrains divided at the gaps that their few different shingles cannot outweigh.
-
-    A refrain that is shorter than a passage is left out for the same reason.
-    """
+def _divided_stretches(rule: PassageRule, shingles: np.ndarray, recurs: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The `dense_stretches`, with refrains divided at the gaps that their few different shingles cannot outweigh."""
     stretches = dense_stretches(rule, recurs)
     while stretches:
         start, end = stretches.pop()
@@ -91,6 +88,12 @@ def promising_stretches(rule: PassageRule, shingles: np.ndarray, recurs: np.ndar
                 borders = [start, *compress(borders[1:-1], np.repeat(~bridged, 2)), end]
                 stretches += [(a, b) for a, b in zip(borders[::2], borders[1::2]) if b - a >= rule.least_common]
                 continue
+        yield start, end
+
+
+def promising_stretches(rule: PassageRule, shingles: np.ndarray, recurs: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The `_divided_stretches` that are a passage, or can be widened to one."""
+    for start, end in _divided_stretches(rule, shingles, recurs):
         if end - start >= rule.length or _can_widen(rule, end - start, _different(shingles[start:end])):
             yield start, end
 
@@ -113,6 +116,8 @@ class Source:
         pair = _Pair(self, text, shingles)
         pending = pair.recurs & wanted
         for start, end in promising_stretches(self.rule, shingles, pair.recurs) if pending.any() else ():
+            if not self._has_room(pair, start, end):
+                continue
             seen, tried = set(), None
             while pending[at := start + int(pending[start:end].argmax())]:
                 pending[at] = False
@@ -135,6 +140,17 @@ class Source:
                     tried = at
         return repeated, verbatim
 
+    def _has_room(self, pair: _Pair, start: int, end: int) -> bool:
+        """False for a refrain that this text has too little of, which would be tried at every shift in vain."""
+        rule, different = self.rule, _different(pair.own[start:end])
+        if 2 * different >= end - start:
+            return True
+        held = np.zeros(len(self.shingles), bool)
+        for low, high in set(zip(pair.lows[start:end], pair.highs[start:end])):
+            held[self.order[low:high]] = True
+        shortest = rule.length - different * (1 / rule.similarity - 1) - _SLACK
+        return any(last - first >= shortest for first, last in _divided_stretches(rule, self.shingles, held))
+
 
 class _Probing(NamedTuple):
     """The shingles of a text, which of them a source must have one of, and their `_recurrences`."""

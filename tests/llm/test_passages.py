@@ -212,6 +212,16 @@ def test_a_pool_cuts_the_same_words_as_its_sources_one_by_one(seed, monkeypatch)
     assert total
 
 
+@pytest.mark.parametrize("source", ["la " * 20, "la " * 49, f"{'la ' * 40}and {'la ' * 40}"])
+def test_a_refrain_is_not_tried_at_every_shift_of_a_source_with_too_little_of_it(source, monkeypatch):
+    tried, aligned = [], alignment._Pair.aligned
+    monkeypatch.setattr(alignment._Pair, "aligned", lambda *given: tried.append(given) or aligned(*given))
+    text = b"la " * 300
+    own = shingle_hashes(text, 5)
+    repeated, _ = alignment.Source(PassageRule(), source.encode()).repeats_in(text, own, np.ones(len(own), bool))
+    assert (repeated.any(), len(tried)) == (False, 0)
+
+
 def test_odd_rows(spark):
     passage, own, long = text_of(words(1, 50)), text_of(words(2, 60)), text_of(words(3, 120_000))
     shouted = f"Größe\n{passage.upper()}\n\nend"
