@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping
-from itertools import compress, pairwise, product
+from functools import cached_property
+from itertools import accumulate, compress, pairwise, product
 from math import inf
 from typing import TYPE_CHECKING, NamedTuple
 
@@ -12,7 +13,7 @@ import numpy as np
 
 from kerbline.llm.batches import bounds_of
 from kerbline.llm.lookup import run_starts
-from kerbline.llm.shingles import shingle_hashes
+from kerbline.llm.shingles import shingle_hashes, shingles_of
 
 if TYPE_CHECKING:
     from kerbline.llm.passages import PassageRule
@@ -22,6 +23,10 @@ _ROUNDING = 1e-7
 _SLACK = 0.01
 # A pool goes through its sources in steps that give about this many matches of shingles at most.
 _MATCHES = 2**17
+# A pair of texts keeps its verdicts on this many stretches at a time.
+_REMEMBERED = 2**10
+# Most gaps between runs are shorter than this, and are quickest to cross shingle by shingle.
+_NEAR = 24
 
 
 class Run(NamedTuple):
@@ -39,9 +44,11 @@ def _farthest(totals: np.ndarray, needed: np.ndarray) -> np.ndarray:
 
 def dense_stretches(rule: PassageRule, recurs: np.ndarray) -> list[tuple[int, int]]:
     """Start and end of the stretches that can hold a repeat, if only the marked shingles recur."""
-    places = np.flatnonzero(recurs)
+    (places,) = recurs.nonzero()
     if len(places) < rule.least_common:
         return []
+    if places[-1] - places[0] < len(places):
+        return [(int(places[0]), int(places[-1]) + 1)]
     numbers = np.arange(len(places))
     surplus = numbers - rule.similarity * places
     lasts = _farthest(surplus + 1 - rule.similarity, surplus)
@@ -58,6 +65,21 @@ def _different(shingles: np.ndarray) -> int:
     return 1 + np.count_nonzero(ordered[1:] != ordered[:-1])
 
 
+def _distinct(shingles: np.ndarray) -> np.ndarray:
+    ordered = np.sort(shingles)
+    return np.concatenate((ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]))
+
+
+def _sorted(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of ``shingles``, and they in that order. Two quick sorts take less time than a stable one."""
+    order = shingles.argsort()
+    ordered = shingles[order]
+    if not (changed := ordered[1:] != ordered[:-1]).all():
+        levels = bounds_of(changed) * len(order)
+        order = np.sort(levels + order) - levels
+    return order, ordered
+
+
 def _bridgeable(rule: PassageRule, parts: list[set]) -> np.ndarray:
     """Per gap, whether a repeat can cross it. ``parts`` are the shingles of recurring runs and of gaps, in turn."""
     runs, gaps, rate = parts[::2], parts[1::2], 1 / rule.similarity - 1
@@ -101,11 +123,11 @@ def promising_stretches(rule: PassageRule, shingles: np.ndarray, recurs: np.ndar
 class Source:
     """A text that is indexed once, to be compared with many others."""
 
-    def __init__(self, rule: PassageRule, text: bytes):
+    def __init__(self, rule: PassageRule, text: bytes, shingles: np.ndarray | None = None):
         self.rule, self.text = rule, text
-        self.shingles = shingle_hashes(text, rule.shingle_words)
-        self.order = np.argsort(self.shingles, kind="stable")
-        self.ordered = self.shingles[self.order]
+        self.shingles = shingle_hashes(text, rule.shingle_words) if shingles is None else shingles
+        self.order, self.ordered = _sorted(self.shingles)
+        self.ends = self.ordered.searchsorted(self.ordered, "right")
 
     def repeats_in(self, text: bytes, shingles: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which ``shingles`` of a ``text`` lie in a repeat of this one, and which start a passage of it verbatim.
@@ -113,19 +135,18 @@ class Source:
         Repeats are followed from the ``wanted`` shingles.
         """
         repeated, verbatim = np.zeros((2, len(shingles)), bool)
+        if not len(self.shingles):
+            return repeated, verbatim
         pair = _Pair(self, text, shingles)
-        pending = pair.recurs & wanted
-        for start, end in promising_stretches(self.rule, shingles, pair.recurs) if pending.any() else ():
-            if not self._has_room(pair, start, end):
+        marks = bytearray((pair.recurs & wanted).tobytes())
+        pending = np.frombuffer(marks, bool)
+        for start, end in promising_stretches(self.rule, shingles, pair.recurs) if 1 in marks else ():
+            if marks.find(1, start, end) < 0 or not self._has_room(pair, start, end):
                 continue
-            seen, tried = set(), None
-            while pending[at := start + int(pending[start:end].argmax())]:
-                pending[at] = False
-                places = self.order[pair.lows[at] : pair.highs[at]]
-                if tried == at - 1:
-                    # A run that the shingle before is part of has been followed already.
-                    places = places[(places == 0) | (self.shingles[places - 1] != shingles[at - 1])]
-                for place in places.tolist():
+            seen, tried, at = set(), None, start - 1
+            while (at := marks.find(1, at + 1, end)) >= 0:
+                # A run that the shingle before is part of has been followed already.
+                for place in pair.fresh_places(at) if tried == at - 1 else pair.places(at):
                     if (middle := pair.run_through(at, place, start, end)) in seen:
                         continue
                     runs = pair.aligned(middle, start, end)
@@ -163,8 +184,11 @@ class _Probing(NamedTuple):
 
 def _recurrences(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per place: how often its shingle has occurred before, and how many shingles from there on are all different."""
-    order, places = np.argsort(shingles, kind="stable"), np.arange(len(shingles) + 1)
-    ordered, occurrence, following = shingles[order], np.empty_like(order), np.full_like(places, len(shingles))
+    places = np.arange(len(shingles) + 1)
+    if _different(shingles) == len(shingles):
+        return np.zeros(len(shingles), np.int64), places[::-1]
+    order, ordered = _sorted(shingles)
+    occurrence, following = np.empty_like(order), np.full_like(places, len(shingles))
     occurrence[order] = places[:-1] - ordered.searchsorted(ordered)
     again = ordered[1:] == ordered[:-1]
     following[order[:-1][again]] = order[1:][again]
@@ -178,28 +202,34 @@ class Pool:
         """``sources`` gives the id of each text. They are numbered in the order of these ids."""
         self.rule, self.texts, self.followed = rule, sorted(sources, key=lambda text: (sources[text], text)), {}
         self.ids = [sources[text] for text in self.texts]
-        hashed = [shingle_hashes(text, rule.shingle_words) for text in self.texts]
+        hashed = shingles_of(self.texts, rule.shingle_words)
         lengths = [len(shingles) for shingles in hashed]
-        shingles, members = np.concatenate(hashed), np.repeat(np.arange(len(hashed)), lengths)
-        order = np.argsort(shingles, kind="stable")
-        shingles, members = shingles[order], members[order]
+        order, shingles = _sorted(np.concatenate(hashed))
+        members = np.repeat(np.arange(len(hashed)), lengths)[order]
         places, heads = (order - bounds_of(lengths)[members]).astype(np.int32), run_starts(shingles, members)
         # One entry per shingle and source, with its first and last place there and how often it occurs.
         self.shingles, self.members = shingles[heads], members[heads].astype(np.min_scalar_type(len(hashed)))
         self.firsts, self.lasts = places[heads], np.maximum.reduceat(places, heads)
         self.counts = np.diff(heads, append=len(places)).astype(np.int32)
         self.codes = self.shingles.searchsorted(self.shingles) * len(hashed) + members[heads]
-        self.longest = max(lengths)
+        self.hashed, self.longest = hashed, max(lengths)
 
     def repeats_in(
-        self, doc_id: int, text: bytes, keys: np.ndarray, wanted: np.ndarray, standing: np.ndarray
+        self,
+        doc_id: int,
+        text: bytes,
+        keys: np.ndarray,
+        wanted: np.ndarray,
+        standing: np.ndarray,
+        shingles: np.ndarray | None = None,
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Ids of sources, and the shingles of a ``text`` that `Source.repeats_in` finds repeated from each.
 
         Together they cut the same ``standing`` words as all sources before ``doc_id`` with one of the
         ``keys``, which are sorted.
         """
-        shingles, standing = shingle_hashes(text, self.rule.shingle_words), standing.copy()
+        shingles = shingle_hashes(text, self.rule.shingle_words) if shingles is None else shingles
+        standing = standing.copy()
         earlier, step = bisect_left(self.ids, doc_id), max(1, _MATCHES // len(shingles))
         probed = keys.take(keys.searchsorted(shingles), mode="clip") == shingles
         own = _Probing(shingles, probed, *_recurrences(shingles))
@@ -212,7 +242,7 @@ class Pool:
                     break
                 member = int(members[gains.argmax()])
                 if member not in self.followed:
-                    self.followed[member] = Source(self.rule, self.texts[member])
+                    self.followed[member] = Source(self.rule, self.texts[member], self.hashed[member])
                 repeated, _ = self.followed[member].repeats_in(text, shingles, wanted)
                 if repeated.any():
                     standing &= ~np.convolve(repeated, np.ones(self.rule.shingle_words, bool))
@@ -227,7 +257,8 @@ class Pool:
         shingles, probed, occurrence, varied = own
         rule, found = self.rule, self.shingles.searchsorted(shingles)
         ats = np.flatnonzero(self.shingles.take(found, mode="clip") == shingles)
-        lows, highs = (self.codes.searchsorted(found[ats] * len(self.ids) + member) for member in (low, high))
+        codes = found[ats] * len(self.ids)
+        lows, highs = self.codes.searchsorted(codes + low) if low else found[ats], self.codes.searchsorted(codes + high)
         bounds = bounds_of(highs - lows)
         if bounds[-1] < rule.least_common:
             return np.empty((3, 0), np.int64)
@@ -269,25 +300,55 @@ class _Pair:
     """A text and a source. Memory views give single values much faster than arrays do."""
 
     def __init__(self, source: Source, text: bytes, shingles: np.ndarray):
-        lows, highs = (source.ordered.searchsorted(shingles, side) for side in ("left", "right"))
-        self.rule, self.recurs = source.rule, lows < highs
+        lows = source.ordered.searchsorted(shingles)
+        self.rule, self.recurs = source.rule, source.ordered.take(lows, mode="clip") == shingles
+        highs = np.where(self.recurs, source.ends.take(lows, mode="clip"), lows)
         self.texts, self.words = (text, source.text), None
         self.own, self.other = shingles, source.shingles
         self.order, self.lows, self.highs = map(memoryview, (source.order, lows, highs))
-        self.neighbours = {}
+        self.neighbours, self.fresh, self.lengths = {}, {}, {}
+
+    def places(self, at: int) -> memoryview:
+        """Where the source has the shingle ``at`` of the text."""
+        return self.order[self.lows[at] : self.highs[at]]
+
+    def fresh_places(self, at: int) -> list[int]:
+        """Those `places` at which the source has another shingle before it than the text has."""
+        before = self.own.item(at - 1)
+        if (key := (self.lows[at], before)) not in self.fresh:
+            self.fresh[key] = [place for place in self.places(at) if not place or self.other.item(place - 1) != before]
+        return self.fresh[key]
 
     def run_through(self, at: int, place: int, start: int, end: int) -> Run:
         """The whole run, between ``start`` and ``end``, that one common shingle is part of."""
-        if at > start and place > 0 and self.own[at - 1] == self.other[place - 1]:
+        if at > start and place > 0 and self.own.item(at - 1) == self.other.item(place - 1):
             before = _common_start(self.own[start:at][::-1], self.other[:place][::-1])
             at, place = at - before, place - before
         return Run(at, place, _common_start(self.own[at:end], self.other[place:]))
 
+    @cached_property
+    def _copies(self) -> np.ndarray:
+        """Per shingle of the text, where the text has it last before and first after, or else just beyond its ends."""
+        order, ordered = _sorted(self.own)
+        again, copies = ordered[1:] == ordered[:-1], np.repeat([[-1], [len(order)]], len(order), axis=1)
+        earlier, later = order[:-1][again], order[1:][again]
+        copies[0, later], copies[1, earlier] = earlier, later
+        return copies
+
+    def _outwards(self, at: int, step: int, start: int, end: int) -> Iterator[int]:
+        """Places from ``at`` on. Of distant ones, only those where a common shingle is met for the first time."""
+        places = range(at, end if step > 0 else start - 1, step)
+        yield from places[:_NEAR]
+        if len(places) > _NEAR:
+            far = slice(at + _NEAR, end) if step > 0 else slice(start, at + 1 - _NEAR)
+            new = self._copies[0, far] < at if step > 0 else self._copies[1, far] > at
+            yield from memoryview(far.start + (new & self.recurs[far]).nonzero()[0])[::step]
+
     def _neighbour(self, at: int, place: int, step: int, start: int, end: int) -> Run | None:
         """The run that is reached by skipping the fewest shingles, forwards or backwards."""
         order, lows, highs, nearest, skipped = self.order, self.lows, self.highs, None, inf
-        for passed, ahead in enumerate(range(at, end if step > 0 else start - 1, step)):
-            if passed >= skipped:
+        for ahead in self._outwards(at, step, start, end):
+            if (passed := (ahead - at) * step) >= skipped:
                 break
             if (low := lows[ahead]) < (high := highs[ahead]):
                 index = bisect_left(order, place + (step < 0), low, high) - (step < 0)
@@ -320,35 +381,50 @@ class _Pair:
         """First and last run of similar stretches, which together cover all such stretches of the ``runs``."""
         rule = self.rule
         yield from ((run, run) for run in runs if run.size >= rule.length)
-        if sum(run.size for run in runs) < rule.least_common or (len(runs) == 1 and runs[0].size >= rule.length):
+        common, reached = [0, *accumulate(run.size for run in runs)], -1
+        if common[-1] < rule.least_common or (len(runs) == 1 and runs[0].size >= rule.length):
             return
-        ats, places, sizes = np.array(runs).T
         # Common shingles less the required share of all shingles: this adds up along the runs.
-        after = (1 + rule.similarity) * np.cumsum(sizes) - rule.similarity * (ats + places + 2 * sizes)
-        common, reached = [0, *np.cumsum(sizes).tolist()], -1
-        for number, farthest in enumerate(_farthest(after, after - (1 - rule.similarity) * sizes).tolist()):
-            if farthest <= reached or common[farthest + 1] - common[number] < rule.least_common:
+        after = [
+            (1 + rule.similarity) * total - rule.similarity * (at + place + 2 * size)
+            for total, (at, place, size) in zip(common[1:], runs)
+        ]
+        best = list(accumulate(reversed(after), max))
+        for number, first in enumerate(runs):
+            needed = after[number] - (1 - rule.similarity) * first.size
+            farthest = len(runs) - 1 - bisect_left(best, needed - _ROUNDING)
+            nearest = max(reached + 1, bisect_left(common, common[number] + rule.least_common) - 1)
+            if farthest < nearest:
                 continue
-            first, last = runs[number], runs[farthest]
-            both = self.own[first.at : last.at + last.size], self.other[first.place : last.place + last.size]
-            if self._is_similar(first, last, *map(_different, (*both, np.concatenate(both)))):
-                reached = farthest
-                yield first, last
-                continue
-            own, other, either = set(), set(), set()
-            at, place, covered = first.at, first.place, reached
-            for upto, last in enumerate(runs[number:farthest], number):
-                added = self.own[at : last.at + last.size].tolist(), self.other[place : last.place + last.size].tolist()
-                at, place = last.at + last.size, last.place + last.size
-                own.update(added[0])
-                other.update(added[1])
-                either.update(*added)
-                enough = common[upto + 1] - common[number] >= rule.least_common
-                if upto > reached and enough and self._is_similar(first, last, len(own), len(other), len(either)):
-                    reached = upto
-            if reached > covered:
+            # Alignments from different places of a refrain soon fall in with each other.
+            if (key := (tuple(runs[number : farthest + 1]), nearest - number)) not in self.lengths:
+                if len(self.lengths) == _REMEMBERED:
+                    self.lengths.clear()
+                self.lengths[key] = self._similar_runs(*key)
+            if self.lengths[key]:
+                reached = number + self.lengths[key] - 1
                 yield first, runs[reached]
 
+    def _similar_runs(self, runs: tuple[Run, ...], too_few: int) -> int:
+        """The most leading ``runs`` that form a repeat, if they are more than ``too_few``, or else 0."""
+        first, last = runs[0], runs[-1]
+        own = _distinct(self.own[first.at : last.at + last.size])
+        other = own if first is last else _distinct(self.other[first.place : last.place + last.size])
+        either = len(own) if first is last else _different(np.concatenate((own, other)))
+        if self._is_similar(first, last, len(own), len(other), either):
+            return len(runs)
+        own, other, either = set(), set(), set()
+        at, place, most = first.at, first.place, 0
+        for count, last in enumerate(runs[too_few:-1], too_few + 1):
+            added = self.own[at : last.at + last.size].tolist(), self.other[place : last.place + last.size].tolist()
+            at, place = last.at + last.size, last.place + last.size
+            own.update(added[0])
+            other.update(added[1])
+            either.update(*added)
+            if self._is_similar(first, last, len(own), len(other), len(either)):
+                most = count
+        return most
+
     def _is_similar(self, first: Run, last: Run, own: int, other: int, either: int) -> bool:
         """Whether a stretch is a repeat, given the different shingles that the text, the source and either have."""
         spare = (own + other - either) / self.rule.similarity - either + _ROUNDING

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,19 @@ def table_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.Table:
 
 def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
-    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+    bounds = np.zeros(len(lengths) + 1, np.int64)
+    bounds[1:] = lengths
+    return np.add.accumulate(bounds, out=bounds)
+
+
+def values_of(column: pa.Array) -> list:
+    """The values of a ``column``, converted in bulk. Structs become tuples, and a null list an empty one."""
+    if pa.types.is_list(column.type):
+        values, bounds = values_of(column.flatten()), bounds_of(column.value_lengths().fill_null(0).to_numpy())
+        return [values[start:end] for start, end in pairwise(bounds.tolist())]
+    if pa.types.is_struct(column.type):
+        return list(zip(*map(values_of, column.flatten())))
+    return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
 
 
 def gather_runs(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,10 +11,13 @@ from typing import NamedTuple
 
 import numpy as np
 
+from kerbline.llm.batches import bounds_of
 from kerbline.llm.shingles import mixed
 
 _LOW = 2**32 - 1
 _SCATTER = 0x9E3779B1
+# Tokens are ranked in steps that stay in the processor's cache.
+_STEP = 2**13
 
 
 class Windows(NamedTuple):
@@ -46,20 +49,39 @@ def _wide_nodes(ranks: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarra
 def compact_windows(tokens: np.ndarray, bounds: np.ndarray, length: int, hashes: int) -> Windows:
     """The windows of passages of ``length`` tokens, for texts that lie in ``tokens`` between ``bounds``.
 
-    Each passage is in exactly one window of each of the ``hashes`` hash functions.
+    Each passage is in exactly one window of each of the ``hashes`` hash functions. Windows come in the
+    order of these functions, and then of their places.
     """
     # Equal tokens are ranked by their scattered place, so that a repetitive text does not make a deep tree.
     places = np.arange(len(tokens) + 1, dtype=np.uint64) * np.uint64(_SCATTER) & np.uint64(_LOW)
     padded, found = np.append(tokens, np.uint64(0)), []
+    ranks, steps = np.empty_like(padded), [slice(at, at + _STEP) for at in range(0, len(padded), _STEP)]
     for seed in range(1, hashes + 1):
-        keys = mixed(padded, seed)
-        starts, centres, ends = _wide_nodes(keys & np.uint64(_LOW << 32) | places, bounds, length)
+        for step in steps:
+            np.bitwise_or(mixed(padded[step], seed) & np.uint64(_LOW << 32), places[step], out=ranks[step])
+        nodes = _wide_nodes(ranks, bounds, length)
+        starts, centres, ends = nodes.take(nodes[1].argsort(), axis=1)
         first, last = np.maximum(starts, centres - length + 1), np.minimum(centres, ends - length)
         # Minima are small numbers, so they are mixed again before they are dealt out.
-        found.append((mixed(keys[centres]), centres, first, last + 1))
+        found.append((mixed(mixed(padded[centres], seed)), centres, first, last + 1))
     return Windows(*map(np.concatenate, zip(*found)))
 
 
+def window_shapes(windows: Windows, length: int) -> np.ndarray:
+    """How many passages each of the `compact_windows` has, and how far into the first its centre lies."""
+    return np.stack([windows.end - windows.first, windows.centre - windows.first]).astype(np.min_scalar_type(length))
+
+
+def window_places(shapes: np.ndarray, bounds: np.ndarray, length: int, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Centre, first and end of the ``chosen`` windows. The ``shapes`` of all suffice, as they leave no passage out."""
+    sizes, offsets = shapes
+    passages = bounds_of(np.maximum(np.diff(bounds) - length + 1, 0))
+    numbers = bounds_of(sizes)[chosen] % passages[-1]
+    texts = passages.searchsorted(numbers, "right") - 1
+    first = bounds[texts] + numbers - passages[texts]
+    return first + offsets[chosen], first, first + sizes[chosen]
+
+
 def overlaps(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
     """Group, start and end of each longest stretch in which at least ``depth`` intervals of one group overlap."""
     span = int(ends.max(initial=0)) + 1

@@ -9,6 +9,7 @@ its documents have it, so a key that is everywhere costs one entry per block.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from io import BytesIO
 from math import ceil
 from typing import NamedTuple
 
@@ -24,6 +25,8 @@ from kerbline.llm.columns import utf8
 BLOCK_BYTES = 4 * 2**20
 # Blocks are made smaller while there would be too few of them to keep a cluster evenly busy.
 _FEW_BLOCKS = 256
+# The last bits of a key, which tell nearly all keys of one block apart.
+_TAIL = np.uint64(2**24 - 1)
 
 Fields = dict[str, np.ndarray]
 Find = Callable[[np.ndarray], tuple[np.ndarray, Fields]]
@@ -37,12 +40,22 @@ class Document(NamedTuple):
     text: bytes
 
 
+class Notes(NamedTuple):
+    """What a block would otherwise work out twice: its told ``keys`` as it will ask for them, and any ``arrays``.
+
+    The keys come back as stand-ins that have the same answers.
+    """
+
+    keys: np.ndarray
+    arrays: tuple[np.ndarray, ...]
+
+
 class Lookup(NamedTuple):
     """What blocks say about their keys, and what they are told."""
 
     told: Mapping[str, type]
-    tell: Callable[[list[Document]], tuple[np.ndarray, Fields]]
-    """Gives a block's different 64-bit keys, and the ``told`` fields of each."""
+    tell: Callable[[list[Document]], tuple[np.ndarray, Fields] | tuple[np.ndarray, Fields, Notes]]
+    """Gives a block's different 64-bit keys, the ``told`` fields of each, and perhaps its notes."""
     answered: Mapping[str, type]
     answer: Callable[[np.ndarray, Fields], tuple[np.ndarray, Fields]]
     """Gets where each key's entries start, and those entries. Gives per key: whether to answer, and with what."""
@@ -88,14 +101,48 @@ def _entries(packets: pa.Table, kinds: Mapping[str, type]) -> tuple[np.ndarray,
     return np.repeat(packets["sender"].to_numpy(), counts), fields
 
 
+def _packed(notes: Notes, told: np.ndarray) -> bytes:
+    """``notes`` with only the tails of their keys, but for those whose tail another of the ``told`` keys has too."""
+    tails, others = (notes.keys & _TAIL).astype(np.uint32), np.sort((told & _TAIL).astype(np.uint32))
+    alike = np.isin(tails, others[1:][others[1:] == others[:-1]], kind="table")
+    keys = tails.astype(np.uint16), (tails >> 16).astype(np.uint8), np.packbits(alike), notes.keys[alike]
+    np.savez(saved := BytesIO(), *keys, *notes.arrays)
+    with pa.CompressedOutputStream(packed := pa.BufferOutputStream(), "zstd") as stream:
+        stream.write(saved.getvalue())
+    return packed.getvalue().to_pybytes()
+
+
+def _unpacked(packed: bytes, answered: np.ndarray, buckets: int) -> Notes:
+    """The notes of a block, given the addresses that were ``answered`` to it."""
+    with np.load(BytesIO(pa.CompressedInputStream(pa.BufferReader(packed), "zstd").read())) as saved:
+        low, high, alike, whole, *arrays = saved.values()
+    least = ((answered >> 32 << 32) + np.uint64(buckets - 1)) // np.uint64(buckets)
+    known, tails = least << 32 | answered.astype(np.uint32), high.astype(np.uint64) << 16 | low
+    known = known[np.argsort(known & _TAIL)]
+    keys = np.append(known, np.uint64(0))[(known & _TAIL).searchsorted(tails)]
+    keys = np.where((keys & _TAIL) == tails, keys, tails)
+    keys[np.flatnonzero(np.unpackbits(alike))] = whole
+    return Notes(keys, tuple(arrays))
+
+
+def _with_notes(packets: pa.Table, block: int, notes: list[bytes]) -> pa.Table:
+    """``packets``, and one without entries for the ``notes`` of a block. They pass through the bucket of its number."""
+    packets = packets.append_column("notes", pa.nulls(len(packets), pa.binary()))
+    empty = dict.fromkeys(packets.column_names, b"") | {"receiver": block, "sender": block}
+    own = pa.Table.from_pylist([empty | {"notes": packed} for packed in notes], packets.schema)
+    return pa.concat_tables([packets, own]) if notes else packets
+
+
+def _notes_in(packets: pa.Table) -> list[bytes]:
+    return packets["notes"].drop_null().to_pylist()
+
+
 def _documents(block: pa.Table) -> list[Document]:
     ordered = block.sort_by([("doc_id", "ascending"), ("version", "ascending")])
     return list(map(Document, *(ordered[name].to_pylist() for name in Document._fields)))
 
 
-def _finder(replies: pa.Table, kinds: Mapping[str, type], buckets: int) -> Find:
-    senders, fields = _entries(replies, kinds)
-    addresses = senders.astype(np.uint64) << 32 | fields.pop("tag")
+def _finder(addresses: np.ndarray, fields: Fields, buckets: int) -> Find:
     order = np.argsort(addresses)
     known = np.append(addresses[order], np.uint64(2**64 - 1))
 
@@ -111,15 +158,16 @@ def _finder(replies: pa.Table, kinds: Mapping[str, type], buckets: int) -> Find:
 def look_up(
     docs: DataFrame,
     lookup: Lookup,
-    use: Callable[[list[Document], Find], list[tuple]],
+    use: Callable[..., list[tuple]],
     schema: str,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows, of ``schema``, that ``use`` makes of each block of ``docs`` and the answers to it.
 
-    ``use`` gets the documents in order of their ids, and a function that gives, for any of the
-    block's keys, the places of those that were answered and their answers. Blocks follow from the
-    rows alone, so a task that runs again sees the same ones. The texts are shuffled once.
+    ``use`` gets the documents in order of their ids, a function that gives, for any of the block's
+    keys, the places of those that were answered and their answers, and the block's `Notes` if it made
+    any. Blocks follow from the rows alone, so a task that runs again sees the same ones. The texts
+    are shuffled once.
     """
     ship_code()
     rows = docs.select(F.col("doc_id").cast("long"), version_of().alias("version"), utf8("text").alias("text"))
@@ -133,11 +181,13 @@ def look_up(
         return rows.withColumn("block", block).groupBy("block")
 
     def packet_schema(kinds: Mapping[str, type]) -> str:
-        return ", ".join(["receiver int", "sender int", *(f"{name} binary" for name in kinds)])
+        return ", ".join(["receiver int", "sender int", *(f"{name} binary" for name in (*kinds, "notes"))])
 
     def tell(block: pa.Table) -> pa.Table:
-        keys, fields = lookup.tell(_documents(block))
-        return _packets(block["block"][0].as_py(), _addresses(keys, count) >> 32, {"tag": keys, **fields}, told)
+        keys, fields, *notes = lookup.tell(_documents(block))
+        number = block["block"][0].as_py()
+        packets = _packets(number, _addresses(keys, count) >> 32, {"tag": keys, **fields}, told)
+        return _with_notes(packets, number, [_packed(made, keys) for made in notes])
 
     def answer(bucket: pa.Table) -> pa.Table:
         senders, fields = _entries(bucket, told)
@@ -148,10 +198,14 @@ def look_up(
         key_of = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
         sent = np.flatnonzero(wanted[key_of])
         replies = {"tag": fields["tag"][sent], **{name: values[key_of[sent]] for name, values in answers.items()}}
-        return _packets(bucket["receiver"][0].as_py(), senders[order[sent]], replies, answered)
+        number = bucket["receiver"][0].as_py()
+        return _with_notes(_packets(number, senders[order[sent]], replies, answered), number, _notes_in(bucket))
 
     def finish(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return table_of(use(_documents(block), _finder(replies, answered, count)), results)
+        senders, fields = _entries(replies, answered)
+        addresses = senders.astype(np.uint64) << 32 | fields.pop("tag")
+        notes = [_unpacked(packed, addresses, count) for packed in _notes_in(replies)]
+        return table_of(use(_documents(block), _finder(addresses, fields, count), *notes), results)
 
     packets = blocks().applyInArrow(tell, packet_schema(told))
     replies = packets.groupBy("receiver").applyInArrow(answer, packet_schema(answered))

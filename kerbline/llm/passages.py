@@ -15,10 +15,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from math import ceil
 from typing import NamedTuple
 
@@ -28,12 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.alignment import Pool, Source, dense_stretches, promising_stretches
-from kerbline.llm.batches import arrow_schema, bounds_of, columns_of, slices, table_of, with_computed
+from kerbline.llm.batches import arrow_schema, bounds_of, columns_of, slices, table_of, values_of, with_computed
 from kerbline.llm.columns import unused_name
-from kerbline.llm.compact_windows import Windows, compact_windows, overlaps
-from kerbline.llm.lookup import BLOCK_BYTES, Document, Fields, Find, Lookup, look_up, run_starts, version_of
+from kerbline.llm.compact_windows import compact_windows, overlaps, window_places, window_shapes
+from kerbline.llm.lookup import BLOCK_BYTES, Document, Fields, Find, Lookup, Notes, look_up, run_starts, version_of
 from kerbline.llm.scratch import Keep, scratch
-from kerbline.llm.shingles import mixed, shingle_hashes
+from kerbline.llm.shingles import mixed, shingle_hashes, shingles_of, word_edges
 from kerbline.operators.joins import broadcast_if_small
 from kerbline.workspace import stored
 
@@ -45,7 +44,7 @@ _POOL_SLICE = 512
 
 _CANDIDATE = "doc_id long, version long, start long, text binary, all_shared binary, source long"
 _RUN = ["doc_id", "version", "start", "all_shared", "uncut", "text"]
-_SEGMENT = "doc_id long, content long, offset long, text binary, earlier binary, counts binary"
+_SEGMENT = "doc_id long, content long, offset long, text binary, earlier binary, counts binary, shared array<long>"
 _PROBED = "segment long, doc_id long, uncut binary, standing binary, keys array<long>"
 _SPAN = "doc_id long, version long, source_id long, start_word long, end_word long"
 _FINDING = """
@@ -53,7 +52,6 @@ _FINDING = """
     open_contents array<long>, open_starts array<long>, open_lengths array<long>
 """
 _PASSAGES = "array<struct<start_word: long, end_word: long, source_id: long>>"
-_WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
 
 @dataclass(frozen=True)
@@ -78,28 +76,24 @@ class PassageRule:
         if not 0 < self.similarity <= 1:
             raise ValueError("similarity must be above 0 and at most 1")
 
-    @property
+    @cached_property
     def length(self) -> int:
         """The shingles of a passage."""
         return self.words - self.shingle_words + 1
 
-    @property
+    @cached_property
     def least_common(self) -> int:
         return ceil(round(2 * self.length * self.similarity / (1 + self.similarity), 9))
 
-    @property
+    @cached_property
     def reach(self) -> int:
         """A shortest repeat ends less than this many words beyond its common shingles."""
         return ceil(self.length * (1 - self.similarity) / self.similarity) + 1
 
-
-def _windows(rule: PassageRule, docs: list[Document]) -> tuple[np.ndarray, np.ndarray, np.ndarray, Windows]:
-    """A block's shingles, the bounds of its documents among them, the document of each, and the windows."""
-    texts = [shingle_hashes(doc.text, rule.shingle_words) for doc in docs]
-    lengths = [len(text) for text in texts]
-    shingles, bounds = np.concatenate(texts), bounds_of(lengths)
-    owners = np.repeat(np.arange(len(docs)), lengths)
-    return shingles, bounds, owners, compact_windows(shingles, bounds, rule.length, rule.hashes)
+    @cached_property
+    def weights(self) -> np.ndarray:
+        """The factor of each shingle in the hash of a whole passage."""
+        return mixed(np.arange(self.length, dtype=np.uint64)) | np.uint64(1)
 
 
 def _first_holders(starts: np.ndarray, entries: Fields) -> tuple[np.ndarray, Fields]:
@@ -112,8 +106,11 @@ def _first_holders(starts: np.ndarray, entries: Fields) -> tuple[np.ndarray, Fie
     return shared, {"holder": first, "place": first_place}
 
 
-def _tell_holders(rule: PassageRule, docs: list[Document]) -> tuple[np.ndarray, Fields]:
-    _, bounds, owners, windows = _windows(rule, docs)
+def _tell_holders(rule: PassageRule, docs: list[Document]) -> tuple[np.ndarray, Fields, Notes]:
+    texts = shingles_of([doc.text for doc in docs], rule.shingle_words)
+    lengths = [len(text) for text in texts]
+    bounds, owners = bounds_of(lengths), np.repeat(np.arange(len(docs), dtype=np.int32), lengths)
+    windows = compact_windows(np.concatenate(texts), bounds, rule.length, rule.hashes)
     order = np.argsort(windows.key)
     keys, centres = windows.key[order], windows.centre[order]
     ids, owner, starts = np.array([doc.doc_id for doc in docs], np.int64), owners[centres], run_starts(keys)
@@ -121,25 +118,29 @@ def _tell_holders(rule: PassageRule, docs: list[Document]) -> tuple[np.ndarray,
     shared, firsts = _first_holders(starts, entries)
     # Entries compress far better in the order of their documents.
     by_holder = np.argsort(firsts["holder"])
-    return keys[starts[by_holder]], {name: values[by_holder] for name, values in (firsts | {"shared": shared}).items()}
+    told = {name: values[by_holder] for name, values in (firsts | {"shared": shared}).items()}
+    return keys[starts[by_holder]], told, Notes(windows.key, (bounds, window_shapes(windows, rule.length)))
 
 
 def _marked(marks: np.ndarray) -> list[list[int]]:
     """Start and end of each run of marks."""
-    return np.flatnonzero(np.diff(marks, prepend=False, append=False)).reshape(-1, 2).tolist()
+    padded = np.zeros(len(marks) + 2, bool)
+    padded[1:-1] = marks
+    return (padded[1:] != padded[:-1]).nonzero()[0].reshape(-1, 2).tolist()
 
 
-def _candidates(rule: PassageRule, docs: list[Document], find: Find) -> list[tuple]:
+def _candidates(rule: PassageRule, docs: list[Document], find: Find, notes: Notes) -> list[tuple]:
     """Runs of passages to follow along a source, and, without one, the regions that have enough shared min-hashes.
 
     A passage whose min-hashes are all shared is marked in its runs or, if it has no source, in its region.
     """
-    shingles, bounds, owners, windows = _windows(rule, docs)
-    shared, firsts = find(windows.key)
-    _, centres, starts, ends = (values[shared] for values in windows)
+    bounds, shapes = notes.arrays
+    owners = np.repeat(np.arange(len(docs)), np.diff(bounds))
+    shared, firsts = find(notes.keys)
+    centres, starts, ends = window_places(shapes, bounds, rule.length, shared)
 
     def depth(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        opened, closed = (np.bincount(places, minlength=len(shingles) + 1) for places in (starts, ends))
+        opened, closed = (np.bincount(places, minlength=len(owners) + 1) for places in (starts, ends))
         return np.cumsum(opened - closed)
 
     shared_hashes = depth(starts, ends)
@@ -164,7 +165,7 @@ def _candidates(rule: PassageRule, docs: list[Document], find: Find) -> list[tup
         first = max(0, start - bounds[owner] - margin)
         own = words[owner][first : end - bounds[owner] - 1 + rule.words + margin]
         marks = bytes(int(start - bounds[owner] - first)) + marked[start:end].tobytes()
-        return docs[owner].doc_id, docs[owner].version, first, b" ".join(own), marks
+        return docs[owner].doc_id, docs[owner].version, first, b" ".join(own), marks.rstrip(b"\0")
 
     # Edits and stock phrases take the votes around them, so runs are widened by a passage, and joined if they meet.
     pairs = run_starts(*votes[:2])
@@ -180,8 +181,11 @@ def _candidates(rule: PassageRule, docs: list[Document], find: Find) -> list[tup
 
 def _by_content(rule: PassageRule, shingles: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
     """Content hash, start and words of the passages at ``places``. Equal ones that overlap become one stretch."""
-    weights = mixed(np.arange(rule.length, dtype=np.uint64)) | np.uint64(1)
-    contents = np.correlate(shingles, weights)[places].view(np.int64)
+    covered = shingles[places[0] : places[-1] + rule.length]
+    contents = np.correlate(covered, rule.weights)[places - places[0]].view(np.int64)
+    ordered = np.sort(contents)
+    if (ordered[1:] != ordered[:-1]).all():
+        return contents, places, np.full(len(places), rule.words)
     order = np.argsort(contents, kind="stable")
     contents, places = contents[order], places[order]
     firsts = run_starts(contents, np.cumsum(np.diff(places, prepend=0) > rule.words))
@@ -198,9 +202,9 @@ def _verify(
     all_shared: bytes,
     uncut: bytes | None,
     text: bytes,
+    own: np.ndarray,
 ) -> Iterator[tuple]:
     """A run's repeated stretches of words, and its shared passages that the source does not hold word for word."""
-    own = shingle_hashes(text, rule.shingle_words)
     undecided, spans = np.flatnonzero(np.frombuffer(all_shared, bool)), []
     if source is not None:
         wanted = np.ones(len(own), bool) if uncut is None else np.frombuffer(uncut, bool)
@@ -215,14 +219,23 @@ def _verify(
         yield doc_id, version, source_id, spans, [], [], []
 
 
-def _for_each_row(rows: DataFrame, make, schema: str) -> DataFrame:
-    """All rows that ``make`` yields for the values of each row."""
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*map(values_of, batch.columns))
+
+
+def _shingled_rows(rule: PassageRule, batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The values of each row, followed by the shingles of its last, which is a text."""
+    columns = list(map(values_of, batch.columns))
+    return zip(*columns, shingles_of(columns[-1], rule.shingle_words))
+
+
+def _for_each_row(rows: DataFrame, make, schema: str, read=_rows) -> DataFrame:
+    """All rows that ``make`` yields for the values of each row, which ``read`` takes from a batch."""
     made = arrow_schema(schema)
 
     def make_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            values = zip(*(column.to_pylist() for column in batch.columns))
-            yield from table_of([row for given in values for row in make(*given)], made).to_batches()
+            yield from table_of([row for given in read(batch) for row in make(*given)], made).to_batches()
 
     return rows.mapInArrow(make_all, schema)
 
@@ -251,13 +264,13 @@ def _verified(runs: DataFrame, sources: DataFrame, rule: PassageRule, keep: Keep
         current, held = None, {}
         for batch in slices(batches):
             rows = []
-            for group, source_id, *run, text in zip(*(column.to_pylist() for column in batch.columns)):
+            for group, source_id, *run, text, own in _shingled_rows(rule, batch):
                 if group != current:
                     current, held = group, {}
                 if source_id is None:
-                    rows += [row for source in held.values() for row in _verify(rule, *source, *run, text)]
+                    rows += [row for source in held.values() for row in _verify(rule, *source, *run, text, own)]
                 elif text not in held:
-                    held[text] = source_id, Source(rule, text)
+                    held[text] = source_id, Source(rule, text, own)
             yield from table_of(rows, found).to_batches()
 
     both = _behind_sources(runs, sources, _SLICE, keep).select("group", "source_id", *_RUN)
@@ -276,8 +289,9 @@ def _findings(docs: DataFrame, candidates: DataFrame, rule: PassageRule, keep: K
     candidates = candidates.withColumn("uncut", F.lit(None).cast("binary"))
     sources = docs.selectExpr("doc_id AS source", "doc_id AS source_id", "CAST(text AS binary) AS text")
     sourced = _verified(candidates.where("source IS NOT NULL"), sources, rule, keep)
-    loose = candidates.where("source IS NULL").select(*_RUN)
-    return keep(sourced.union(_for_each_row(loose, partial(_verify, rule, None, None), _FINDING)))
+    loose = candidates.where("source IS NULL AND length(all_shared) > 0").select(*_RUN)
+    unsourced = _for_each_row(loose, partial(_verify, rule, None, None), _FINDING, partial(_shingled_rows, rule))
+    return keep(sourced.union(unsourced))
 
 
 def _hidden_repeats(findings: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
@@ -306,7 +320,7 @@ def _count_holders(starts: np.ndarray, entries: Fields) -> tuple[np.ndarray, Fie
 
 
 def _tell_shingles(rule: PassageRule, regions: list[Document]) -> tuple[np.ndarray, Fields]:
-    texts = [shingle_hashes(region.text, rule.shingle_words) for region in regions]
+    texts = shingles_of([region.text for region in regions], rule.shingle_words)
     holders = np.repeat(np.array([region.doc_id for region in regions], np.int64), [len(text) for text in texts])
     keys = np.concatenate(texts)
     order = np.argsort(keys)
@@ -317,10 +331,10 @@ def _tell_shingles(rule: PassageRule, regions: list[Document]) -> tuple[np.ndarr
 
 
 def _dense_segments(rule: PassageRule, regions: list[Document], find: Find) -> list[tuple]:
-    """The parts of ``regions`` that share enough shingles to repeat another or to be repeated."""
-    texts = [shingle_hashes(region.text, rule.shingle_words) for region in regions]
-    bounds = bounds_of([len(text) for text in texts])
-    shared, answers = find(np.concatenate(texts))
+    """The parts of ``regions`` that share enough shingles to repeat another or to be repeated, with these shingles."""
+    texts = shingles_of([region.text for region in regions], rule.shingle_words)
+    shingles, bounds = np.concatenate(texts), bounds_of([len(text) for text in texts])
+    shared, answers = find(shingles)
     counts, holders = np.zeros(bounds[-1], np.uint16), np.full(bounds[-1], np.iinfo(np.int64).max)
     counts[shared], holders[shared] = answers["count"], answers["holder"]
     rows = []
@@ -332,8 +346,9 @@ def _dense_segments(rule: PassageRule, regions: list[Document], find: Find) -> l
             wanted[max(0, start - rule.reach) : end + rule.reach] = True
         for start, end in _marked(wanted):
             text, own = b" ".join(words[start : end - 1 + rule.shingle_words]), slice(first + start, first + end)
-            earlier = holders[own] < region.doc_id
-            rows.append((region.doc_id, region.version, start, text, earlier.tobytes(), counts[own].tobytes()))
+            earlier, keys = holders[own] < region.doc_id, np.sort(shingles[own][counts[own] > 0])
+            marks = earlier.tobytes(), counts[own].tobytes()
+            rows.append((region.doc_id, region.version, start, text, *marks, keys[run_starts(keys)].view(np.int64)))
     return rows
 
 
@@ -352,6 +367,18 @@ def _segments(candidates: DataFrame, rule: PassageRule, block_bytes: int, keep:
     return placed.withColumn("segment", F.xxhash64("doc_id", "version", "start"))
 
 
+def _merged(spans: list[tuple]) -> list[tuple]:
+    """Sorted ``spans`` of start, end and source, joined where they meet. The source is that of the first."""
+    merged = spans[:1]
+    for start, end, source_id in spans:
+        first, last, first_source = merged[-1]
+        if start > last:
+            merged.append((start, end, source_id))
+        elif end > last:
+            merged[-1] = first, end, first_source
+    return merged
+
+
 def _probes(
     rule: PassageRule,
     segment: int,
@@ -360,7 +387,7 @@ def _probes(
     text: bytes,
     earlier: bytes,
     counts: bytes,
-    spans: list[dict] | None,
+    spans: list[tuple],
 ) -> Iterator[tuple]:
     """Rare shingles of a segment, one of which any source must hold to repeat a word that is not cut yet.
 
@@ -369,8 +396,10 @@ def _probes(
     """
     held, counts = np.frombuffer(earlier, bool).copy(), np.frombuffer(counts, np.uint16)
     standing = np.ones(len(held) + rule.shingle_words - 1, bool)
-    for span in spans or []:
-        standing[max(0, span["start_word"] - start) : max(0, span["end_word"] - start)] = False
+    for first, end, _ in _merged(spans):
+        standing[max(0, first - start) : max(0, end - start)] = False
+    if not standing.any():
+        return
     uncut = held & np.convolve(standing, np.ones(rule.shingle_words, bool), "valid")
     if not uncut.any():
         return
@@ -393,11 +422,6 @@ def _probes(
         yield segment, doc_id, uncut.tobytes(), standing.tobytes(), np.unique(shingles[probes]).view(np.int64)
 
 
-def _shared_shingles(rule: PassageRule, segment: int, doc_id: int, text: bytes, counts: bytes) -> Iterator[tuple]:
-    shingles = np.sort(shingle_hashes(text, rule.shingle_words)[np.frombuffer(counts, np.uint16) > 0])
-    yield segment, doc_id, shingles[run_starts(shingles)].view(np.int64)
-
-
 class _Search(NamedTuple):
     """The segments that have words to lose, their probes, the holders of these, and the texts of all segments."""
 
@@ -447,10 +471,18 @@ def _pooled(search: _Search, keep: Keep) -> tuple[DataFrame, DataFrame]:
 
 
 def _pool_spans(
-    pool: Pool, doc_id: int, version: int, start: int, keys: list[int], uncut: bytes, standing: bytes, text: bytes
+    pool: Pool,
+    doc_id: int,
+    version: int,
+    start: int,
+    keys: list[int],
+    uncut: bytes,
+    standing: bytes,
+    text: bytes,
+    own: np.ndarray,
 ) -> Iterator[tuple]:
     keys, marks = np.array(keys, np.int64).view(np.uint64), (np.frombuffer(uncut, bool), np.frombuffer(standing, bool))
-    for source_id, repeated in pool.repeats_in(doc_id, text, keys, *marks):
+    for source_id, repeated in pool.repeats_in(doc_id, text, keys, *marks, own):
         for first, end in _marked(repeated):
             yield doc_id, version, source_id, start + first, start + end - 1 + pool.rule.shingle_words
 
@@ -462,13 +494,14 @@ def _all_repeats(search: _Search, rule: PassageRule, keep: Keep) -> DataFrame:
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held, pool = None, {}, None
         for batch in slices(batches):
-            rows = []
-            for group, source_id, *run, text in zip(*(column.to_pylist() for column in batch.columns)):
+            given, rows = list(_rows(batch)), []
+            hashed = iter(shingles_of([row[-1] for row in given if row[1] is None], rule.shingle_words))
+            for group, source_id, *run, text in given:
                 if group != current:
                     current, held, pool = group, {}, None
                 if source_id is None:
                     pool = pool or Pool(rule, held)
-                    rows += _pool_spans(pool, *run, text)
+                    rows += _pool_spans(pool, *run, text, next(hashed))
                 else:
                     held.setdefault(text, source_id)
             yield from table_of(rows, found).to_batches()
@@ -482,9 +515,7 @@ def _all_repeats(search: _Search, rule: PassageRule, keep: Keep) -> DataFrame:
 
 def _with_remaining_repeats(spans: DataFrame, segments: DataFrame, rule: PassageRule, keep: Keep) -> DataFrame:
     """``spans``, and the repeats of any earlier segment among the words that they leave."""
-    indexed = segments.select("segment", "doc_id", "text", "counts")
-    postings = _for_each_row(indexed, partial(_shared_shingles, rule), "source long, source_id long, keys array<long>")
-    postings = postings.select("source", "source_id", F.explode("keys").alias("key"))
+    postings = segments.selectExpr("segment AS source", "doc_id AS source_id", "explode(shared) AS key")
     sources = segments.selectExpr("segment AS source", "doc_id AS source_id", "text")
     unsettled = segments.select("segment", "doc_id", "version", "start", "text", "earlier", "counts")
     # First holders settle most of a group of near copies, which spares comparing them all with each other.
@@ -502,19 +533,15 @@ def _with_remaining_repeats(spans: DataFrame, segments: DataFrame, rule: Passage
     return spans
 
 
-def _cut(text: bytes | None, spans: list[dict] | None) -> tuple:
+def _cut(text: bytes | None, spans: list[tuple]) -> tuple:
     """A text without some spans of words, its words, how many of them went, and the spans merged."""
-    if not spans:
-        return text, len((text or b"").split()), 0, []
-    merged = spans[:1]
-    for span in spans[1:]:
-        if span["start_word"] > merged[-1]["end_word"]:
-            merged.append(span)
-        merged[-1]["end_word"] = max(merged[-1]["end_word"], span["end_word"])
-    words = _WORD_AND_SPACE.findall(text)
-    borders = [0, *(span[end] for span in merged for end in ("start_word", "end_word")), len(words)]
-    kept = [word for start, end in zip(borders[::2], borders[1::2]) for word in words[start:end]]
-    return b"".join(kept).rstrip(), len(words), len(words) - len(kept), merged
+    edges = word_edges(text or b"")
+    words, merged = int(np.count_nonzero(edges)) // 2, _merged(spans)
+    if merged:
+        places = np.append(edges.nonzero()[0][::2], len(text))
+        borders = places[[0, *(word for span in merged for word in span[:2]), words]].tolist()
+        text = b"".join(text[start:end] for start, end in zip(borders[::2], borders[1::2])).rstrip()
+    return text, words, sum(end - start for start, end, _ in merged), merged
 
 
 def remove_repeated_passages(
@@ -541,7 +568,7 @@ def remove_repeated_passages(
         cuts = stored(_by_document(spans).select(F.struct("*").alias(name)), "passages")
 
     def start():
-        return lambda texts, spans: columns_of(list(map(_cut, texts.to_pylist(), spans.to_pylist())), 4)
+        return lambda texts, spans: columns_of(list(map(_cut, values_of(texts), values_of(spans))), 4)
 
     own = (F.col("doc_id") == F.col(name).doc_id) & (version_of() == F.col(name).version)
     joined = docs.join(cuts.hint("merge"), own, "left")

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
+from kerbline.llm.batches import bounds_of, values_of
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_SPACE = b" \t\n\v\f\r"
+_IN_WORD = bytes(value not in _SPACE for value in range(256))
 
 
 def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -16,14 +23,40 @@ def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return values
 
 
+def word_edges(text: bytes) -> np.ndarray:
+    """Per byte of a ``text``, and for its end, whether a word starts there or has just ended."""
+    in_word = np.frombuffer(b"".join((b"\0", text.translate(_IN_WORD), b"\0")), bool)
+    return in_word[1:] != in_word[:-1]
+
+
+def _word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _shingled(hashes: np.ndarray, width: int) -> np.ndarray:
+    shingles = hashes
+    for last in range(1, min(width, len(hashes))):
+        shingles = shingles[:-1] * _ODD + hashes[last:]
+    return mixed(shingles)
+
+
 def shingle_hashes(text: bytes, width: int) -> np.ndarray:
     """The 64-bit hash of each run of ``width`` words, in order. Fewer words, but not none, are one run.
 
     Words are split at ASCII white space and have A-Z in lower case.
     """
-    words = text.lower().split()
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    shingles = hashes
-    for last in range(1, min(width, len(words))):
-        shingles = shingles[:-1] * _ODD + hashes[last:]
-    return mixed(shingles)
+    return _shingled(_word_hashes(text.lower().split()), width)
+
+
+def shingles_of(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
+    """The `shingle_hashes` of each of the ``texts``. A word is hashed once, however often they have it."""
+    joined = b" ".join(texts).lower()
+    starts, ends = word_edges(joined).nonzero()[0].reshape(-1, 2).T
+    buffers = [None, pa.py_buffer(bounds_of(ends - starts)), pa.py_buffer(joined.translate(None, _SPACE))]
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    shingles = _shingled(_word_hashes(values_of(words.dictionary)).take(words.indices.to_numpy()), width)
+    bounds = starts.searchsorted(bounds_of([len(text) + 1 for text in texts])).tolist()
+    return [
+        shingles[first : end - width + 1] if end - first >= width else shingle_hashes(text, width)
+        for text, first, end in zip(texts, bounds, bounds[1:])
+    ]

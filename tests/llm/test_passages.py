@@ -6,14 +6,16 @@ import random
 from contextlib import contextmanager
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from kerbline.llm import alignment, passages
-from kerbline.llm.compact_windows import compact_windows, overlaps
+from kerbline.llm import alignment, lookup, passages
+from kerbline.llm.batches import values_of
+from kerbline.llm.compact_windows import compact_windows, overlaps, window_places, window_shapes
 from kerbline.llm.passages import PassageRule, remove_repeated_passages
 from kerbline.llm.queries import repeated_passages
 from kerbline.llm.scratch import scratch
-from kerbline.llm.shingles import mixed, shingle_hashes
+from kerbline.llm.shingles import mixed, shingle_hashes, shingles_of
 from tests.llm.texts import docs_frame, sample_rows, text_of, with_clashes, without_clashes, words
 
 
@@ -222,6 +224,68 @@ def test_a_refrain_is_not_tried_at_every_shift_of_a_source_with_too_little_of_it
     assert (repeated.any(), len(tried)) == (False, 0)
 
 
+def test_the_windows_of_a_text_are_worked_out_once(spark, monkeypatch):
+    ranked = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(passages, "compact_windows", lambda *got: ranked.add(len(got[0])) or compact_windows(*got))
+    docs = [(doc_id, text_of(words(doc_id % 19, 204))) for doc_id in range(20)]
+    cut = cut_words(remove_repeated_passages(docs_frame(spark, docs), block_bytes=100_000))
+    assert cut == dict.fromkeys(range(19), set()) | {19: set(range(204))}
+    assert ranked.value == 200 * len(docs)
+
+
+@pytest.mark.parametrize("width", [1, 3, 5])
+def test_texts_hashed_together_have_their_own_shingles(width):
+    # Made-up texts with every kind of white space, and bytes that are neither space nor valid UTF-8.
+    draw, alphabet = random.Random(width), b"aAbZ \t\n\v\f\r\0\x1c\x85\xa0\xff"
+    random_texts = [bytes(draw.choices(alphabet, k=draw.randrange(40))) for _ in range(300)]
+    for texts in ([], [b""], [b" ", b"one"], random_texts):
+        expected = [shingle_hashes(text, width).tolist() for text in texts]
+        assert [shingles.tolist() for shingles in shingles_of(texts, width)] == expected
+
+
+def test_the_next_run_is_not_sought_at_every_shingle_of_a_refrain(monkeypatch):
+    sought, bisect_left = [], alignment.bisect_left
+    monkeypatch.setattr(alignment, "bisect_left", lambda *given: sought.append(given) or bisect_left(*given))
+    source, text = alignment.Source(PassageRule(), b"la di " * 30 + b"and no more"), b"la di " * 3000
+    own = shingle_hashes(text, 5)
+    assert source.repeats_in(text, own, np.ones(len(own), bool))[0].all()
+    assert len(sought) < len(own)
+
+
+@pytest.mark.parametrize("length", [1, 7, 300, 2000])
+def test_windows_are_restored_from_their_shapes(length):
+    tokens = mixed(np.random.default_rng(0).integers(0, 25, 1200, np.uint64))
+    bounds = np.array([0, 0, 5, 12, 400, 400, 1197, 1200])
+    windows = compact_windows(tokens, bounds, length, 3)
+    chosen = np.arange(0, len(windows.key), 2)
+    restored = window_places(window_shapes(windows, length), bounds, length, chosen)
+    assert [values.tolist() for values in restored] == [values[chosen].tolist() for values in windows[1:]]
+
+
+@pytest.mark.parametrize("buckets", [1, 256, 257, 100_003])
+@pytest.mark.parametrize("size", [0, 1, 50_000])
+def test_noted_keys_are_small_and_keep_their_answers(buckets, size):
+    told = mixed(np.arange(size, dtype=np.uint64))
+    keys, answered = np.append(told[::-1], told[::7]), lookup._addresses(told[1::3], buckets)
+    packed = lookup._packed(lookup.Notes(keys, (np.arange(3),)), told)
+    notes = lookup._unpacked(packed, answered, buckets)
+    find = lookup._finder(answered, {"number": np.arange(len(answered))}, buckets)
+    np.testing.assert_equal(find(notes.keys), find(keys))
+    assert [values.tolist() for values in notes.arrays] == [[0, 1, 2]]
+    assert len(packed) < 1000 + 3.2 * len(keys)
+
+
+def test_values_of_a_slice_keep_nulls_and_large_numbers():
+    spans = pa.array([[{"at": 0, "id": 0}], None, [{"at": 1, "id": 2**62 + 1}, {"at": 2, "id": None}], []])
+    assert values_of(spans.slice(1)) == [[], [(1, 2**62 + 1), (2, None)], []]
+
+
+def test_a_source_without_words_is_not_repeated():
+    text = text_of(words(1, 60)).encode()
+    own = shingle_hashes(text, 5)
+    assert not alignment.Source(PassageRule(), b" ").repeats_in(text, own, np.ones(len(own), bool))[0].any()
+
+
 def test_odd_rows(spark):
     passage, own, long = text_of(words(1, 50)), text_of(words(2, 60)), text_of(words(3, 120_000))
     shouted = f"Größe\n{passage.upper()}\n\nend"
