warehouse_build: shuffle facts before they get key and labels

Symptom: Building the model from 0.06 GB of trips wrote and read 697 MB of shuffle.
Evidence: 419 MB was the rebalance of the two facts by pickup day, whose rows already carried the md5 trip key, four zone labels and the payment label.
Fix: Gather the trips between known zones by day first, and add key and labels afterwards. Write tasks take less of the narrower shuffle, so they need no more memory; as that is a session setting, the two facts are now written in turn.
Effect: at 1 GB of input CPU 868 -> 903 s, shuffle 6.29 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.76 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2727 -> 2670 s, shuffle 30.81 -> 21.30 GB, spill 0.00 -> 0.00 GB, read 9.12 -> 9.11 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 945 -> 895 s, shuffle 6.27 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.feeds import Feed
-from kerbline.operators.joins import with_both_zones
+from kerbline.operators.joins import in_known_zones, with_both_zones
 from kerbline.operators.services import stack
-from kerbline.plans.staging import stage_narrowly
+from kerbline.plans.staging import DERIVED_FOR_HIRE_COLUMNS, DERIVED_TAXI_COLUMNS, stage_narrowly
+from kerbline.sources import catalog
 
 ZONE_COLUMNS = [f"{end}_{part}" for end in ("pickup", "dropoff") for part in ("locationid", "borough", "zone")]
 
@@ -21,14 +22,24 @@ def zone_dimension(lookup: DataFrame) -> DataFrame:
     return lookup.select("locationid", "borough", "zone", renamed.alias("service_zone"))
 
 
-def _placed(staged: Mapping[Feed, DataFrame], zones: DataFrame) -> DataFrame:
+def _gathered(trips: DataFrame, zones: DataFrame, derived: Mapping[str, str]) -> DataFrame:
+    """The staged trips between known zones, gathered by pickup day. ``derived`` columns are filled in afterwards."""
+    known = in_known_zones(trips, zones, "pickup_locationid", "dropoff_locationid")
+    return catalog.gathered_by_day(known).withColumns({name: F.expr(value) for name, value in derived.items()})
+
+
+def _placed(staged: Mapping[Feed, DataFrame], zones: DataFrame, gathered: bool = False) -> DataFrame:
     labelled = stack(trips.withColumn("service_type", F.lit(feed.label)) for feed, trips in staged.items())
-    return with_both_zones(labelled, zones)
+    return with_both_zones(_gathered(labelled, zones, DERIVED_TAXI_COLUMNS) if gathered else labelled, zones)
+
 
+def taxi_facts(staged: Mapping[Feed, DataFrame], zones: DataFrame, gathered: bool = False) -> DataFrame:
+    """Staged taxi trips that start and end in a known zone, with their service, boroughs and zones.
 
-def taxi_facts(staged: Mapping[Feed, DataFrame], zones: DataFrame) -> DataFrame:
-    """Staged taxi trips that start and end in a known zone, with their service, boroughs and zones."""
-    facts = _placed(staged, zones)
+    For a daily table they can be ``gathered`` by pickup day. That happens before they get their key
+    and their labels, which would double the shuffle.
+    """
+    facts = _placed(staged, zones, gathered)
     leading = ["tripid", "vendorid", "service_type", "ratecodeid", *ZONE_COLUMNS]
     return facts.select(*leading, *[name for name in facts.columns if name not in leading])
 
@@ -42,7 +53,11 @@ def narrow_taxi_facts(landed: Mapping[Feed, DataFrame], zones: DataFrame, *colum
     return _placed({feed: stage_narrowly(trips, feed, names) for feed, trips in landed.items()}, zones)
 
 
-def for_hire_facts(staged: DataFrame, zones: DataFrame) -> DataFrame:
-    """Staged for-hire trips that start and end in a known zone, with their boroughs and zones."""
+def for_hire_facts(staged: DataFrame, zones: DataFrame, gathered: bool = False) -> DataFrame:
+    """Staged for-hire trips that start and end in a known zone, with their boroughs and zones.
+
+    They can be ``gathered`` by pickup day, like `taxi_facts`.
+    """
+    trips = _gathered(staged, zones, DERIVED_FOR_HIRE_COLUMNS) if gathered else staged
     leading = ["tripid", "affiliated_base_number", "dispatching_base_num", "sr_flag"]
-    return with_both_zones(staged, zones).select(*leading, *ZONE_COLUMNS, "pickup_datetime", "dropoff_datetime")
+    return with_both_zones(trips, zones).select(*leading, *ZONE_COLUMNS, "pickup_datetime", "dropoff_datetime")

@@ -57,6 +57,13 @@ _FOR_HIRE_COLUMNS = {
     "sr_flag": ("sr_flag", WHOLE),
 }
 
+# The staged columns that follow from other staged columns, as SQL over those. No shuffle needs to carry them.
+DERIVED_TAXI_COLUMNS = {
+    "tripid": surrogate_key_sql("vendorid", "pickup_datetime"),
+    "payment_type_description": payment_label_sql("payment_type"),
+}
+DERIVED_FOR_HIRE_COLUMNS = {"tripid": surrogate_key_sql("dispatching_base_num", "pickup_datetime")}
+
 
 def _converted(value: str, kind: str) -> str:
     if kind == _LABEL:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kerbline.feeds import FHV, GREEN, TAXI_FEEDS, YELLOW, Feed
 from kerbline.operators.services import stack
 from kerbline.plans import facts, revenue, staging
-from kerbline.session import side_by_side
+from kerbline.session import side_by_side, smaller_tasks
 from kerbline.sources import catalog
 
 TEST_MODE_ROWS = 10
@@ -30,6 +30,10 @@ _LAYERS = (
 )
 MODELS = {model: inputs for layer in _LAYERS for model, inputs in layer.items()}
 
+# Key and labels make a fact about so many times as large as it was shuffled. A task sorts all of its rows
+# before it writes them, so it is given that much less of the shuffle.
+_FACT_WIDENING = {"fact_trips": 2, "fact_fhv_trips": 3}
+
 
 def _require_known(models: Collection[str]) -> None:
     unknown = sorted(set(models) - set(MODELS))
@@ -77,7 +81,13 @@ class Warehouse:
             "monthly_zone_revenue": self._write_mart,
         }
         for layer in _LAYERS:
-            side_by_side(self.spark, [steps[model] for model in layer if model in models])
+            chosen = [model for model in layer if model in models]
+            side_by_side(self.spark, [steps[model] for model in chosen if model not in _FACT_WIDENING])
+            # The size of tasks is a setting of the whole session, so the facts are written in turn.
+            for model, widening in _FACT_WIDENING.items():
+                if model in chosen:
+                    with smaller_tasks(self.spark, widening):
+                        steps[model]()
 
     def read(self, model: str) -> DataFrame:
         """A published model, without the column that the facts are partitioned by."""
@@ -129,11 +139,12 @@ class Warehouse:
 
     def _write_taxi_facts(self) -> None:
         staged = {feed: self.read(STAGING_MODELS[feed]) for feed in TAXI_FEEDS}
-        catalog.replace_daily_table(facts.taxi_facts(staged, self.read("dim_zones")), self._name("fact_trips"))
+        trips = facts.taxi_facts(staged, self.read("dim_zones"), gathered=True)
+        catalog.replace_daily_table(trips, self._name("fact_trips"), gathered=True)
 
     def _write_for_hire_facts(self) -> None:
-        trips = facts.for_hire_facts(self.read(STAGING_MODELS[FHV]), self.read("dim_zones"))
-        catalog.replace_daily_table(trips, self._name("fact_fhv_trips"))
+        trips = facts.for_hire_facts(self.read(STAGING_MODELS[FHV]), self.read("dim_zones"), gathered=True)
+        catalog.replace_daily_table(trips, self._name("fact_fhv_trips"), gathered=True)
 
     def _write_mart(self) -> None:
         catalog.replace_table(revenue.revenue_mart(self.read("fact_trips")), self._name("monthly_zone_revenue"))

@@ -74,6 +74,16 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(key, value)
 
 
+@contextmanager
+def smaller_tasks(spark: SparkSession, factor: int) -> Iterator[None]:
+    """For a moment, divide by ``factor`` the shuffled bytes that adaptive execution gives to one task."""
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with _SETTINGS_LOCK:
+        usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+        with settings_applied(spark, {key: str(max(usual // factor, 1))}):
+            yield
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs at once, so that the tail of one leaves no executors idle."""
     with ThreadPoolExecutor() as pool:

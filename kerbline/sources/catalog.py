@@ -82,16 +82,26 @@ def empty_table(spark: SparkSession, table: str) -> None:
     spark.sql(f"TRUNCATE TABLE {table}")
 
 
-def replace_daily_table(trips: DataFrame, table: str, cluster_by: str | None = None) -> None:
+def _dated(trips: DataFrame) -> DataFrame:
+    return trips.withColumn(PICKUP_DAY, F.to_date("pickup_datetime"))
+
+
+def gathered_by_day(trips: DataFrame) -> DataFrame:
+    """``trips`` after the rebalance of `replace_daily_table`, so that wide columns can be added behind it."""
+    return _dated(trips).hint("rebalance", PICKUP_DAY).drop(PICKUP_DAY)
+
+
+def replace_daily_table(trips: DataFrame, table: str, cluster_by: str | None = None, gathered: bool = False) -> None:
     """Create or replace a table partitioned by pickup day; trips without a time get a partition too.
 
     The rebalance gives a quiet day one file and splits a busy day over many tasks. With
     ``cluster_by`` every file is sorted by that column, so that a filter on it skips row groups.
-    A failed write leaves the old table.
+    Trips that are ``gathered`` by day already are not shuffled again. A failed write leaves the old table.
     """
-    dated = trips.withColumn(PICKUP_DAY, F.to_date("pickup_datetime"))
+    dated = _dated(trips)
+    balanced = dated if gathered else dated.hint("rebalance", PICKUP_DAY)
     order = [PICKUP_DAY, cluster_by] if cluster_by else [PICKUP_DAY]
     with _draft_of(trips.sparkSession, table) as draft:
         # An insert registers the partitions it writes; creating the table with its rows would list them all twice.
         dated.limit(0).write.saveAsTable(draft, format="parquet", partitionBy=PICKUP_DAY)
-        dated.hint("rebalance", PICKUP_DAY).sortWithinPartitions(*order).write.insertInto(draft)
+        balanced.sortWithinPartitions(*order).write.insertInto(draft)

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from kerbline.definitions import sql_definition
-from kerbline.feeds import FHV, GREEN, YELLOW
+from kerbline.feeds import FHV, GREEN, TAXI_FEEDS, YELLOW
+from kerbline.plans.facts import for_hire_facts, taxi_facts
 from kerbline.plans.revenue import IncrementalMart, revenue_mart_of_landed
 from kerbline.plans.staging import stage
 from kerbline.plans.warehouse import MODELS, STAGING_MODELS, Warehouse, with_dependents, with_inputs
 from kerbline.quality.staleness import reconcile_models
 from kerbline.reports.revenue import route_matrix
+from kerbline.session import settings_applied
 from kerbline.sources import catalog
 from kerbline.sources.tables import LandedTables
-from tests.support import assert_same_rows, parquet_files, rows_of, run_sql, trips_frame, zones_frame
+from tests.support import assert_same_rows, parquet_files, physical_plan, rows_of, run_sql, trips_frame, zones_frame
 
 
 @pytest.fixture
@@ -43,6 +47,31 @@ def test_a_full_build_publishes_every_model_and_a_partial_one_leaves_the_rest(sp
     assert_same_rows(route_matrix(warehouse.read("fact_trips")), run_sql(sql_definition("route_matrix"), awkward_dir))
 
 
+def test_facts_are_shuffled_by_day_without_key_and_labels_and_in_smaller_tasks(spark, warehouse, monkeypatch):
+    task_bytes, inserts = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
+
+    def record(writer, table):
+        inserts.append((physical_plan(writer._df), spark.conf.get(task_bytes)))
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", record)
+    with settings_applied(spark, {task_bytes: "6m"}):
+        warehouse.build(zones_frame(spark))
+        assert spark.conf.get(task_bytes) == "6m"
+    assert sorted(int(size) / 2**20 for _, size in inserts) == [2, 3]
+    for plan, _ in inserts:
+        (shuffled,) = re.findall(r"Input .*(?=\nArguments: hashpartitioning\(pickup_date)", plan)
+        assert not re.search("tripid|_borough|_zone|_description", shuffled)
+        assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_gathering_by_day_changes_no_fact(spark, request, folder):
+    tables = LandedTables(spark, request.getfixturevalue(folder))
+    taxis = {feed: stage(tables.trips(feed), feed) for feed in TAXI_FEEDS}
+    for facts, staged in [(taxi_facts, taxis), (for_hire_facts, stage(tables.trips(FHV), FHV))]:
+        assert_same_rows(facts(staged, tables.zones(), gathered=True), facts(staged, tables.zones()).toArrow())
+
+
 @pytest.mark.parametrize("feed", STAGING_MODELS, ids=STAGING_MODELS.values())
 def test_a_staged_frame_equals_its_view_and_leaves_its_input_cached(spark, awkward_dir, feed):
     trips = LandedTables(spark, awkward_dir).trips(feed).cache()
