benchmark_overlap: verify windows without shuffling the texts

Symptom: Searching 0.51 GB of documents for benchmark passages wrote and read 611 MB of shuffle.
Evidence: 563 MB was the text of all 256,410 documents, moved so that the candidates of 6,863 could be verified. Those candidates and their words took 46 MB more.
Fix: Keep the words around each matching shingle and verify windows against them. Only hits are joined back, by a SHA-256 of id and text, so a text is shuffled only if the caller selects it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 673 -> 660 s, shuffle 0.75 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 135 -> 69 MB; at 6 GB of input CPU 5351 -> 5117 s, shuffle 7.59 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.17 GB, longest task 59 -> 61 s, peak JVM execution memory of a task 102 -> 76 MB; with hot keys, at 0.6 GB of input CPU 337 -> 323 s, shuffle 0.25 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,7 +3,8 @@
 Each item is cut into windows of words, and each window is a set of shingles with their places. A
 document that contains a window holds all of them, so once they are ordered by how rare they are
 in the corpus, the necessary prefix is the first alone. Its place in the window says where the
-window would start. If the window fits into the document there, its words are compared.
+window would start. If the window fits into the document there, its words are compared with those
+that were kept around the shingle, so no text is shuffled to be verified.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from kerbline.workspace import stored
 
 
 def _row_key() -> Column:
-    """Tells documents apart, whatever their ids. A collision only adds candidates that fail to verify."""
-    return F.xxhash64("doc_id", "text")
+    """Tells documents apart, whatever their ids. Verified hits are joined by it, so texts must not collide."""
+    return F.unhex(F.sha2(F.concat_ws(" ", F.xxhash64("doc_id"), "text"), 256))
 
 
 def _shingle(width: int) -> Column:
@@ -38,8 +39,8 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return windows.withColumn("window", F.xxhash64("words"))
 
 
-def _candidates(docs: DataFrame, windows: DataFrame, shingle_words: int, keep: Keep) -> DataFrame:
-    """``row_key`` and ``start`` wherever a ``window`` may lie in a document."""
+def _candidates(docs: DataFrame, windows: DataFrame, window_words: int, shingle_words: int, keep: Keep) -> DataFrame:
+    """``row_key`` and ``start`` wherever a ``window`` may lie in a document, with the document's ``words`` there."""
     sized = windows.withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
     widths = [row.width for row in sized.select("width").distinct().collect()] or [shingle_words]
     own_shingle = F.coalesce(*[F.when(F.col("width") == width, _shingle(width)) for width in widths])
@@ -52,14 +53,19 @@ def _candidates(docs: DataFrame, windows: DataFrame, shingle_words: int, keep: K
     places = docs.select(_row_key().alias("row_key"), plain_words("text").alias("words"))
     places = places.select("*", F.posexplode_outer("words").alias("place", "word"))
     each = _shingle(*widths) if len(widths) == 1 else F.explode(F.array(*map(_shingle, widths)))
-    shingles = places.select("row_key", F.size("words").alias("n_words"), "place", each.alias("shingle"))
+    # Any window that holds a shingle lies within the words nearby, of which `lead` come before the shingle.
+    lead = F.least("place", F.lit(max(window_words - shingle_words, 0)))
+    nearby = F.slice("words", F.col("place") - lead + 1, lead + window_words)
+    shingles = places.select("row_key", "place", lead.alias("lead"), nearby.alias("nearby"), each.alias("shingle"))
     seen = keep(shingles.join(broadcast_if_small(members.select("shingle")), "shingle", "left_semi"))
 
     # A window with a shingle that no document has gets that one as its prefix, and no candidate.
     rated = members.join(seen.groupBy("shingle").count(), "shingle", "left")
     prefixes = keep(first_per_group(rated, ["window"], [F.asc_nulls_first("count"), "offset"]).dropna())
-    met = seen.join(broadcast_if_small(prefixes), "shingle").withColumn("start", F.col("place") - F.col("offset"))
-    return met.where("start >= 0 AND start + length <= n_words").select("row_key", "start", "window")
+    met = seen.join(broadcast_if_small(prefixes), "shingle")
+    fits = "offset <= lead AND lead - offset + length <= size(nearby)"
+    words = f"CASE WHEN {fits} THEN slice(nearby, lead - offset + 1, length) END"
+    return met.selectExpr("row_key", "place - offset AS start", "window", f"{words} AS words").dropna()
 
 
 def with_contamination(
@@ -75,34 +81,27 @@ def with_contamination(
     but is not listed, and items with one id are listed once. Every row of ``docs`` stays, also if
     its ``doc_id`` is null or repeated; columns with the names of the results are replaced.
     """
-    key, found, words = (unused_name(docs, name) for name in ("row_key", "found", "words"))
+    key, found, n_words = (unused_name(docs, name) for name in ("row_key", "found", "n_words"))
+
+    def gathered(lists: str | Column) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists))))
+
     with scratch(docs.sparkSession, "contamination") as keep:
         windows = keep(_windows(benchmark, window_words))
-        starts = _candidates(docs, windows, shingle_words, keep).groupBy("row_key", "window")
-        starts = starts.agg(F.collect_set("start").alias("starts"))
-        spelled = starts.join(windows, "window")
-        by_doc = spelled.groupBy("row_key").agg(F.collect_list(F.struct("starts", "words", "items")))
+        candidates = _candidates(docs, windows, window_words, shingle_words, keep)
+        verified = candidates.join(broadcast_if_small(windows), ["window", "words"])
+        hit = F.sequence("start", F.col("start") + F.size("words") - 1)
+        by_doc = verified.groupBy("row_key").agg(F.struct(gathered(hit).alias("hit"), gathered("items").alias("items")))
         by_doc = stored(by_doc.toDF(key, found), "contamination")
 
-    def verified(window: Column) -> Column:
-        length = F.size(window.words)
-        starts = F.filter(window.starts, lambda start: F.slice(words, start + 1, length) == window.words)
-        hit = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + length - 1)))
-        return F.struct(hit.alias("hit"), window["items"].alias("items"))
-
-    def gathered(field: str) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(F.col(found)[field])))
-
-    # Candidates grow with the corpus and are far larger than their files, so they are never broadcast.
-    joined = docs.join(by_doc.hint("merge"), _row_key() == F.col(key), "left")
-    checked = F.transform(F.coalesce(found, F.array()), verified)
-    occurring = joined.withColumn(words, plain_words("text")).withColumn(
-        found, F.filter(checked, lambda window: F.size(window.hit) > 0)
-    )
+    # Key and count come before the join, which then shuffles the text only if the caller selects it.
+    counted = docs.withColumns({key: _row_key(), n_words: F.size(plain_words("text")).cast("long")})
+    # Hits grow with the corpus and are far larger than their files, so they are never broadcast.
+    joined = counted.join(by_doc.hint("merge"), key, "left")
     results = {
-        "n_words": F.size(words).cast("long"),
-        "hit_words": gathered("hit"),
-        "item_ids": gathered("items"),
-        "contaminated": F.size(found) > 0,
+        "n_words": F.col(n_words),
+        "hit_words": F.coalesce(F.col(found)["hit"], F.array()),
+        "item_ids": F.coalesce(F.col(found)["items"], F.array()),
+        "contaminated": F.col(found).isNotNull(),
     }
-    return with_results(occurring, results).drop(key, found, words)
+    return with_results(joined, results).drop(key, found, n_words)

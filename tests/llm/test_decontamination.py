@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from kerbline.llm.decontamination import with_contamination
 from kerbline.session import small_frame
+from kerbline.workspace import stored
 from tests.llm.texts import docs_frame, text_of, with_clashes, without_clashes, words
-from tests.support import physical_plan
+from tests.support import physical_plan, rows_of
 
 
 def plain_words(text: str | None) -> list[bytes]:
     return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
 
 
-def brute_force(text: str | None, items: list[tuple]) -> tuple:
+def brute_force(text: str | None, items: list[tuple], window_words: int = 10) -> tuple:
     own, hit, found = plain_words(text), set(), set()
     for item_id, item in items:
-        width = min(10, len(item := plain_words(item)))
+        width = min(window_words, len(item := plain_words(item)))
         windows = {tuple(item[at : at + width]) for at in range(len(item) - width + 1) if item}
         for at in range(len(own)):
             if tuple(own[at : at + width]) in windows:
@@ -54,5 +57,25 @@ def test_odd_rows(spark):
     assert {row["doc_id"] for row in rows if row["contaminated"]} == {1, None, 7, 8, 9, 10}
 
 
+@pytest.mark.parametrize(("window_words", "shingle_words"), [(7, 2), (3, 5)])
+def test_windows_are_found_at_both_ends_of_texts_that_share_an_id(spark, window_words, shingle_words):
+    item = words(1, 12)
+    items = [(1, text_of(item)), (None, text_of(item[:8]))]
+    texts = [None, "", *[text_of(item[first:last]) for first in range(12) for last in range(first + 1, 13)]]
+    texts += [text_of(item[:at], ["x"], item[at + 1 :]) for at in range(12)]
+    docs = docs_frame(spark, [(doc_id, text) for text in texts for doc_id in (None, 1, 1)])
+    benchmark = small_frame(spark, items, "item_id long, text string")
+    rows = rows_of(with_contamination(docs, benchmark, window_words, shingle_words))
+    assert rows == [(*doc, *brute_force(doc[1], items, window_words)) for doc in rows_of(docs)]
+
+
+def test_texts_are_not_shuffled_unless_they_are_selected(spark):
+    docs = stored(docs_frame(spark, [(1, "some words"), (2, "other text here")]), "test")
+    result = with_contamination(docs, small_frame(spark, [(7, "some words")], "item_id long, text string")).drop("text")
+    shuffled = re.findall(r"Input .*(?=\nArguments: hashpartitioning)", physical_plan(result))
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+    assert rows_of(result) == [(1, 2, [0, 1], ["7"], True), (2, 3, [], [], False)]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert not checked(spark, [(1, "some words")], [])[0]["contaminated"]
